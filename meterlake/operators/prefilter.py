@@ -1,0 +1,28 @@
+"""Finding the few rows of a long history that a small delivery concerns, without shuffling it."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The filter has at most 2**21 words of 64 bits, whatever it is built from. It lets about one row
+# in a hundred through by mistake at ten million keys, and degrades gradually beyond that.
+WORD_INDEX_BITS = 21
+
+
+def probable_matches(history: DataFrame, delivery: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows of ``history`` whose key occurs in ``delivery``, and all rows of a few other keys.
+
+    This is a semi join with a blocked Bloom filter of the delivery's keys. Unlike the keys
+    themselves, the filter has a fixed greatest size, so it can always be broadcast.
+    """
+    digest = f"xxhash64({', '.join(key)})"
+    word = f"shiftrightunsigned({digest}, {64 - WORD_INDEX_BITS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (0, 6, 12))
+    words = delivery.groupBy(F.expr(f"{word} AS filter_word")).agg(
+        F.expr(f"bit_or({bits}) AS filter_bits")
+    )
+    passes = F.expr(f"{word} = filter_word AND ({bits}) & ~filter_bits = 0")
+    return history.join(F.broadcast(words), passes, "left_semi")
