@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.metering import text_digest
 from meterlake.operators.events import Events, readable, with_event_time
-from meterlake.operators.prefilter import probable_matches
+from meterlake.operators.matching import probable_matches
 from meterlake.operators.running import running_sums
 from meterlake.operators.skew import COPIES, collapse_copies, lookup
 from meterlake.schemas import CALLER, LINEAGE, PROMPTS, RESPONSES

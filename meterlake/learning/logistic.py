@@ -10,10 +10,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.session import cached
+from meterlake.sources.workspace import scratch
 
 # No probability is given as closer than this to 0 or 1.
 MARGIN = 1e-12
+# More iterations did not improve either classifier on a week held back from training.
+ITERATIONS = 15
 
 
 @dataclass(frozen=True)
@@ -31,10 +33,13 @@ class TokenClassifier:
         ``penalty`` is the precision of a normal prior on each coefficient, so it matters less the
         more examples there are. Without both labels, the model is just the smoothed base rate.
         """
-        hashing = HashingTF(numFeatures=2**hash_bits, binary=True, inputCol="tokens", outputCol="features")
-        features = hashing.transform(examples).selectExpr("features", "int(label) AS label", "weight")
-        with cached(features):
-            sums = features.selectExpr("ifnull(sum(label * weight), 0)", "ifnull(sum(weight), 0)")
+        hashing = HashingTF(
+            numFeatures=2**hash_bits, binary=True, inputCol="tokens", outputCol="features"
+        )
+        hashed = hashing.transform(examples).selectExpr("features", "int(label) AS label", "weight")
+        with scratch(examples.sparkSession) as stage:
+            hashed = stage(hashed)
+            sums = hashed.selectExpr("ifnull(sum(label * weight), 0)", "ifnull(sum(weight), 0)")
             positives, total = sums.first()
             model = None
             if 0 < positives < total:
@@ -42,9 +47,8 @@ class TokenClassifier:
                     weightCol="weight",
                     regParam=penalty / total,
                     standardization=False,
-                    maxIter=50,
-                    tol=1e-4,
-                ).fit(features)
+                    maxIter=ITERATIONS,
+                ).fit(hashed)
         return cls(hashing, model, (positives + 1) / (total + 2))
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:

@@ -68,3 +68,8 @@ def readable(rows: DataFrame) -> DataFrame:
 def unreadable(events: Events) -> DataFrame:
     """Where in Bronze to find the events whose time cannot be read."""
     return with_event_time(events.stacked()).where("event_ts IS NULL").select(*UNREADABLE_EVENTS)
+
+
+def flagged_ids(responses: DataFrame, flag: str) -> DataFrame:
+    """Each ``prompt_id`` that has a response with the given safety flag raised, once."""
+    return responses.where(F.col("flags")[flag]).select("prompt_id").distinct()

@@ -11,33 +11,29 @@ from pyspark.sql import functions as F
 
 from meterlake.sources.workspace import Stage
 
+JUMPS_PER_PASS = 3
+
 
 def trace_roots(links: DataFrame, stage: Stage) -> DataFrame:
     """Follow rows of ``node`` and ``parent``, one per node, to ``node``, ``root`` and ``depth``.
 
     A root is a parent that is no node itself. Nodes on or below a loop reach none and are left out.
-    In each pass a node jumps to its ancestor's ancestor, which doubles the distance covered. While
-    any node can still arrive, one does in every pass; so a pass without arrivals is the last.
+    In each pass a node jumps along the paths of the pass before, which multiplies the distance
+    covered. While any node can still arrive, one does in every pass; so a pass without arrivals is
+    the last. ``links`` is read several times and should be a stored table.
     """
-    paths = stage(
-        links.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS arrived")
-    )
+    paths = links.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS arrived")
     finished = paths.limit(0)
     while True:
-        ahead = paths.union(finished).selectExpr(
-            "node AS ancestor",
-            "ancestor AS next_ancestor",
-            "depth AS next_depth",
-            "arrived AS next_arrived",
-        )
-        jumped = stage(
-            paths.join(ahead, "ancestor", "left").selectExpr(
+        ahead = paths.union(finished).toDF("ancestor", "next_ancestor", "next_depth", "next_arrived")
+        for _ in range(JUMPS_PER_PASS):
+            paths = paths.join(ahead, "ancestor", "left").selectExpr(
                 "node",
                 "coalesce(next_ancestor, ancestor) AS ancestor",
                 "depth + coalesce(next_depth, 0) AS depth",
                 "coalesce(next_arrived, true) AS arrived",
             )
-        )
+        jumped = stage(paths)
         paths, finished = jumped.where("NOT arrived"), finished.union(jumped.where("arrived"))
         if not jumped.selectExpr("bool_or(arrived) AND NOT bool_and(arrived)").first()[0]:
             return finished.selectExpr("node", "ancestor AS root", "depth")
@@ -57,7 +53,7 @@ def connected_components(edges: DataFrame, stage: Stage) -> DataFrame:
         if edges.isEmpty():
             return labels
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
-        roots = trace_roots(hooks, stage).select("node", "root")
+        roots = trace_roots(stage(hooks), stage).select("node", "root")
         labels = stage(_move_to_roots(labels, "component", roots).union(roots))
         edges = _move_to_roots(_move_to_roots(edges, "a", roots), "b", roots)
 

@@ -18,11 +18,13 @@ def ingest_and_transform(
 ) -> None:
     """Add what is waiting in a stream of messages to Bronze, then rebuild Silver and Gold."""
     ingest(messages, lake, topics).drain()
-    transform(lake)
+    if lake.prompts.exists():
+        transform(lake)
 
 
-def calls_to_report(lake: Lake, calls: DataFrame, topics: Topics) -> DataFrame:
-    """Publish logged calls, take them through the lake, and give the dashboard's detail table."""
-    topics.publish(call_messages(calls, topics.names))
+def run_all(lake: Lake, topics: Topics, calls: DataFrame | None = None) -> DataFrame:
+    """Publish any logged calls, take the topics through the lake, and give the detail table."""
+    if calls is not None:
+        topics.publish(call_messages(calls, topics.names))
     ingest_and_transform(lake, topics.stream(lake.spark, Pacing()), topics.names)
-    return details(lake.gold.read())
+    return details(lake.gold.read_or_empty())

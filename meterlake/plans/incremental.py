@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators.events import TIMED_EVENT, Events, readable
 from meterlake.operators.gold import model_daily
-from meterlake.operators.prefilter import probable_matches
+from meterlake.operators.matching import probable_matches
 from meterlake.operators.sessions import pair_sessions
 from meterlake.schemas import PROMPTS
 from meterlake.sources.lake import Lake

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators.encoding import as_bronze
-from meterlake.operators.events import Events
-from meterlake.operators.prefilter import probable_matches
-from meterlake.reports.safety import flagged_ids
+from meterlake.operators.events import Events, flagged_ids
+from meterlake.operators.matching import probable_matches
 from meterlake.schemas import ddl
 from meterlake.sources.lake import Lake
-from meterlake.sources.tables import FILE_NO, FolderTable
+from meterlake.sources.tables import FILE_NO, FolderTable, write_together
 from meterlake.sources.workspace import scratch
 
+log = logging.getLogger(__name__)
+
 TARGET_FILE_BYTES = 256 * 2**20
 
 _FILE_LISTING = {
@@ -27,30 +31,36 @@ _FILE_LISTING = {
 def backfill(lake: Lake, archived: Events) -> None:
     """Append archived events to Bronze under their own arrival date and hour."""
     prompts, responses = as_bronze(archived)
-    lake.prompts.append(prompts)
-    lake.responses.append(responses)
+    write_together(
+        lake.spark, lambda: lake.prompts.append(prompts), lambda: lake.responses.append(responses)
+    )
 
 
 def folder_sizes(table: FolderTable) -> DataFrame:
     """The number of data ``files`` and their ``bytes`` per folder. No file is opened."""
     folders = {name: table.schema[name] for name in table.folder_columns}
-    listing = table.spark.read.format("binaryFile").schema(ddl({**_FILE_LISTING, **folders}))
-    return (
-        listing.load(table.path)
-        .groupBy(*folders)
-        .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
-    )
+    listing = ddl({**_FILE_LISTING, **folders})
+    if table.stored_days():
+        data_files = table.spark.read.format("binaryFile").schema(listing).load(table.path)
+    else:
+        data_files = table.spark.createDataFrame([], listing)
+    sizes = F.count("*").alias("files"), F.sum("length").alias("bytes")
+    return data_files.groupBy(*folders).agg(*sizes)
 
 
-def compact(table: FolderTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
+def compact(
+    table: FolderTable, before: date = date.max, target_bytes: int = TARGET_FILE_BYTES
+) -> int:
     """Rewrite each folder that has more files than its size calls for. Returns how many did.
 
     Rows and folders stay as they are, also if a run is stopped and repeated. A large folder is
-    written by as many tasks as it gets files.
+    written by as many tasks as it gets files. While ingest is running, ``before`` must keep the
+    job away from the days to which it still writes.
     """
     table.finish_rewrites()
     crowded = (
         folder_sizes(table)
+        .where(F.col(table.folder_columns[0]) < before.isoformat())
         .withColumn("wanted_files", F.ceil(F.col("bytes") / target_bytes))
         .where("files > wanted_files")
         .select(*table.folder_columns, "wanted_files")
@@ -59,21 +69,23 @@ def compact(table: FolderTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
     with scratch(table.spark) as stage:
         crowded = stage(crowded)
         folders = table.folders_of(crowded)
-        rows = table.read_folders(folders).join(crowded, list(table.folder_columns))
+        rows = table.read_folders(folders).join(crowded, list(table.folder_columns), "left")
         file_no = F.pmod(F.xxhash64(*hashable), "wanted_files")
         table.rewrite_folders(rows.select(*table.schema, file_no.alias(FILE_NO)), folders)
     return len(folders)
 
 
-def scrub_leaked(prompts: FolderTable, responses: DataFrame) -> int:
+def scrub_leaked(prompts: FolderTable, responses: DataFrame, before: date = date.max) -> int:
     """Blank the text of each stored prompt whose call was flagged as leaking personal data.
 
-    Only folders that still hold such a text are rewritten. Returns how many did.
+    Only folders that still hold such a text are rewritten. Returns how many did. ``before`` serves
+    as in ``compact``.
     """
     prompts.finish_rewrites()
+    with_text = prompts.read().where(f"prompt != '' AND arrival_date < DATE'{before}'")
     with scratch(prompts.spark) as stage:
         leaked = stage(flagged_ids(responses, "pii_leak"))
-        suspects = probable_matches(prompts.read().where("prompt != ''"), leaked, ["prompt_id"])
+        suspects = probable_matches(with_text, leaked, ["prompt_id"])
         folders = prompts.folders_of(suspects.join(leaked, "prompt_id", "left_semi"))
         scrubbed = (
             prompts.read_folders(folders)
@@ -81,4 +93,6 @@ def scrub_leaked(prompts: FolderTable, responses: DataFrame) -> int:
             .withColumn("prompt", F.coalesce("blank", "prompt"))
         )
         prompts.rewrite_folders(scrubbed.drop("blank"), folders)
+    for path in prompts.leftovers():
+        log.warning("A stopped run left a copy of prompts in %s. It may hold leaked texts.", path)
     return len(folders)

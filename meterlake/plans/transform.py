@@ -8,12 +8,16 @@ from meterlake.operators.events import Events, unreadable
 from meterlake.operators.gold import model_daily
 from meterlake.operators.sessions import counted_sessions, pair_sessions
 from meterlake.sources.lake import Lake
+from meterlake.sources.tables import write_together
 
 
 def build_silver(lake: Lake, bronze: Events, load_no: int = 0) -> None:
     """Replace Silver. Events with an unreadable time are listed in the quarantine table instead."""
-    lake.quarantine.overwrite(unreadable(bronze))
-    lake.silver.overwrite(pair_sessions(bronze).withColumn("load_no", F.lit(load_no)))
+    write_together(
+        lake.spark,
+        lambda: lake.silver.overwrite(pair_sessions(bronze).withColumn("load_no", F.lit(load_no))),
+        lambda: lake.quarantine.overwrite(unreadable(bronze)),
+    )
 
 
 def build_gold(lake: Lake) -> None:

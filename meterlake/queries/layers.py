@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators.encoding import as_bronze
-from meterlake.operators.events import with_event_time
+from meterlake.operators.events import flagged_ids, with_event_time
 from meterlake.operators.sessions import one_session_per_call
-from meterlake.plans.end_to_end import calls_to_report, ingest_and_transform
+from meterlake.plans.end_to_end import ingest_and_transform, run_all
 from meterlake.plans.incremental import refresh, upsert_silver
 from meterlake.plans.maintenance import backfill, scrub_leaked
 from meterlake.plans.transform import build_silver, transform
 from meterlake.queries.inputs import LAST_WEEK, new_lake, new_topics
 from meterlake.reports.dashboard import details
-from meterlake.reports.safety import flagged_ids
 from meterlake.schemas import ARRIVAL, SESSION
 from meterlake.sources.archive import Archive
 from meterlake.sources.workspace import stage
@@ -96,7 +95,7 @@ def topics_to_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 def calls_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """The one-command run: from the call log through topics and lake to the detail table."""
-    return calls_to_report(new_lake(spark), Archive(spark, folder).calls(), new_topics(spark))
+    return run_all(new_lake(spark), new_topics(spark), Archive(spark, folder).calls())
 
 
 def bronze_backfill(spark: SparkSession, folder: str, first_team: str = "helpdesk") -> DataFrame:

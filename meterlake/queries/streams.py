@@ -34,17 +34,10 @@ def stream_late_drops(
     lateness: timedelta = daily_close.ALLOWED_LATENESS,
     batches: int = 3,
 ) -> DataFrame:
-    """The Gold published at each day's close, with the events that came too late for it.
-
-    Days still open at the end are not published. A day and model with only late events has no
-    figures.
-    """
+    """The Gold published at each day's close, with the events that came too late for it."""
     close = daily_close.DailyClose(new_lake(spark), lateness)
     close.job(Archive(spark, folder).replay_messages(batches)).drain()
-    late = close.diverted.read_or_empty().where("reason = 'late'")
-    late = late.groupBy("day", "model").agg(F.count("*").alias("late_events"))
-    published = close.published.read_or_empty()
-    return published.join(late, ["day", "model"], "full").fillna({"late_events": 0})
+    return close.report()
 
 
 def stream_dedup_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,5 +67,4 @@ def stream_user_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's prompts, grouped into visits that half an hour of silence ends."""
     lake = new_lake(spark)
     visits.track_visits(Archive(spark, folder).stream("bronze_prompts"), lake).drain()
-    shown = ["user_id", "first_ts", "last_ts", "prompts", "bigint(size(models)) AS model_count"]
-    return visits.visits_table(lake).read_or_empty().selectExpr(*shown)
+    return visits.read_visits(lake)

@@ -6,19 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators.calls import each_call_once, with_redactions
-from meterlake.operators.events import Events, readable
+from meterlake.operators.events import Events, flagged_ids, readable
 from meterlake.operators.graphs import connected_components
-from meterlake.operators.prefilter import probable_matches
+from meterlake.operators.matching import probable_matches
 from meterlake.operators.skew import with_group_sums
 from meterlake.schemas import SAFETY_FLAGS
 from meterlake.sources import workspace
 
 
-def flagged_ids(responses: DataFrame, flag: str) -> DataFrame:
-    """Each ``prompt_id`` that has a response with the flag raised, once."""
-    return responses.where(F.col("flags")[flag]).select("prompt_id").distinct()
-
-
 def flag_rates(responses: DataFrame) -> DataFrame:
     """Per day, model and flag: how often it was reported, how often raised, and for how many users."""
     verdicts = F.create_map(*(c for f in SAFETY_FLAGS for c in (F.lit(f), F.col("flags")[f])))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -33,10 +34,18 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which is atomic on every file system."""
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small file. An empty one appears atomically everywhere, and can serve as a marker."""
     file_system, location = locate(spark, path)
-    file_system.createNewFile(location)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def date_in_name_order(spark: SparkSession, folder: str) -> None:

@@ -12,6 +12,7 @@ from meterlake.functions.times import to_utc
 from meterlake.schemas import TopicNames
 from meterlake.sources.topics import Pacing
 
+CONNECTOR = "kafka"
 # How the producer delivers: acknowledged by all replicas, batched for 10 ms, retried five times.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.linger.ms": "10", "kafka.retries": "5"}
 
@@ -48,7 +49,7 @@ class KafkaTopics:
         The record's timestamp serves as arrival time: unlike the clock, it is the same when a batch
         is replayed. Topics should therefore use ``message.timestamp.type=LogAppendTime``.
         """
-        records = spark.readStream.format("kafka").options(**self.reader_options(pacing)).load()
+        records = spark.readStream.format(CONNECTOR).options(**self.reader_options(pacing)).load()
         return records.select(
             "topic",
             F.col("partition").alias("partition_no"),
@@ -64,4 +65,4 @@ class KafkaTopics:
     def publish(self, messages: DataFrame) -> None:
         """Send the messages, at least once: a task that is run again sends its part again."""
         records = messages.select("topic", F.col("payload").alias("value"))
-        records.write.format("kafka").options(**self.writer_options()).mode("append").save()
+        records.write.format(CONNECTOR).options(**self.writer_options()).mode("append").save()

@@ -1,20 +1,23 @@
 """Plain Parquet tables in partition folders, and the ways in which jobs change them.
 
-Output is only ever replaced through Spark's own overwrite modes. A table has one writer at a time,
-and a reader that overlaps with a replacement may see a folder missing for a moment.
+Output is only ever replaced through Spark's own overwrite modes. A folder has one writer at a time,
+and a reader that overlaps with a replacement may find it missing for a moment.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.operators.prefilter import probable_matches
+from meterlake.operators.matching import probable_matches, without_keys
 from meterlake.schemas import Schema, ddl
 from meterlake.session import session_settings, task_count
 from meterlake.sources import files
@@ -61,6 +64,12 @@ class FolderTable:
         names = [f"{self.folder_columns[0]}={day}" for day in sorted(set(days))]
         return self._read(files.existing(self.spark, self.path, names))
 
+    def read_folders(self, folders: Collection[Folder]) -> DataFrame:
+        """The rows of some folders."""
+        name = F.concat_ws("/", *self.folder_columns)
+        wanted = name.isin(["/".join(filter(None, folder)) for folder in folders])
+        return self.read_days(folder[0] for folder in folders).where(wanted)
+
     def stored_days(self) -> list[str]:
         """The days that have a folder, in order."""
         prefix = f"{self.folder_columns[0]}="
@@ -76,30 +85,19 @@ class FolderTable:
         values = rows.selectExpr(*(f"CAST({name} AS STRING)" for name in self.folder_columns))
         return {tuple(row) for row in values.distinct().collect()}
 
-    def read_folders(self, folders: Collection[Folder]) -> DataFrame:
-        """The rows of some folders."""
-        name = F.concat_ws("/", *self.folder_columns)
-        wanted = name.isin(["/".join(filter(None, folder)) for folder in folders])
-        return self.read_days(folder[0] for folder in folders).where(wanted)
-
     def append(self, rows: DataFrame) -> None:
         """Add rows. No rows, no data files."""
-        self.finish_rewrites()
+        self.finish_rewrites(in_the_way_of=rows)
         self._write(rows, "append")
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored under their day yet. Safe to repeat."""
-        self.finish_rewrites()
+        self.finish_rewrites(in_the_way_of=rows)
         if self.exists():
             stored = probable_matches(self.read_days(self.days_of(rows)), rows, key)
             rows = without_keys(rows, stored, key)
         self._write(rows, "append")
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. ``rows`` must not read from it."""
-        self.finish_rewrites()
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
-
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store rows in place of those with the same key, which must imply the day."""
         self.finish_rewrites()
@@ -110,6 +108,32 @@ class FolderTable:
         kept = without_keys(self.read_days(days), rows, key)
         self.rewrite_days(kept.unionByName(rows.select(*self.schema)), days)
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table with rows that are computed from other tables."""
+        self.finish_rewrites()
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
+
+    def overwrite_folders(self, rows: DataFrame, emptied: Collection[Folder] = ()) -> None:
+        """Replace the folders of rows that are computed from other tables, and empty some others."""
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        self.empty_folders(emptied)
+
+    def empty_folders(self, folders: Collection[Folder]) -> None:
+        """Overwrite partitions with no rows, after which Spark keeps no folder for them."""
+        if not folders or not self.stored_days():
+            return
+        view = f"meterlake_{uuid4().hex}"
+        partition = ", ".join(f"{name} = {{{name}}}" for name in self.folder_columns)
+        nulls = ", ".join("NULL" for name in self.schema if name not in self.folder_columns)
+        statement = f"INSERT OVERWRITE {view} PARTITION ({partition}) SELECT {nulls} LIMIT 0"
+        reader = self.spark.read.schema(ddl(self.schema)).option("partitionOverwriteMode", "static")
+        reader.parquet(self.path).createTempView(view)
+        try:
+            for folder in folders:
+                self.spark.sql(statement, **dict(zip(self.folder_columns, folder)))
+        finally:
+            self.spark.catalog.dropTempView(view)
+
     def rewrite_days(self, rows: DataFrame, days: Collection[str]) -> None:
         """``rewrite_folders`` for a table with one folder per day."""
         self.rewrite_folders(rows, [(day,) for day in days])
@@ -117,8 +141,8 @@ class FolderTable:
     def rewrite_folders(self, rows: DataFrame, folders: Collection[Folder]) -> None:
         """Make ``rows`` the content of ``folders``. Those left without rows disappear.
 
-        ``rows`` may read from this table, after ``finish_rewrites``. Swapping folders is not
-        atomic, so the new content is first saved beside the table. If the job stops during the
+        ``rows`` may read from this table, after ``finish_rewrites``. Spark does not swap folders
+        atomically, so the new content is first saved beside the table. If the job stops during the
         swap, the next writer completes it from there, and no row is lost or doubled.
         """
         if not folders:
@@ -126,58 +150,42 @@ class FolderTable:
         saved = f"{self._rewrites}/{uuid4().hex}"
         rows.write.parquet(f"{saved}/rows")
         rows = self.spark.read.schema(rows.schema).parquet(f"{saved}/rows")
-        emptied = set(folders) - self.folders_of(rows)
-        if emptied:
-            names = ddl(dict.fromkeys(self.folder_columns, "string"))
-            self.spark.createDataFrame(list(emptied), names).write.parquet(f"{saved}/emptied")
-        files.create_marker(self.spark, f"{saved}/ready")
+        files.write_text(self.spark, f"{saved}/folders.json", json.dumps(list(folders)))
+        files.write_text(self.spark, f"{saved}/ready")
 
-        self._swap(rows, emptied)
+        self.overwrite_folders(rows, emptied=set(folders) - self.folders_of(rows))
 
         file_system, location = files.locate(self.spark, saved)
         file_system.delete(location.suffix("/ready"), False)
         file_system.delete(location, True)
 
-    def finish_rewrites(self) -> None:
-        """Complete a ``rewrite_folders`` that an earlier run began."""
+    def finish_rewrites(self, in_the_way_of: DataFrame | None = None) -> None:
+        """Complete each ``rewrite_folders`` that an earlier run began.
+
+        Given rows to append, only those on the rows' days: others may be at work right now.
+        """
         for name in files.entries(self.spark, self._rewrites):
             saved = f"{self._rewrites}/{name}"
-            parts = files.entries(self.spark, saved)
-            if "settled" in parts:
+            marks = files.entries(self.spark, saved)
+            if "ready" not in marks or "finished" in marks:
                 continue
-            if "ready" in parts:
-                emptied = []
-                if "emptied" in parts:
-                    emptied = self.spark.read.parquet(f"{saved}/emptied").collect()
-                self._swap(self.spark.read.parquet(f"{saved}/rows"), emptied)
-            files.create_marker(self.spark, f"{saved}/settled")
-            log.warning("%s was left by a stopped run and is no longer needed.", saved)
-
-    def empty_folders(self, folders: Collection[Folder]) -> None:
-        """Overwrite partitions with no rows, after which Spark keeps no folder for them."""
-        if not folders or not self.stored_days():
-            return
-        view = f"meterlake_{uuid4().hex}"
-        partition = ", ".join(f"{name} = {{{name}}}" for name in self.folder_columns)
-        nulls = ", ".join("NULL" for name in self.schema if name not in self.folder_columns)
-        statement = f"INSERT OVERWRITE {view} PARTITION ({partition}) SELECT {nulls} LIMIT 0"
-        reader = self.spark.read.schema(ddl(self.schema)).option("partitionOverwriteMode", "static")
-        reader.parquet(self.path).createTempView(view)
-        try:
-            for folder in folders:
-                self.spark.sql(statement, **dict(zip(self.folder_columns, folder)))
-        finally:
-            self.spark.catalog.dropTempView(view)
+            listed = json.loads(files.read_text(self.spark, f"{saved}/folders.json"))
+            folders, days = set(map(tuple, listed)), {folder[0] for folder in listed}
+            if in_the_way_of is None or days & self.days_of(in_the_way_of):
+                rows = self.spark.read.parquet(f"{saved}/rows")
+                self.overwrite_folders(rows, emptied=folders - self.folders_of(rows))
+                files.write_text(self.spark, f"{saved}/finished")
+                log.warning("Completed a stopped rewrite. Its copy in %s can be removed.", saved)
+
+    def leftovers(self) -> list[str]:
+        """The copies of rows that stopped runs have left beside the table."""
+        return [f"{self._rewrites}/{name}" for name in files.entries(self.spark, self._rewrites)]
 
     @property
     def _rewrites(self) -> str:
         parent, _, name = self.path.rpartition("/")
         return f"{parent}/_rewrites/{name}"
 
-    def _swap(self, rows: DataFrame, emptied: Iterable[Folder]) -> None:
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        self.empty_folders(emptied)
-
     def _read(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             nulls = (f"CAST(NULL AS {to}) AS {name}" for name, to in self.schema.items())
@@ -195,18 +203,25 @@ class FolderTable:
         else:
             rows = rows.hint("rebalance", *self.folder_columns)
         writer = rows.selectExpr(*self.schema).write.partitionBy(*self.folder_columns)
+        # Hadoop commits every finished task that it finds under the attempt's number. With the
+        # default of 0 that would include those of an earlier write that died, doubling their rows.
+        writer = writer.option("mapreduce.job.application.attempt.id", uuid4().int % 2**31)
         with session_settings(rows.sparkSession, _WRITE_SETTINGS):
             writer.mode(mode).options(**options).parquet(self.path)
 
 
+def write_together(spark: SparkSession, *writes: Callable[[], None]) -> None:
+    """Run writes to different tables at once, so that cores do not idle while one commits.
+
+    All of them come to an end before the first failure, if any, is raised.
+    """
+    with session_settings(spark, _WRITE_SETTINGS), ThreadPoolExecutor(len(writes)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for outcome in outcomes:
+        outcome.result()
+
+
 def distinct_days(rows: DataFrame, *days: Column) -> set[str]:
     """The dates that the given columns take, as text. The calendar bounds their number."""
     dates = rows.select(F.explode(F.array(*days)).alias("day")).dropna().distinct()
     return {row[0] for row in dates.selectExpr("CAST(day AS STRING)").collect()}
-
-
-def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not among ``others``. Nulls count as equal."""
-    others = others.selectExpr(*(f"{name} AS other_{name}" for name in key))
-    same_key = " AND ".join(f"{name} <=> other_{name}" for name in key)
-    return rows.join(others, F.expr(same_key), "left_anti")

@@ -21,6 +21,7 @@ from meterlake.schemas import GOLD, POSITION, TopicNames
 from meterlake.session import cached
 from meterlake.sources import files
 from meterlake.sources.lake import Lake
+from meterlake.sources.tables import write_together
 from meterlake.streaming.ingest import checked_stream
 from meterlake.streaming.job import Batch, StreamJob
 
@@ -59,18 +60,28 @@ class DailyClose:
         events = events.withColumn("day", F.col("event_ts").cast("date")).select(*_EVENT)
         return StreamJob(events, self._store, self._lake.checkpoint("daily_close"))
 
+    def report(self) -> DataFrame:
+        """The published Gold with its ``late_events``. Where all came late, there are no figures."""
+        late = self.diverted.read_or_empty().where("reason = 'late'")
+        late = late.groupBy(*DAY_AND_MODEL).agg(F.count("*").alias("late_events"))
+        both = self.published.read_or_empty().join(late, list(DAY_AND_MODEL), "full")
+        return both.fillna({"late_events": 0})
+
     def _store(self, batch: Batch) -> None:
         was_open = self._first_open_day(before_batch=batch.number)
         events = batch.rows.withColumn("reason", self._reason_to_divert(was_open))
-        batch.append(self.diverted, events.where("reason IS NOT NULL"), list(POSITION))
-        batch.append(self.pending, events.where("reason IS NULL"), list(POSITION))
+        write_together(
+            events.sparkSession,
+            lambda: batch.append(self.diverted, events.where("reason IS NOT NULL"), list(POSITION)),
+            lambda: batch.append(self.pending, events.where("reason IS NULL"), list(POSITION)),
+        )
 
         is_open = batch.rows.agg(F.max(self._open_at_arrival())).first()[0]
         if is_open is None or is_open <= was_open:
             return
         if self._first_open_day(before_batch=batch.number + 1) < is_open:
             self._publish(was_open, is_open)
-            files.create_marker(self._lake.spark, f"{self._progress}/{is_open}_{batch.number}")
+            files.write_text(self._lake.spark, f"{self._progress}/{is_open}_{batch.number}")
         keep_from = (is_open - _ONE_DAY).isoformat()
         self.pending.empty_folders([(d,) for d in self.pending.stored_days() if d < keep_from])
 
@@ -96,6 +107,8 @@ class DailyClose:
 
         An event is given to each day that may use it, under an id that begins with that day.
         """
+        if not any(str(first) <= day < str(end) for day in self.pending.stored_days()):
+            return
         closing = F.col("closing_day")
         known = (
             self.pending.read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from meterlake.operators.validation import check
 from meterlake.schemas import POSITION, TopicNames
 from meterlake.session import task_count
 from meterlake.sources.lake import Lake
+from meterlake.sources.tables import write_together
 from meterlake.streaming.job import Batch, StreamJob
 
 
@@ -32,7 +35,10 @@ def ingest(
 
     def store(batch: Batch) -> None:
         labelled = batch.rows.withColumn("run_no", F.lit(run_no).cast("int"))
-        for name, table in lake.stores().items():
-            batch.append(table, labelled.where(F.col("store") == name), list(POSITION))
+        writes = (
+            partial(batch.append, table, labelled.where(F.col("store") == name), list(POSITION))
+            for name, table in lake.stores().items()
+        )
+        write_together(labelled.sparkSession, *writes)
 
     return StreamJob(checked_stream(messages, topics), store, lake.checkpoint("ingest"))

@@ -85,9 +85,11 @@ class StreamJob:
         def handle_batch(rows: DataFrame, number: int) -> None:
             nonlocal first
             with cached(rows):
-                self.handle(Batch(rows, number, may_be_replay=first))
+                row_count = rows.count()
+                if row_count:
+                    self.handle(Batch(rows, number, may_be_replay=first))
             first = False
-            log.info("Batch %d of %s is stored.", number, self.checkpoint)
+            log.info("%s: stored batch %d of %d rows.", self.checkpoint, number, row_count)
 
         return (
             self.stream.writeStream.outputMode(self.output_mode)

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators.events import TIMED_EVENT, Events, readable
-from meterlake.operators.gold import TOTALS, add_up, latency_histogram, summarize
-from meterlake.operators.prefilter import probable_matches
+from meterlake.operators.gold import add_up, latency_histogram, summarize
+from meterlake.operators.matching import probable_matches
 from meterlake.operators.sessions import counted_sessions
+from meterlake.operators.skew import COPIES
 from meterlake.operators.validation import accepted
 from meterlake.schemas import GOLD, POSITION, TopicNames
-from meterlake.session import cached
 from meterlake.sources.lake import Lake
-from meterlake.sources.tables import FolderTable
+from meterlake.sources.tables import FolderTable, write_together
+from meterlake.sources.workspace import scratch
 from meterlake.streaming.ingest import checked_stream
 from meterlake.streaming.job import Batch, StreamJob
 
@@ -26,6 +27,7 @@ _HISTOGRAM = {
     "batch_no": "bigint",
 }
 _ARRIVED_EVENT = {**TIMED_EVENT, **POSITION, "arrival_date": "date"}
+_LOGGED_EVENT = {**_ARRIVED_EVENT, "batch_no": "bigint"}
 
 
 def live_gold_table(lake: Lake) -> FolderTable:
@@ -42,38 +44,49 @@ def keep_gold_current(
     calls that it touches contribute now and takes back what they contributed before. Only the
     changed days of the histogram and of Gold are rewritten, and no session is stored.
     """
-    event_log = lake.table("live/gold_events", {**_ARRIVED_EVENT, "batch_no": "bigint"}, "arrival_date")
+    event_log = lake.table("live/gold_events", _LOGGED_EVENT, "arrival_date")
     histogram = lake.table("live/latency_histogram", _HISTOGRAM, "day")
     gold = live_gold_table(lake)
 
+    def update_figures(batch: Batch, logged: DataFrame) -> None:
+        with scratch(lake.spark) as stage:
+            known = probable_matches(logged, batch.rows, ["prompt_id"])
+            touched = stage(known.unionByName(batch.numbered(batch.rows)))
+            change = stage(_histogram_change(touched, F.col("batch_no") == batch.number))
+            days = histogram.days_of(change)
+            _apply_change(histogram, batch, change, days)
+        emptied = [(day,) for day in days.difference(histogram.stored_days())]
+        gold.overwrite_folders(summarize(histogram.read_days(days)), emptied)
+
     def store(batch: Batch) -> None:
-        earlier = batch.logged_before(event_log, event_log.stored_days()).select(*TIMED_EVENT)
-        with cached(probable_matches(earlier, batch.rows, ["prompt_id"])) as before:
-            after = before.unionByName(batch.rows.select(*TIMED_EVENT))
-            with cached(_histogram_change(before, after)) as change:
-                days = histogram.days_of(change)
-                _apply_change(histogram, batch, change, days)
-        gold.finish_rewrites()
-        gold.rewrite_days(summarize(histogram.read_days(days)).select(*GOLD), days)
-        batch.append(event_log, batch.rows, list(POSITION))
+        logged = batch.logged_before(event_log, event_log.stored_days())
+        write_together(
+            lake.spark,
+            lambda: update_figures(batch, logged),
+            lambda: batch.append(event_log, batch.rows, list(POSITION)),
+        )
 
     events = readable(accepted(checked_stream(messages, topics))).select(*_ARRIVED_EVENT)
     return StreamJob(events, store, lake.checkpoint("live_gold"))
 
 
-def _histogram_change(before: DataFrame, after: DataFrame) -> DataFrame:
-    """What must be added to the histogram of the events ``before`` to get that of ``after``."""
-    old, new = (latency_histogram(counted_sessions(Events.unstack(e))) for e in (before, after))
-    return _net_cells(new.unionByName(old.withColumns({name: -F.col(name) for name in TOTALS})))
+def _histogram_change(events: DataFrame, is_new: Column) -> DataFrame:
+    """What the new events add to the histogram of the others.
+
+    The calls are paired as they are now and as they were before in a single join, under ids that
+    begin with the sign of their contribution.
+    """
+    signs = F.when(is_new, F.lit(["+"])).otherwise(F.lit(["+", "-"]))
+    signed = events.withColumn("sign", F.explode(signs))
+    signed = signed.withColumn("prompt_id", F.concat("sign", "prompt_id"))
+    sessions = counted_sessions(Events.unstack(signed))
+    weight = F.expr(f"if(startswith(prompt_id, '-'), -{COPIES}, {COPIES})")
+    return latency_histogram(sessions.withColumn(COPIES, weight)).where("requests != 0")
 
 
 def _apply_change(histogram: FolderTable, batch: Batch, change: DataFrame, days: set[str]) -> None:
     histogram.finish_rewrites()
     stored = histogram.read_days(days)
     if not batch.is_merged_into(stored):
-        merged = _net_cells(stored.drop("batch_no").unionByName(change))
-        histogram.rewrite_days(batch.numbered(merged), days)
-
-
-def _net_cells(cells: DataFrame) -> DataFrame:
-    return add_up(cells, *_CELL).where("requests != 0")
+        merged = add_up(stored.drop("batch_no").unionByName(change), *_CELL)
+        histogram.rewrite_days(batch.numbered(merged.where("requests != 0")), days)

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.times import interval, slot_number
 from meterlake.operators.events import TIMED_EVENT, Events, readable
-from meterlake.operators.prefilter import probable_matches
+from meterlake.operators.matching import probable_matches, without_keys
 from meterlake.operators.sessions import session_day
 from meterlake.operators.skew import COPIES, collapse_copies, expand_copies
 from meterlake.schemas import CALLER, METRICS, SESSION
 from meterlake.session import cached
 from meterlake.sources.lake import Lake
-from meterlake.sources.tables import FolderTable, distinct_days, without_keys
+from meterlake.sources.tables import FolderTable, distinct_days, write_together
 from meterlake.streaming.job import Batch, StreamJob
 
 _LOGGED_EVENT = {**TIMED_EVENT, "day": "date", COPIES: "bigint", "batch_no": "bigint"}
@@ -72,8 +72,11 @@ def pair_streams(events: Events, lake: Lake, timeout: Timeout = Timeout()) -> St
             is_new = F.greatest("prompt_batch", "response_batch") == batch.number
             with cached(sessions.where(is_new)) as new:
                 answered = new.where("response_ts IS NOT NULL")
-                batch.append(answered_table, answered, list(_COUNTED_SESSION))
-                _update_waiting(waiting_table, batch, new.where("response_ts IS NULL"), answered)
+                write_together(
+                    new.sparkSession,
+                    lambda: batch.append(answered_table, answered, list(_COUNTED_SESSION)),
+                    lambda: _update_waiting(waiting_table, batch, new),
+                )
             batch.append(event_log, arrived, list(_LOGGED_EVENT))
 
     timed = readable(events.stacked()).selectExpr(*TIMED_EVENT, "date(event_ts) AS day")
@@ -86,17 +89,15 @@ def _session_tables(lake: Lake) -> list[FolderTable]:
     return [lake.table(f"live/sessions/state={state}", _COUNTED_SESSION, "day") for state in states]
 
 
-def _update_waiting(
-    table: FolderTable, batch: Batch, unanswered: DataFrame, answered: DataFrame
-) -> None:
+def _update_waiting(table: FolderTable, batch: Batch, new_sessions: DataFrame) -> None:
     """Take out the earlier prompts that are answered now, and add the new ones that are not."""
     table.finish_rewrites()
     if table.exists():
-        settled = answered.where(F.col("prompt_batch") < batch.number)
+        settled = new_sessions.where(F.col("prompt_batch") < batch.number)
         days = distinct_days(settled, F.col("prompt_ts").cast("date"))
         still = without_keys(table.read_days(days), settled, ["prompt_id", "prompt_ts"])
         table.rewrite_days(still, days)
-    batch.append(table, unanswered, list(_COUNTED_SESSION))
+    batch.append(table, new_sessions.where("response_ts IS NULL"), list(_COUNTED_SESSION))
 
 
 def _pair_within(events: Events, timeout: Timeout) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.metering import tokens_used
 from meterlake.operators.events import readable
-from meterlake.operators.prefilter import probable_matches
+from meterlake.operators.matching import probable_matches
 from meterlake.operators.running import running_sums
 from meterlake.session import cached
 from meterlake.sources.lake import Lake

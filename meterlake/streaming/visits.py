@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.times import interval, slot_number
 from meterlake.operators.events import readable
-from meterlake.operators.prefilter import probable_matches
+from meterlake.operators.matching import probable_matches, without_keys
 from meterlake.session import cached
 from meterlake.sources.lake import Lake
-from meterlake.sources.tables import FolderTable, distinct_days, without_keys
+from meterlake.sources.tables import FolderTable, distinct_days
 from meterlake.streaming.job import Batch, StreamJob
 
 GAP_MINUTES = 30
@@ -33,6 +33,12 @@ def visits_table(lake: Lake) -> FolderTable:
     return lake.table("live/visits", VISIT, "last_day")
 
 
+def read_visits(lake: Lake) -> DataFrame:
+    """All visits so far, with their numbers of prompts and of different models."""
+    shown = ["user_id", "first_ts", "last_ts", "prompts", "bigint(size(models)) AS model_count"]
+    return visits_table(lake).read_or_empty().selectExpr(*shown)
+
+
 def track_visits(prompts: DataFrame, lake: Lake, gap_minutes: int = GAP_MINUTES) -> StreamJob:
     """The job that merges each batch into the stored visits.
 

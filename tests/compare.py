@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -22,6 +24,18 @@ def run_sql(folder: Path | str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def data_files(folder: Path | str) -> set[str]:
+    """The Parquet files under a folder, relative to it."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as plain tuples."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
