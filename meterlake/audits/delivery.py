@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.json_values import as_members, json_type
+from meterlake.functions.json_values import as_members, as_string, json_type, last_of_each_key, member
 from meterlake.functions.times import slot_number
 from meterlake.operators.events import Events, readable
 
@@ -63,11 +63,13 @@ def missing_offsets(messages: DataFrame) -> DataFrame:
 def schema_drift(decoded: DataFrame) -> DataFrame:
     """The keys and JSON types that decoded messages really have, at the top and inside ``flags``."""
     members = F.col("members")
-    objects = F.create_map(F.lit("top"), members, F.lit("flags"), as_members(members["flags"]))
+    objects = F.create_map(F.lit("top"), members, F.lit("flags"), last_of_each_key(F.col("flags")))
+    field = as_string(F.col("key")).alias("field")
     return (
-        decoded.select("kind", "arrived_at", F.explode(objects).alias("location", "object"))
-        .select("kind", "arrived_at", "location", F.explode("object").alias("field", "value"))
-        .groupBy("kind", "location", "field", json_type(F.col("value")).alias("json_type"))
+        decoded.withColumn("flags", as_members(member(members, "flags")))
+        .select("kind", "arrived_at", F.explode(objects).alias("location", "object"))
+        .select("kind", "arrived_at", "location", F.explode("object"))
+        .groupBy("kind", "location", field, json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("messages"),
             F.min("arrived_at").alias("first_seen"),

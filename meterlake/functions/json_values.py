@@ -1,119 +1,166 @@
-"""Strict reading of JSON as Spark variants, and the conversions that event fields allow.
+"""Strict reading of JSON objects, and the conversions that event fields allow.
 
-``from_json`` cannot check an event: it reads ``5`` as a string and cannot tell a missing key from
-null. A variant keeps each value's JSON type. No function here fails on bad input; it gives null.
+Spark reads an object fastest as a map of texts, but then ``5`` and ``"5"`` look alike. So a space is
+first put at the start of every string. In such *marked* JSON, a member's text begins with a space if
+it is a string, and is the JSON of the value otherwise; a JSON null is a null. Variants keep the types
+too, but are several times slower to convert and refuse repeated keys.
+
+No function here fails on bad input; it gives null. Most use their argument several times, so what is
+costly to compute should be passed as a column of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER_TEXT = r"\A[+-]?\d+\z"
-_NUMBER_TEXT = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
-_HIGH_SURROGATE = r"\\u[dD][89abAB]\p{XDigit}{2}"
-_LOW_SURROGATE = r"\\u[dD][c-fC-F]\p{XDigit}{2}"
-_LONE_SURROGATE = f"{_HIGH_SURROGATE}(?!{_LOW_SURROGATE})|(?<!{_HIGH_SURROGATE}){_LOW_SURROGATE}"
+OBJECT_TYPE = "map<string, string>"
 
+_MARK = " "
+_STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_INTEGER_STRING = r"\A [+-]?\d+\z"
+_NUMBER_STRING = r"\A -?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last value of a repeated key count, where Spark would refuse the whole text.
 
-    Spark has no option for this on the parser, and reads the setting only when a query runs. So
-    it stays switched on in the session.
-    """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def mark(text: Column) -> Column:
+    """Marked JSON. The space that also follows each closing quote is only white space."""
+    return _replace_quotes(text, '"', f'"{_MARK}')
+
 
+def _replace_quotes(text: Column, old: str, new: str) -> Column:
+    """Replace at the quotes that begin and end strings, having respelled those inside them."""
+    respelled = F.replace(text, F.lit(r"\\"), F.lit(r"\u005c"))
+    respelled = F.replace(respelled, F.lit(r"\""), F.lit(r"\u0022"))
+    return F.replace(F.when(text.rlike(r"\\"), respelled).otherwise(text), F.lit(old), F.lit(new))
 
-def parse_strictly(text: Column) -> Column:
-    """The variant for a text that is exactly one standard JSON value; else null.
 
-    Spark's parser stops after the first value and ignores the rest. So the text is parsed as the
-    first of two array items, with its own hash as the second: anything that trails the value
-    either breaks the array or takes the place of the hash.
+def parse_sealed(marked: Column, item_type: str = OBJECT_TYPE) -> Column:
+    """An array of the text's value and a seal, for ``is_intact`` to check.
+
+    Spark stops after the first value and ignores the rest. So the text is parsed as the first of
+    two items, with its own hash in the second: anything that trails the value either breaks the
+    array or takes the place of the hash.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(
-        F.concat(F.lit("["), _mend_surrogates(text), F.lit(","), seal.cast("string"), F.lit("]"))
-    )
-    items = F.array(F.try_variant_get(sealed, "$", "array<variant>"))
-    intact = F.filter(items, lambda pair: F.get(pair, 1).try_cast("bigint") == seal)
-    return F.get(F.get(intact, 0), 0)
+    sealed = F.concat(F.lit("["), marked, F.lit(',{"seal":"'), _seal(marked), F.lit('"}]'))
+    return F.from_json(sealed, f"array<{item_type}>", _STANDARD_ONLY)
 
 
-def _mend_surrogates(text: Column) -> Column:
-    """Turn escapes of half a surrogate pair into U+FFFD.
+def is_intact(items: Column, marked: Column) -> Column:
+    """Whether ``parse_sealed`` found exactly one standard JSON value of the wanted type."""
+    return F.get(items, 1).cast("string").contains(_seal(marked))
 
-    They have no UTF-8 form, and two keys that differ only in them make Spark's variants fail.
-    """
-    unambiguous = F.replace(text, F.lit("\\\\"), F.lit("\\u005c"))
-    mended = F.regexp_replace(unambiguous, _LONE_SURROGATE, r"\\ufffd")
-    return F.when(text.contains("\\u"), mended).otherwise(text)
+
+def _seal(marked: Column) -> Column:
+    return F.xxhash64(marked).cast("string")
+
+
+def last_of_each_key(members: Column) -> Column:
+    """Settle repeated keys. Spark's parser leaves them in a map, where a lookup finds the first."""
+    keys, entries = F.reverse(F.map_keys(members)), F.reverse(F.map_entries(members))
+    last = F.filter(entries, lambda entry, at: F.array_position(keys, entry["key"]) == at + 1)
+    has_repeats = F.size(F.array_distinct(F.map_keys(members))) < F.size(members)
+    return F.when(has_repeats, F.map_from_entries(last)).otherwise(members)
+
+
+def member(members: Column, name: str | Column) -> Column:
+    """The value of a key. It is null both for a JSON null and if ``has_member`` is false."""
+    return F.try_element_at(members, _key(name))
+
+
+def has_member(members: Column, name: str | Column) -> Column:
+    """Whether an object has a key."""
+    return F.map_contains_key(members, _key(name))
+
+
+def _key(name: str | Column) -> Column:
+    return F.lit(_MARK + name) if isinstance(name, str) else F.concat(F.lit(_MARK), name)
+
+
+def other_keys(members: Column, known: Iterable[str]) -> Column:
+    """The marked keys of an object but for the ``known`` ones."""
+    return F.array_except(F.map_keys(members), F.array(*map(_key, known)))
 
 
 def json_type(value: Column) -> Column:
     """One of ``string``, ``boolean``, ``null_value``, ``object``, ``array`` and ``number``."""
-    sql_type = F.schema_of_variant(value)
     return (
-        F.when(sql_type == "STRING", "string")
-        .when(sql_type == "BOOLEAN", "boolean")
-        .when(sql_type == "VOID", "null_value")
-        .when(sql_type.startswith("OBJECT"), "object")
-        .when(sql_type.startswith("ARRAY"), "array")
-        .when(sql_type.isNotNull(), "number")
+        F.when(value.isNull(), "null_value")
+        .when(value.startswith(_MARK), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("number")
     )
 
 
-def as_members(value: Column) -> Column:
-    """A JSON object as a map from key to variant."""
-    return value.try_cast("map<string, variant>")
-
-
 def as_string(value: Column) -> Column:
-    """A JSON string. Nothing else is converted."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """A JSON string, or a key. Nothing else is converted."""
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
 
 
 def as_boolean(value: Column) -> Column:
     """A JSON boolean. Nothing else is converted."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+    return F.when(value.isin("true", "false"), value == "true")
 
 
 def as_integer(value: Column) -> Column:
     """A whole number, a string of digits or a boolean as a 64-bit integer."""
-    sql_type = F.schema_of_variant(value)
-    real = value.try_cast("double")
-    whole = (
-        F.when(sql_type.isin("BIGINT", "BOOLEAN"), True)
-        .when(sql_type == "STRING", value.try_cast("string").rlike(_INTEGER_TEXT))
-        .when(sql_type == "DOUBLE", (real == F.rint(real)) & (real < 2.0**63))
-        .otherwise(sql_type.like("DECIMAL(%,0)"))
+    exact, real = value.try_cast("bigint"), value.try_cast("double")
+    whole = F.when((real == F.rint(real)) & (real < 2.0**63), real.try_cast("bigint"))
+    return (
+        F.when(value.startswith(_MARK), F.when(value.rlike(_INTEGER_STRING), exact))
+        .when(value.contains("."), whole)
+        .otherwise(F.coalesce(exact, as_boolean(value).cast("bigint")))
     )
-    return F.when(whole, value.try_cast("bigint"))
 
 
 def as_float(value: Column) -> Column:
     """A number, a string that spells a JSON number, or a boolean as a double."""
-    numeric = F.coalesce(as_string(value).rlike(_NUMBER_TEXT), F.lit(True))
-    return F.when(numeric, value.try_cast("double"))
+    numeric = ~value.startswith(_MARK) | value.rlike(_NUMBER_STRING)
+    # The parser puts quotes around a number that has overflowed to infinity.
+    number = F.replace(value, F.lit('"')).try_cast("double")
+    return F.coalesce(as_boolean(value).cast("double"), F.when(numeric, number))
 
 
-def as_json_texts(members: Column) -> Column:
-    """A map of variants as a map of JSON texts, which any Parquet reader can open."""
-    return F.transform_values(members, lambda _, value: F.to_json(value))
+def as_members(value: Column) -> Column:
+    """The members of a nested object, in which keys may repeat."""
+    return F.from_json(F.when(value.startswith("{"), value), OBJECT_TYPE)
+
+
+def as_json_texts(members: Column, keys: Column) -> Column:
+    """Some members, without marks, as a map from key to JSON text."""
+
+    def entry(key: Column) -> Column:
+        value = F.try_element_at(members, key)
+        text = F.when(value.startswith(_MARK), quote(as_string(value)))
+        other = F.coalesce(_replace_quotes(value, f'"{_MARK}', '"'), F.lit("null"))
+        return F.struct(as_string(key), text.otherwise(other))
+
+    return F.map_from_entries(F.transform(keys, entry))
 
 
 def json_text(value: Column) -> Column:
-    """Any Spark value as JSON text."""
-    listed = F.to_json(F.array(value))
-    return F.substring(listed, 2, F.length(listed) - 2)
+    """Any Spark value as JSON text; null for null."""
+    return F.when(value.isNotNull(), _between_brackets(F.to_json(F.array(value))))
+
+
+def quote(text: Column) -> Column:
+    """``json_text`` for a string, and much faster where there is nothing to escape."""
+    plain = F.concat(F.lit('"'), text, F.lit('"'))
+    return F.when(text.rlike(r'["\\\x00-\x1f]'), json_text(text)).otherwise(plain)
 
 
 def with_members(json_object: Column, members: Column) -> Column:
     """The text of a JSON object, extended by a map from key to JSON text."""
     added = F.transform(
-        F.map_entries(members),
-        lambda member: F.concat(json_text(member["key"]), F.lit(":"), member["value"]),
+        F.map_entries(members), lambda entry: F.concat(quote(entry["key"]), F.lit(":"), entry["value"])
     )
-    present = F.nullif(F.substring(json_object, 2, F.length(json_object) - 2), F.lit(""))
-    return F.concat(F.lit("{"), F.concat_ws(",", present, added), F.lit("}"))
+    present = F.array_remove(F.array(_between_brackets(json_object)), "")
+    extended = F.concat(F.lit("{"), F.concat_ws(",", present, added), F.lit("}"))
+    return F.when(F.size(members) > 0, extended).otherwise(json_object)
+
+
+def _between_brackets(json: Column) -> Column:
+    return F.regexp_extract(json, r"(?s)\A.(.*).\z", 1)

@@ -11,26 +11,26 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An ISO-8601 date and time with an optional fraction and an optional offset of up to 18 hours.
-READABLE_TIME = (
-    r"\A(?!0000)\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})?"
-    r"(?:[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)|Z)?\z"
-)
+# An ISO-8601 date and time, with an optional fraction and an optional offset.
+TIME_SHAPE = r"\A\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,9}+)?+(?:[+-]\d\d:[0-5]\d|Z)?+\z"
+LARGEST_OFFSET = "18:00"
 
 
 def parse_event_time(text: Column) -> Column:
     """The UTC instant that a sender's time string names, cut to microseconds; else null.
 
-    The pattern comes first because Spark's cast is lenient: it reads ``12:30`` as today.
+    The shape is checked first because Spark's cast is lenient: it reads ``12:30`` as today. The
+    cast then refuses dates and times that do not exist.
     """
     offset = F.substring(text, -6, 6)
-    before_offset = F.left(text, F.length(text) - 6).try_cast("timestamp_ntz")
+    shift = F.when(F.substring(offset, 2, 5) <= LARGEST_OFFSET, offset)
+    before_offset = F.left(text, F.octet_length(text) - 6).try_cast("timestamp_ntz")
     instant = (
         F.when(text.endswith("+00:00"), before_offset)
-        .when(offset.rlike("^[+-]"), before_offset - offset.try_cast("interval hour to minute"))
+        .when(offset.rlike("^[+-]"), before_offset - shift.try_cast("interval hour to minute"))
         .otherwise(F.replace(text, F.lit("Z")).try_cast("timestamp_ntz"))
     )
-    return F.when(text.rlike(READABLE_TIME), instant)
+    return F.when(text.rlike(TIME_SHAPE) & ~text.startswith("0000"), instant)
 
 
 def format_event_time(instant: Column) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.json_values import json_text, with_members
+from meterlake.functions.json_values import json_text, quote, with_members
 from meterlake.functions.times import format_event_time
 from meterlake.operators.calls import enrich
 from meterlake.operators.events import Events
@@ -62,8 +62,8 @@ def as_bronze(archived: Events) -> Events:
 def _as_stored(rows: DataFrame, kind: str) -> DataFrame:
     schema = BRONZE[kind]
     undeclared = {
-        name: F.when(rows[f"`{name}`"].isNotNull(), json_text(rows[f"`{name}`"]))
-        for name in rows.columns
+        name: (quote if sql_type == "string" else json_text)(rows[f"`{name}`"])
+        for name, sql_type in rows.dtypes
         if name not in schema
     }
     values = {"extra": _non_null(undeclared), "extra_flags": F.create_map()}

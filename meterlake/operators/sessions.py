@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.operators.events import Events, readable
-from meterlake.operators.skew import COPIES, expand_copies, heavy_keys, sliced_join, split_heavy
+from meterlake.operators.skew import (
+    COPIES,
+    expand_copies,
+    heavy_keys,
+    sliced_left_join,
+    split_heavy,
+)
 from meterlake.schemas import CALLER, METRICS, SESSION
 
 
@@ -53,7 +59,7 @@ def counted_sessions(events: Events, callers: Sequence[str] = ("model",)) -> Dat
     single, counted = _pair(events, callers, keep_prompt_time=False)
     sessions = with_copies(single)
     if counted is not None:
-        sessions = sessions.unionByName(counted, allowMissingColumns=True)
+        sessions = sessions.unionByName(counted)
     return sessions.withColumn("day", session_day())
 
 
@@ -67,7 +73,7 @@ def with_copies(sessions: DataFrame) -> DataFrame:
 def _pair(
     events: Events, callers: Sequence[str], keep_prompt_time: bool
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Sessions that are one row each, and the counted matches of heavy ids if there are any.
+    """The sessions of ordinary ids, and the counted sessions of heavy ids if there are any.
 
     Adaptive execution can split only the left side of a skewed left join, and cannot foresee
     that a small partition multiplies. Heavy ids therefore take a route of their own.
@@ -79,13 +85,9 @@ def _pair(
 
     prompts, heavy_prompts = split_heavy(prompts, "prompt_id", heavy)
     responses, heavy_responses = split_heavy(responses, "prompt_id", heavy)
-    answered_ids = F.broadcast(heavy_responses.select("prompt_id").distinct())
-    single = prompts.join(responses, "prompt_id", "left").unionByName(
-        heavy_prompts.join(answered_ids, "prompt_id", "left_anti"), allowMissingColumns=True
-    )
-    if not keep_prompt_time:
-        heavy_prompts = heavy_prompts.drop("prompt_ts")
-    return single, sliced_join(heavy_prompts, heavy_responses, "prompt_id")
+    needless = () if keep_prompt_time else ("prompt_ts",)
+    counted = sliced_left_join(heavy_prompts, heavy_responses, "prompt_id", unless_matched=needless)
+    return prompts.join(responses, "prompt_id", "left"), counted
 
 
 def one_session_per_call(events: Events) -> DataFrame:

@@ -23,20 +23,23 @@ COPIES = "copies"
 
 SAMPLE_FRACTION = 0.01
 ROWS_PER_SLICE = 2_000
+HEAVY_FROM_SLICES = 10
 MAX_SLICES = 1_024
-# Bounds what is collected and broadcast. A key that misses the list holds under 0.1% of the rows.
+# Bounds what is collected and broadcast. A key that misses the list makes under 0.1% of the rows.
 MAX_HEAVY_KEYS = 1_000
 
 
-def heavy_keys(key: str, *tables: DataFrame) -> list:
-    """The values of ``key`` that seem to fill more than one slice, over all tables together."""
-    keys = reduce(DataFrame.union, (table.select(key) for table in tables))
+def heavy_keys(key: str, *sides: DataFrame) -> list:
+    """The values of ``key`` for which a join of the given sides seems to fill many slices."""
+    keys = (side.selectExpr(key, f"{number} AS side") for number, side in enumerate(sides))
+    estimates = (f"greatest(count_if(side = {n}) / {SAMPLE_FRACTION}D, 1)" for n in range(len(sides)))
     heaviest = (
-        keys.sample(SAMPLE_FRACTION, seed=0)
+        reduce(DataFrame.union, keys)
+        .sample(SAMPLE_FRACTION, seed=0)
         .groupBy(key)
-        .count()
-        .where(f"{key} IS NOT NULL AND count >= {ROWS_PER_SLICE * SAMPLE_FRACTION}")
-        .orderBy(F.desc("count"))
+        .agg(F.expr(f"{' * '.join(estimates)} AS joined_rows"))
+        .where(f"{key} IS NOT NULL AND joined_rows >= {HEAVY_FROM_SLICES * ROWS_PER_SLICE}")
+        .orderBy(F.desc("joined_rows"))
         .limit(MAX_HEAVY_KEYS)
     )
     return [row[key] for row in heaviest.collect()]
@@ -44,8 +47,8 @@ def heavy_keys(key: str, *tables: DataFrame) -> list:
 
 def split_heavy(rows: DataFrame, key: str, heavy: Sequence) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary keys and the rows of heavy keys."""
-    is_heavy = F.col(key).isin(*heavy).eqNullSafe(True)
-    return rows.where(~is_heavy), rows.where(is_heavy)
+    is_heavy = F.col(key).isin(*heavy)
+    return rows.where(~is_heavy | F.col(key).isNull()), rows.where(is_heavy)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -80,32 +83,48 @@ def expand_copies(rows: DataFrame) -> DataFrame:
     )
 
 
-def sliced_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Inner join for the rows of heavy keys, giving each distinct match once with its ``copies``.
+def sliced_left_join(
+    left: DataFrame, right: DataFrame, key: str, unless_matched: Sequence[str] = ()
+) -> DataFrame:
+    """Left join for the rows of heavy keys, giving each distinct result once with its ``copies``.
 
-    Each side of a key is cut into slices, and each pair of slices is a join key of its own.
+    Each side of a key is cut into slices, and each pair of slices is a join key of its own. The
+    left columns in ``unless_matched`` are null for keys that have a match, so that more rows
+    become copies of each other.
     """
-    left = collapse_copies(left).withColumnRenamed(COPIES, "left_copies")
-    right = collapse_copies(right).withColumnRenamed(COPIES, "right_copies")
-    slices = F.least(F.ceil(F.count("*") / ROWS_PER_SLICE), F.lit(MAX_SLICES))
-    grid = left.groupBy(key).agg(slices.alias("left_slices"))
-    grid = F.broadcast(grid.join(right.groupBy(key).agg(slices.alias("right_slices")), key))
+    right, right_slices = _count_slices(right, key, "right")
+    left = left.join(right_slices, key, "left")
+    unmatched = F.col("right_slices").isNull()
+    left = left.withColumns({name: F.when(unmatched, F.col(name)) for name in unless_matched})
+    left, left_slices = _count_slices(left, key, "left")
     cell = [key, "left_slice", "right_slice"]
 
     def deal(rows: DataFrame, side: str, other_side: str) -> DataFrame:
-        own = F.pmod(F.xxhash64(*rows.columns), f"{side}_slices").alias(f"{side}_slice")
-        others = F.expr(f"explode(sequence(0, {other_side}_slices - 1)) AS {other_side}_slice")
-        dealt = rows.join(grid, key).select(*rows.columns, own, others)
-        return dealt.repartition(task_count(rows.sparkSession), *cell)
+        own = F.pmod(F.xxhash64(*rows.columns), f"{side}_slices")
+        others = F.expr(f"explode(sequence(0, coalesce({other_side}_slices, 1) - 1))")
+        dealt = rows.withColumns({f"{side}_slice": own, f"{other_side}_slice": others})
+        return dealt.repartition(task_count(rows.sparkSession), *cell).drop(f"{side}_slices")
 
+    dealt_left = deal(left.join(left_slices, key), "left", "right")
+    dealt_right = deal(right.join(right_slices, key).join(left_slices, key), "right", "left")
     return (
-        deal(left, "left", "right")
-        .join(deal(right, "right", "left"), cell)
-        .withColumn(COPIES, F.col("left_copies") * F.col("right_copies"))
-        .drop("left_slice", "right_slice", "left_copies", "right_copies")
+        dealt_left.join(dealt_right, cell, "left")
+        .where(unmatched | F.col("right_copies").isNotNull())
+        .withColumn(COPIES, F.expr("left_copies * coalesce(right_copies, 1)"))
+        .drop(*(f"{side}_{n}" for side in ("left", "right") for n in ("slice", "slices", "copies")))
     )
 
 
+def _count_slices(rows: DataFrame, key: str, side: str) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows with ``<side>_copies``, and how many ``<side>_slices`` each key fills.
+
+    The count mentions the copies only so that Spark serves both results from one shuffle.
+    """
+    distinct = collapse_copies(rows).withColumnRenamed(COPIES, f"{side}_copies")
+    slices = f"least(ceil(count_if({side}_copies > 0) / {ROWS_PER_SLICE}), {MAX_SLICES})"
+    return distinct, F.broadcast(distinct.groupBy(key).agg(F.expr(f"{slices} AS {side}_slices")))
+
+
 def with_group_sums(
     rows: DataFrame, group: str, spread_by: str, sums: Mapping[str, Column]
 ) -> DataFrame:

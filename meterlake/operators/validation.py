@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import json_values
 from meterlake.functions.evaluation import once_per_row
+from meterlake.functions.json_values import has_member, member
 from meterlake.functions.redaction import redact
 from meterlake.functions.times import arrival_folders
 from meterlake.schemas import (
@@ -38,22 +41,23 @@ def decode(messages: DataFrame, topics: TopicNames = TopicNames()) -> DataFrame:
     The topic alone decides the kind: whatever is not on the prompts topic is a response. The
     outcome is ``ok``, ``no_payload``, ``bad_utf8``, ``bad_json`` or ``not_object``.
     """
-    json_values.allow_repeated_keys(messages.sparkSession)
-    text = F.col("text")
+    text, items = F.col("text"), F.col("items")
+    members = json_values.last_of_each_key(F.get(items, 0))
     outcome = (
         F.when(F.col("members").isNotNull(), "ok")
         .when(F.col("payload").isNull(), "no_payload")
         .when(text.isNull(), "bad_utf8")
-        .when(F.col("document").isNull(), "bad_json")
-        .otherwise("not_object")
+        .when(json_values.is_intact(json_values.parse_sealed(text, "string"), text), "not_object")
+        .otherwise("bad_json")
     )
     kind = F.when(F.col("topic") == topics.prompts, PROMPTS).otherwise(RESPONSES)
     return (
         messages.withColumn("text", F.try_validate_utf8(F.col("payload").cast("string")))
-        .withColumn("document", json_values.parse_strictly(text))
-        .withColumn("members", once_per_row(json_values.as_members(F.col("document"))))
+        .withColumn("text", json_values.mark(text))
+        .withColumn("items", json_values.parse_sealed(text))
+        .withColumn("members", F.when(json_values.is_intact(items, text), members))
         .withColumns({"kind": kind, "outcome": outcome})
-        .drop("text", "document")
+        .drop("text", "items")
     )
 
 
@@ -65,22 +69,23 @@ def check(messages: DataFrame, topics: TopicNames = TopicNames()) -> DataFrame:
     ``errors``. The result has the columns of all three stores, but neither the payload nor an
     unredacted prompt.
     """
-    members = F.col("members")
-    fields = {name: _CONVERSIONS[to](members[name]) for name, to in _ALL_FIELDS.items()}
-    fields["prompt"] = F.when(members["prompt"].isNull(), "").otherwise(fields["prompt"])
+    members, flags = F.col("members"), F.col("flag_members")
+    fields = {name: _CONVERSIONS[to](member(members, name)) for name, to in _ALL_FIELDS.items()}
+    fields["prompt"] = F.when(has_member(members, "prompt"), fields["prompt"]).otherwise("")
     rejected = F.size("errors") > 0
     return (
         decode(messages, topics)
         .withColumns(fields)
-        .withColumn("errors", once_per_row(_errors()))
+        .withColumn("flag_members", json_values.last_of_each_key(F.col("flags")))
+        .withColumn("errors", _errors())
+        .withColumns({"errors": once_per_row(F.col("errors")), "flags": _known_flags(flags)})
         .select(
             *POSITION,
             "arrived_at",
             F.when(rejected, REJECTS).otherwise(F.col("kind")).alias("store"),
-            *(name for name in _ALL_FIELDS if name not in ("prompt", "flags")),
+            *(name for name in _ALL_FIELDS if name != "prompt"),
             redact(F.col("prompt")).alias("prompt"),
-            _known_flags(F.col("flags")).alias("flags"),
-            _other_flags(F.col("flags")).alias("extra_flags"),
+            _other_flags(flags).alias("extra_flags"),
             _undeclared(members).alias("extra"),
             "errors",
             F.when(rejected, F.sha2("payload", 256)).alias("payload_sha256"),
@@ -95,43 +100,50 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 
 def _errors() -> Column:
-    """One error for a payload that did not decode, else one for each field that failed."""
-    undecoded = F.array(F.struct(F.lit("$").alias("field"), F.col("outcome").alias("reason")))
-    errors = F.when(F.col("outcome") != "ok", undecoded)
-    for kind, fields in EVENT_FIELDS.items():
-        per_field = F.array(*(_field_error(name, kind) for name in fields))
-        errors = errors.when(F.col("kind") == kind, F.array_compact(per_field))
-    return errors
-
-
-def _field_error(name: str, kind: str) -> Column:
-    """What is wrong with a field, given its converted value in the column of its name; or null."""
-    valid = f"{name} IS NOT NULL"
-    if name == "event_type":
-        valid += f" AND contains({name}, '{EVENT_WORDS[kind]}')"
-    reason = f"""CASE
-        WHEN members['{name}'] IS NULL THEN 'missing'
-        WHEN is_variant_null(members['{name}']) THEN 'null_value'
-        WHEN {name} IS NULL THEN 'wrong_type'
-        ELSE 'pattern' END"""
-    return F.expr(f"if({valid}, NULL, struct('{name}' AS field, {reason} AS reason))")
+    """One error for a payload that did not decode, else one for each field that failed.
+
+    Expects each field's converted value, or null, in the column of its name.
+    """
+
+    def failed_fields(kind: str) -> Column:
+        valid = {name: f"{name} IS NOT NULL" for name in EVENT_FIELDS[kind]}
+        valid["event_type"] = f"contains(event_type, '{EVENT_WORDS[kind]}')"
+        names = ", ".join(f"if({test}, NULL, '{name}')" for name, test in valid.items())
+        return F.expr(f"array_compact(array({names}))")
+
+    def explain(name: Column) -> Column:
+        members = F.col("members")
+        reason = (
+            F.when(~has_member(members, name), "missing")
+            .when(member(members, name).isNull(), "null_value")
+            .when((name == "event_type") & F.col("event_type").isNotNull(), "pattern")
+            .otherwise("wrong_type")
+        )
+        return F.struct(name.alias("field"), reason.alias("reason"))
+
+    undecoded = F.expr("array(struct('$' AS field, outcome AS reason))")
+    field_errors = F.transform(_by_kind(failed_fields), explain)
+    return F.when(F.col("outcome") == "ok", field_errors).otherwise(undecoded)
 
 
 def _known_flags(flags: Column) -> Column:
-    return F.struct(*(json_values.as_boolean(flags[name]).alias(name) for name in SAFETY_FLAGS))
+    verdicts = (json_values.as_boolean(member(flags, name)).alias(name) for name in SAFETY_FLAGS)
+    return F.struct(*verdicts)
 
 
 def _other_flags(flags: Column) -> Column:
     """The members that ``_known_flags`` cannot hold: other names, or values that are no boolean."""
-    others = F.map_filter(
-        flags, lambda name, value: ~name.isin(*SAFETY_FLAGS) | json_values.as_boolean(value).isNull()
-    )
-    return json_values.as_json_texts(others)
+    not_boolean = F.map_filter(flags, lambda _, value: json_values.as_boolean(value).isNull())
+    keys = F.array_union(json_values.other_keys(flags, SAFETY_FLAGS), F.map_keys(not_boolean))
+    held = F.expr(" + ".join(f"int(flags.{name} IS NOT NULL)" for name in SAFETY_FLAGS))
+    others = F.when(F.size(flags) > held, json_values.as_json_texts(flags, keys))
+    return others.otherwise(F.create_map())
 
 
 def _undeclared(members: Column) -> Column:
-    def is_undeclared(name: Column, _: Column) -> Column:
-        of_prompt = F.when(F.col("kind") == PROMPTS, name.isin(*PROMPT_EVENT))
-        return ~of_prompt.otherwise(name.isin(*RESPONSE_EVENT))
+    keys = _by_kind(lambda kind: json_values.other_keys(members, EVENT_FIELDS[kind]))
+    return json_values.as_json_texts(members, keys)
+
 
-    return json_values.as_json_texts(F.map_filter(members, is_undeclared))
+def _by_kind(value_for: Callable[[str], Column]) -> Column:
+    return F.when(F.col("kind") == PROMPTS, value_for(PROMPTS)).otherwise(value_for(RESPONSES))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.json_values import as_string
+from meterlake.functions.json_values import as_string, member
 from meterlake.functions.times import utc_literal
 from meterlake.operators.calls import enrich, with_redactions
 from meterlake.operators.encoding import as_bronze, bronze_messages, call_messages
@@ -37,7 +37,7 @@ def decode_events(spark: SparkSession, folder: str) -> DataFrame:
         "kind",
         "outcome",
         F.when(members.isNotNull(), F.size(members)).alias("field_count"),
-        *(as_string(members[name]).alias(name) for name in ("event_type", "team")),
+        *(as_string(member(members, name)).alias(name) for name in ("event_type", "team")),
     )
 
 

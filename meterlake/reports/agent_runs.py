@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.json_values import as_string
 from meterlake.operators.events import Events
 from meterlake.operators.graphs import trace_roots
 from meterlake.operators.skew import with_group_sums
@@ -54,4 +53,4 @@ def _parent(prompts: DataFrame) -> Column:
     """Archives have the parent as a column; stored Bronze has it among the undeclared keys."""
     if PARENT_KEY in prompts.columns:
         return F.col(PARENT_KEY)
-    return as_string(F.try_parse_json(F.col("extra")[PARENT_KEY]))
+    return F.try_parse_json(F.col("extra")[PARENT_KEY]).cast("string")
