@@ -28,8 +28,7 @@ from meterlake.sources.object_store import ObjectStore
 from meterlake.sources.snapshot import load_report_data
 from meterlake.sources.topics import FolderTopics, Pacing, Topics
 from meterlake.streaming import daily_close, dedup, error_windows, live_gold, pairing, quota, visits
-from meterlake.streaming.ingest import checked_stream, ingest
-from meterlake.streaming.job import StreamJob
+from meterlake.streaming.ingest import checked_stream, run_ingest
 
 VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "figures": dashboard.headline_figures,
@@ -64,9 +63,7 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Validate and redact messages, and store them in Bronze."""
-    topics = _topics(args)
-    messages = topics.stream(spark, _pacing(args))
-    _run_job(ingest(messages, _lake(spark, args), topics.names, args.run_no), args)
+    run_ingest(_topics(args), _lake(spark, args), _pacing(args), args.run_no, _stop_signal(args))
 
 
 def _transform(spark: SparkSession, args: Namespace) -> None:
@@ -119,7 +116,7 @@ def _live(spark: SparkSession, args: Namespace) -> None:
         "quota": lambda: quota.watch_quotas(events.responses, lake, args.quota),
         "visits": lambda: visits.track_visits(events.prompts, lake),
     }
-    _run_job(jobs[args.job](), args)
+    jobs[args.job]().run(topics, _pacing(args), _stop_signal(args))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -162,14 +159,13 @@ def _pacing(args: Namespace) -> Pacing:
     return Pacing(args.batch_size, args.flush_seconds, args.drain)
 
 
-def _run_job(job: StreamJob, args: Namespace) -> None:
-    if args.drain:
-        job.drain()
-        return
+def _stop_signal(args: Namespace) -> Event:
+    """Set by an interrupt or a request to terminate, for a job that does not stop by itself."""
     stop = Event()
-    for number in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(number, lambda *_: stop.set())
-    job.run_until(stop.wait, _topics(args).poll_seconds(_pacing(args)))
+    if not args.drain:
+        for number in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(number, lambda *_: stop.set())
+    return stop
 
 
 def _emit(rows: DataFrame, args: Namespace) -> None:

@@ -22,18 +22,19 @@ def fit_latency(responses: DataFrame, min_responses: int = MIN_RESPONSES) -> Dat
     usable = responses.where(
         f"http_status = {SUCCESS_STATUS} AND latency_ms >= 0 AND tokens_in >= 0 AND tokens_out >= 0"
     )
+    # With i, o and y for the two token counts and the latency, "iy" is the covariance of i and y.
     moments = (
         usable.selectExpr("model", "tokens_in AS i", "tokens_out AS o", "latency_ms AS y")
         .groupBy("model")
         .agg(
             F.count("*").alias("responses"),
+            F.expr("min(i) < max(i) AND min(o) < max(o) AS both_vary"),
             *(F.avg(name).alias(f"mean_{name}") for name in "ioy"),
             *(F.covar_pop(a, b).alias(a + b) for a, b in ("ii", "io", "iy", "oo", "oy", "yy")),
         )
     )
-    solvable = F.expr(
-        f"responses >= {min_responses:d} AND ii * oo - io * io > {COLLINEAR_BELOW} * ii * oo"
-    )
+    independent = F.expr(f"both_vary AND ii * oo - io * io > {COLLINEAR_BELOW} * ii * oo")
+    solvable = independent & (F.col("responses") >= min_responses)
     return (
         moments.withColumn("determinant", F.when(solvable, F.expr("ii * oo - io * io")))
         .selectExpr(

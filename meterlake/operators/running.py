@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.times import slot_number
 
-BLOCK_MINUTES = 5
+# Half a million blocks a year, of which even a burst fills one only with distinct instants.
+BLOCK_MINUTES = 1
 
 
 def running_sums(

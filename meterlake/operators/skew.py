@@ -125,6 +125,11 @@ def _count_slices(rows: DataFrame, key: str, side: str) -> tuple[DataFrame, Data
     return distinct, F.broadcast(distinct.groupBy(key).agg(F.expr(f"{slices} AS {side}_slices")))
 
 
+def slice_of(column: str) -> Column:
+    """A salt that cuts any group into up to ``MAX_SLICES`` parts, by a column that varies in it."""
+    return F.pmod(F.xxhash64(column), F.lit(MAX_SLICES))
+
+
 def with_group_sums(
     rows: DataFrame, group: str, spread_by: str, sums: Mapping[str, Column]
 ) -> DataFrame:
@@ -132,7 +137,7 @@ def with_group_sums(
 
     ``spread_by`` names a column that varies within a group. A null group gets null sums.
     """
-    sliced = rows.withColumn("group_slice", F.pmod(F.xxhash64(spread_by), F.lit(MAX_SLICES)))
+    sliced = rows.withColumn("group_slice", slice_of(spread_by))
     whole_group = Window.partitionBy(group)
     totals = (
         sliced.groupBy(group, "group_slice")

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from meterlake.audits import delivery, figures, pairing
+from meterlake.audits import delivery, figures, pairing, privacy
 from meterlake.learning import latency_fit, segments
 from meterlake.reports import (
     adoption,
@@ -25,18 +25,22 @@ ANALYSES: dict[str, Callable[[Lake], DataFrame]] = {
     "chargeback": lambda lake: spending.chargeback(lake.silver.read()),
     "top-spenders": lambda lake: spending.top_spenders(lake.silver.read()),
     "cost-spikes": lambda lake: spending.spikes(lake.silver.read()),
+    "cost-changes": lambda lake: spending.weekly_changes(lake.silver.read()),
     "agent-runs": lambda lake: agent_runs.run_costs(lake.bronze()),
     "true-figures": lambda lake: dashboard.true_and_mean_figures(lake.silver.read()),
     "trailing-week": lambda lake: trends.trailing_week(lake.silver.read()),
+    "latency-shifts": lambda lake: trends.latency_shifts(lake.silver.read()),
     "slow-tail": lambda lake: latency.slow_tail(lake.silver.read()),
     "latency-by-size": lambda lake: latency.by_output_size(lake.responses.read()),
     "latency-fit": lambda lake: latency_fit.fit_latency(lake.responses.read()),
     "hourly-health": lambda lake: reliability.hourly_health(lake.silver.read()),
     "incidents": lambda lake: reliability.incidents(lake.silver.read()),
+    "error-budget": lambda lake: reliability.budget_burn(lake.silver.read()),
     "token-peaks": lambda lake: capacity.token_rate_peaks(lake.responses.read()),
     "flag-rates": lambda lake: safety.flag_rates(lake.responses.read()),
     "campaigns": lambda lake: safety.campaigns(lake.bronze()),
     "retention": lambda lake: adoption.retention(lake.prompts.read()),
+    "model-switches": lambda lake: adoption.switches(lake.prompts.read()),
     "popular-prompts": lambda lake: adoption.popular_prompts(lake.prompts.read()),
     "segments": lambda lake: segments.segment_users(lake.responses.read()),
     "orphans": lambda lake: pairing.orphans(lake.bronze()),
@@ -46,5 +50,6 @@ ANALYSES: dict[str, Callable[[Lake], DataFrame]] = {
     "duplicate-impact": lambda lake: figures.duplicate_impact(lake.bronze()),
     "implausible-metrics": lambda lake: figures.implausible_metrics(lake.responses.read()),
     "reconcile": lambda lake: figures.reconcile(lake.bronze(), lake.gold.read()),
+    "stored-texts": lambda lake: privacy.stored_texts(lake.prompts.read()),
     "lateness": lambda lake: delivery.lateness(lake.bronze()),
 }

@@ -4,21 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from meterlake.operators.encoding import call_messages
+from meterlake.operators.encoding import as_bronze, call_messages
+from meterlake.operators.events import Events
 from meterlake.plans.transform import transform
 from meterlake.reports.dashboard import details
-from meterlake.schemas import TopicNames
 from meterlake.sources.lake import Lake
-from meterlake.sources.topics import Pacing, Topics
-from meterlake.streaming.ingest import ingest
+from meterlake.sources.topics import Topics
+from meterlake.streaming.ingest import run_ingest
 
 
-def ingest_and_transform(
-    lake: Lake, messages: DataFrame, topics: TopicNames = TopicNames()
-) -> None:
-    """Add what is waiting in a stream of messages to Bronze, then rebuild Silver and Gold."""
-    ingest(messages, lake, topics).drain()
-    if lake.prompts.exists():
+def ingest_and_transform(lake: Lake, topics: Topics, archived: Events | None = None) -> None:
+    """Append the waiting messages to Bronze, then rebuild Silver and Gold from old and new rows.
+
+    ``archived`` is Bronze history that is kept outside the lake. It is read where it lies.
+    """
+    run_ingest(topics, lake)
+    if archived is not None:
+        stored = (lake.prompts.read_or_empty(), lake.responses.read_or_empty())
+        transform(lake, Events(*map(DataFrame.unionByName, as_bronze(archived), stored)))
+    elif lake.prompts.exists():
         transform(lake)
 
 
@@ -26,5 +30,5 @@ def run_all(lake: Lake, topics: Topics, calls: DataFrame | None = None) -> DataF
     """Publish any logged calls, take the topics through the lake, and give the detail table."""
     if calls is not None:
         topics.publish(call_messages(calls, topics.names))
-    ingest_and_transform(lake, topics.stream(lake.spark, Pacing()), topics.names)
+    ingest_and_transform(lake, topics)
     return details(lake.gold.read_or_empty())

@@ -12,13 +12,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.operators.events import TIMED_EVENT, Events, readable
+from meterlake.operators.events import TIMED_EVENT, Events, readable, unreadable
 from meterlake.operators.gold import model_daily
 from meterlake.operators.matching import probable_matches
 from meterlake.operators.sessions import pair_sessions
 from meterlake.schemas import PROMPTS
 from meterlake.sources.lake import Lake
-from meterlake.sources.tables import distinct_days
+from meterlake.sources.tables import FolderTable, distinct_days, write_together
 from meterlake.sources.workspace import scratch
 
 
@@ -29,18 +29,13 @@ def upsert_silver(lake: Lake, bronze: Events, since: date, load_no: int) -> set[
     arrived before ``since``. The history is scanned for the touched ids but not shuffled. Returns
     the days that were rewritten.
     """
-    lake.silver.finish_rewrites()
-    events = bronze.stacked().withColumn("is_new", F.col("arrival_date") >= since.isoformat())
-    with scratch(lake.spark) as stage:
-        touched = stage(readable(events.where("is_new")).select("prompt_id").distinct())
-        candidates = readable(probable_matches(events, touched, ["prompt_id"]))
-        history = stage(
-            candidates.select(*TIMED_EVENT, "is_new").join(touched, "prompt_id", "left_semi")
-        )
-        days = _affected_days(history)
-        fresh = pair_sessions(Events.unstack(history)).withColumn("load_no", F.lit(load_no))
-        kept = lake.silver.read_days(days).join(touched, "prompt_id", "left_anti")
-        lake.silver.rewrite_days(kept.unionByName(fresh), days)
+    is_new = F.col("arrival_date") >= since.isoformat()
+    events = bronze.stacked().withColumn("is_new", is_new)
+    days, _ = write_together(
+        lake.spark,
+        lambda: _replace_touched_calls(lake.silver, events, load_no),
+        lambda: lake.quarantine.overwrite_folders(unreadable(bronze.where(is_new))),
+    )
     return days
 
 
@@ -57,6 +52,21 @@ def refresh(lake: Lake, bronze: Events, since: date, load_no: int) -> set[str]:
     return days
 
 
+def _replace_touched_calls(silver: FolderTable, events: DataFrame, load_no: int) -> set[str]:
+    silver.finish_rewrites()
+    with scratch(silver.spark) as stage:
+        touched = stage(readable(events.where("is_new")).select("prompt_id").distinct())
+        candidates = readable(probable_matches(events, touched, ["prompt_id"]))
+        history = stage(
+            candidates.select(*TIMED_EVENT, "is_new").join(touched, "prompt_id", "left_semi")
+        )
+        days = _affected_days(history)
+        fresh = pair_sessions(Events.unstack(history)).withColumn("load_no", F.lit(load_no))
+        kept = silver.read_days(days).join(touched, "prompt_id", "left_anti")
+        silver.rewrite_days(kept.unionByName(fresh), days)
+    return days
+
+
 def _affected_days(history: DataFrame) -> set[str]:
     """The days on which the given calls have a session, before or after the new events.
 

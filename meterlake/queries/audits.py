@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.audits import delivery, figures, pairing
+from meterlake.audits import delivery, figures, pairing, privacy
 from meterlake.operators.validation import decode
 from meterlake.queries.inputs import LAST_WEEK, stored_gold
 from meterlake.sources.archive import Archive
@@ -65,3 +65,8 @@ def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def event_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The keys and JSON types that producers really send, and since when."""
     return delivery.schema_drift(decode(Archive(spark, folder).messages()))
+
+
+def stored_text_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many stored prompts still hold personal data, or do not match their fingerprint."""
+    return privacy.stored_texts(Archive(spark, folder).prompts())

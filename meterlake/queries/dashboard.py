@@ -121,5 +121,10 @@ def rolling_model_trends(spark: SparkSession, folder: str) -> DataFrame:
     return trends.trailing_week(sessions_by(spark, folder, "model"))
 
 
+def latency_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which a model's whole latency distribution moved."""
+    return trends.latency_shifts(sessions_by(spark, folder, "model"))
+
+
 def _snapshot_path(spark: SparkSession, folder: str) -> str:
     return Archive(spark, folder).path("gold_snapshot")

@@ -26,7 +26,7 @@ from meterlake.schemas import (
 )
 from meterlake.sources.archive import Archive
 from meterlake.sources.lake import Lake
-from meterlake.streaming.ingest import ingest
+from meterlake.streaming.ingest import ingest, run_ingest
 
 
 def decode_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +44,7 @@ def decode_events(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest all messages as a stream, and count what each store holds per arrival hour."""
     lake = new_lake(spark)
-    ingest(Archive(spark, folder).stream("broker_messages"), lake).drain()
+    run_ingest(Archive(spark, folder).topics(), lake)
     return _stored_lineage(lake).groupBy("kind", *ARRIVAL).agg(F.count("*").alias("row_count"))
 
 
@@ -84,7 +84,7 @@ def stream_resume(
     for run_no, arrivals in enumerate([early, ~early, None], start=1):
         if arrivals is not None:
             topics.deliver(messages.where(arrivals))
-        ingest(topics.stream(spark), lake, run_no=run_no).drain()
+        run_ingest(topics, lake, run_no=run_no)
     return (
         _stored_lineage(lake)
         .groupBy("run_no", "kind", "topic", "partition_no")

@@ -88,8 +88,7 @@ def gold_incremental_refresh(spark: SparkSession, folder: str, since: date = LAS
 def topics_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """The regular run: ingest the waiting messages on top of Bronze, and rebuild Silver and Gold."""
     lake, archive = new_lake(spark), Archive(spark, folder)
-    backfill(lake, archive.events())
-    ingest_and_transform(lake, archive.stream("broker_messages"))
+    ingest_and_transform(lake, archive.topics(), archived=archive.events())
     return lake.gold.read()
 
 

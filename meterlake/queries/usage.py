@@ -25,6 +25,11 @@ def cost_spikes(spark: SparkSession, folder: str) -> DataFrame:
     return spending.spikes(sessions_by(spark, folder, "team", "model"))
 
 
+def weekly_cost_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model's weekly change in cost, split into the effects of volume, length and price."""
+    return spending.weekly_changes(sessions_by(spark, folder, "model"))
+
+
 def prompt_cache_savings(spark: SparkSession, folder: str) -> DataFrame:
     """The calls and cost that a one-day cache of repeated prompts would save per model."""
     return spending.cache_savings(Archive(spark, folder).calls())
@@ -67,6 +72,11 @@ def error_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return reliability.incidents(sessions_by(spark, folder, "user_id", "model"))
 
 
+def error_budget_burn(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each model uses up an allowance of 5% errors, over short and long periods."""
+    return reliability.budget_burn(sessions_by(spark, folder, "model"))
+
+
 def retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each failed call was sent again within five minutes, and whether that worked."""
     return reliability.retries(Archive(spark, folder).calls())
@@ -102,6 +112,11 @@ def user_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return adoption.retention(Archive(spark, folder).prompts())
 
 
+def model_switches(spark: SparkSession, folder: str) -> DataFrame:
+    """How users move between main models from week to week."""
+    return adoption.switches(Archive(spark, folder).prompts())
+
+
 def approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Store daily user sketches, and estimate each model's daily and weekly users from them."""
     summaries = new_lake(spark).table("gold/user_summaries", adoption.USER_SUMMARY, "day")

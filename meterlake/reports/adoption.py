@@ -31,6 +31,29 @@ def retention(prompts: DataFrame) -> DataFrame:
     )
 
 
+def switches(prompts: DataFrame) -> DataFrame:
+    """How many users went from one main model to another, or kept theirs, from week to week.
+
+    A user's main model is the one that got most of their prompts that week; of equals, the first.
+    """
+    week = week_start(F.col("event_ts").cast("date")).alias("week_start")
+    main_models = (
+        readable(prompts)
+        .groupBy("user_id", week, "model")
+        .count()
+        .groupBy("user_id", "week_start")
+        .agg(F.expr("min(struct(-count, model)).model AS to_model"))
+    )
+    history = Window.partitionBy("user_id").orderBy("week_start")
+    active_last_week = F.lag("week_start").over(history) == F.date_sub("week_start", 7)
+    return (
+        main_models.withColumn("from_model", F.when(active_last_week, F.lag("to_model").over(history)))
+        .where("from_model IS NOT NULL")
+        .groupBy("week_start", "from_model", "to_model")
+        .agg(F.count("*").alias("users"))
+    )
+
+
 def daily_user_summaries(prompts: DataFrame) -> DataFrame:
     """The number of prompts and a mergeable sketch of their users, per day and model.
 

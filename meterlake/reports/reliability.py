@@ -79,6 +79,32 @@ def incidents(sessions: DataFrame) -> DataFrame:
     )
 
 
+def budget_burn(sessions: DataFrame, allowed_error_share: float = 0.05) -> DataFrame:
+    """How fast each model uses up the errors that its service level allows, hour by hour.
+
+    A burn rate of 1 is exactly the allowed share. A high rate over one hour shows an outage; one
+    above 1 over three days, or over the month so far, shows that the level will be missed.
+    """
+    hours = session_totals(sessions, hour_start(session_time()).alias("hour_start"), "model")
+    by_hour = Window.partitionBy("model").orderBy("hour_no")
+    periods = {
+        "burn_1h": by_hour.rangeBetween(0, 0),
+        "burn_6h": by_hour.rangeBetween(-5, 0),
+        "burn_3d": by_hour.rangeBetween(-71, 0),
+        "burn_month": Window.partitionBy("model", "month").orderBy("hour_no"),
+    }
+    rates = (
+        (F.sum("errors").over(period) / F.sum("requests").over(period) / allowed_error_share)
+        for period in periods.values()
+    )
+    return (
+        hours.withColumn("hour_no", slot_number(F.col("hour_start"), 60))
+        .withColumn("month", F.expr("trunc(date(hour_start), 'month')"))
+        .withColumns(dict(zip(periods, rates)))
+        .select("hour_start", "model", "requests", "errors", *periods)
+    )
+
+
 def retries(calls: DataFrame, within_minutes: int = 5) -> DataFrame:
     """For each failed call, the same user's next call with the same text, if it came soon."""
     text = text_digest(F.col("prompt")).alias("text")

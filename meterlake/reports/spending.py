@@ -7,12 +7,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.metering import SUCCESS_STATUS, settled_usd
-from meterlake.functions.times import interval, slot_number
+from meterlake.functions.metering import SUCCESS_STATUS, settled_usd, tokens_used
+from meterlake.functions.times import interval, slot_number, week_start
 from meterlake.operators.calls import each_call_once, enrich
 from meterlake.operators.gold import session_sum, session_totals
 from meterlake.operators.sessions import with_copies
-from meterlake.operators.skew import COPIES
+from meterlake.operators.skew import COPIES, slice_of
 
 
 def chargeback(sessions: DataFrame) -> DataFrame:
@@ -44,21 +44,55 @@ def chargeback(sessions: DataFrame) -> DataFrame:
 def top_spenders(sessions: DataFrame, per_team: int = 10) -> DataFrame:
     """Each team's most expensive users, and their share of its cost.
 
-    Spark keeps only the leaders of each task before it brings a team's users together.
+    A team's users are ranked in slices first. Only the leaders of each slice, who carry its total
+    with them, are brought together.
     """
-    users = session_totals(sessions, "team", "user_id").drop("errors")
-    teams = users.groupBy("team").agg(settled_usd(F.sum("total_cost_usd")).alias("team_usd"))
-    dearest_first = Window.partitionBy("team").orderBy(F.desc("cost_usd"), "user_id")
+    dearest_first = [F.desc("cost_usd"), F.asc("user_id")]
+    team_slice = Window.partitionBy("team", "slice")
+    team = Window.partitionBy("team")
+    team_usd = settled_usd(F.sum(F.expr("if(slice_rank = 1, slice_usd, 0)")).over(team))
     return (
-        users.withColumn("cost_usd", settled_usd(F.col("total_cost_usd")))
-        .withColumn("cost_rank", F.row_number().over(dearest_first))
+        session_totals(sessions, "team", "user_id")
+        .withColumns({"cost_usd": settled_usd(F.col("total_cost_usd")), "slice": slice_of("user_id")})
+        .withColumn("slice_rank", F.row_number().over(team_slice.orderBy(*dearest_first)))
+        .withColumn("slice_usd", F.sum("total_cost_usd").over(team_slice))
+        .where(F.col("slice_rank") <= per_team)
+        .withColumn("cost_rank", F.row_number().over(team.orderBy(*dearest_first)))
+        .withColumn("team_share", F.try_divide("cost_usd", team_usd))
         .where(F.col("cost_rank") <= per_team)
-        .join(teams, "team")
-        .withColumn("team_share", F.try_divide("cost_usd", "team_usd"))
         .select("team", "user_id", "cost_rank", "requests", "cost_usd", "team_share")
     )
 
 
+def weekly_changes(sessions: DataFrame) -> DataFrame:
+    """Why a model's cost changed from one week to the next: more calls, longer calls or the price.
+
+    The three effects add up to the change. Each is valued at the earlier week's rates, so a week
+    needs one with answered calls and tokens just before it.
+    """
+    weeks = (
+        with_copies(sessions.where("response_ts IS NOT NULL"))
+        .withColumn("tokens", tokens_used(F.col("tokens_in"), F.col("tokens_out")))
+        .groupBy("model", week_start(F.col("day")).alias("week_start"))
+        .agg(F.sum(COPIES).alias("calls"), session_sum("tokens"), session_sum("total_cost_usd"))
+        .withColumnRenamed("total_cost_usd", "cost_usd")
+    )
+    last = F.lag(F.struct(*weeks.columns)).over(Window.partitionBy("model").orderBy("week_start"))
+    at_last_cost_per_call = "last.cost_usd * calls / last.calls"
+    at_last_price = "last.cost_usd * tokens / last.tokens"
+    return (
+        weeks.withColumn("last", last)
+        .where("last.week_start = week_start - 7 AND last.tokens > 0")
+        .selectExpr(
+            *weeks.columns,
+            "cost_usd - last.cost_usd AS change_usd",
+            f"{at_last_cost_per_call} - last.cost_usd AS volume_effect_usd",
+            f"{at_last_price} - {at_last_cost_per_call} AS length_effect_usd",
+            f"cost_usd - {at_last_price} AS price_effect_usd",
+        )
+    )
+
+
 def spikes(
     sessions: DataFrame, factor: int = 3, baseline_days: int = 7, min_baseline_days: int = 4
 ) -> DataFrame:

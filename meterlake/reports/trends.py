@@ -11,6 +11,8 @@ from meterlake.operators.gold import DAY_AND_MODEL, latency_histogram, summarize
 from meterlake.schemas import GOLD
 
 TRAILING_DAYS = 7
+# The critical value of the two-sample Kolmogorov-Smirnov test at a significance of 0.001.
+SHIFT_CRITICAL_VALUE = 1.949
 
 
 def fill_days(gold: DataFrame, first: date, last: date) -> DataFrame:
@@ -73,3 +75,37 @@ def trailing_week(sessions: DataFrame) -> DataFrame:
             "p95_latency_ms AS p95_7d_ms",
         )
     )
+
+
+def latency_shifts(sessions: DataFrame) -> DataFrame:
+    """How far each day's latencies of a model lie from those of the six days before.
+
+    ``distance`` is the largest gap between the two cumulative distributions, the Kolmogorov-Smirnov
+    statistic. It notices a slower bulk that leaves the p95 alone. ``shifted`` says whether chance
+    is an unlikely cause of it.
+    """
+    counts = (
+        into_trailing_weeks(latency_histogram(sessions.where("latency_ms IS NOT NULL")))
+        .groupBy(*DAY_AND_MODEL, "latency_ms")
+        .agg(
+            F.expr("sum(if(days_back = 0, requests, 0)) AS calls"),
+            F.expr("sum(if(days_back = 0, 0, requests)) AS earlier_calls"),
+        )
+    )
+    group = Window.partitionBy(*DAY_AND_MODEL)
+    share, earlier_share = (
+        F.try_divide(F.sum(side).over(group.orderBy("latency_ms")), F.sum(side).over(group))
+        for side in ("calls", "earlier_calls")
+    )
+    by_chance = F.expr(f"{SHIFT_CRITICAL_VALUE} * sqrt(1 / calls + 1 / earlier_calls)")
+    return (
+        counts.withColumn("gap", F.abs(share - earlier_share))
+        .groupBy(*DAY_AND_MODEL)
+        .agg(
+            F.sum("calls").alias("calls"),
+            F.sum("earlier_calls").alias("earlier_calls"),
+            F.max("gap").alias("distance"),
+        )
+        .where("distance IS NOT NULL")
+        .withColumn("shifted", F.col("distance") > by_chance)
+    )

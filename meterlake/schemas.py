@@ -55,7 +55,7 @@ REJECTED_MESSAGES = {
     "payload_sha256": "string",
     **LINEAGE,
 }
-UNREADABLE_EVENTS = {"prompt_id": "string", "ts": "string", **ARRIVAL, "kind": "string"}
+UNREADABLE_EVENTS = {"kind": "string", "prompt_id": "string", "ts": "string", **ARRIVAL}
 
 SESSION = {
     "prompt_id": "string",

@@ -49,7 +49,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share rows between the actions inside the block. Lost partitions are recomputed."""
-    rows.persist()
+    # Otherwise adaptive execution may neither merge nor split the last shuffle before the cache.
+    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_settings(rows.sparkSession, adaptive):
+        rows.persist()
     try:
         yield rows
     finally:

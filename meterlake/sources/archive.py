@@ -8,6 +8,7 @@ from meterlake import schemas
 from meterlake.operators.events import Events
 from meterlake.session import task_count
 from meterlake.sources import files
+from meterlake.sources.topics import FolderTopics
 from meterlake.sources.workspace import new_folder
 
 TABLES = {
@@ -34,9 +35,12 @@ class Archive:
         return self.spark.read.schema(schemas.ddl(TABLES[table])).parquet(self.path(table))
 
     def stream(self, table: str) -> DataFrame:
-        """A table as a stream. The path is a glob because a file source takes no single file."""
-        reader = self.spark.readStream.schema(schemas.ddl(TABLES[table]))
-        return reader.parquet(self.path(f"{{{table}}}"))
+        """A table as a stream."""
+        return self.spark.readStream.schema(schemas.ddl(TABLES[table])).parquet(self._glob(table))
+
+    def topics(self) -> FolderTopics:
+        """The raw messages as topics to read from."""
+        return FolderTopics(self._glob("broker_messages"))
 
     def prompts(self) -> DataFrame:
         """The validated prompt events."""
@@ -65,7 +69,7 @@ class Archive:
         """The messages as a stream of about equal batches, in their order of arrival.
 
         They are copied into files by ranges of arrival time. A file source goes by modification
-        time, so the files are dated in that order.
+        time, so the files are dated in that order, where the file system allows it.
         """
         per_batch = task_count(self.spark)
         folder = new_folder(self.spark, "replay")
@@ -75,3 +79,7 @@ class Archive:
         files.date_in_name_order(self.spark, folder)
         reader = self.spark.readStream.schema(messages.schema)
         return reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
+
+    def _glob(self, table: str) -> str:
+        """A pattern that matches only the table. A streaming source takes no path of a file."""
+        return self.path(f"{{{table}}}")

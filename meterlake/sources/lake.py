@@ -22,7 +22,7 @@ class Lake:
         self.prompts = self.table("bronze/prompts", schemas.BRONZE_PROMPTS, *schemas.ARRIVAL)
         self.responses = self.table("bronze/responses", schemas.BRONZE_RESPONSES, *schemas.ARRIVAL)
         self.rejects = self.table("bronze/rejects", schemas.REJECTED_MESSAGES, *schemas.ARRIVAL)
-        self.quarantine = self.table("silver/unreadable_events", schemas.UNREADABLE_EVENTS, "kind")
+        self.quarantine = self.table("silver/quarantine", schemas.UNREADABLE_EVENTS, "arrival_date")
         self.silver = self.table("silver/sessions", schemas.SILVER, "day")
         self.gold = self.table("gold/model_daily", schemas.GOLD, "day")
 

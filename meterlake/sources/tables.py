@@ -210,15 +210,14 @@ class FolderTable:
             writer.mode(mode).options(**options).parquet(self.path)
 
 
-def write_together(spark: SparkSession, *writes: Callable[[], None]) -> None:
+def write_together(spark: SparkSession, *writes: Callable[[], object]) -> list:
     """Run writes to different tables at once, so that cores do not idle while one commits.
 
-    All of them come to an end before the first failure, if any, is raised.
+    Returns their results. All of them come to an end before the first failure is raised.
     """
     with session_settings(spark, _WRITE_SETTINGS), ThreadPoolExecutor(len(writes)) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-    for outcome in outcomes:
-        outcome.result()
+    return [outcome.result() for outcome in outcomes]
 
 
 def distinct_days(rows: DataFrame, *days: Column) -> set[str]:

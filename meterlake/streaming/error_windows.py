@@ -12,6 +12,10 @@ from meterlake.sources.lake import Lake
 from meterlake.sources.tables import FolderTable
 from meterlake.streaming.job import Batch, StreamJob
 
+# Responses are summed before the shuffle, so the state is small on a cluster of any size, while each
+# of its partitions costs a file per batch.
+STATE_PARTITIONS = 8
+
 WINDOW_FIGURES = {
     "window_start": "timestamp_ntz",
     "model": "string",
@@ -64,4 +68,5 @@ def monitor_errors(responses: DataFrame, lake: Lake) -> StreamJob:
         table.upsert(batch.rows, ["window_start", "model"])
 
     figures = window_figures(responses).withColumn("day", F.col("window_start").cast("date"))
-    return StreamJob(figures, store, lake.checkpoint("error_windows"), output_mode="update")
+    settings = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
+    return StreamJob(figures, store, lake.checkpoint("error_windows"), "update", settings)

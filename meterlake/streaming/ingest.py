@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,25 @@ from meterlake.schemas import POSITION, TopicNames
 from meterlake.session import task_count
 from meterlake.sources.lake import Lake
 from meterlake.sources.tables import write_together
+from meterlake.sources.topics import Pacing, Topics
 from meterlake.streaming.job import Batch, StreamJob
 
 
+def run_ingest(
+    topics: Topics,
+    lake: Lake,
+    pacing: Pacing = Pacing(),
+    run_no: int | None = None,
+    stop: Event | None = None,
+) -> None:
+    """Ingest both topics from the saved position, or from the earliest message if there is none.
+
+    ``pacing`` sets the batch size and the flush interval, and whether to return once the topics are
+    used up. Otherwise the service runs until ``stop`` is set, and writes what is pending first.
+    """
+    ingest(topics.stream(lake.spark, pacing), lake, topics.names, run_no).run(topics, pacing, stop)
+
+
 def checked_stream(messages: DataFrame, topics: TopicNames = TopicNames()) -> DataFrame:
     """Check the messages on all cores, however few or uneven the source's partitions are.
 

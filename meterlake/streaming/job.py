@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from threading import Event
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.session import cached
+from meterlake.session import cached, session_settings
 from meterlake.sources.tables import FolderTable
+from meterlake.sources.topics import Pacing, Topics
 
 log = logging.getLogger(__name__)
 
@@ -56,6 +58,7 @@ class StreamJob:
     handle: Callable[[Batch], None]
     checkpoint: str
     output_mode: str = "append"
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def drain(self) -> None:
         """Work off everything that is available now, then return."""
@@ -65,18 +68,23 @@ class StreamJob:
         """Run in the background, looking for a new batch every ``poll_seconds``."""
         return self._start(processingTime=f"{poll_seconds} seconds")
 
-    def run_until(self, wait_for_stop: Callable[[float], bool], poll_seconds: int = 15) -> None:
-        """Run until ``wait_for_stop(seconds)`` returns true, then write what is still pending.
+    def run(self, topics: Topics, pacing: Pacing, stop: Event | None = None) -> None:
+        """Drain, or run at the pace that suits the topics until ``stop`` is set."""
+        if pacing.drain:
+            self.drain()
+        else:
+            self.run_until((stop or Event()).wait, topics.poll_seconds(pacing))
 
-        ``threading.Event.wait`` is such a function.
-        """
+    def run_until(self, wait_for_stop: Callable[[float], bool], poll_seconds: int = 15) -> None:
+        """Run until ``wait_for_stop(seconds)`` returns true, then write what is still pending."""
         query = self.start(poll_seconds)
         try:
-            while query.isActive and not wait_for_stop(0.5):
-                continue
+            while not wait_for_stop(0.5):
+                if not query.isActive:
+                    query.awaitTermination()
+                    break
         finally:
             query.stop()
-        query.awaitTermination()
         self.drain()
 
     def _start(self, **trigger) -> StreamingQuery:
@@ -91,10 +99,6 @@ class StreamJob:
             first = False
             log.info("%s: stored batch %d of %d rows.", self.checkpoint, number, row_count)
 
-        return (
-            self.stream.writeStream.outputMode(self.output_mode)
-            .foreachBatch(handle_batch)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(handle_batch)
+        with session_settings(self.stream.sparkSession, self.settings):
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()

@@ -36,6 +36,11 @@ STATEMENTS = {
     "duplicate-impact": "gold_duplicate_impact",
     "implausible-metrics": "metric_range_audit",
     "reconcile": "layer_reconciliation",
+    "cost-changes": "weekly_cost_changes",
+    "latency-shifts": "latency_shifts",
+    "error-budget": "error_budget_burn",
+    "model-switches": "model_switches",
+    "stored-texts": "stored_text_audit",
     "lateness": "arrival_lateness",
 }
 

@@ -11,12 +11,14 @@ from meterlake.operators.encoding import as_bronze
 from meterlake.operators.gold import model_daily
 from meterlake.operators.sessions import counted_sessions, pair_sessions
 from meterlake.plans import incremental
+from meterlake.plans.end_to_end import ingest_and_transform
 from meterlake.plans.maintenance import backfill
 from meterlake.plans.transform import transform
+from meterlake.queries import reference_sql
 from meterlake.session import session_settings
 from meterlake.sources.archive import Archive
 from tests.builders import WORKED_GOLD, events, prompt, response, worked_example
-from tests.compare import assert_rows, data_files, plan_of, rows_of
+from tests.compare import assert_rows, assert_same, data_files, plan_of, rows_of, run_sql
 
 LATER = date(2024, 1, 9)
 LATE_ANSWER = response("p6", "2024-01-04T00:00:00", arrival_date=LATER)
@@ -62,7 +64,11 @@ def test_missing_prompts_do_not_empty_gold(spark, lake):
 
 
 def test_unreadable_times_are_quarantined(spark, lake):
-    transform(lake, events(spark, [prompt("p1"), prompt("p2", "12:30")], [response("p1", "unset")]))
+    prompts = [prompt("p1"), prompt("p2", "12:30")]
+    bronze = events(spark, prompts, [response("p1", "unset", arrival_date=LATER)])
+
+    transform(lake, bronze.arrived_before(LATER))
+    incremental.refresh(lake, bronze, LATER, load_no=1)
 
     quarantined = lake.quarantine.read().select("kind", "prompt_id", "ts")
     assert_rows(quarantined, [("prompts", "p2", "12:30"), ("responses", "p1", "unset")])
@@ -98,6 +104,17 @@ def test_a_refresh_can_start_from_an_empty_lake(spark, lake):
     assert_rows(lake.gold.read(), WORKED_GOLD)
 
 
+def test_new_messages_are_ingested_on_top_of_backfilled_history(spark, lake, odd_archive):
+    archive = Archive(spark, odd_archive)
+    backfill(lake, archive.events())
+    history = data_files(lake.root)
+
+    ingest_and_transform(lake, archive.topics())
+
+    assert history < data_files(lake.root)
+    assert_same(lake.gold.read(), run_sql(odd_archive, reference_sql("topics_to_gold")))
+
+
 def test_pairing_reads_no_texts_and_shuffles_each_side_once(spark, export):
     archived = Archive(spark, export).events()
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
