@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.json_values import as_members, as_string, json_type, last_of_each_key, member
+from meterlake.functions.json_values import (
+    as_members,
+    as_string,
+    json_type,
+    last_of_each_key,
+    member,
+)
 from meterlake.functions.times import slot_number
 from meterlake.operators.events import Events, readable
 
@@ -61,7 +67,7 @@ def missing_offsets(messages: DataFrame) -> DataFrame:
 
 
 def schema_drift(decoded: DataFrame) -> DataFrame:
-    """The keys and JSON types that decoded messages really have, at the top and inside ``flags``."""
+    """The keys and JSON types that decoded messages have, at the top and inside ``flags``."""
     members = F.col("members")
     objects = F.create_map(F.lit("top"), members, F.lit("flags"), last_of_each_key(F.col("flags")))
     field = as_string(F.col("key")).alias("field")

@@ -39,7 +39,7 @@ def unanswered(events: Events) -> DataFrame:
 
 
 def _without_partner(rows: DataFrame, partners: DataFrame, partner: str) -> DataFrame:
-    """The readable rows without a readable partner. ``reason`` says if there is an unreadable one."""
+    """The readable rows without a readable partner. ``reason`` tells if there is any partner."""
     partner_ids = (
         with_event_time(partners)
         .groupBy("prompt_id")
@@ -95,7 +95,8 @@ def mismatches(events: Events) -> DataFrame:
         .groupBy("prompt_id", "field", "value")
         .agg(*(F.sum(side).alias(side) for side in sides))
     )
-    by_time = running_sums(counted, ["prompt_id"], "event_ts", sides).withColumn("field", F.lit("ts"))
+    by_time = running_sums(counted, ["prompt_id"], "event_ts", sides)
+    by_time = by_time.withColumn("field", F.lit("ts"))
 
     def total(amount: str, field: str) -> Column:
         return F.expr(f"sum({amount}) FILTER (WHERE field = '{field}')")

@@ -10,10 +10,10 @@ from meterlake.functions.redaction import EMAIL_MARK, NUMBER_MARK, redact
 
 
 def stored_texts(prompts: DataFrame) -> DataFrame:
-    """Per arrival date, how many prompts were ``redacted``, are still ``exposed`` or are ``altered``.
+    """Per arrival date, how many prompts are ``redacted``, still ``exposed``, or ``altered``.
 
     An exposed prompt holds something that redaction would replace, as happens when an archive was
-    loaded past ingest. An altered one bears no mark of redaction and yet does not match its sender's
+    loaded past ingest. An altered one bears no mark of redaction and yet does not match its
     fingerprint. Empty texts are not held to their fingerprint, since scrubbing leaves such.
     """
     text = F.col("prompt")

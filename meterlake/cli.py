@@ -181,7 +181,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable, *options: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
+        summary = run.__doc__
+        added = commands.add_parser(name, parents=options, help=summary, description=summary)
         added.set_defaults(run=run)
         return added
 
@@ -207,7 +208,7 @@ def _parser() -> ArgumentParser:
 
     live = command("live", _live, lake, topics, pacing)
     live.add_argument("job", choices=LIVE_JOBS)
-    live.add_argument("--quota", type=int, default=quota.DAILY_QUOTA, help="tokens per user and day")
+    live.add_argument("--quota", type=int, default=quota.DAILY_QUOTA, help="daily tokens per user")
     lateness = daily_close.ALLOWED_LATENESS / timedelta(hours=1)
     live.add_argument("--lateness-hours", type=float, default=lateness, help="until a day closes")
 

@@ -1,12 +1,12 @@
 """Strict reading of JSON objects, and the conversions that event fields allow.
 
-Spark reads an object fastest as a map of texts, but then ``5`` and ``"5"`` look alike. So a space is
-first put at the start of every string. In such *marked* JSON, a member's text begins with a space if
-it is a string, and is the JSON of the value otherwise; a JSON null is a null. Variants keep the types
-too, but are several times slower to convert and refuse repeated keys.
+Spark reads an object fastest as a map of texts, but then ``5`` and ``"5"`` look alike. So a space
+is first put at the start of every string. In such *marked* JSON, a member's text begins with a
+space if it is a string, and is the JSON of the value otherwise; a JSON null is a null. Variants
+keep the types too, but are slower to convert and refuse repeated keys.
 
-No function here fails on bad input; it gives null. Most use their argument several times, so what is
-costly to compute should be passed as a column of its own.
+No function here fails on bad input; it gives null. Most use their argument several times, so what
+is costly to compute should be passed as a column of its own.
 """
 
 from __future__ import annotations
@@ -155,7 +155,8 @@ def quote(text: Column) -> Column:
 def with_members(json_object: Column, members: Column) -> Column:
     """The text of a JSON object, extended by a map from key to JSON text."""
     added = F.transform(
-        F.map_entries(members), lambda entry: F.concat(quote(entry["key"]), F.lit(":"), entry["value"])
+        F.map_entries(members),
+        lambda entry: F.concat(quote(entry["key"]), F.lit(":"), entry["value"]),
     )
     present = F.array_remove(F.array(_between_brackets(json_object)), "")
     extended = F.concat(F.lit("{"), F.concat_ws(",", present, added), F.lit("}"))

@@ -19,7 +19,7 @@ TRAITS = {
 
 
 def train_failure_model(calls: DataFrame) -> TokenClassifier:
-    """Fit to counts per combination of traits, so the log is read once however long fitting takes."""
+    """Fit to counts per combination of traits, so that the log is read only once."""
     counts = _traits(calls).groupBy(*TRAITS, "failed").count()
     examples = counts.select(_tokens(), F.expr("failed AS label"), F.expr("count AS weight"))
     return TokenClassifier.fit(examples, hash_bits=14, penalty=4.0)

@@ -22,7 +22,7 @@ def forecast_week(
     The forecast is a level per model times a factor per weekday. The factors are shared, since few
     models have enough traffic for their own. A level is the weighted ratio of a model's past cost
     to the factors of those days, where a day's weight halves every ``half_life_days``, so that it
-    follows a launch or a retirement. What Gold says of the day and of a week before is set beside it.
+    follows a launch or a retirement. Gold's cost of the day and of a week before is set beside it.
     """
     age = F.date_diff(F.lit(first_day.isoformat()), "day")
     calendar = _calendar(gold, first_day, history_weeks).withColumns(

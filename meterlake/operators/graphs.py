@@ -25,7 +25,8 @@ def trace_roots(links: DataFrame, stage: Stage) -> DataFrame:
     paths = links.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS arrived")
     finished = paths.limit(0)
     while True:
-        ahead = paths.union(finished).toDF("ancestor", "next_ancestor", "next_depth", "next_arrived")
+        known = paths.union(finished)
+        ahead = known.toDF("ancestor", "next_ancestor", "next_depth", "next_arrived")
         for _ in range(JUMPS_PER_PASS):
             paths = paths.join(ahead, "ancestor", "left").selectExpr(
                 "node",

@@ -32,7 +32,8 @@ MAX_HEAVY_KEYS = 1_000
 def heavy_keys(key: str, *sides: DataFrame) -> list:
     """The values of ``key`` for which a join of the given sides seems to fill many slices."""
     keys = (side.selectExpr(key, f"{number} AS side") for number, side in enumerate(sides))
-    estimates = (f"greatest(count_if(side = {n}) / {SAMPLE_FRACTION}D, 1)" for n in range(len(sides)))
+    sampled = (f"count_if(side = {number})" for number in range(len(sides)))
+    estimates = (f"greatest({rows} / {SAMPLE_FRACTION}D, 1)" for rows in sampled)
     heaviest = (
         reduce(DataFrame.union, keys)
         .sample(SAMPLE_FRACTION, seed=0)

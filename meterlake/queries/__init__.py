@@ -14,7 +14,7 @@ _SQL = files(__name__) / "sql"
 
 
 def reference_sql(name: str) -> str:
-    """The SQL of ``sql/<name>.sql``, with each ``{{other}}`` replaced by that file as a subquery."""
+    """The SQL of ``sql/<name>.sql``, in which ``{{other}}`` stands for that file as a subquery."""
     text = (_SQL / f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda other: f"(\n{reference_sql(other[1])})", text)
 

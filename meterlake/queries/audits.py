@@ -42,7 +42,9 @@ def gold_duplicate_impact(spark: SparkSession, folder: str) -> DataFrame:
     return figures.duplicate_impact(Archive(spark, folder).events())
 
 
-def gold_restatements(spark: SparkSession, folder: str, published_on: date = LAST_WEEK) -> DataFrame:
+def gold_restatements(
+    spark: SparkSession, folder: str, published_on: date = LAST_WEEK
+) -> DataFrame:
     """How late events have changed the daily figures since ``published_on``."""
     return figures.restatements(Archive(spark, folder).events(), published_on)
 

@@ -31,7 +31,9 @@ MAIN_MODELS = (
 Models = Sequence[str] | None
 
 
-def dashboard_report(spark: SparkSession, folder: str, models: Models = WATCHED_MODELS) -> DataFrame:
+def dashboard_report(
+    spark: SparkSession, folder: str, models: Models = WATCHED_MODELS
+) -> DataFrame:
     """The headline figures of stored Gold for ``all`` models, the ``chosen`` ones and ``none``."""
     gold = stored_gold(spark, folder).read()
     reports = (
@@ -105,7 +107,7 @@ def cost_pivot(spark: SparkSession, folder: str, models: Models = MAIN_MODELS) -
 
 
 def weighted_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """The true p95 and request-weighted error rate beside the dashboard's means of daily figures."""
+    """The true p95 and request-weighted error rate beside the dashboard's means."""
     return dashboard.true_and_mean_figures(sessions_by(spark, folder, "model"))
 
 

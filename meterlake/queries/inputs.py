@@ -15,7 +15,7 @@ from meterlake.sources.tables import FolderTable
 from meterlake.sources.topics import FolderTopics
 from meterlake.sources.workspace import new_folder
 
-# The Monday on which the export's last week begins. Queries that need a before and after split here.
+# The Monday on which the export's last week begins. Queries with a before and after split here.
 LAST_WEEK = date(2025, 3, 31)
 
 

@@ -23,7 +23,7 @@ from meterlake.sources.workspace import stage
 
 
 def parse_event_time(spark: SparkSession, folder: str) -> DataFrame:
-    """The time string of each event with the UTC instant and day that it names, if it is readable."""
+    """Each event's time string with the UTC instant and day that it names, if it is readable."""
     timed = with_event_time(Archive(spark, folder).events().stacked())
     return timed.selectExpr("kind", "prompt_id", "ts", "event_ts", "date(event_ts) AS event_day")
 
@@ -48,7 +48,7 @@ def gold_model_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_data_refresh(spark: SparkSession, folder: str, first_run: date = LAST_WEEK) -> DataFrame:
-    """Run the transform as of ``first_run`` and again over everything, and sum up the stored days."""
+    """Run the transform as of ``first_run`` and again over everything; sum up the stored days."""
     lake, events = new_lake(spark), Archive(spark, folder).events()
     transform(lake, events.arrived_before(first_run))
     transform(lake, events)
@@ -77,7 +77,9 @@ def silver_upsert(
     return lake.silver.read()
 
 
-def gold_incremental_refresh(spark: SparkSession, folder: str, since: date = LAST_WEEK) -> DataFrame:
+def gold_incremental_refresh(
+    spark: SparkSession, folder: str, since: date = LAST_WEEK
+) -> DataFrame:
     """Gold built as of ``since`` and then refreshed, with the ``rewritten`` days marked."""
     lake, events = new_lake(spark), Archive(spark, folder).events()
     transform(lake, events.arrived_before(since))
@@ -86,7 +88,7 @@ def gold_incremental_refresh(spark: SparkSession, folder: str, since: date = LAS
 
 
 def topics_to_gold(spark: SparkSession, folder: str) -> DataFrame:
-    """The regular run: ingest the waiting messages on top of Bronze, and rebuild Silver and Gold."""
+    """The regular run: ingest waiting messages on top of Bronze, and rebuild Silver and Gold."""
     lake, archive = new_lake(spark), Archive(spark, folder)
     ingest_and_transform(lake, archive.topics(), archived=archive.events())
     return lake.gold.read()
@@ -98,7 +100,7 @@ def calls_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_backfill(spark: SparkSession, folder: str, first_team: str = "helpdesk") -> DataFrame:
-    """Backfill one team, then the others, then an empty delivery, and count rows per arrival hour."""
+    """Backfill one team, then the others, then nothing, and count rows per arrival hour."""
     lake, events = new_lake(spark), Archive(spark, folder).events()
     goes_first = F.col("team").eqNullSafe(first_team)
     for delivery in (goes_first, ~goes_first, F.lit(False)):

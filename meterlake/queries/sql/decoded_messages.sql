@@ -1,7 +1,8 @@
 -- DuckDB's JSON reader allows NaN, Infinity and trailing commas, so these are looked for
 -- in the text outside strings.
 WITH texts AS (
-    SELECT *, if(topic = 'llm.prompts', 'prompts', 'responses') AS kind, try(decode(payload)) AS text
+    SELECT *, if(topic = 'llm.prompts', 'prompts', 'responses') AS kind,
+        try(decode(payload)) AS text
     FROM broker_messages
 )
 SELECT *, CASE

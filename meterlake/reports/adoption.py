@@ -45,9 +45,10 @@ def switches(prompts: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(-count, model)).model AS to_model"))
     )
     history = Window.partitionBy("user_id").orderBy("week_start")
+    last_model = F.lag("to_model").over(history)
     active_last_week = F.lag("week_start").over(history) == F.date_sub("week_start", 7)
     return (
-        main_models.withColumn("from_model", F.when(active_last_week, F.lag("to_model").over(history)))
+        main_models.withColumn("from_model", F.when(active_last_week, last_model))
         .where("from_model IS NOT NULL")
         .groupBy("week_start", "from_model", "to_model")
         .agg(F.count("*").alias("users"))

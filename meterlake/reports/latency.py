@@ -20,7 +20,7 @@ PERCENTILES = {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99}
 def slow_tail(sessions: DataFrame) -> DataFrame:
     """The sessions at or above the p95 of their day and model, ranked from the slowest.
 
-    Ranks are worked out on the latency histogram and joined back, so no group of sessions is sorted.
+    Ranks are worked out on the latency histogram and joined back, so no sessions are sorted.
     """
     answered = sessions.where("latency_ms IS NOT NULL")
     p95 = F.min("latency_ms").over(Window.partitionBy(*DAY_AND_MODEL))

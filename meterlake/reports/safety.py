@@ -15,7 +15,7 @@ from meterlake.sources import workspace
 
 
 def flag_rates(responses: DataFrame) -> DataFrame:
-    """Per day, model and flag: how often it was reported, how often raised, and for how many users."""
+    """Per day, model and flag: how often it was reported and raised, and for how many users."""
     verdicts = F.create_map(*(c for f in SAFETY_FLAGS for c in (F.lit(f), F.col("flags")[f])))
     return (
         readable(responses)
@@ -31,7 +31,7 @@ def flag_rates(responses: DataFrame) -> DataFrame:
 
 
 def personal_data_by_team(calls: DataFrame) -> DataFrame:
-    """How many of a team's prompts hold personal data, and how many flagged leaks redaction misses."""
+    """How many of a team's prompts hold personal data, and how many leaks redaction misses."""
     findings = each_call_once(
         with_redactions(calls),
         "team",

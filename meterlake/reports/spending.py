@@ -53,7 +53,8 @@ def top_spenders(sessions: DataFrame, per_team: int = 10) -> DataFrame:
     team_usd = settled_usd(F.sum(F.expr("if(slice_rank = 1, slice_usd, 0)")).over(team))
     return (
         session_totals(sessions, "team", "user_id")
-        .withColumns({"cost_usd": settled_usd(F.col("total_cost_usd")), "slice": slice_of("user_id")})
+        .withColumn("cost_usd", settled_usd(F.col("total_cost_usd")))
+        .withColumn("slice", slice_of("user_id"))
         .withColumn("slice_rank", F.row_number().over(team_slice.orderBy(*dearest_first)))
         .withColumn("slice_usd", F.sum("total_cost_usd").over(team_slice))
         .where(F.col("slice_rank") <= per_team)
@@ -104,7 +105,10 @@ def spikes(
     daily = (
         session_totals(sessions, "team", "day", "model")
         .groupBy("team", "day")
-        .agg(settled_usd(F.sum("total_cost_usd")).alias("cost_usd"), dearest.model.alias("top_model"))
+        .agg(
+            settled_usd(F.sum("total_cost_usd")).alias("cost_usd"),
+            dearest["model"].alias("top_model"),
+        )
     )
     before = Window.partitionBy("team").orderBy(F.unix_date("day")).rangeBetween(-baseline_days, -1)
     return (

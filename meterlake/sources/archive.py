@@ -59,7 +59,7 @@ class Archive:
         return self.read("call_log")
 
     def messages(self) -> DataFrame:
-        """The raw messages. Decoding is costly, so those of a few files are spread over all cores."""
+        """The raw messages. Decoding is costly, so a few files are spread over all cores."""
         messages = self.read("broker_messages")
         if len(messages.inputFiles()) < task_count(self.spark):
             return messages.repartition(task_count(self.spark), *schemas.POSITION)

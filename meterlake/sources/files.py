@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str):
-    """The Hadoop ``FileSystem`` and ``Path`` for a location, with the session's storage settings."""
+    """The Hadoop ``FileSystem`` and ``Path`` of a location, with the session's settings."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
@@ -49,7 +49,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def date_in_name_order(spark: SparkSession, folder: str) -> None:
-    """Set the modification times of a folder's files a second apart, in the order of their names."""
+    """Set the modification times of a folder's files a second apart, in order of name."""
     file_system, location = locate(spark, folder)
     now = int(time.time())
     for age, name in enumerate(reversed(entries(spark, folder))):

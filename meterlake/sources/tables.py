@@ -114,7 +114,7 @@ class FolderTable:
         self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def overwrite_folders(self, rows: DataFrame, emptied: Collection[Folder] = ()) -> None:
-        """Replace the folders of rows that are computed from other tables, and empty some others."""
+        """Replace the folders of rows that come from other tables, and empty some more."""
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
         self.empty_folders(emptied)
 

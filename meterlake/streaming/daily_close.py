@@ -34,6 +34,7 @@ _EVENT = {
     "arrival_date": "date",
     "day": "date",
 }
+_DIVERTED_EVENT = {**_EVENT, "reason": "string"}
 _ONE_DAY = timedelta(days=1)
 
 
@@ -47,7 +48,7 @@ class DailyClose:
 
     def __init__(self, lake: Lake, lateness: timedelta = ALLOWED_LATENESS):
         self.published = lake.table("closed/model_daily", GOLD, "day")
-        self.diverted = lake.table("closed/diverted", {**_EVENT, "reason": "string"}, "arrival_date")
+        self.diverted = lake.table("closed/diverted", _DIVERTED_EVENT, "arrival_date")
         self.pending = lake.table("closed/pending", _EVENT, "day")
         self._lake = lake
         self._lateness = lateness
@@ -61,7 +62,7 @@ class DailyClose:
         return StreamJob(events, self._store, self._lake.checkpoint("daily_close"))
 
     def report(self) -> DataFrame:
-        """The published Gold with its ``late_events``. Where all came late, there are no figures."""
+        """The published Gold with its ``late_events``. Where all came late, figures are null."""
         late = self.diverted.read_or_empty().where("reason = 'late'")
         late = late.groupBy(*DAY_AND_MODEL).agg(F.count("*").alias("late_events"))
         both = self.published.read_or_empty().join(late, list(DAY_AND_MODEL), "full")

@@ -12,8 +12,8 @@ from meterlake.sources.lake import Lake
 from meterlake.sources.tables import FolderTable
 from meterlake.streaming.job import Batch, StreamJob
 
-# Responses are summed before the shuffle, so the state is small on a cluster of any size, while each
-# of its partitions costs a file per batch.
+# Responses are summed before the shuffle, so the state is small on a cluster of any size, while
+# each of its partitions costs a file per batch.
 STATE_PARTITIONS = 8
 
 WINDOW_FIGURES = {

@@ -42,7 +42,7 @@ class Batch(NamedTuple):
             table.append(self.numbered(rows))
 
     def logged_before(self, table: FolderTable, days: Iterable[str]) -> DataFrame:
-        """What earlier batches appended under some days, without traces of an attempt at this one."""
+        """What earlier batches appended under some days, without any attempt at this one."""
         return table.read_days(days).where(F.col("batch_no") < self.number)
 
     def is_merged_into(self, stored: DataFrame) -> bool:

@@ -31,7 +31,7 @@ _LOGGED_EVENT = {**_ARRIVED_EVENT, "batch_no": "bigint"}
 
 
 def live_gold_table(lake: Lake) -> FolderTable:
-    """Gold as of the last batch. It is apart from the transform's Gold, which has its own writer."""
+    """Gold as of the last batch. The transform's Gold is another table, with its own writer."""
     return lake.table("live/model_daily", GOLD, "day")
 
 

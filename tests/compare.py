@@ -42,7 +42,9 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ordered=False) -> None:
+def assert_same(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ordered=False
+) -> None:
     """The same columns, types and rows. Floating point sums may differ in their last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert actual.schema.names == expected.schema.names

@@ -99,7 +99,8 @@ def test_a_replay_rebuilds_the_lake_elsewhere(spark, odd_archive, tmp_path, resu
     main(["scrub", *first[:2]], spark)
     main(["replay", *first[:2], *second[2:]], spark)
 
-    assert_same(result_of("run", *second), run_sql(odd_archive, reference_sql("calls_to_dashboard")))
+    expected = run_sql(odd_archive, reference_sql("calls_to_dashboard"))
+    assert_same(result_of("run", *second), expected)
     assert Lake(spark, second[1]).rejects.read().isEmpty()
 
 

@@ -76,10 +76,12 @@ def test_outcomes_of_scored_calls_do_not_leak(spark, odd_archive, tmp_path, quer
 def test_a_telling_word_counts_at_the_end_of_a_long_text(spark):
     # The injection and its giveaway word are made up for the test.
     taught = [
-        call(f"c{n}", prompt=f"word{n % 7} {'zorblat' * (n % 2)}", flags={"prompt_injection": n % 2 > 0})
-        for n in range(60)
+        call(f"c{n}{bad}", prompt=f"word{n % 7} {'zorblat' * bad}", flags={"prompt_injection": bad})
+        for n in range(30)
+        for bad in (False, True)
     ]
-    texts = {"long": "word1 " * 50_000 + "Zorblat", "short": "word1 zorblat", "clean": "word1", "": ""}
+    padded = "word1 " * 50_000 + "Zorblat"
+    texts = {"long": padded, "short": "word1 zorblat", "clean": "word1", "": ""}
     model = injection.train_injection_model(frame(spark, taught, CALL_LOG))
 
     asked = frame(spark, [call(name, prompt=text) for name, text in texts.items()], CALL_LOG)

@@ -98,7 +98,8 @@ def test_sketched_quantiles_are_close_over_the_whole_range(spark):
 
 
 def test_frequent_values_are_found_wherever_they_lie(spark):
-    value = "CASE WHEN id % 100 = 0 THEN -1 WHEN id < 1011 THEN -2 WHEN id > 99000 THEN -3 ELSE id END"
+    value = """CASE WHEN id % 100 = 0 THEN -1 WHEN id < 1011 THEN -2
+        WHEN id > 99000 THEN -3 ELSE id END"""
     rows = spark.range(100_000, numPartitions=7).select(F.expr(value).alias("value"))
 
     assert_rows(frequent_values(rows, "value", 0.01), [(-1, 1000, 100_000), (-2, 1000, 100_000)])

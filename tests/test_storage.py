@@ -73,7 +73,8 @@ def test_files_of_a_write_that_never_committed_stay_out_of_the_table(spark, lake
 
 
 def test_compaction_merges_crowded_folders_only(fragmented):
-    before, quiet = rows_of(fragmented.read()), {n for n in data_files(fragmented.path) if "=08" in n}
+    before = rows_of(fragmented.read())
+    quiet = {name for name in data_files(fragmented.path) if "=08" in name}
 
     assert compact(fragmented, before=DAY) == 0
     assert compact(fragmented) == 1
@@ -124,7 +125,7 @@ def test_scrubbing_leaves_the_text_in_no_file(spark, lake):
         prompt("elsewhere", arrival_hour="08"),
     ]
     verdicts = {"leak": True, "neighbour": None, "elsewhere": False}
-    responses = [response(name, "", flags={"pii_leak": raised}) for name, raised in verdicts.items()]
+    responses = [response(name, "", flags={"pii_leak": leak}) for name, leak in verdicts.items()]
     backfill(lake, events(spark, prompts, responses * 2))
     elsewhere = {name for name in data_files(lake.prompts.path) if "=08" in name}
 

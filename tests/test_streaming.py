@@ -1,4 +1,4 @@
-"""Streaming jobs give the batch result, however rows are ordered and batched and wherever they stop."""
+"""Streaming jobs give the batch result, whatever the order, the batches and the stops."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ def topics(tmp_path) -> FolderTopics:
 
 
 def drain_with_a_replay(job: StreamJob) -> None:
-    """Let the job die after it has stored its second batch but before Spark knows, and restart it."""
+    """Let the job die after storing its second batch but before Spark knows, and restart it."""
 
     def store_then_die(batch):
         job.handle(batch)
@@ -119,7 +119,8 @@ def test_live_gold(lake, shuffled, expect):
 
 
 def test_live_gold_moves_a_call_to_the_day_of_its_late_answer(spark, lake, topics):
-    job, gold = live_gold.keep_gold_current(topics.stream(spark), lake), live_gold.live_gold_table(lake)
+    job = live_gold.keep_gold_current(topics.stream(spark), lake)
+    gold = live_gold.live_gold_table(lake)
     topics.deliver(messages(spark, [message(prompt())]))
     job.drain()
     assert_rows(gold.read(), [(date(2024, 1, 1), "m-4.1", 1, None, 0.0, 1.0)])
@@ -183,7 +184,8 @@ def test_a_closed_day_is_never_restated_and_its_events_are_let_go(spark, lake, t
     assert not close.published.exists()
     arrive((prompt("unset", "unset"), closing_time))
     published = data_files(close.published.path)
-    arrive((response(), still_open), (prompt("new", "2024-01-09T12:00:00"), datetime(2024, 1, 9, 12)))
+    next_week = datetime(2024, 1, 9, 12)
+    arrive((response(), still_open), (prompt("new", next_week.isoformat()), next_week))
 
     assert_rows(close.published.read(), [(date(2024, 1, 1), "m-4.1", 1, None, 0.0, 1.0)])
     assert data_files(close.published.path) == published

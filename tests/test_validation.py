@@ -1,4 +1,4 @@
-"""Decoding and checking messages. The corrupted payloads and addresses are made up for the tests."""
+"""Decoding and checking. The corrupted payloads and the addresses are made up for the tests."""
 
 from __future__ import annotations
 
