@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For each setting that a block has changed: the session's own value, then that of each open block.
+_values: dict[tuple[SparkSession, str], list[str | None]] = {}
+_settings_lock = Lock()
+
 
 def build_session(
     app_name: str = "meterlake", settings: Mapping[str, str] | None = None
@@ -34,18 +39,30 @@ def task_count(spark: SparkSession) -> int:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings to the actions inside the block, and put the old values back after it."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply SQL settings to the actions inside the block.
+
+    Blocks may overlap, as those of two streaming jobs do. The last to end puts the old value back.
+    """
+    with _settings_lock:
         for key, value in settings.items():
+            _values.setdefault((spark, key), [spark.conf.get(key, None)]).append(value)
             spark.conf.set(key, value)
+    try:
         yield
     finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _settings_lock:
+            for key in settings:
+                _restore(spark, key)
+
+
+def _restore(spark: SparkSession, key: str) -> None:
+    *remaining, _ = _values.pop((spark, key))
+    if len(remaining) > 1:
+        _values[spark, key] = remaining
+    if remaining[-1] is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, remaining[-1])
 
 
 @contextmanager

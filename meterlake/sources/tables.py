@@ -215,7 +215,7 @@ def write_together(spark: SparkSession, *writes: Callable[[], object]) -> list:
 
     Returns their results. All of them come to an end before the first failure is raised.
     """
-    with session_settings(spark, _WRITE_SETTINGS), ThreadPoolExecutor(len(writes)) as pool:
+    with ThreadPoolExecutor(len(writes)) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
     return [outcome.result() for outcome in outcomes]
 

@@ -26,7 +26,8 @@ _HISTOGRAM = {
     "total_cost_usd": "double",
     "batch_no": "bigint",
 }
-_ARRIVED_EVENT = {**TIMED_EVENT, **POSITION, "arrival_date": "date"}
+_EVENT = {name: to for name, to in TIMED_EVENT.items() if name not in ("user_id", "team")}
+_ARRIVED_EVENT = {**_EVENT, **POSITION, "arrival_date": "date"}
 _LOGGED_EVENT = {**_ARRIVED_EVENT, "batch_no": "bigint"}
 
 
@@ -51,7 +52,8 @@ def keep_gold_current(
     def update_figures(batch: Batch, logged: DataFrame) -> None:
         with scratch(lake.spark) as stage:
             known = probable_matches(logged, batch.rows, ["prompt_id"])
-            touched = stage(known.unionByName(batch.numbered(batch.rows)))
+            touched = known.unionByName(batch.numbered(batch.rows))
+            touched = stage(touched.select(*_EVENT, "batch_no"))
             change = stage(_histogram_change(touched, F.col("batch_no") == batch.number))
             days = histogram.days_of(change)
             _apply_change(histogram, batch, change, days)

@@ -16,6 +16,9 @@ from meterlake.sources.tables import FolderTable, distinct_days
 from meterlake.streaming.job import Batch, StreamJob
 
 GAP_MINUTES = 30
+# The folder of the few visits that span more than two days, such as those of batch accounts. With
+# them apart, a prompt can only touch visits that are filed close to its own day.
+LONG_VISITS = "9999-12-31"
 
 VISIT = {
     "user_id": "string",
@@ -24,13 +27,13 @@ VISIT = {
     "prompts": "bigint",
     "models": "array<string>",
     "batch_no": "bigint",
-    "last_day": "date",
+    "day": "date",
 }
 
 
 def visits_table(lake: Lake) -> FolderTable:
     """Closed and open visits, by the day of their last prompt so far."""
-    return lake.table("live/visits", VISIT, "last_day")
+    return lake.table("live/visits", VISIT, "day")
 
 
 def read_visits(lake: Lake) -> DataFrame:
@@ -49,7 +52,7 @@ def track_visits(prompts: DataFrame, lake: Lake, gap_minutes: int = GAP_MINUTES)
 
     def store(batch: Batch) -> None:
         table.finish_rewrites()
-        stored = table.read_days(_reachable_days(table, batch.rows, gap_minutes))
+        stored = table.read_days(_reachable_days(batch.rows, gap_minutes))
         if batch.is_merged_into(stored):
             return
         pieces = _stretches(batch, gap_minutes).unionByName(
@@ -68,13 +71,15 @@ def _gap(minutes: int) -> Column:
     return interval(timedelta(minutes=minutes))
 
 
-def _reachable_days(table: FolderTable, prompts: DataFrame, gap_minutes: int) -> list[str]:
-    """Visits that ended more than a gap before the earliest new prompt cannot change."""
-    stored = table.stored_days()
-    if not stored:
-        return []
-    reach = distinct_days(prompts, (F.col("event_ts") - _gap(gap_minutes)).cast("date"))
-    return [day for day in stored if reach and day >= min(reach)]
+def _filing_day() -> Column:
+    return F.expr(f"if(date(last_ts) > date(first_ts) + 1, DATE'{LONG_VISITS}', date(last_ts))")
+
+
+def _reachable_days(prompts: DataFrame, gap_minutes: int) -> set[str]:
+    """The folders of all visits that lie within a gap of any of the prompts."""
+    instant, gap = F.col("event_ts"), _gap(gap_minutes)
+    days = F.sequence((instant - gap).cast("date"), F.date_add((instant + gap).cast("date"), 1))
+    return distinct_days(prompts.select(F.explode(days).alias("day")), F.col("day")) | {LONG_VISITS}
 
 
 def _stretches(batch: Batch, gap_minutes: int) -> DataFrame:
@@ -90,8 +95,8 @@ def _stretches(batch: Batch, gap_minutes: int) -> DataFrame:
             F.count("*").alias("prompts"),
             F.collect_set("model").alias("models"),
             F.lit(batch.number).cast("bigint").alias("batch_no"),
-            F.max("event_ts").cast("date").alias("last_day"),
         )
+        .withColumn("day", _filing_day())
         .select(*VISIT)
     )
 
@@ -117,7 +122,7 @@ def _merge(pieces: DataFrame) -> DataFrame:
             F.max("last_ts").alias("last_ts"),
             F.sum("prompts").alias("prompts"),
             F.array_distinct(F.flatten(F.collect_list("models"))).alias("models"),
-            F.max("last_day").alias("last_day"),
         )
+        .withColumn("day", _filing_day())
         .select(*VISIT)
     )

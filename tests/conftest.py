@@ -10,6 +10,10 @@ from meterlake.sources.lake import Lake
 from tests.odd_archive import write_odd_archive
 
 
+def pytest_addoption(parser):
+    parser.addoption("--all-queries-on", help="an export on which to check every query, not a few")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, on which no result may depend."""
@@ -18,8 +22,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Tests run much code briefly, for which the quick compiler alone is faster.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

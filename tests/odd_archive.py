@@ -27,14 +27,14 @@ MOMENTS = [
 ]
 STEPS = [timedelta(seconds=s) for s in (0, 0, 1, 60, 300, 1800, 3600, 0.25, 1800.000001)]
 MODELS = ["velmo-mini"] * 4 + ["velmo-2.5", "Velmo-Mini", "velmo-mini ", "", "模型"]
-USERS = ["batch"] * 5 + ["", "É", "\U0001f600", "Ａ", *(f"u{n}" for n in range(12))]
+USERS = ["batch"] * 5 + ["", "É", "\U0001f600", "\uff21", *(f"u{n}" for n in range(12))]
 TEAMS = ["helpdesk", "helpdesk", "", "équipe"]
 TEXTS = [
     "",
-    "  \x1f",
+    " \u00a0\x1f",
     "plain words",
     "plain words",
-    'say "hi"\\\n​\U0001f600 x y',
+    'say "hi"\\\n\u200b\U0001f600 x y',
     "a@b.example+c@d.example user123456@mail.example 12345",
     "٣١٢٣٤٥ 3.14159 000-123-4567 name@host",
 ]

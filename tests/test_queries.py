@@ -37,15 +37,29 @@ ORDERED = {
     "latency_pivot",
     "latency_series",
 }
+MAIN_QUERIES = ("redact_prompts", "enrich_calls", "rejected_events", "topics_to_gold", "cost_pivot")
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("archive", ["export", "odd_archive"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_gives_what_its_sql_states(spark, request, name, archive):
-    folder = request.getfixturevalue(archive)
-
+def assert_as_stated(spark, name: str, folder: str) -> None:
     result = STATED[name](spark, folder)
 
     assert_same(result, run_sql(folder, reference_sql(name)), ordered=name in ORDERED)
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan_of(result)]
+    plan = plan_of(result)
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_on_hard_cases(spark, odd_archive, name):
+    assert_as_stated(spark, name, odd_archive)
+
+
+def pytest_generate_tests(metafunc):
+    if metafunc.function is test_query_on_an_export:
+        scale = metafunc.config.getoption("--all-queries-on", default=None)
+        cases = [(name, scale or "sf0.01") for name in (STATED if scale else MAIN_QUERIES)]
+        metafunc.parametrize(("name", "scale"), cases)
+
+
+def test_query_on_an_export(spark, data_root, name, scale):
+    assert_as_stated(spark, name, str(data_root / scale))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 
@@ -182,3 +183,14 @@ def test_settings_are_put_back_after_a_failure(spark):
         raise Stopped
 
     assert [spark.conf.get(key, None) for key in changes] == ["8", None]
+
+
+def test_settings_hold_until_the_last_of_overlapping_blocks_ends(spark):
+    first, second = (session_settings(spark, {"meterlake.unset": "x"}) for _ in range(2))
+
+    with ExitStack() as outlasting:
+        with first:
+            outlasting.enter_context(second)
+        assert spark.conf.get("meterlake.unset") == "x"
+
+    assert spark.conf.get("meterlake.unset", None) is None

@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from meterlake.operators.events import Events
+from meterlake.operators.validation import accepted, check
 from meterlake.queries import reference_sql
 from meterlake.schemas import POSITION, ddl
 from meterlake.sources.archive import TABLES, Archive
@@ -163,6 +164,18 @@ def test_visits(lake, shuffled, expect):
     expect(visits.read_visits(lake), "stream_user_visits")
 
 
+def test_a_late_prompt_finds_a_visit_that_ended_days_after_it(spark, lake, topics):
+    start, step = datetime(2024, 1, 1), timedelta(minutes=30)
+    job = visits.track_visits(accepted(check(topics.stream(spark))), lake)
+
+    for steps in ([n for n in range(240) if n != 10], [10], [60]):
+        sent = [message(prompt(ts=(start + n * step).isoformat())) for n in steps]
+        topics.deliver(messages(spark, sent))
+        job.drain()
+
+    assert_rows(visits.read_visits(lake), [("u1", start, start + 239 * step, 241, 1)])
+
+
 def test_the_daily_close_does_not_depend_on_batches(spark, lake, odd_archive, expect):
     close = daily_close.DailyClose(lake)
     drain_with_a_replay(close.job(Archive(spark, odd_archive).replay_messages(4)))
