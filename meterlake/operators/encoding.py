@@ -25,18 +25,21 @@ from meterlake.schemas import (
 def call_messages(calls: DataFrame, topics: TopicNames = TopicNames()) -> DataFrame:
     """A prompt message for each logged call, and a response message if the call finished."""
 
-    def message(kind: str, topic: str, instant: str) -> Column:
+    def event(kind: str, instant: str) -> Column:
         fields = {name: F.col(name) for name in EVENT_FIELDS[kind]}
         fields.update(event_type=F.lit(EVENT_WORDS[kind]), ts=format_event_time(F.col(instant)))
-        if kind == RESPONSES:
-            fields["flags"] = _non_null({name: F.col("flags")[name] for name in SAFETY_FLAGS})
-        return F.when(F.col(instant).isNotNull(), F.struct(*_message(topic, _to_json(fields))))
+        return F.when(F.col(instant).isNotNull(), _to_json(fields))
 
+    flags = _non_null({name: F.col("flags")[name] for name in SAFETY_FLAGS})
+    texts = enrich(calls).withColumn("flags", flags).select(
+        event(PROMPTS, "started_at").alias("prompt"),
+        event(RESPONSES, "finished_at").alias("response"),
+    )
     both = F.array(
-        message(PROMPTS, topics.prompts, "started_at"),
-        message(RESPONSES, topics.responses, "finished_at"),
+        F.struct(*_message(topics.prompts, F.col("prompt"))),
+        F.struct(*_message(topics.responses, F.col("response"))),
     )
-    return enrich(calls).select(F.inline(both)).where("topic IS NOT NULL")
+    return texts.select(F.inline(both)).where("payload IS NOT NULL")
 
 
 def bronze_messages(bronze: Events, topics: TopicNames = TopicNames()) -> DataFrame:
@@ -75,10 +78,12 @@ def _as_stored(rows: DataFrame, kind: str) -> DataFrame:
 
 def _non_null(values: Mapping[str, Column]) -> Column:
     """A map of those values that are not null."""
-    if not values:
-        return F.create_map()
-    everything = F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
-    return F.map_filter(everything, lambda _, value: value.isNotNull())
+    nothing = F.create_map()
+    entries = (
+        F.when(value.isNotNull(), F.create_map(F.lit(name), value)).otherwise(nothing)
+        for name, value in values.items()
+    )
+    return F.map_concat(*entries)
 
 
 def _to_json(fields: Mapping[str, Column]) -> Column:

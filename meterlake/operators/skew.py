@@ -22,6 +22,8 @@ from meterlake.session import task_count
 COPIES = "copies"
 
 SAMPLE_FRACTION = 0.01
+# Among billions of ordinary keys, some are sampled this often by chance.
+SAMPLED_BY_CHANCE = 3
 ROWS_PER_SLICE = 2_000
 HEAVY_FROM_SLICES = 10
 MAX_SLICES = 1_024
@@ -32,7 +34,7 @@ MAX_HEAVY_KEYS = 1_000
 def heavy_keys(key: str, *sides: DataFrame) -> list:
     """The values of ``key`` for which a join of the given sides seems to fill many slices."""
     keys = (side.selectExpr(key, f"{number} AS side") for number, side in enumerate(sides))
-    sampled = (f"count_if(side = {number})" for number in range(len(sides)))
+    sampled = (f"(count_if(side = {n}) - {SAMPLED_BY_CHANCE})" for n in range(len(sides)))
     estimates = (f"greatest({rows} / {SAMPLE_FRACTION}D, 1)" for rows in sampled)
     heaviest = (
         reduce(DataFrame.union, keys)

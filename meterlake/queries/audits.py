@@ -61,12 +61,12 @@ def arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The offsets missing from each topic partition, a sign of lost messages."""
-    return delivery.missing_offsets(Archive(spark, folder).read("broker_messages"))
+    return delivery.missing_offsets(Archive(spark, folder).messages())
 
 
 def event_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The keys and JSON types that producers really send, and since when."""
-    return delivery.schema_drift(decode(Archive(spark, folder).messages()))
+    return delivery.schema_drift(decode(Archive(spark, folder, spread=True).messages()))
 
 
 def stored_text_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,7 +32,7 @@ from meterlake.streaming.ingest import ingest, run_ingest
 def decode_events(spark: SparkSession, folder: str) -> DataFrame:
     """Each message's kind and whether it decodes; if it does, its number of keys, type and team."""
     members = F.col("members")
-    return decode(Archive(spark, folder).messages()).select(
+    return decode(Archive(spark, folder, spread=True).messages()).select(
         *POSITION,
         "kind",
         "outcome",
@@ -65,7 +65,8 @@ def ingest_responses(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_events(spark: SparkSession, folder: str) -> DataFrame:
     """Store the messages that ingest refuses, without payloads, and give one row per error."""
     rejects = new_lake(spark).rejects
-    refused = check(Archive(spark, folder).messages()).where(F.col("store") == REJECTS)
+    checked = check(Archive(spark, folder, spread=True).messages())
+    refused = checked.where(F.col("store") == REJECTS)
     rejects.append(refused.withColumn("run_no", F.lit(None).cast("int")))
     return rejects.read().select(*POSITION, F.inline("errors"), "payload_sha256")
 
@@ -79,7 +80,7 @@ def stream_resume(
     nothing new. All three share their stores and their saved position.
     """
     lake, topics = new_lake(spark), new_topics(spark)
-    messages = Archive(spark, folder).read("broker_messages")
+    messages = Archive(spark, folder).messages()
     early = F.col("arrived_at") < utc_literal(stopped_at)
     for run_no, arrivals in enumerate([early, ~early, None], start=1):
         if arrivals is not None:
@@ -111,13 +112,13 @@ def enrich_calls(spark: SparkSession, folder: str) -> DataFrame:
 def publish_call_events(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the call log as prompt and response messages, and read them back from the topics."""
     shown = "prompt_id STRING, ts STRING, prompt_hash STRING, tokens_in LONG, total_cost_usd DOUBLE"
-    published = _published(call_messages(Archive(spark, folder).calls()), shown)
+    published = _published(call_messages(Archive(spark, folder, spread=True).calls()), shown)
     return published.select("topic", "event.*", "payload")
 
 
 def replay_bronze_events(spark: SparkSession, folder: str) -> DataFrame:
     """Publish all Bronze events as messages again, and read them back from the topics."""
-    messages = bronze_messages(as_bronze(Archive(spark, folder).events()))
+    messages = bronze_messages(as_bronze(Archive(spark, folder, spread=True).events()))
     field_count = F.size(F.json_object_keys("payload")).alias("field_count")
     published = _published(messages, "prompt_id STRING, ts STRING")
     return published.select("topic", "event.*", field_count, "payload")

@@ -96,7 +96,8 @@ def topics_to_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 def calls_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """The one-command run: from the call log through topics and lake to the detail table."""
-    return run_all(new_lake(spark), new_topics(spark), Archive(spark, folder).calls())
+    calls = Archive(spark, folder, spread=True).calls()
+    return run_all(new_lake(spark), new_topics(spark), calls)
 
 
 def bronze_backfill(spark: SparkSession, folder: str, first_team: str = "helpdesk") -> DataFrame:

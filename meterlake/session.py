@@ -19,6 +19,13 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_CACHE_SETTINGS = {
+    # Otherwise adaptive execution may neither merge nor split the last shuffle before the cache.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The rows of one batch are read too few times to repay compression.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
 # For each setting that a block has changed: the session's own value, then that of each open block.
 _values: dict[tuple[SparkSession, str], list[str | None]] = {}
 _settings_lock = Lock()
@@ -68,9 +75,7 @@ def _restore(spark: SparkSession, key: str) -> None:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share rows between the actions inside the block. Lost partitions are recomputed."""
-    # Otherwise adaptive execution may neither merge nor split the last shuffle before the cache.
-    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    with session_settings(rows.sparkSession, adaptive):
+    with session_settings(rows.sparkSession, _CACHE_SETTINGS):
         rows.persist()
     try:
         yield rows

@@ -20,10 +20,15 @@ TABLES = {
 
 
 class Archive:
-    """Reads the exported tables with their declared schemas, as batches or as streams."""
+    """Reads the exported tables with their declared schemas, as batches or as streams.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``spread`` is for work that costs more per row than a shuffle does: a table with fewer files
+    than there are cores is then dealt out to all of them. Larger tables are left as they are.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, spread: bool = False):
         self.spark = spark
+        self.spread = spread
         self.folder = str(folder).rstrip("/")
 
     def path(self, table: str) -> str:
@@ -32,7 +37,10 @@ class Archive:
 
     def read(self, table: str) -> DataFrame:
         """A table as a batch."""
-        return self.spark.read.schema(schemas.ddl(TABLES[table])).parquet(self.path(table))
+        rows = self.spark.read.schema(schemas.ddl(TABLES[table])).parquet(self.path(table))
+        if self.spread and len(rows.inputFiles()) < task_count(self.spark):
+            return rows.repartition(task_count(self.spark))
+        return rows
 
     def stream(self, table: str) -> DataFrame:
         """A table as a stream."""
@@ -59,11 +67,8 @@ class Archive:
         return self.read("call_log")
 
     def messages(self) -> DataFrame:
-        """The raw messages. Decoding is costly, so a few files are spread over all cores."""
-        messages = self.read("broker_messages")
-        if len(messages.inputFiles()) < task_count(self.spark):
-            return messages.repartition(task_count(self.spark), *schemas.POSITION)
-        return messages
+        """The raw messages."""
+        return self.read("broker_messages")
 
     def replay_messages(self, batches: int) -> DataFrame:
         """The messages as a stream of about equal batches, in their order of arrival.
@@ -73,7 +78,7 @@ class Archive:
         """
         per_batch = task_count(self.spark)
         folder = new_folder(self.spark, "replay")
-        messages = self.read("broker_messages")
+        messages = self.messages()
         in_order = messages.repartitionByRange(batches * per_batch, "arrived_at", *schemas.POSITION)
         in_order.write.parquet(folder)
         files.date_in_name_order(self.spark, folder)
