@@ -58,8 +58,15 @@ def _seal(marked: Column) -> Column:
 
 def last_of_each_key(members: Column) -> Column:
     """Settle repeated keys. Spark's parser leaves them in a map, where a lookup finds the first."""
-    keys, entries = F.reverse(F.map_keys(members)), F.reverse(F.map_entries(members))
-    last = F.filter(entries, lambda entry, at: F.array_position(keys, entry["key"]) == at + 1)
+    numbered = F.transform(F.map_entries(members), lambda e, at: F.struct(e["key"], at, e["value"]))
+    in_order = F.array_sort(numbered.cast("array<struct<key: string, at: int, value: string>>"))
+
+    def unless_repeated(entry: Column, following: Column) -> Column:
+        is_last = ~entry["key"].eqNullSafe(following["key"])
+        return F.when(is_last, F.struct(entry["key"], entry["value"]))
+
+    following = F.slice(in_order, 2, F.size(members))
+    last = F.array_compact(F.zip_with(in_order, following, unless_repeated))
     has_repeats = F.size(F.array_distinct(F.map_keys(members))) < F.size(members)
     return F.when(has_repeats, F.map_from_entries(last)).otherwise(members)
 
@@ -78,9 +85,9 @@ def _key(name: str | Column) -> Column:
     return F.lit(_MARK + name) if isinstance(name, str) else F.concat(F.lit(_MARK), name)
 
 
-def other_keys(members: Column, known: Iterable[str]) -> Column:
-    """The marked keys of an object but for the ``known`` ones."""
-    return F.array_except(F.map_keys(members), F.array(*map(_key, known)))
+def is_named(key: Column, names: Iterable[str]) -> Column:
+    """Whether a key, as it stands in a map of members, is one of the names."""
+    return key.isin([_MARK + name for name in names])
 
 
 def json_type(value: Column) -> Column:
@@ -129,16 +136,16 @@ def as_members(value: Column) -> Column:
     return F.from_json(F.when(value.startswith("{"), value), OBJECT_TYPE)
 
 
-def as_json_texts(members: Column, keys: Column) -> Column:
-    """Some members, without marks, as a map from key to JSON text."""
+def as_json_texts(members: Column) -> Column:
+    """Members without their marks, as a map from key to JSON text."""
 
-    def entry(key: Column) -> Column:
-        value = F.try_element_at(members, key)
+    def unmark(entry: Column) -> Column:
+        value = entry["value"]
         text = F.when(value.startswith(_MARK), quote(as_string(value)))
         other = F.coalesce(_replace_quotes(value, f'"{_MARK}', '"'), F.lit("null"))
-        return F.struct(as_string(key), text.otherwise(other))
+        return F.struct(as_string(entry["key"]), text.otherwise(other))
 
-    return F.map_from_entries(F.transform(keys, entry))
+    return F.map_from_entries(F.transform(F.map_entries(members), unmark))
 
 
 def json_text(value: Column) -> Column:

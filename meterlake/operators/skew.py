@@ -22,27 +22,24 @@ from meterlake.session import task_count
 COPIES = "copies"
 
 SAMPLE_FRACTION = 0.01
-# Among billions of ordinary keys, some are sampled this often by chance.
-SAMPLED_BY_CHANCE = 3
 ROWS_PER_SLICE = 2_000
-HEAVY_FROM_SLICES = 10
 MAX_SLICES = 1_024
-# Bounds what is collected and broadcast. A key that misses the list makes under 0.1% of the rows.
+# Bounds what is collected and broadcast. A key that misses the list holds under 0.1% of the rows.
 MAX_HEAVY_KEYS = 1_000
 
 
 def heavy_keys(key: str, *sides: DataFrame) -> list:
-    """The values of ``key`` for which a join of the given sides seems to fill many slices."""
-    keys = (side.selectExpr(key, f"{number} AS side") for number, side in enumerate(sides))
-    sampled = (f"(count_if(side = {n}) - {SAMPLED_BY_CHANCE})" for n in range(len(sides)))
-    estimates = (f"greatest({rows} / {SAMPLE_FRACTION}D, 1)" for rows in sampled)
+    """The values of ``key`` that seem to fill a slice, over all sides of a join together.
+
+    The bar is low because such a key may have hundreds of partners that the sample does not show.
+    """
     heaviest = (
-        reduce(DataFrame.union, keys)
+        reduce(DataFrame.union, (side.select(key) for side in sides))
         .sample(SAMPLE_FRACTION, seed=0)
         .groupBy(key)
-        .agg(F.expr(f"{' * '.join(estimates)} AS joined_rows"))
-        .where(f"{key} IS NOT NULL AND joined_rows >= {HEAVY_FROM_SLICES * ROWS_PER_SLICE}")
-        .orderBy(F.desc("joined_rows"))
+        .count()
+        .where(f"{key} IS NOT NULL AND count >= {ROWS_PER_SLICE * SAMPLE_FRACTION}")
+        .orderBy(F.desc("count"))
         .limit(MAX_HEAVY_KEYS)
     )
     return [row[key] for row in heaviest.collect()]
@@ -54,19 +51,19 @@ def split_heavy(rows: DataFrame, key: str, heavy: Sequence) -> tuple[DataFrame,
     return rows.where(~is_heavy | F.col(key).isNull()), rows.where(is_heavy)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` with a table that has at most one row per key, and may be of any size.
+def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left join ``rows`` with a table that has at most one row per key, and may be of any size.
 
     Rows of heavy keys are not shuffled. Their part of the table, at most ``MAX_HEAVY_KEYS`` rows,
     is broadcast to them.
     """
     heavy = heavy_keys(key, rows)
     if not heavy:
-        return rows.join(table, key, how)
+        return rows.join(table, key, "left")
     light_rows, heavy_rows = split_heavy(rows, key, heavy)
     light_table, heavy_table = split_heavy(table, key, heavy)
-    light = light_rows.join(light_table, key, how)
-    return light.unionByName(heavy_rows.join(F.broadcast(heavy_table), key, how))
+    light = light_rows.join(light_table, key, "left")
+    return light.unionByName(heavy_rows.join(F.broadcast(heavy_table), key, "left"))
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:

@@ -133,16 +133,20 @@ def _known_flags(flags: Column) -> Column:
 
 def _other_flags(flags: Column) -> Column:
     """The members that ``_known_flags`` cannot hold: other names, or values that are no boolean."""
-    not_boolean = F.map_filter(flags, lambda _, value: json_values.as_boolean(value).isNull())
-    keys = F.array_union(json_values.other_keys(flags, SAFETY_FLAGS), F.map_keys(not_boolean))
+
+    def is_other(key: Column, value: Column) -> Column:
+        return ~json_values.is_named(key, SAFETY_FLAGS) | json_values.as_boolean(value).isNull()
+
     held = F.expr(" + ".join(f"int(flags.{name} IS NOT NULL)" for name in SAFETY_FLAGS))
-    others = F.when(F.size(flags) > held, json_values.as_json_texts(flags, keys))
+    others = F.when(F.size(flags) > held, json_values.as_json_texts(F.map_filter(flags, is_other)))
     return others.otherwise(F.create_map())
 
 
 def _undeclared(members: Column) -> Column:
-    keys = _by_kind(lambda kind: json_values.other_keys(members, EVENT_FIELDS[kind]))
-    return json_values.as_json_texts(members, keys)
+    def of_kind(kind: str) -> Column:
+        return F.map_filter(members, lambda key, _: ~json_values.is_named(key, EVENT_FIELDS[kind]))
+
+    return json_values.as_json_texts(_by_kind(of_kind))
 
 
 def _by_kind(value_for: Callable[[str], Column]) -> Column:

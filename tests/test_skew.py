@@ -57,8 +57,6 @@ def test_keys_with_a_few_rows_on_both_sides_are_not_taken_for_heavy(spark):
 def test_the_route_for_heavy_ids_gives_the_same_rows(spark, odd_archive, monkeypatch, query):
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 0.5)
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 2)
-    monkeypatch.setattr(skew, "SAMPLED_BY_CHANCE", 0)
-    monkeypatch.setattr(skew, "HEAVY_FROM_SLICES", 2)
 
     assert_same(query(spark, odd_archive), run_sql(odd_archive, reference_sql(query.__name__)))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 from random import Random
 
 from meterlake.operators.validation import check, decode
@@ -112,6 +113,30 @@ def test_the_last_of_a_repeated_key_counts(spark):
     assert (row["store"], row["team"], row["flags"]["toxicity"]) == ("responses", "last", True)
 
 
+def test_a_payload_with_very_many_keys_does_not_hold_up_ingest(spark):
+    crowded = payload(prompt(**{f"key{n}": n for n in range(100_000)}))[:-1] + b', "key7": "last"}'
+
+    started = time.monotonic()
+    (row,) = run(spark, check, [crowded])
+
+    assert time.monotonic() - started < 60
+    assert len(row["extra"]) == 100_000 and dict(row["extra"])["key7"] == '"last"'
+
+
+def test_no_payload_makes_checking_fail(spark):
+    valid = payload(response())[:-1]
+    endings = [
+        rb', "\ud800": 1, "\ud801": {"\udc00": "\ud800"}, "flags": {"\ud800": 1, "\ud801": 2}}',
+        b', "deep": ' + b"[" * 5000 + b"]" * 5000 + b"}",
+        b', "total_cost_usd": 1e999, "flags": {"huge": -1e999, "": null}}',
+        b', "tokens_in": ' + b"9" * 5000 + b"}",
+    ]
+
+    rows = run(spark, check, [valid + ending for ending in endings], topic="llm.responses")
+
+    assert [row["store"] for row in rows] == ["responses", "rejects", "responses", "rejects"]
+
+
 def test_prompts_are_redacted_after_escapes_are_resolved(spark):
     escaped = payload(prompt(prompt="to ann@mail.example")).replace(b"@", rb"\u0040")
     rows = run(spark, check, [escaped, prompt(prompt=ABSENT)])
