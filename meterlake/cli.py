@@ -22,6 +22,7 @@ from meterlake.reports import dashboard
 from meterlake.schemas import CALL_LOG, TopicNames, ddl
 from meterlake.session import build_session
 from meterlake.sources.archive import Archive
+from meterlake.sources.drifted import read_drifted_events
 from meterlake.sources.kafka import KafkaTopics
 from meterlake.sources.lake import Lake
 from meterlake.sources.object_store import ObjectStore
@@ -120,8 +121,12 @@ def _live(spark: SparkSession, args: Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Append the events of an archive to Bronze."""
-    maintenance.backfill(_lake(spark, args), Archive(spark, args.archive).events())
+    """Append the events of an archive, or of another writer's Bronze, to Bronze."""
+    lake = _lake(spark, args)
+    if args.archive:
+        maintenance.backfill(lake, Archive(spark, args.archive).events())
+    else:
+        maintenance.backfill(lake, read_drifted_events(spark, args.drifted))
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -212,7 +217,10 @@ def _parser() -> ArgumentParser:
     lateness = daily_close.ALLOWED_LATENESS / timedelta(hours=1)
     live.add_argument("--lateness-hours", type=float, default=lateness, help="until a day closes")
 
-    command("backfill", _backfill, lake).add_argument("--archive", required=True)
+    origin = command("backfill", _backfill, lake).add_mutually_exclusive_group(required=True)
+    origin.add_argument("--archive", help="a folder of exported tables")
+    origin.add_argument("--drifted", help="a folder with prompts/ and responses/ of mixed schemas")
+
     command("replay", _replay, lake, topics)
     command("compact", _compact, lake, upkeep)
     command("scrub", _scrub, lake, upkeep)

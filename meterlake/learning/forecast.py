@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 HISTORY_WEEKS = 3
 HALF_LIFE_DAYS = 5.0
+# A spending spree says little about next week, so a day counts as at most so many typical days.
+SPREE_FACTOR = 2.5
 
 
 def forecast_week(
@@ -25,15 +27,18 @@ def forecast_week(
     follows a launch or a retirement. Gold's cost of the day and of a week before is set beside it.
     """
     age = F.date_diff(F.lit(first_day.isoformat()), "day")
+    model = Window.partitionBy("model")
+    cost = F.when(age > 0, F.greatest("actual_usd", F.lit(0.0)))
+    cap = SPREE_FACTOR * F.percentile_approx(F.when(cost > 0, cost), 0.5).over(model)
     calendar = _calendar(gold, first_day, history_weeks).withColumns(
         {
             "weekday": F.weekday("day"),
-            "seen": F.when(age > 0, F.greatest("actual_usd", F.lit(0.0))),
+            "seen": F.when(cost > cap, cap).otherwise(cost),
             "weight": F.when(age > 0, F.pow(F.lit(0.5), age / half_life_days)),
         }
     )
+    # Seven rows, whatever the size of Gold.
     factors = calendar.groupBy("weekday").agg(F.sum("seen").alias("factor"))
-    model = Window.partitionBy("model")
     level = F.try_divide(
         F.sum(F.expr("weight * seen")).over(model), F.sum(F.expr("weight * factor")).over(model)
     )

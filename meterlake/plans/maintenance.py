@@ -13,7 +13,7 @@ from meterlake.operators.events import Events, flagged_ids
 from meterlake.operators.matching import probable_matches
 from meterlake.schemas import ddl
 from meterlake.sources.lake import Lake
-from meterlake.sources.tables import FILE_NO, FolderTable, write_together
+from meterlake.sources.tables import FILE_NO, FolderTable, no_rows, write_together
 from meterlake.sources.workspace import scratch
 
 log = logging.getLogger(__name__)
@@ -39,11 +39,11 @@ def backfill(lake: Lake, archived: Events) -> None:
 def folder_sizes(table: FolderTable) -> DataFrame:
     """The number of data ``files`` and their ``bytes`` per folder. No file is opened."""
     folders = {name: table.schema[name] for name in table.folder_columns}
-    listing = ddl({**_FILE_LISTING, **folders})
+    listing = {**_FILE_LISTING, **folders}
     if table.stored_days():
-        data_files = table.spark.read.format("binaryFile").schema(listing).load(table.path)
+        data_files = table.spark.read.format("binaryFile").schema(ddl(listing)).load(table.path)
     else:
-        data_files = table.spark.createDataFrame([], listing)
+        data_files = no_rows(table.spark, listing)
     sizes = F.count("*").alias("files"), F.sum("length").alias("bytes")
     return data_files.groupBy(*folders).agg(*sizes)
 

@@ -8,6 +8,7 @@ from meterlake.operators.sessions import pair_sessions
 from meterlake.queries.inputs import new_lake, sessions_by
 from meterlake.reports import adoption, agent_runs, capacity, latency, reliability, safety, spending
 from meterlake.sources.archive import Archive
+from meterlake.sources.workspace import stage
 
 
 def team_cost_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,8 +42,10 @@ def call_tree_costs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def slowest_calls(spark: SparkSession, folder: str) -> DataFrame:
-    """The calls behind each p95 in Gold."""
-    return latency.slow_tail(pair_sessions(Archive(spark, folder).events()))
+    """The calls behind each p95 in Gold. The sessions are read twice, so they are stored first."""
+    sessions = sessions_by(spark, folder, "user_id", "team", "model")
+    unused = ("prompt_ts", "response_ts", "tokens_in", "tokens_out")
+    return latency.slow_tail(stage(sessions.drop(*unused)))
 
 
 def latency_by_output_size(spark: SparkSession, folder: str) -> DataFrame:

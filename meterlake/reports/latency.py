@@ -11,7 +11,7 @@ from meterlake.operators.gold import DAY_AND_MODEL, latency_histogram
 from meterlake.operators.quantiles import aggregate_with_percentiles, reaches_percentile, with_ranks
 from meterlake.operators.sessions import with_copies
 from meterlake.operators.sketches import QUANTILE_SKETCH_TYPE, merged_quantiles, quantile_sketches
-from meterlake.operators.skew import COPIES
+from meterlake.operators.skew import COPIES, expand_copies
 
 LATENCY_SUMMARY = {"day": "date", "model": "string", "sketch": QUANTILE_SKETCH_TYPE}
 PERCENTILES = {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99}
@@ -22,7 +22,7 @@ def slow_tail(sessions: DataFrame) -> DataFrame:
 
     Ranks are worked out on the latency histogram and joined back, so no sessions are sorted.
     """
-    answered = sessions.where("latency_ms IS NOT NULL")
+    answered = with_copies(sessions).where("latency_ms IS NOT NULL")
     p95 = F.min("latency_ms").over(Window.partitionBy(*DAY_AND_MODEL))
     tail = (
         with_ranks(latency_histogram(answered), DAY_AND_MODEL, "latency_ms", "requests")
@@ -36,7 +36,7 @@ def slow_tail(sessions: DataFrame) -> DataFrame:
     )
     shown = ["prompt_id", "user_id", "team", "latency_ms", "http_status"]
     slow = answered.join(tail, [*DAY_AND_MODEL, "latency_ms"])
-    return slow.select(*DAY_AND_MODEL, *shown, "p95_latency_ms", "slow_rank")
+    return expand_copies(slow.select(*DAY_AND_MODEL, *shown, "p95_latency_ms", "slow_rank", COPIES))
 
 
 def by_output_size(responses: DataFrame) -> DataFrame:

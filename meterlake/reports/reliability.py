@@ -15,6 +15,7 @@ from meterlake.operators.quantiles import aggregate_with_percentiles
 from meterlake.operators.sessions import session_time, with_copies
 from meterlake.operators.skew import COPIES
 from meterlake.reports.latency import PERCENTILES
+from meterlake.sources.workspace import stage
 
 # A period is alarming from three errors that are at least one call in three.
 ALARM_MIN_ERRORS = 3
@@ -55,7 +56,7 @@ def incidents(sessions: DataFrame) -> DataFrame:
     """Runs of consecutive alarming hours of a model, with the users whose calls failed in them."""
     failed_user = F.when(is_error(F.col("http_status")), F.col("user_id")).alias("failed_user")
     hour = hour_start(session_time()).alias("hour")
-    per_user = session_totals(sessions, "model", hour, failed_user).drop("total_cost_usd")
+    per_user = stage(session_totals(sessions, "model", hour, failed_user).drop("total_cost_usd"))
     counts = [F.sum(name).alias(name) for name in ("requests", "errors")]
 
     # Along a run, the number of the hour and its place among the alarming hours rise together.
@@ -106,9 +107,12 @@ def budget_burn(sessions: DataFrame, allowed_error_share: float = 0.05) -> DataF
 
 
 def retries(calls: DataFrame, within_minutes: int = 5) -> DataFrame:
-    """For each failed call, the same user's next call with the same text, if it came soon."""
+    """For each failed call, the same user's next call with the same text, if it came soon.
+
+    The calls are needed twice, so they are first stored with a digest in place of their text.
+    """
     text = text_digest(F.col("prompt")).alias("text")
-    calls = calls.select("prompt_id", "user_id", text, "started_at", "model", "http_status")
+    calls = stage(calls.select("prompt_id", "user_id", text, "started_at", "model", "http_status"))
     failed = each_call_once(calls.where(is_error(F.col("http_status"))), *calls.columns[1:])
     following = _next_attempts(calls.dropna(subset=["user_id", "text"]), within_minutes)
     return failed.join(following, ["user_id", "text", "started_at"], "left").select(

@@ -8,6 +8,7 @@ from meterlake import schemas
 from meterlake.operators.events import Events
 from meterlake.session import task_count
 from meterlake.sources import files
+from meterlake.sources.tables import no_rows
 from meterlake.sources.topics import FolderTopics
 from meterlake.sources.workspace import new_folder
 
@@ -55,7 +56,9 @@ class Archive:
         return self.read("bronze_prompts")
 
     def responses(self) -> DataFrame:
-        """The validated response events."""
+        """The validated response events; none if that table does not exist yet."""
+        if not files.exists(self.spark, self.path("bronze_responses")):
+            return no_rows(self.spark, TABLES["bronze_responses"])
         return self.read("bronze_responses")
 
     def events(self) -> Events:

@@ -12,7 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, StructType
 
-from meterlake.schemas import Schema, ddl
+from meterlake.operators.events import Events
+from meterlake.schemas import (
+    ARCHIVED_PROMPTS,
+    ARCHIVED_RESPONSES,
+    ARRIVAL,
+    PROMPTS,
+    RESPONSES,
+    Schema,
+    ddl,
+)
 
 # The names that lead from a column through its structs to a single value.
 Leaf = tuple[str, ...]
@@ -38,6 +47,21 @@ def read_drifted(spark: SparkSession, root: str, schema: Schema) -> DataFrame:
     return texts.select(*(_convert((field.name,), field.dataType) for field in target))
 
 
+def read_drifted_events(spark: SparkSession, root: str) -> Events:
+    """The trees ``prompts`` and ``responses`` of another writer, with the columns of an archive.
+
+    Their folders may be called ``date`` and ``hour``, or ``arrival_date`` and ``arrival_hour``.
+    """
+    short_names = {name: name.removeprefix("arrival_") for name in ARRIVAL}
+
+    def read(kind: str, schema: Schema) -> DataFrame:
+        either = {**schema, **{short: ARRIVAL[name] for name, short in short_names.items()}}
+        arrival = {name: F.coalesce(name, short) for name, short in short_names.items()}
+        return read_drifted(spark, f"{root}/{kind}", either).withColumns(arrival).select(*schema)
+
+    return Events(read(PROMPTS, ARCHIVED_PROMPTS), read(RESPONSES, ARCHIVED_RESPONSES))
+
+
 def _leaves(struct: StructType, above: Leaf = ()) -> Iterator[Leaf]:
     for field in struct:
         if isinstance(field.dataType, StructType):

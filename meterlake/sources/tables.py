@@ -148,14 +148,19 @@ class FolderTable:
         if not folders:
             return
         saved = f"{self._rewrites}/{uuid4().hex}"
-        rows.write.parquet(f"{saved}/rows")
+        file_system, location = files.locate(self.spark, saved)
+        try:
+            rows.write.parquet(f"{saved}/rows")
+        except Exception:
+            file_system.delete(location, True)
+            raise
         rows = self.spark.read.schema(rows.schema).parquet(f"{saved}/rows")
         files.write_text(self.spark, f"{saved}/folders.json", json.dumps(list(folders)))
         files.write_text(self.spark, f"{saved}/ready")
 
         self.overwrite_folders(rows, emptied=set(folders) - self.folders_of(rows))
 
-        file_system, location = files.locate(self.spark, saved)
+        # The marker goes first, so that a copy that is half removed is never swapped in.
         file_system.delete(location.suffix("/ready"), False)
         file_system.delete(location, True)
 
@@ -188,8 +193,7 @@ class FolderTable:
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            nulls = (f"CAST(NULL AS {to}) AS {name}" for name, to in self.schema.items())
-            return self.spark.range(0).limit(0).selectExpr(*nulls)
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
         return reader.parquet(*paths).selectExpr(*self.schema)
 
@@ -210,6 +214,12 @@ class FolderTable:
             writer.mode(mode).options(**options).parquet(self.path)
 
 
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty table that the planner knows to be empty, so that joins with it fall away."""
+    nulls = (f"CAST(NULL AS {to}) AS {name}" for name, to in schema.items())
+    return spark.range(0).limit(0).selectExpr(*nulls)
+
+
 def write_together(spark: SparkSession, *writes: Callable[[], object]) -> list:
     """Run writes to different tables at once, so that cores do not idle while one commits.
 

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import json
+from datetime import date
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from meterlake.cli import LIVE_JOBS, VIEWS, main
@@ -9,8 +14,8 @@ from meterlake.plans.analyses import ANALYSES
 from meterlake.queries import reference_sql
 from meterlake.sources.lake import Lake
 from meterlake.sources.topics import FolderTopics
-from tests.builders import message, messages, prompt, response
-from tests.compare import assert_same, data_files, run_sql
+from tests.builders import message, messages, payload, prompt, response
+from tests.compare import assert_rows, assert_same, data_files, run_sql
 
 STATEMENTS = {
     "chargeback": "team_cost_rollup",
@@ -104,6 +109,26 @@ def test_a_replay_rebuilds_the_lake_elsewhere(spark, odd_archive, tmp_path, resu
     assert Lake(spark, second[1]).rejects.read().isEmpty()
 
 
+def test_bronze_of_a_writer_without_a_fixed_schema_can_be_taken_over(spark, lake, tmp_path):
+    flushes = [
+        ("prompts", prompt("p1")),
+        ("prompts", prompt("p2", region="north")),
+        ("responses", response("p1", latency_ms="120", total_cost_usd=1)),
+        ("responses", response("p2", http_status=500.0)),
+    ]
+    for number, (kind, event) in enumerate(flushes):
+        folder = tmp_path / "old" / kind / "date=2024-01-05" / "hour=07"
+        folder.mkdir(parents=True, exist_ok=True)
+        table = pa.Table.from_pylist([json.loads(payload(event))])
+        pq.write_table(table, folder / f"{number}.parquet")
+
+    main(["backfill", "--root", lake.root, "--drifted", str(tmp_path / "old")], spark)
+    main(["transform", "--root", lake.root], spark)
+
+    assert lake.responses.folders_of(lake.responses.read()) == {("2024-01-05", "07")}
+    assert_rows(lake.gold.read(), [(date(2024, 1, 1), "m-4.1", 2, 120, 1.001, 0.5)])
+
+
 @pytest.mark.parametrize("job", LIVE_JOBS)
 def test_live_jobs_run_on_the_topics(spark, lake, tmp_path, job):
     topics = FolderTopics(str(tmp_path / "topics"))

@@ -174,3 +174,13 @@ def test_the_forecast_continues_a_weekly_pattern_without_looking_ahead(spark):
 
     expected = [("m", monday + timedelta(n), cost) for n, cost in enumerate(pattern)]
     assert_rows(forecast.select("model", "day", "forecast_usd"), expected)
+
+
+def test_one_spending_spree_barely_moves_the_forecast(spark):
+    monday = date(2024, 1, 29)
+    costs = {**dict.fromkeys(range(-21, 0), 1.0), -10: 1000.0}
+    past = [(monday + timedelta(n), "m", 1, 1, cost, 0.0) for n, cost in costs.items()]
+
+    forecast = forecast_week(frame(spark, past, GOLD), monday).toPandas()
+
+    assert forecast.forecast_usd.sum() == pytest.approx(7, rel=0.1)

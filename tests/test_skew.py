@@ -50,6 +50,7 @@ def test_keys_with_a_few_rows_on_both_sides_are_not_taken_for_heavy(spark):
         usage.hourly_model_health,
         usage.team_cost_rollup,
         usage.error_incidents,
+        usage.slowest_calls,
         audits.orphan_responses,
         audits.unanswered_prompts,
     ],

@@ -107,6 +107,15 @@ def test_a_stopped_compaction_is_completed_by_the_next(fragmented, monkeypatch):
     assert len(data_files(fragmented.path)) == 2
 
 
+def test_a_rewrite_whose_rows_fail_changes_and_leaves_nothing(fragmented):
+    rows = fragmented.read().withColumn("prompt", F.raise_error("stopped").cast("string"))
+
+    with pytest.raises(Exception, match="stopped"):
+        fragmented.rewrite_folders(rows, fragmented.folders_of(rows))
+
+    assert stored_ids(fragmented) == ["a", "a", "b", "c"] and not fragmented.leftovers()
+
+
 def test_rows_appended_after_a_stopped_compaction_survive(spark, lake, fragmented, monkeypatch):
     stop_during_swap(monkeypatch, lambda: compact(fragmented))
 

@@ -54,6 +54,15 @@ def test_before_the_first_response_every_prompt_is_an_error(spark, lake):
     assert rows_of(lake.gold.read().select("error_rate").distinct()) == [(1.0,)]
 
 
+def test_an_archive_may_lack_responses(spark, lake, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+    worked_example(spark).prompts.write.parquet(archive.path("bronze_prompts"))
+
+    transform(lake, archive.events())
+
+    assert_rows(lake.silver.read().select("response_ts"), [(None,)] * 6)
+
+
 def test_missing_prompts_do_not_empty_gold(spark, lake):
     transform(lake, worked_example(spark))
 
