@@ -18,6 +18,7 @@ from meterlake.operators.validation import accepted
 from meterlake.plans import end_to_end, incremental, maintenance
 from meterlake.plans.analyses import ANALYSES
 from meterlake.plans.transform import transform
+from meterlake.queries import catalog
 from meterlake.reports import dashboard
 from meterlake.schemas import CALL_LOG, TopicNames, ddl
 from meterlake.session import build_session
@@ -102,6 +103,11 @@ def _analyze(spark: SparkSession, args: Namespace) -> None:
     _emit(ANALYSES[args.name](_lake(spark, args)), args)
 
 
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a query on a folder of exported tables."""
+    _emit(catalog()[args.name](spark, args.archive), args)
+
+
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the topics."""
     lake, topics = _lake(spark, args), _topics(args)
@@ -130,9 +136,10 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files of Bronze."""
-    for name, table in _lake(spark, args).stores().items():
-        print(f"Folders of {name} compacted: {maintenance.compact(table, args.before)}")
+    """Merge the small files of Bronze, or of the named tables."""
+    lake = _lake(spark, args)
+    for table in map(lake.stored_table, args.tables) if args.tables else lake.stores().values():
+        print(f"Folders of {table.path} compacted: {maintenance.compact(table, args.before)}")
 
 
 def _scrub(spark: SparkSession, args: Namespace) -> None:
@@ -211,6 +218,10 @@ def _parser() -> ArgumentParser:
     sql.add_argument("text", nargs="?", default=dashboard.COST_BY_DAY_AND_MODEL)
     command("analyze", _analyze, lake, output).add_argument("name", choices=ANALYSES)
 
+    query = command("query", _query, output)
+    query.add_argument("name", choices=catalog(), metavar="NAME", help="see docs/queries.md")
+    query.add_argument("--archive", required=True, help="a folder of exported tables")
+
     live = command("live", _live, lake, topics, pacing)
     live.add_argument("job", choices=LIVE_JOBS)
     live.add_argument("--quota", type=int, default=quota.DAILY_QUOTA, help="daily tokens per user")
@@ -222,7 +233,8 @@ def _parser() -> ArgumentParser:
     origin.add_argument("--drifted", help="a folder with prompts/ and responses/ of mixed schemas")
 
     command("replay", _replay, lake, topics)
-    command("compact", _compact, lake, upkeep)
+    tables = "such as live/token_usage, whose job must be stopped; default: Bronze"
+    command("compact", _compact, lake, upkeep).add_argument("tables", nargs="*", help=tables)
     command("scrub", _scrub, lake, upkeep)
     return parser
 

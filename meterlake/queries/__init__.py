@@ -7,12 +7,28 @@ a result, ``sql/<query>.sql`` does, for DuckDB; the tests hold the queries to it
 
 from __future__ import annotations
 
+import inspect
 import re
+from collections.abc import Callable
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+from meterlake.queries import audits, dashboard, ingestion, layers, predictions, streams, usage
+
 _SQL = files(__name__) / "sql"
 
 
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name."""
+    return {
+        name: member
+        for module in (ingestion, layers, dashboard, audits, usage, streams, predictions)
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
 def reference_sql(name: str) -> str:
     """The SQL of ``sql/<name>.sql``, in which ``{{other}}`` stands for that file as a subquery."""
     text = (_SQL / f"{name}.sql").read_text(encoding="utf-8")

@@ -30,6 +30,17 @@ class Lake:
         """A table under the root."""
         return FolderTable(self.spark, f"{self.root}/{name}", schema, folder_columns)
 
+    def stored_table(self, name: str) -> FolderTable:
+        """Any table under the root. That of a streaming job has the schema that its files have."""
+        path = f"{self.root}/{name.strip('/')}"
+        for table in (*self.stores().values(), self.quarantine, self.silver, self.gold):
+            if table.path == path:
+                return table
+        rows = self.spark.read.parquet(path)
+        in_files = self.spark.read.parquet(rows.inputFiles()[0]).columns
+        folder_columns = tuple(column for column in rows.columns if column not in in_files)
+        return FolderTable(self.spark, path, dict(rows.dtypes), folder_columns)
+
     def stores(self) -> dict[str, FolderTable]:
         """The three tables in which ingest puts messages."""
         return {

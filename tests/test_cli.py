@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,9 +12,10 @@ import pytest
 
 from meterlake.cli import LIVE_JOBS, VIEWS, main
 from meterlake.plans.analyses import ANALYSES
-from meterlake.queries import reference_sql
+from meterlake.queries import catalog, reference_sql
 from meterlake.sources.lake import Lake
 from meterlake.sources.topics import FolderTopics
+from meterlake.streaming.dedup import unique_responses_table
 from tests.builders import message, messages, payload, prompt, response
 from tests.compare import assert_rows, assert_same, data_files, run_sql
 
@@ -137,3 +139,30 @@ def test_live_jobs_run_on_the_topics(spark, lake, tmp_path, job):
     main(["live", job, "--root", lake.root, "--topics-folder", topics.folder, "--drain"], spark)
 
     assert data_files(lake.root)
+
+
+def test_the_table_of_a_live_job_can_be_compacted_between_runs(spark, lake, tmp_path):
+    topics, table = FolderTopics(str(tmp_path / "topics")), unique_responses_table(lake)
+
+    def deliver(prompt_id: str) -> None:
+        topics.deliver(messages(spark, [message(response(prompt_id))]))
+        place = ["--root", lake.root, "--topics-folder", topics.folder]
+        main(["live", "dedup", *place, "--drain"], spark)
+
+    deliver("a")
+    deliver("b")
+    main(["compact", "live/unique_responses", "--root", lake.root], spark)
+    deliver("a")
+
+    assert len(data_files(table.path)) == 1
+    assert_rows(table.read().select("prompt_id"), [("a",), ("b",)])
+
+
+def test_a_query_runs_on_an_archive(odd_archive, result_of):
+    expected = run_sql(odd_archive, reference_sql("enrich_calls"))
+    assert_same(result_of("query", "enrich_calls", "--archive", odd_archive), expected)
+
+
+def test_every_query_and_analysis_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in (*catalog(), *ANALYSES) if f"`{name}`" not in text] == []

@@ -2,29 +2,12 @@
 
 from __future__ import annotations
 
-import inspect
-
 import pytest
 
-from meterlake.queries import (
-    audits,
-    dashboard,
-    has_reference_sql,
-    ingestion,
-    layers,
-    predictions,
-    reference_sql,
-    streams,
-    usage,
-)
+from meterlake.queries import catalog, has_reference_sql, reference_sql
 from tests.compare import assert_same, plan_of, run_sql
 
-STATED = {
-    name: query
-    for module in (ingestion, layers, dashboard, audits, usage, streams, predictions)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and has_reference_sql(name)
-}
+STATED = {name: query for name, query in catalog().items() if has_reference_sql(name)}
 ORDERED = {
     "calls_to_dashboard",
     "cost_check_sql",
