@@ -16,7 +16,8 @@ def probable_matches(history: DataFrame, delivery: DataFrame, key: Sequence[str]
     """All rows of ``history`` whose key occurs in ``delivery``, and all rows of a few other keys.
 
     This is a semi join with a blocked Bloom filter of the delivery's keys. Unlike the keys
-    themselves, the filter has a fixed greatest size, so it can always be broadcast.
+    themselves, the filter has a fixed greatest size, so it can always be broadcast. The key columns
+    must have the same types on both sides.
     """
     digest = f"xxhash64({', '.join(key)})"
     word = f"shiftrightunsigned({digest}, {64 - WORD_INDEX_BITS})"
