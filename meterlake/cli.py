@@ -145,7 +145,8 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 def _scrub(spark: SparkSession, args: Namespace) -> None:
     """Erase from Bronze the prompts that were flagged as leaking personal data."""
     lake = _lake(spark, args)
-    folders = maintenance.scrub_leaked(lake.prompts, lake.responses.read_or_empty(), args.before)
+    responses = lake.responses.read_or_empty().where(f"arrival_date >= DATE'{args.since}'")
+    folders = maintenance.scrub_leaked(lake.prompts, responses, args.before)
     print(f"Folders scrubbed: {folders}")
 
 
@@ -235,7 +236,10 @@ def _parser() -> ArgumentParser:
     command("replay", _replay, lake, topics)
     tables = "such as live/token_usage, whose job must be stopped; default: Bronze"
     command("compact", _compact, lake, upkeep).add_argument("tables", nargs="*", help=tables)
-    command("scrub", _scrub, lake, upkeep)
+
+    scrub = command("scrub", _scrub, lake, upkeep)
+    since = "heed only the flags that arrived from this date on"
+    scrub.add_argument("--since", type=date.fromisoformat, default=date.min, help=since)
     return parser
 
 

@@ -40,6 +40,10 @@ class Events(NamedTuple):
         responses = self.responses.withColumn("kind", F.lit(RESPONSES))
         return prompts.unionByName(responses, allowMissingColumns=True)
 
+    def for_pairing(self) -> DataFrame:
+        """``stacked``, without the caller that a response names, which no session uses."""
+        return Events(self.prompts, self.responses.drop(*CALLER)).stacked()
+
     def each(self, step: Callable[[DataFrame], DataFrame]) -> Events:
         """Apply the same step to both kinds."""
         return Events(step(self.prompts), step(self.responses))

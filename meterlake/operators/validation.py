@@ -109,7 +109,8 @@ def _errors() -> Column:
         valid = {name: f"{name} IS NOT NULL" for name in EVENT_FIELDS[kind]}
         valid["event_type"] = f"contains(event_type, '{EVENT_WORDS[kind]}')"
         names = ", ".join(f"if({test}, NULL, '{name}')" for name, test in valid.items())
-        return F.expr(f"array_compact(array({names}))")
+        all_valid = " AND ".join(valid.values())
+        return F.expr(f"if({all_valid}, array(), array_compact(array({names})))")
 
     def explain(name: Column) -> Column:
         members = F.col("members")

@@ -30,7 +30,7 @@ def upsert_silver(lake: Lake, bronze: Events, since: date, load_no: int) -> set[
     the days that were rewritten.
     """
     is_new = F.col("arrival_date") >= since.isoformat()
-    events = bronze.stacked().withColumn("is_new", is_new)
+    events = bronze.for_pairing().withColumn("is_new", is_new)
     days, _ = write_together(
         lake.spark,
         lambda: _replace_touched_calls(lake.silver, events, load_no),

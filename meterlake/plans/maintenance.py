@@ -13,7 +13,7 @@ from meterlake.operators.events import Events, flagged_ids
 from meterlake.operators.matching import probable_matches
 from meterlake.schemas import ddl
 from meterlake.sources.lake import Lake
-from meterlake.sources.tables import FILE_NO, FolderTable, no_rows, write_together
+from meterlake.sources.tables import FILE_NO, Folder, FolderTable, no_rows, write_together
 from meterlake.sources.workspace import scratch
 
 log = logging.getLogger(__name__)
@@ -78,15 +78,20 @@ def compact(
 def scrub_leaked(prompts: FolderTable, responses: DataFrame, before: date = date.max) -> int:
     """Blank the text of each stored prompt whose call was flagged as leaking personal data.
 
-    Only folders that still hold such a text are rewritten. Returns how many did. ``before`` serves
-    as in ``compact``.
+    Only folders that still hold such a text are rewritten. Returns how many did. Texts are read
+    only in folders with a flagged id, so a regular run that is given just the recent ``responses``
+    leaves the bulk of Bronze unread. ``before`` serves as in ``compact``.
     """
     prompts.finish_rewrites()
-    with_text = prompts.read().where(f"prompt != '' AND arrival_date < DATE'{before}'")
     with scratch(prompts.spark) as stage:
         leaked = stage(flagged_ids(responses, "pii_leak"))
-        suspects = probable_matches(with_text, leaked, ["prompt_id"])
-        folders = prompts.folders_of(suspects.join(leaked, "prompt_id", "left_semi"))
+
+        def folders_with_leaks(rows: DataFrame) -> set[Folder]:
+            suspects = probable_matches(rows, leaked, ["prompt_id"])
+            return prompts.folders_of(suspects.join(leaked, "prompt_id", "left_semi"))
+
+        folders = folders_with_leaks(prompts.read().where(f"arrival_date < DATE'{before}'"))
+        folders = folders_with_leaks(prompts.read_folders(folders).where("prompt != ''"))
         scrubbed = (
             prompts.read_folders(folders)
             .join(leaked.withColumn("blank", F.lit("")), "prompt_id", "left")

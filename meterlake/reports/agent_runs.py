@@ -17,36 +17,45 @@ PARENT_KEY = "parent_prompt_id"
 def run_costs(events: Events) -> DataFrame:
     """Each call with the root and depth of its place in a run, its own cost and the run's.
 
-    A call whose parent is unknown is a root. One on or below a loop belongs to no run.
+    A call whose parent is unknown is a root. One on or below a loop belongs to no run. Most calls
+    stand alone, and are kept out of both the tracing and the summing.
     """
+    with workspace.scratch(events.prompts.sparkSession) as stage:
+        calls = stage(_calls(events))
+        known = calls.selectExpr("node AS parent")
+        links = stage(calls.select("node", "parent").join(known, "parent", "left_semi"))
+        traced = trace_roots(links, stage)
+        roots = traced.selectExpr("root AS node", "root", "0L AS depth").distinct()
+        places = links.select("node").join(traced, "node", "left").union(roots)
+        placed = workspace.stage(
+            calls.join(places.withColumn("linked", F.lit(True)), "node", "left").selectExpr(
+                "node AS prompt_id",
+                "if(linked, root, node) AS root_id",
+                "if(linked, int(depth), 0) AS depth",
+                "own_cost_usd",
+                "linked",
+            )
+        )
+    totals = {"tree_calls": F.lit(1).cast("bigint"), "tree_cost_usd": F.col("own_cost_usd")}
+    in_runs = with_group_sums(placed.where("linked"), "root_id", "prompt_id", totals)
+    return in_runs.union(placed.where("linked IS NULL").withColumns(totals)).drop("linked")
+
+
+def _calls(events: Events) -> DataFrame:
+    """Each id that has a prompt, as ``node``, with its smallest ``parent`` and its own cost."""
     prompts = events.prompts.select("prompt_id", _parent(events.prompts).alias("parent"))
-    per_call = (
+    return (
         Events(prompts, events.responses.select("prompt_id", "total_cost_usd"))
         .stacked()
-        .groupBy("prompt_id")
+        .groupBy(F.col("prompt_id").alias("node"))
         .agg(
             F.bool_or(F.col("kind") == PROMPTS).alias("prompted"),
             F.min("parent").alias("parent"),
             F.expr("coalesce(sum(total_cost_usd), 0) AS own_cost_usd"),
         )
         .where("prompted")
+        .drop("prompted")
     )
-    with workspace.scratch(prompts.sparkSession) as stage:
-        calls = stage(per_call.selectExpr("prompt_id AS node", "parent", "own_cost_usd"))
-        known = calls.selectExpr("node AS parent")
-        links = stage(calls.select("node", "parent").join(known, "parent", "left_semi"))
-        traced = links.join(trace_roots(links, stage), "node", "left")
-        placed = calls.drop("parent").join(traced, "node", "left")
-        placed = workspace.stage(
-            placed.selectExpr(
-                "node AS prompt_id",
-                "if(parent IS NULL, node, root) AS root_id",
-                "if(parent IS NULL, 0, int(depth)) AS depth",
-                "own_cost_usd",
-            )
-        )
-    totals = {"tree_calls": F.lit(1), "tree_cost_usd": F.col("own_cost_usd")}
-    return with_group_sums(placed, "root_id", "prompt_id", totals)
 
 
 def _parent(prompts: DataFrame) -> Column:

@@ -79,7 +79,7 @@ def pair_streams(events: Events, lake: Lake, timeout: Timeout = Timeout()) -> St
                 )
             batch.append(event_log, arrived, list(_LOGGED_EVENT))
 
-    timed = readable(events.stacked()).selectExpr(*TIMED_EVENT, "date(event_ts) AS day")
+    timed = readable(events.for_pairing()).selectExpr(*TIMED_EVENT, "date(event_ts) AS day")
     return StreamJob(timed, store, lake.checkpoint("sessions"))
 
 
