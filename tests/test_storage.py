@@ -6,6 +6,7 @@ import shutil
 from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -185,6 +186,13 @@ def test_scratch_space_is_shared_and_removed_afterwards(spark):
     assert not local.exists()
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_settings_are_put_back_after_a_failure(spark):
     changes = {"spark.sql.shuffle.partitions": "3", "meterlake.unset": "x"}
 
