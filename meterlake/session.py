@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One batch of a streaming job can need more generated classes than the default of 100.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # With a class loader per session, each stream compiles all of its generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -27,7 +29,7 @@ _CACHE_SETTINGS = {
 }
 
 # For each setting that a block has changed: the session's own value, then that of each open block.
-_values: dict[tuple[SparkSession, str], list[str | None]] = {}
+_values: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
 _settings_lock = Lock()
 
 
@@ -48,28 +50,31 @@ def task_count(spark: SparkSession) -> int:
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings to the actions inside the block.
 
-    Blocks may overlap, as those of two streaming jobs do. The last to end puts the old value back.
+    Blocks may overlap, as those of two streaming jobs do. The value of the newest open block holds,
+    and the last to end puts the old value back.
     """
+    block = object()
     with _settings_lock:
         for key, value in settings.items():
-            _values.setdefault((spark, key), [spark.conf.get(key, None)]).append(value)
+            _values.setdefault((spark, key), {spark: spark.conf.get(key, None)})[block] = value
             spark.conf.set(key, value)
     try:
         yield
     finally:
         with _settings_lock:
             for key in settings:
-                _restore(spark, key)
+                _restore(spark, key, block)
 
 
-def _restore(spark: SparkSession, key: str) -> None:
-    *remaining, _ = _values.pop((spark, key))
-    if len(remaining) > 1:
-        _values[spark, key] = remaining
-    if remaining[-1] is None:
+def _restore(spark: SparkSession, key: str, block: object) -> None:
+    del _values[spark, key][block]
+    *older, newest = _values[spark, key].values()
+    if not older:
+        del _values[spark, key]
+    if newest is None:
         spark.conf.unset(key)
     else:
-        spark.conf.set(key, remaining[-1])
+        spark.conf.set(key, newest)
 
 
 @contextmanager
