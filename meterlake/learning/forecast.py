@@ -2,66 +2,114 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-HISTORY_WEEKS = 3
-HALF_LIFE_DAYS = 5.0
-# A spending spree says little about next week, so a day counts as at most so many typical days.
+from meterlake.sources.workspace import stage
+
+# Every earlier day counts, with a weight that halves in so many days. The level of spending has to
+# follow a launch or a retirement, while its weekly pattern changes slowly.
+LEVEL_HALF_LIFE = 5.0
+PATTERN_HALF_LIFE = 28.0
+# A spending spree says little about next week, so a day counts as at most so many typical ones.
 SPREE_FACTOR = 2.5
 
 
 def forecast_week(
     gold: DataFrame,
     first_day: date,
-    history_weeks: int = HISTORY_WEEKS,
-    half_life_days: float = HALF_LIFE_DAYS,
+    level_half_life: float = LEVEL_HALF_LIFE,
+    pattern_half_life: float = PATTERN_HALF_LIFE,
 ) -> DataFrame:
-    """Forecast seven days from ``first_day`` for each model seen before it.
+    """Forecast seven days from ``first_day`` for each model seen before it, from all its history.
 
-    The forecast is a level per model times a factor per weekday. The factors are shared, since few
-    models have enough traffic for their own. A level is the weighted ratio of a model's past cost
-    to the factors of those days, where a day's weight halves every ``half_life_days``, so that it
-    follows a launch or a retirement. Gold's cost of the day and of a week before is set beside it.
+    The forecast is a level times a factor per weekday. A model has factors of its own as far as
+    they differ from those of all models by more than its noise. The level is the weighted ratio of
+    its past cost to the factors of those days. Gold's cost of the day and of a week before is set
+    beside the forecast.
     """
-    age = F.date_diff(F.lit(first_day.isoformat()), "day")
     model = Window.partitionBy("model")
-    cost = F.when(age > 0, F.greatest("actual_usd", F.lit(0.0)))
-    cap = SPREE_FACTOR * F.percentile_approx(F.when(cost > 0, cost), 0.5).over(model)
-    calendar = _calendar(gold, first_day, history_weeks).withColumns(
-        {
-            "weekday": F.weekday("day"),
-            "seen": F.when(cost > cap, cap).otherwise(cost),
-            "weight": F.when(age > 0, F.pow(F.lit(0.5), age / half_life_days)),
-        }
-    )
+    weekdays = stage(_weekday_sums(gold, first_day, level_half_life, pattern_half_life))
     # Seven rows, whatever the size of Gold.
-    factors = calendar.groupBy("weekday").agg(F.sum("seen").alias("factor"))
+    shared = weekdays.groupBy("day").agg(F.expr("try_divide(sum(mean), sum(overall)) AS shared"))
+    factors = {
+        "shared": F.expr("coalesce(shared, 1)"),
+        "gap": F.expr("coalesce(try_divide(mean, overall) - shared, 0)"),
+        "noise": F.expr("try_divide(variance_of_mean, overall * overall)"),
+    }
+    trust = 1 - F.try_divide(F.avg("noise").over(model), F.avg(F.expr("gap * gap")).over(model))
     level = F.try_divide(
-        F.sum(F.expr("weight * seen")).over(model), F.sum(F.expr("weight * factor")).over(model)
+        F.sum("recent_usd").over(model), F.sum(F.expr("recent_weight * factor")).over(model)
     )
     return (
-        calendar.join(F.broadcast(factors), "weekday")
-        .withColumn("forecast_usd", F.coalesce(level * F.col("factor"), F.lit(0.0)))
-        .withColumn("last_week_usd", F.lag("actual_usd", 7).over(model.orderBy("day")))
-        .where(age <= 0)
+        weekdays.join(F.broadcast(shared), "day")
+        .withColumns(factors)
+        .withColumn("factor", F.col("shared") + F.greatest(trust, F.lit(0)) * F.col("gap"))
+        .withColumn("forecast_usd", F.greatest(level * F.col("factor"), F.lit(0.0)))
         .select("model", "day", "actual_usd", "last_week_usd", "forecast_usd")
     )
 
 
-def _calendar(gold: DataFrame, first_day: date, history_weeks: int) -> DataFrame:
-    """The cost of each known model on each day of the history and of the week ahead; 0 if none."""
-    start, end = first_day - timedelta(weeks=history_weeks), first_day + timedelta(days=6)
-    in_range = f"FILTER (WHERE day BETWEEN DATE'{start}' AND DATE'{end}')"
+def _weekday_sums(
+    gold: DataFrame, first_day: date, level_half_life: float, pattern_half_life: float
+) -> DataFrame:
+    """For each model and coming ``day``, weighted figures of all earlier days of that weekday.
+
+    Days without a row cost 0. They add only to the weights, whose sums since the model's first day
+    are geometric series, so no calendar has to be spelled out.
+    """
+    fast, slow = 0.5 ** (1 / level_half_life), 0.5 ** (1 / pattern_half_life)
+
+    def weights(decay: float) -> str:
+        weeks = "(span + ahead) DIV 7"
+        return f"pow({decay}, 7 - ahead) * (1 - pow({decay}, 7 * ({weeks}))) / (1 - {decay**7})"
+
+    seen = _without_sprees(gold, first_day).groupBy("model", "ahead")
+    seen = seen.agg(
+        F.expr("max(age) AS span"),
+        F.expr(f"sum(seen * pow({fast}, age)) AS recent_usd"),
+        F.expr(f"sum(seen * pow({slow}, age)) AS total"),
+        F.expr(f"sum(seen * seen * pow({slow}, age)) AS squares"),
+        F.expr("sum(if(age = -ahead, total_cost_usd, 0)) AS actual_usd"),
+        F.expr("sum(if(age = 7 - ahead, total_cost_usd, 0)) AS last_week_usd"),
+    )
+    sums = "struct(recent_usd, total, squares, actual_usd, last_week_usd)"
+    models = seen.groupBy("model").agg(
+        F.expr("max(span) AS span"),
+        F.expr(f"map_from_entries(collect_list((ahead, {sums}))) AS by_weekday"),
+    )
+    spread = "(squares / weight - mean * mean) / (weight * weight / squared_weight - 1)"
+    overall = F.when(F.col("span") >= 7, F.avg("mean").over(Window.partitionBy("model")))
     return (
-        gold.groupBy("model")
-        .agg(
-            F.min("day").alias("first_seen"),
-            F.expr(f"map_from_entries(collect_list((day, total_cost_usd)) {in_range}) AS costs"),
+        models.where("span > 0")
+        .selectExpr("*", "explode(sequence(0, 6)) AS ahead")
+        .selectExpr("model", "span", "ahead", "inline(array(by_weekday[ahead]))")
+        .fillna(0.0)
+        .selectExpr(
+            "*",
+            f"DATE'{first_day}' + ahead AS day",
+            f"{weights(fast)} AS recent_weight",
+            f"{weights(slow)} AS weight",
+            f"{weights(slow**2)} AS squared_weight",
         )
-        .where(F.col("first_seen") < first_day.isoformat())
-        .selectExpr("*", f"explode(sequence(DATE'{start}', DATE'{end}')) AS day")
-        .selectExpr("model", "day", "coalesce(costs[day], 0) AS actual_usd")
+        .selectExpr("*", "if(span >= 7, total / weight, NULL) AS mean")
+        .selectExpr("*", f"if(span + ahead >= 14, {spread}, NULL) AS variance_of_mean")
+        .withColumn("overall", overall)
     )
+
+
+def _without_sprees(gold: DataFrame, first_day: date) -> DataFrame:
+    """Add each row's ``age``, the days ``ahead`` to its weekday, and its cost as ``seen``.
+
+    A day is typical of its own weekday, so one that is dear every week is no spree. ``seen`` is
+    null from ``first_day`` on.
+    """
+    aged = gold.selectExpr("*", f"date_diff(DATE'{first_day}', day) AS age")
+    cost = F.expr("if(age > 0, greatest(total_cost_usd, 0), NULL)")
+    median = F.percentile_approx(F.when(cost > 0, cost), 0.5)
+    peers = (Window.partitionBy("model"), Window.partitionBy("model", "ahead"))
+    cap = SPREE_FACTOR * F.greatest(*map(median.over, peers))
+    aged = aged.withColumn("ahead", F.expr("pmod(-age, 7)"))
+    return aged.withColumn("seen", F.when(cost > cap, cap).otherwise(cost))

@@ -10,12 +10,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.learning import convergence
 from meterlake.sources.workspace import scratch
 
 # No probability is given as closer than this to 0 or 1.
 MARGIN = 1e-12
-# More iterations did not improve either classifier on a week held back from training.
-ITERATIONS = 15
+# A fit ends when its gradient, or the relative gain of its latest steps, falls below this.
+TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -47,8 +48,11 @@ class TokenClassifier:
                     weightCol="weight",
                     regParam=penalty / total,
                     standardization=False,
-                    maxIter=ITERATIONS,
+                    tol=TOLERANCE,
+                    maxIter=convergence.GIVE_UP_AFTER,
                 ).fit(hashed)
+                iterations = model.summary.totalIterations
+                convergence.require_convergence("Logistic regression", iterations)
         return cls(hashing, model, (positives + 1) / (total + 2))
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:

@@ -7,10 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.learning import convergence
 from meterlake.session import cached
 from meterlake.sources.workspace import stage
 
 PROFILE = ("responses", "mean_tokens_out", "model_count")
+# K-means ends when no centre moves by more than this many standard deviations.
+TOLERANCE = 1e-4
 
 
 def user_profiles(responses: DataFrame) -> DataFrame:
@@ -40,7 +43,9 @@ def segment_users(responses: DataFrame, segments: int = 4, attempts: int = 3) ->
     )
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     with cached(points):
-        k_means = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01)
-        fits = (k_means.setSeed(seed).fit(points) for seed in range(attempts))
+        k_means = KMeans(k=segments, predictionCol="segment", tol=TOLERANCE)
+        k_means.setMaxIter(convergence.GIVE_UP_AFTER)
+        fits = [k_means.setSeed(seed).fit(points) for seed in range(attempts)]
+        convergence.require_convergence("K-means", max(fit.summary.numIter for fit in fits))
         best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from meterlake.learning import failure_risk, injection
+from meterlake.learning import convergence, failure_risk, injection
 from meterlake.learning.forecast import forecast_week
 from meterlake.learning.latency_fit import fit_latency
 from meterlake.learning.segments import PROFILE, segment_users
@@ -184,3 +184,52 @@ def test_one_spending_spree_barely_moves_the_forecast(spark):
     forecast = forecast_week(frame(spark, past, GOLD), monday).toPandas()
 
     assert forecast.forecast_usd.sum() == pytest.approx(7, rel=0.1)
+
+
+def forecast_of(spark, costs: dict[str, dict[int, float]]) -> dict[str, list[float]]:
+    """Each model's forecast from Monday on, given its costs by days from that Monday."""
+    monday = date(2024, 1, 29)
+    past = [
+        (monday + timedelta(n), model, 1, 1, cost, 0.0)
+        for model, days in costs.items()
+        for n, cost in days.items()
+    ]
+    week = forecast_week(frame(spark, past, GOLD), monday).orderBy("day").toPandas()
+    return week.groupby("model").forecast_usd.agg(list).to_dict()
+
+
+def test_a_weekday_that_is_always_dear_is_no_spree(spark):
+    weekly = {n: 1.0 if n % 7 else 100.0 for n in range(-21, 0)}
+
+    forecasts = forecast_of(spark, {"weekly": weekly, "flat": dict.fromkeys(range(-30, 0), 500.0)})
+
+    assert forecasts["weekly"] == pytest.approx([100, 1, 1, 1, 1, 1, 1])
+    assert forecasts["flat"] == pytest.approx([500] * 7)
+
+
+def test_all_history_counts_and_a_new_model_borrows_the_common_pattern(spark):
+    weekdays = {n: 2.0 if n % 7 < 5 else 1.0 for n in range(-60, 0)}
+    costs = {"steady": weekdays, "once dearer": {**weekdays, -50: 2.0}, "new": {-1: 5.0}}
+
+    forecasts = forecast_of(spark, {**costs, "long retired": {-40: 1.0}})
+
+    assert forecasts["once dearer"][-50 % 7] > forecasts["steady"][-50 % 7] + 0.01
+    assert forecasts["new"] == pytest.approx([10] * 5 + [5] * 2, rel=0.1)
+    assert 0 < sum(forecasts["long retired"]) < 0.1
+
+
+def test_the_classifier_is_fitted_until_it_stops_improving(spark, export):
+    fitted = injection.train_injection_model(Archive(spark, export).calls())
+
+    *_, before_last, last = fitted.model.summary.objectiveHistory
+
+    assert last == pytest.approx(before_last, rel=1e-6)
+
+
+def test_a_fit_that_does_not_converge_is_refused(spark, export, monkeypatch):
+    monkeypatch.setattr(convergence, "GIVE_UP_AFTER", 2)
+
+    with pytest.raises(convergence.NotConverged, match="Logistic"):
+        failure_risk.train_failure_model(Archive(spark, export).calls())
+    with pytest.raises(convergence.NotConverged, match="K-means"):
+        segment_users(Archive(spark, export).responses())
