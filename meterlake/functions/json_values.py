@@ -3,7 +3,8 @@
 Spark reads an object fastest as a map of texts, but then ``5`` and ``"5"`` look alike. So a space
 is first put at the start of every string. In such *marked* JSON, a member's text begins with a
 space if it is a string, and is the JSON of the value otherwise; a JSON null is a null. Variants
-keep the types too, but are slower to convert and refuse repeated keys.
+keep the types too, but are slower to convert and refuse repeated keys. The parser would round a
+number to a double, so all but short integers are put in quotes, with no space, and keep their text.
 
 No function here fails on bad input; it gives null. Most use their argument several times, so what
 is costly to compute should be passed as a column of its own.
@@ -21,19 +22,30 @@ OBJECT_TYPE = "map<string, string>"
 _MARK = " "
 _STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INTEGER_STRING = r"\A [+-]?\d+\z"
-_NUMBER_STRING = r"\A -?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_NUMBER_STRING = rf"\A {_NUMBER}\z"
+# From the end of the last match, over strings, punctuation and short integers, to a number.
+_HARMLESS = r'"[^"]*+"|[^"\d-]++|-?+\d{1,18}+(?![\d.eE])'
+_NEXT_NUMBER = rf"\G((?:{_HARMLESS})*+)({_NUMBER})(?=\s*+[,\]}}])"
 
 
 def mark(text: Column) -> Column:
     """Marked JSON. The space that also follows each closing quote is only white space."""
-    return _replace_quotes(text, '"', f'"{_MARK}')
+    marked = F.replace(_only_outer_quotes(text), F.lit('"'), F.lit(f'"{_MARK}'))
+    return F.regexp_replace(marked, _NEXT_NUMBER, '$1"$2"')
 
 
-def _replace_quotes(text: Column, old: str, new: str) -> Column:
-    """Replace at the quotes that begin and end strings, having respelled those inside them."""
+def _unmark(nested: Column) -> Column:
+    """Undo ``mark`` for a value as the parser gives it, which is without white space."""
+    numbers_bare = F.regexp_replace(_only_outer_quotes(nested), f'"({_NUMBER})"', "$1")
+    return F.replace(numbers_bare, F.lit(f'"{_MARK}'), F.lit('"'))
+
+
+def _only_outer_quotes(text: Column) -> Column:
+    """Respell the quotes inside strings, so that each one left begins or ends a string."""
     respelled = F.replace(text, F.lit(r"\\"), F.lit(r"\u005c"))
     respelled = F.replace(respelled, F.lit(r"\""), F.lit(r"\u0022"))
-    return F.replace(F.when(text.rlike(r"\\"), respelled).otherwise(text), F.lit(old), F.lit(new))
+    return F.when(text.rlike(r"\\"), respelled).otherwise(text)
 
 
 def parse_sealed(marked: Column, item_type: str = OBJECT_TYPE) -> Column:
@@ -81,6 +93,13 @@ def has_member(members: Column, name: str | Column) -> Column:
     return F.map_contains_key(members, _key(name))
 
 
+def with_string(members: Column, name: str, text: Column) -> Column:
+    """The members with a string under ``name``; unchanged if ``text`` is null."""
+    others = F.map_filter(members, lambda key, _: key != _key(name))
+    changed = F.map_concat(others, F.create_map(_key(name), F.concat(F.lit(_MARK), text)))
+    return F.when(text.isNotNull(), changed).otherwise(members)
+
+
 def _key(name: str | Column) -> Column:
     return F.lit(_MARK + name) if isinstance(name, str) else F.concat(F.lit(_MARK), name)
 
@@ -114,21 +133,28 @@ def as_boolean(value: Column) -> Column:
 
 def as_integer(value: Column) -> Column:
     """A whole number, a string of digits or a boolean as a 64-bit integer."""
-    exact, real = value.try_cast("bigint"), value.try_cast("double")
-    whole = F.when((real == F.rint(real)) & (real < 2.0**63), real.try_cast("bigint"))
-    return (
-        F.when(value.startswith(_MARK), F.when(value.rlike(_INTEGER_STRING), exact))
-        .when(value.contains("."), whole)
-        .otherwise(F.coalesce(exact, as_boolean(value).cast("bigint")))
-    )
+    exact = value.try_cast("bigint")
+    spelled_out = F.get(F.transform(F.array(value), _whole_number), 0)
+    unquoted = F.coalesce(exact, as_boolean(value).cast("bigint"), spelled_out)
+    quoted = F.when(value.rlike(_INTEGER_STRING), exact)
+    return F.when(value.startswith(_MARK), quoted).otherwise(unquoted)
+
+
+def _whole_number(number: Column) -> Column:
+    """A number with a fraction or an exponent, if only zeros follow where its point ends up."""
+    mantissa = F.regexp_extract(number, r"\A[-\d.]*", 0)
+    exponent = F.coalesce(F.regexp_extract(number, "[eE](.*)", 1).try_cast("double"), F.lit(0))
+    point = F.length(F.substring_index(mantissa, ".", 1)) + exponent
+    digits = F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
+    shifted = F.rpad(digits, point.cast("int"), "0")
+    whole = F.when((point - F.length(digits)).between(0, 19), shifted)
+    return F.when(mantissa.rlike(r"\A[-0.]+\z"), "0").otherwise(whole).try_cast("bigint")
 
 
 def as_float(value: Column) -> Column:
     """A number, a string that spells a JSON number, or a boolean as a double."""
     numeric = ~value.startswith(_MARK) | value.rlike(_NUMBER_STRING)
-    # The parser puts quotes around a number that has overflowed to infinity.
-    number = F.replace(value, F.lit('"')).try_cast("double")
-    return F.coalesce(as_boolean(value).cast("double"), F.when(numeric, number))
+    return F.coalesce(as_boolean(value).cast("double"), F.when(numeric, value.try_cast("double")))
 
 
 def as_members(value: Column) -> Column:
@@ -142,7 +168,7 @@ def as_json_texts(members: Column) -> Column:
     def unmark(entry: Column) -> Column:
         value = entry["value"]
         text = F.when(value.startswith(_MARK), quote(as_string(value)))
-        other = F.coalesce(_replace_quotes(value, f'"{_MARK}', '"'), F.lit("null"))
+        other = F.coalesce(_unmark(value), F.lit("null"))
         return F.struct(as_string(entry["key"]), text.otherwise(other))
 
     return F.map_from_entries(F.transform(F.map_entries(members), unmark))

@@ -33,9 +33,14 @@ def estimate_tokens(text: Column) -> Column:
 
 
 def request_cost(tokens_in: Column, tokens_out: Column, price_per_1k: Column) -> Column:
+    """``exact_request_cost`` as a double, the type in which events carry it."""
+    return exact_request_cost(tokens_in, tokens_out, price_per_1k).cast("double")
+
+
+def exact_request_cost(tokens_in: Column, tokens_out: Column, price_per_1k: Column) -> Column:
     """The charge in USD. With a decimal price it is exact, and halves go away from zero."""
     tokens = tokens_in.cast("decimal(19, 0)") + tokens_out.cast("decimal(19, 0)")
-    return F.round(tokens * price_per_1k * F.lit(Decimal("0.001")), COST_PLACES).cast("double")
+    return F.round(tokens * price_per_1k * F.lit(Decimal("0.001")), COST_PLACES)
 
 
 def tokens_used(tokens_in: Column, tokens_out: Column) -> Column:

@@ -42,10 +42,18 @@ def format_event_time(instant: Column) -> Column:
 
 def arrival_folders(arrived_at: Column) -> dict[str, Column]:
     """The date and two-digit hour by which Bronze is laid out."""
-    return {
-        "arrival_date": arrived_at.cast("date"),
-        "arrival_hour": F.lpad(F.hour(arrived_at).cast("string"), 2, "0"),
-    }
+    return dict(zip(("arrival_date", "arrival_hour"), hour_folders(arrived_at).values()))
+
+
+def hour_folders(instant: Column) -> dict[str, Column]:
+    """The ``day`` and two-digit ``hour`` of an instant, as folders are named."""
+    return {"day": instant.cast("date"), "hour": F.lpad(F.hour(instant).cast("string"), 2, "0")}
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """The starts of the hours that the time from ``start`` to ``end`` touches."""
+    later = F.sequence(F.lit(0), (slot_number(end, 60) - slot_number(start, 60)).cast("int"))
+    return F.transform(later, lambda hours: hour_start(start) + F.make_dt_interval(hours=hours))
 
 
 def utc_literal(moment: datetime) -> Column:
@@ -81,6 +89,12 @@ def slot_number(instant: Column, minutes: int) -> Column:
     return F.floor(((days * 24 + F.hour(instant)) * 60 + F.minute(instant)) / minutes)
 
 
+def microseconds(instant: Column) -> Column:
+    """The instant as a count of microseconds since 1970."""
+    seconds = (instant - utc_literal(datetime(1970, 1, 1))).cast("decimal(18, 6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
 def milliseconds_between(start: Column, end: Column) -> Column:
     """The time from ``start`` to ``end`` in milliseconds, rounded down."""
     return F.floor((end - start).cast("decimal(20, 6)") * 1000).cast("bigint")

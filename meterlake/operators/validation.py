@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from meterlake.functions import json_values
 from meterlake.functions.evaluation import once_per_row
 from meterlake.functions.json_values import has_member, member
+from meterlake.functions.metering import prompt_fingerprint
 from meterlake.functions.redaction import redact
 from meterlake.functions.times import arrival_folders
 from meterlake.schemas import (
@@ -69,23 +72,49 @@ def check(messages: DataFrame, topics: TopicNames = TopicNames()) -> DataFrame:
     ``errors``. The result has the columns of all three stores, but neither the payload nor an
     unredacted prompt.
     """
+    return validate(decode(messages, topics))
+
+
+def check_repaired(messages: DataFrame) -> DataFrame:
+    """``check`` after mending the known faults of producers, and nothing else.
+
+    A leading byte-order mark is dropped. ``event_type`` has A to Z lower-cased, and decides the
+    kind in place of the topic. A prompt without ``prompt_hash`` gets that of its text.
+    """
+    members, payload = F.col("members"), F.col("payload")
+    has_mark = F.substring(payload, 1, len(BOM_UTF8)) == F.lit(BOM_UTF8)
+    unmarked = F.when(has_mark, F.substr(payload, F.lit(len(BOM_UTF8) + 1))).otherwise(payload)
+    event_type = json_values.as_string(member(members, "event_type"))
+    event_type = F.translate(event_type, ascii_uppercase, ascii_lowercase)
+    is_prompt = event_type.contains(EVENT_WORDS[PROMPTS])
+    fingerprint = prompt_fingerprint(json_values.as_string(member(members, "prompt")))
+    fingerprint = F.when(is_prompt & ~has_member(members, "prompt_hash"), fingerprint)
+    return validate(
+        decode(messages.withColumn("payload", unmarked))
+        .withColumn("kind", F.when(is_prompt, PROMPTS).otherwise(RESPONSES))
+        .withColumn("members", json_values.with_string(members, "prompt_hash", fingerprint))
+        .withColumn("members", json_values.with_string(members, "event_type", event_type))
+    )
+
+
+def validate(decoded: DataFrame) -> DataFrame:
+    """The part of ``check`` that follows ``decode``."""
     members, flags = F.col("members"), F.col("flag_members")
     fields = {name: _CONVERSIONS[to](member(members, name)) for name, to in _ALL_FIELDS.items()}
     fields["prompt"] = F.when(has_member(members, "prompt"), fields["prompt"]).otherwise("")
     rejected = F.size("errors") > 0
     return (
-        decode(messages, topics)
-        .withColumns(fields)
+        decoded.withColumns(fields)
         .withColumn("flag_members", json_values.last_of_each_key(F.col("flags")))
         .withColumn("errors", _errors())
-        .withColumns({"errors": once_per_row(F.col("errors")), "flags": _known_flags(flags)})
+        .withColumns({"errors": once_per_row(F.col("errors")), "flags": known_flags(flags)})
         .select(
             *POSITION,
             "arrived_at",
             F.when(rejected, REJECTS).otherwise(F.col("kind")).alias("store"),
             *(name for name in _ALL_FIELDS if name != "prompt"),
             redact(F.col("prompt")).alias("prompt"),
-            _other_flags(flags).alias("extra_flags"),
+            other_flags(flags, F.col("flags")).alias("extra_flags"),
             _undeclared(members).alias("extra"),
             "errors",
             F.when(rejected, F.sha2("payload", 256)).alias("payload_sha256"),
@@ -127,18 +156,19 @@ def _errors() -> Column:
     return F.when(F.col("outcome") == "ok", field_errors).otherwise(undecoded)
 
 
-def _known_flags(flags: Column) -> Column:
+def known_flags(flags: Column) -> Column:
+    """The safety verdicts among the members of an event's flags, as Bronze stores them."""
     verdicts = (json_values.as_boolean(member(flags, name)).alias(name) for name in SAFETY_FLAGS)
     return F.struct(*verdicts)
 
 
-def _other_flags(flags: Column) -> Column:
-    """The members that ``_known_flags`` cannot hold: other names, or values that are no boolean."""
+def other_flags(flags: Column, known: Column) -> Column:
+    """The members that the ``known`` flags lack: other names, or values that are no boolean."""
 
     def is_other(key: Column, value: Column) -> Column:
         return ~json_values.is_named(key, SAFETY_FLAGS) | json_values.as_boolean(value).isNull()
 
-    held = F.expr(" + ".join(f"int(flags.{name} IS NOT NULL)" for name in SAFETY_FLAGS))
+    held = sum(known[name].isNotNull().cast("int") for name in SAFETY_FLAGS)
     others = F.when(F.size(flags) > held, json_values.as_json_texts(F.map_filter(flags, is_other)))
     return others.otherwise(F.create_map())
 

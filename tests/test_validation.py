@@ -82,6 +82,11 @@ def test_loosely_typed_numbers_are_converted(spark):
         **{"true": 1, "false": 0, "-1": -1, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)},
         **dict.fromkeys(["120.5", "1e-1", '"120.0"', '" 120"', '"١٢"', '""', "[1]", "{}", "null"]),
         **dict.fromkeys([str(2**63), f'"{2**63}"', f"{2**63}e0", "-1e19", "1e999"]),
+        **{f"{number}.0": number for number in (2**53 + 1, 2**63 - 1, -(2**63))},
+        **dict.fromkeys(["12000E-2", "0.0012e+5", "120." + "0" * 1100], 120),
+        **dict.fromkeys(["0.0", "-0.0", "0e999999999999", "0e-7"], 0),
+        **dict.fromkeys([f"{-(2**63) - 1}.0", "120.00000000000000001", "1e-400", "1" * 1100]),
+        **dict.fromkeys(["1e-99999999999999999999", "1e99999999999999999999", "[1.0]"]),
     }
     floats = {
         **{"0": 0.0, "0.00163": 0.00163, '"-1.5e-3"': -0.0015, "true": 1.0, str(2**64): 2.0**64},
@@ -106,6 +111,26 @@ def test_undeclared_keys_and_flags_keep_their_values(spark):
     assert dict(row["extra"]) == {"region": '"né"', "note": "null", "hops": '[1,"2"]'}
 
 
+def test_undeclared_numbers_keep_every_digit(spark):
+    numbers = {"at": "1744000000.123456789", "huge": "1e400", "long": "9" * 1100}
+    numbers["nested"] = '{"a":[0.10,-1E-400,"1.5"],"1.5":2}'
+    added = "".join(f', "{name}": {text} ' for name, text in numbers.items())
+
+    (row,) = run(spark, check, [payload(prompt(prompt='"x": 1.5,'))[:-1] + added.encode() + b"}"])
+
+    assert dict(row["extra"]) == numbers and row["prompt"] == '"x": 1.5,'
+
+
+def test_a_message_of_very_many_values_is_read(spark):
+    (row,) = run(spark, check, [prompt(steps=[1, "a"] * 100_000 + [0.5])])
+
+    assert dict(row["extra"])["steps"].endswith('1,"a",0.5]')
+
+
+def test_nesting_beyond_the_parsers_limit_is_rejected_and_not_lost(spark):
+    assert errors_of(spark, [b'{"a":' * 1100 + b"1" + b"}" * 1100]) == [{"$": "bad_json"}]
+
+
 def test_the_last_of_a_repeated_key_counts(spark):
     repeated = b', "team": "last", "flags": {"toxicity": false, "toxicity": true}}'
     (row,) = run(spark, check, [payload(response(team=5))[:-1] + repeated], topic="other")
