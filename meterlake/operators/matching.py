@@ -29,6 +29,11 @@ def probable_matches(history: DataFrame, delivery: DataFrame, key: Sequence[str]
     return history.join(F.broadcast(words), passes, "left_semi")
 
 
+def matches(history: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Exactly the rows of ``history`` whose key is among ``keys``. Few others are shuffled."""
+    return probable_matches(history, keys, key).join(keys, list(key), "left_semi")
+
+
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not among ``others``. Nulls count as equal."""
     others = others.selectExpr(*(f"{name} AS other_{name}" for name in key))

@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.operators.skew import slice_of
+
 
 def with_ranks(histogram: DataFrame, group: Sequence[str], value: str, weight: str) -> DataFrame:
     """Add ``last_rank``, the rank of the value's last occurrence, and ``value_count``.
@@ -30,6 +32,24 @@ def with_ranks(histogram: DataFrame, group: Sequence[str], value: str, weight: s
     )
 
 
+def coarsened(
+    histogram: DataFrame, group: Sequence[str], value: str, weight: str, accuracy: int
+) -> DataFrame:
+    """A histogram of bounded size per group, in which no rank is off by over 1 / ``accuracy``.
+
+    A group's values are dealt into slices, which different tasks rank. In each, the values whose
+    ranks end in the same one of ``accuracy`` equal steps are merged into the smallest of them.
+    """
+    sliced = histogram.withColumn("slice", slice_of(value))
+    step = F.expr(f"if({value} IS NULL, NULL, last_rank * {accuracy:d} DIV value_count)")
+    return (
+        with_ranks(sliced, [*group, "slice"], value, weight)
+        .groupBy(*group, "slice", step)
+        .agg(F.min(value).alias(value), F.sum(weight).alias(weight))
+        .select(*group, value, weight)
+    )
+
+
 def reaches_percentile(percent: int) -> Column:
     """Whether a row of ``with_ranks`` lies at or above rank ceil(percent / 100 * n)."""
     return F.expr(f"last_rank * 100 >= value_count * {percent:d}")

@@ -23,12 +23,12 @@ def running_sums(
     has no instant and so sorts first.
     """
     sums = [F.sum(name).alias(name) for name in amounts]
-    per_instant = steps.groupBy(*group, instant).agg(*sums)
+    per_instant = steps.where(F.col(instant).isNotNull()).groupBy(*group, instant).agg(*sums)
     per_instant = per_instant.withColumn("block", slot_number(F.col(instant), BLOCK_MINUTES))
 
     earlier = Window.partitionBy(*group).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
-        steps.groupBy(*group, slot_number(F.col(instant), BLOCK_MINUTES).alias("block"))
+        per_instant.groupBy(*group, "block")
         .agg(*sums)
         .withColumns({name: F.sum(name).over(earlier) for name in amounts})
         .dropna(how="all", subset=list(amounts))

@@ -10,6 +10,7 @@ after the loss of an executor sends each row to the same place.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -17,6 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.session import task_count
+from meterlake.sources.workspace import Stage
+
+log = logging.getLogger(__name__)
 
 # The column that says how many identical rows a row stands for.
 COPIES = "copies"
@@ -26,6 +30,8 @@ ROWS_PER_SLICE = 2_000
 MAX_SLICES = 1_024
 # Bounds what is collected and broadcast. A key that misses the list holds under 0.1% of the rows.
 MAX_HEAVY_KEYS = 1_000
+# The rows of each side in a cell of ``grid_join``, until a key has ``MAX_SLICES`` slices.
+ROWS_PER_CELL_SIDE = 200
 
 
 def heavy_keys(key: str, *sides: DataFrame) -> list:
@@ -42,7 +48,10 @@ def heavy_keys(key: str, *sides: DataFrame) -> list:
         .orderBy(F.desc("count"))
         .limit(MAX_HEAVY_KEYS)
     )
-    return [row[key] for row in heaviest.collect()]
+    found = [row[key] for row in heaviest.collect()]
+    if len(found) == MAX_HEAVY_KEYS:
+        log.warning("Only the %d heaviest values of %s are split in a join.", len(found), key)
+    return found
 
 
 def split_heavy(rows: DataFrame, key: str, heavy: Sequence) -> tuple[DataFrame, DataFrame]:
@@ -83,6 +92,42 @@ def expand_copies(rows: DataFrame) -> DataFrame:
     )
 
 
+def expand_repeated(stored: DataFrame) -> DataFrame:
+    """``expand_copies`` for a stored table, in which rows that stand for one are not shuffled."""
+    single = stored.where(F.col(COPIES) == 1).drop(COPIES)
+    return single.union(expand_copies(stored.where(F.col(COPIES) > 1)))
+
+
+def grid_join(left: DataFrame, right: DataFrame, key: Sequence[str], stage: Stage) -> DataFrame:
+    """Inner join in which the pairs of any key with many of them are made by all tasks.
+
+    The rows of each key are counted exactly, so this also sees a burst that is too short for a
+    sample. Each side of a large key is cut into slices, and each two slices meet in a cell of their
+    own. Both sides are read twice.
+    """
+    sides = {"left": left, "right": right}
+    marked = (rows.select(*key, F.lit(side).alias("side")) for side, rows in sides.items())
+    slices = {
+        side: f"least(count_if(side = '{side}') DIV {ROWS_PER_CELL_SIDE} + 1, {MAX_SLICES})"
+        for side in sides
+    }
+    grids = reduce(DataFrame.union, marked).groupBy(*key)
+    grids = grids.agg(*(F.expr(f"{count} AS {side}_slices") for side, count in slices.items()))
+    grids = stage(grids.where("left_slices * right_slices > 1"))
+    cell = [*key, "left_slice", "right_slice"]
+
+    def deal(side: str, other_side: str) -> DataFrame:
+        rows = sides[side]
+        own = F.pmod(F.xxhash64(*rows.columns), F.expr(f"coalesce({side}_slices, 1)"))
+        others = F.expr(f"explode(sequence(0, coalesce({other_side}_slices, 1) - 1))")
+        dealt = rows.join(grids, list(key), "left").select(
+            *rows.columns, own.alias(f"{side}_slice"), others.alias(f"{other_side}_slice")
+        )
+        return dealt.repartition(task_count(rows.sparkSession), *cell)
+
+    return deal("left", "right").join(deal("right", "left"), cell).drop(*cell[-2:])
+
+
 def sliced_left_join(
     left: DataFrame, right: DataFrame, key: str, unless_matched: Sequence[str] = ()
 ) -> DataFrame:

@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from meterlake.functions.metering import SUCCESS_STATUS
 from meterlake.functions.times import week_start
 from meterlake.operators.gold import DAY_AND_MODEL, latency_histogram
-from meterlake.operators.quantiles import aggregate_with_percentiles, reaches_percentile, with_ranks
+from meterlake.operators.quantiles import (
+    aggregate_with_percentiles,
+    coarsened,
+    reaches_percentile,
+    with_ranks,
+)
 from meterlake.operators.sessions import with_copies
 from meterlake.operators.sketches import QUANTILE_SKETCH_TYPE, merged_quantiles, quantile_sketches
-from meterlake.operators.skew import COPIES, expand_copies
+from meterlake.operators.skew import COPIES, expand_repeated
+from meterlake.sources.workspace import stage
 
 LATENCY_SUMMARY = {"day": "date", "model": "string", "sketch": QUANTILE_SKETCH_TYPE}
 PERCENTILES = {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99}
@@ -36,7 +42,8 @@ def slow_tail(sessions: DataFrame) -> DataFrame:
     )
     shown = ["prompt_id", "user_id", "team", "latency_ms", "http_status"]
     slow = answered.join(tail, [*DAY_AND_MODEL, "latency_ms"])
-    return expand_copies(slow.select(*DAY_AND_MODEL, *shown, "p95_latency_ms", "slow_rank", COPIES))
+    slow = stage(slow.select(*DAY_AND_MODEL, *shown, "p95_latency_ms", "slow_rank", COPIES))
+    return expand_repeated(slow)
 
 
 def by_output_size(responses: DataFrame) -> DataFrame:
@@ -64,11 +71,17 @@ def _power_of_two_below(number: str) -> Column:
     return F.expr(f"shiftleft(1L, length(bin({number})) - 1)")
 
 
-def estimated_daily_p95(sessions: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Each day's p95 per model, off by at most 1 / ``accuracy`` of the ranks, in one shuffle."""
-    return sessions.groupBy(*DAY_AND_MODEL).agg(
-        F.count("latency_ms").alias("latency_count"),
-        F.percentile_approx("latency_ms", 0.95, accuracy).alias("p95_estimate_ms"),
+def estimated_daily_p95(sessions: DataFrame, accuracy: int = 200) -> DataFrame:
+    """Each day's p95 per model, off by at most 1 / ``accuracy`` of the ranks.
+
+    Counted sessions enter by their weight, so the pairs of a much repeated id are never made.
+    """
+    histogram = coarsened(
+        latency_histogram(sessions), DAY_AND_MODEL, "latency_ms", "requests", accuracy
+    )
+    count = F.expr("sum(if(latency_ms IS NULL, 0, requests)) AS latency_count")
+    return aggregate_with_percentiles(
+        histogram, DAY_AND_MODEL, "latency_ms", "requests", {"p95_estimate_ms": 95}, [count]
     )
 
 

@@ -8,8 +8,15 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.operators.events import Events
+from meterlake.operators.quantiles import coarsened
+from meterlake.operators.sessions import counted_sessions
+from meterlake.operators.skew import MAX_SLICES
 from meterlake.queries import reference_sql, usage
 from meterlake.reports import adoption
+from meterlake.reports.latency import estimated_daily_p95
+from meterlake.sources.workspace import stage
+from tests.builders import events, prompt, response
 from tests.compare import rows_of, run_sql
 
 
@@ -82,3 +89,24 @@ def test_the_summary_of_a_busy_day_stays_small(spark):
 
     assert summaries.select(F.length("users")).first()[0] < 17_000
     assert adoption.active_users(summaries).first()["daily_users"] == pytest.approx(3e5, rel=0.03)
+
+
+def test_the_estimate_of_ten_billion_pairs_never_makes_them(spark):
+    size = 100_000
+    one = events(spark, [prompt()], [response()])
+    many = one.each(lambda row: row.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(size)))))
+    hot = Events(many.prompts, many.responses.withColumn("latency_ms", F.expr("bigint(n) * n")))
+
+    ((*_, count, estimate),) = rows_of(estimated_daily_p95(counted_sessions(hot.each(stage))))
+
+    assert count == size**2 and 94_000**2 <= estimate <= 96_000**2
+
+
+def test_a_coarse_histogram_is_bounded_and_keeps_the_ranks(spark):
+    histogram = spark.range(400_000).selectExpr("0 AS g", "id AS value", "1 + id % 3 AS weight")
+
+    coarse = coarsened(histogram, ["g"], "value", "weight", accuracy=10).toPandas()
+
+    assert len(coarse) <= 11 * MAX_SLICES and coarse.weight.sum() == 799_999
+    for value in (1000, 200_000, 380_000):
+        assert 2 * value <= coarse.weight[coarse.value <= value].sum() <= 2 * value + 80_000
