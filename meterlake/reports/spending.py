@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from meterlake.functions.metering import SUCCESS_STATUS, settled_usd, tokens_used
 from meterlake.functions.times import interval, slot_number, week_start
 from meterlake.operators.calls import each_call_once, enrich
-from meterlake.operators.gold import session_sum, session_totals
+from meterlake.operators.gold import session_count, session_sum, session_totals
 from meterlake.operators.sessions import with_copies
 from meterlake.operators.skew import COPIES, slice_of
+from meterlake.sources.workspace import stage
 
 
 def chargeback(sessions: DataFrame) -> DataFrame:
@@ -68,29 +69,41 @@ def top_spenders(sessions: DataFrame, per_team: int = 10) -> DataFrame:
 def weekly_changes(sessions: DataFrame) -> DataFrame:
     """Why a model's cost changed from one week to the next: more calls, longer calls or the price.
 
-    The three effects add up to the change. Each is valued at the earlier week's rates, so a week
-    needs one with answered calls and tokens just before it.
+    The three effects add up to the change, and each is valued at the earlier week's rates. A week
+    without answered calls costs 0, and a launch or a retirement is all volume. So the changes of
+    every week up to the last one with sessions add up to the change of the whole bill.
     """
     weeks = (
-        with_copies(sessions.where("response_ts IS NOT NULL"))
+        with_copies(sessions)
         .withColumn("tokens", tokens_used(F.col("tokens_in"), F.col("tokens_out")))
         .groupBy("model", week_start(F.col("day")).alias("week_start"))
-        .agg(F.sum(COPIES).alias("calls"), session_sum("tokens"), session_sum("total_cost_usd"))
-        .withColumnRenamed("total_cost_usd", "cost_usd")
+        .agg(
+            session_count(F.col("response_ts").isNotNull()).alias("calls"),
+            session_sum("tokens"),
+            session_sum("total_cost_usd"),
+        )
     )
-    last = F.lag(F.struct(*weeks.columns)).over(Window.partitionBy("model").orderBy("week_start"))
-    at_last_cost_per_call = "last.cost_usd * calls / last.calls"
-    at_last_price = "last.cost_usd * tokens / last.tokens"
-    return (
-        weeks.withColumn("last", last)
-        .where("last.week_start = week_start - 7 AND last.tokens > 0")
-        .selectExpr(
-            *weeks.columns,
-            "cost_usd - last.cost_usd AS change_usd",
-            f"{at_last_cost_per_call} - last.cost_usd AS volume_effect_usd",
-            f"{at_last_price} - {at_last_cost_per_call} AS length_effect_usd",
-            f"cost_usd - {at_last_price} AS price_effect_usd",
+    weeks = stage(weeks.withColumnRenamed("total_cost_usd", "cost_usd"))
+    amounts = ("calls", "tokens", "cost_usd")
+    compared = (
+        weeks.where("calls > 0")
+        .selectExpr("*", "explode(array(0, 7)) AS later")
+        .groupBy("model", F.expr("week_start + later AS week_start"))
+        .agg(
+            *(F.expr(f"sum(if(later = 0, {name}, 0)) AS {name}") for name in amounts),
+            *(F.expr(f"sum(if(later = 7, {name}, 0)) AS last_{name}") for name in amounts),
         )
+        .where(F.col("week_start") <= weeks.agg(F.max("week_start")).scalar())
+    )
+    at_last_cost_per_call = "coalesce(try_divide(last_cost_usd * calls, last_calls), cost_usd)"
+    at_last_price = "try_divide(last_cost_usd * tokens, last_tokens)"
+    at_last_price = f"coalesce({at_last_price}, {at_last_cost_per_call})"
+    return compared.selectExpr(
+        *weeks.columns,
+        "cost_usd - last_cost_usd AS change_usd",
+        f"{at_last_cost_per_call} - last_cost_usd AS volume_effect_usd",
+        f"{at_last_price} - {at_last_cost_per_call} AS length_effect_usd",
+        f"cost_usd - {at_last_price} AS price_effect_usd",
     )
 
 
