@@ -21,6 +21,7 @@ JSON_MEMBERS_TYPE = "map<string, string>"
 
 POSITION = {"topic": "string", "partition_no": "int", "offset_no": "bigint"}
 ARRIVAL = {"arrival_date": "date", "arrival_hour": "string"}
+EVENT_HOUR = {"day": "date", "hour": "string"}
 CALLER = {"user_id": "string", "team": "string", "model": "string"}
 METRICS = {
     "latency_ms": "bigint",
@@ -55,6 +56,8 @@ REJECTED_MESSAGES = {
     "payload_sha256": "string",
     **LINEAGE,
 }
+# A checked message of any kind, with the name of the store in which it belongs.
+CHECKED_MESSAGES = {"store": "string", **BRONZE_PROMPTS, **BRONZE_RESPONSES, **REJECTED_MESSAGES}
 UNREADABLE_EVENTS = {"kind": "string", "prompt_id": "string", "ts": "string", **ARRIVAL}
 
 SESSION = {
@@ -87,6 +90,7 @@ CALL_LOG = {
     "http_status": "bigint",
     "flags": FLAGS_TYPE,
 }
+PRICE_LIST = {"model": "string", "list_price": CALL_LOG["price_per_1k"], "price_day": "date"}
 ARCHIVED_PROMPTS = {**PROMPT_EVENT, "parent_prompt_id": "string", "region": "string", **ARRIVAL}
 ARCHIVED_RESPONSES = {**RESPONSE_EVENT, "region": "string", **ARRIVAL}
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from contextlib import closing
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +16,38 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def task_locator(spark: SparkSession, root: str) -> Callable[[str], tuple]:
+    """A function by which tasks get PyArrow's file system and path for a location under ``root``.
+
+    It takes the location as Hadoop spells it, and needs only PyArrow on executors.
+    """
+    file_system, _ = locate(spark, root)
+    bucket = s3_options(file_system.getConf().get) if file_system.getScheme() == "s3a" else None
+
+    def locate_in_task(location: str) -> tuple:
+        from pyarrow import fs
+
+        if bucket:
+            return fs.S3FileSystem(**bucket), location.partition("://")[2]
+        return fs.FileSystem.from_uri(quote(location, safe=":/@"))
+
+    return locate_in_task
+
+
+def s3_options(setting: Callable[[str], str | None]) -> dict[str, str]:
+    """PyArrow's options for a bucket, from its S3A settings."""
+    names = {
+        "endpoint_override": "endpoint",
+        "region": "endpoint.region",
+        "access_key": "access.key",
+        "secret_key": "secret.key",
+        "session_token": "session.token",
+    }
+    options = {option: setting(f"fs.s3a.{name}") for option, name in names.items()}
+    options["scheme"] = "http" if setting("fs.s3a.connection.ssl.enabled") == "false" else "https"
+    return {option: value for option, value in options.items() if value}
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = locate(spark, path)
@@ -34,6 +68,12 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def modified_millis(spark: SparkSession, path: str) -> int:
+    """When a file was last written, by the storage's own clock."""
+    file_system, location = locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small file. An empty one appears atomically everywhere, and can serve as a marker."""
     file_system, location = locate(spark, path)

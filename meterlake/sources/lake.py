@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import SparkSession
 
 from meterlake import schemas
 from meterlake.operators.events import Events
+from meterlake.sources import files
 from meterlake.sources.tables import FolderTable
 
 
@@ -22,9 +25,11 @@ class Lake:
         self.prompts = self.table("bronze/prompts", schemas.BRONZE_PROMPTS, *schemas.ARRIVAL)
         self.responses = self.table("bronze/responses", schemas.BRONZE_RESPONSES, *schemas.ARRIVAL)
         self.rejects = self.table("bronze/rejects", schemas.REJECTED_MESSAGES, *schemas.ARRIVAL)
+        self.waiting = self.table("bronze/waiting", schemas.CHECKED_MESSAGES, "arrival_date")
         self.quarantine = self.table("silver/quarantine", schemas.UNREADABLE_EVENTS, "arrival_date")
         self.silver = self.table("silver/sessions", schemas.SILVER, "day")
         self.gold = self.table("gold/model_daily", schemas.GOLD, "day")
+        self.prices = self.table("gold/price_list", schemas.PRICE_LIST, "price_day")
 
     def table(self, name: str, schema: schemas.Schema, *folder_columns: str) -> FolderTable:
         """A table under the root."""
@@ -57,6 +62,15 @@ class Lake:
         """
         return Events(self.prompts.read(), self.responses.read_or_empty())
 
+    def cut_off(self) -> date | None:
+        """The day before which Silver has expired and Gold is frozen, if there is one."""
+        marks = files.entries(self.spark, f"{self.root}/cut_off")
+        return max(map(date.fromisoformat, marks), default=None)
+
+    def record_cut_off(self, day: date) -> None:
+        """Freeze Gold before a day. The latest day ever recorded holds."""
+        files.write_text(self.spark, f"{self.root}/cut_off/{day}")
+
     def checkpoint(self, job: str) -> str:
         """Where a streaming job keeps its position between runs."""
         return f"{self.root}/checkpoints/{job}"

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 from collections.abc import Callable, Collection, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -30,6 +31,8 @@ Folder = tuple[str, ...]
 # An optional column by which a writer chooses the file of each row within its folder.
 FILE_NO = "file_no"
 
+_PLAIN_NAME = re.compile(r"[\w.-]+", re.ASCII)
+
 # Creating a file takes as long for one row as for thousands, so even a small write to many folders
 # is worth spreading over all cores.
 _WRITE_SETTINGS = {
@@ -40,7 +43,7 @@ _WRITE_SETTINGS = {
 
 @dataclass(frozen=True)
 class FolderTable:
-    """A table with a fixed schema, in folders by ``folder_columns``; the first is its day."""
+    """A table with a fixed schema, in folders by one or two columns; the first is its day."""
 
     spark: SparkSession
     path: str
@@ -65,7 +68,10 @@ class FolderTable:
         return self._read(files.existing(self.spark, self.path, names))
 
     def read_folders(self, folders: Collection[Folder]) -> DataFrame:
-        """The rows of some folders."""
+        """The rows of some folders. No others are listed, unless a name needs escaping."""
+        if all(_PLAIN_NAME.fullmatch(value or "") for folder in folders for value in folder):
+            names = sorted(map(self._name, folders))
+            return self._read(files.existing(self.spark, self.path, names))
         name = F.concat_ws("/", *self.folder_columns)
         wanted = name.isin(["/".join(filter(None, folder)) for folder in folders])
         return self.read_days(folder[0] for folder in folders).where(wanted)
@@ -91,22 +97,22 @@ class FolderTable:
         self._write(rows, "append")
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose key is not stored under their day yet. Safe to repeat."""
+        """Add the rows whose key is not stored in their folder yet. Safe to repeat."""
         self.finish_rewrites(in_the_way_of=rows)
         if self.exists():
-            stored = probable_matches(self.read_days(self.days_of(rows)), rows, key)
+            stored = probable_matches(self.read_folders(self.folders_of(rows)), rows, key)
             rows = without_keys(rows, stored, key)
         self._write(rows, "append")
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Store rows in place of those with the same key, which must imply the day."""
+        """Store rows in place of those with the same key, which must imply the folder."""
         self.finish_rewrites()
         if not self.exists():
             self._write(rows, "append")
             return
-        days = self.days_of(rows)
-        kept = without_keys(self.read_days(days), rows, key)
-        self.rewrite_days(kept.unionByName(rows.select(*self.schema)), days)
+        folders = self.folders_of(rows)
+        kept = without_keys(self.read_folders(folders), rows, key)
+        self.rewrite_folders(kept.unionByName(rows.select(*self.schema)), folders)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that are computed from other tables."""
@@ -119,20 +125,24 @@ class FolderTable:
         self.empty_folders(emptied)
 
     def empty_folders(self, folders: Collection[Folder]) -> None:
-        """Overwrite partitions with no rows, after which Spark keeps no folder for them."""
-        if not folders or not self.stored_days():
+        """Overwrite partitions with no rows, after which Spark keeps no folder for them.
+
+        A day goes as a whole if it is named alone, or with all the folders that it has.
+        """
+        if not folders:
             return
-        view = f"meterlake_{uuid4().hex}"
-        partition = ", ".join(f"{name} = {{{name}}}" for name in self.folder_columns)
-        nulls = ", ".join("NULL" for name in self.schema if name not in self.folder_columns)
-        statement = f"INSERT OVERWRITE {view} PARTITION ({partition}) SELECT {nulls} LIMIT 0"
-        reader = self.spark.read.schema(ddl(self.schema)).option("partitionOverwriteMode", "static")
-        reader.parquet(self.path).createTempView(view)
-        try:
-            for folder in folders:
-                self.spark.sql(statement, **dict(zip(self.folder_columns, folder)))
-        finally:
-            self.spark.catalog.dropTempView(view)
+        whole_days = []
+        for day in {folder[0] for folder in folders}.intersection(self.stored_days()):
+            names = files.entries(self.spark, f"{self.path}/{self._name((day,))}")
+            prefix = f"{self.folder_columns[-1]}="
+            stored = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+            named = {folder[-1] for folder in folders if folder[0] == day}
+            if day in named or stored <= named:
+                whole_days.append(day)
+            elif stored & named:
+                self._overwrite_with_nothing((day,), stored & named)
+        if whole_days:
+            self._overwrite_with_nothing((), whole_days)
 
     def rewrite_days(self, rows: DataFrame, days: Collection[str]) -> None:
         """``rewrite_folders`` for a table with one folder per day."""
@@ -194,8 +204,27 @@ class FolderTable:
     def _read(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
-        return reader.parquet(*paths).selectExpr(*self.schema)
+        rows = read_paths(self.spark, paths, schema=ddl(self.schema), basePath=self.path)
+        return rows.selectExpr(*self.schema)
+
+    def _name(self, folder: Folder) -> str:
+        return "/".join(f"{name}={value}" for name, value in zip(self.folder_columns, folder))
+
+    def _overwrite_with_nothing(self, parent: Folder, values: Collection[str]) -> None:
+        """Empty some of the folders that lie directly in another, or in the table itself."""
+        above = self.folder_columns[: len(parent)]
+        column, *below = self.folder_columns[len(parent) :]
+        partition = ", ".join([f"{column} = {{value}}", *below])
+        schema = {name: to for name, to in self.schema.items() if name not in above}
+        view, nulls = f"meterlake_{uuid4().hex}", ", ".join(["NULL"] * (len(schema) - 1))
+        statement = f"INSERT OVERWRITE {view} PARTITION ({partition}) SELECT {nulls} LIMIT 0"
+        reader = self.spark.read.schema(ddl(schema)).option("partitionOverwriteMode", "static")
+        reader.parquet(f"{self.path}/{self._name(parent)}").createTempView(view)
+        try:
+            for value in values:
+                self.spark.sql(statement, value=value)
+        finally:
+            self.spark.catalog.dropTempView(view)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         """Bring each folder's rows together, so that it gets few files of a good size.
@@ -214,6 +243,13 @@ class FolderTable:
             writer.mode(mode).options(**options).parquet(self.path)
 
 
+def read_paths(spark: SparkSession, paths: Sequence[str], **options: str) -> DataFrame:
+    """Parquet files or folders. Many are listed by a task per core, not by a task per path."""
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
+    with session_settings(spark, listing):
+        return spark.read.load(list(paths), "parquet", **options)
+
+
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table that the planner knows to be empty, so that joins with it fall away."""
     nulls = (f"CAST(NULL AS {to}) AS {name}" for name, to in schema.items())
