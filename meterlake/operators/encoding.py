@@ -30,7 +30,7 @@ def call_messages(calls: DataFrame, topics: TopicNames = TopicNames()) -> DataFr
         fields.update(event_type=F.lit(EVENT_WORDS[kind]), ts=format_event_time(F.col(instant)))
         return F.when(F.col(instant).isNotNull(), _to_json(fields))
 
-    flags = _non_null({name: F.col("flags")[name] for name in SAFETY_FLAGS})
+    flags = non_null_map({name: F.col("flags")[name] for name in SAFETY_FLAGS})
     texts = enrich(calls).withColumn("flags", flags).select(
         event(PROMPTS, "started_at").alias("prompt"),
         event(RESPONSES, "finished_at").alias("response"),
@@ -69,14 +69,14 @@ def _as_stored(rows: DataFrame, kind: str) -> DataFrame:
         for name, sql_type in rows.dtypes
         if name not in schema
     }
-    values = {"extra": _non_null(undeclared), "extra_flags": F.create_map()}
+    values = {"extra": non_null_map(undeclared), "extra_flags": F.create_map()}
     values.update({name: F.col(name) for name in rows.columns if name in schema})
     return rows.select(
         *(values.get(name, F.lit(None)).cast(to).alias(name) for name, to in schema.items())
     )
 
 
-def _non_null(values: Mapping[str, Column]) -> Column:
+def non_null_map(values: Mapping[str, Column]) -> Column:
     """A map of those values that are not null."""
     nothing = F.create_map()
     entries = (

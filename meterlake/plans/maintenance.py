@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from meterlake.operators.encoding import as_bronze
 from meterlake.operators.events import Events, flagged_ids
 from meterlake.operators.matching import probable_matches
-from meterlake.schemas import ddl
+from meterlake.schemas import PROMPTS, RESPONSES, ddl
+from meterlake.session import session_settings
+from meterlake.sources.drifted import read_drifted_events, unconverted_fields
 from meterlake.sources.lake import Lake
 from meterlake.sources.tables import FILE_NO, Folder, FolderTable, no_rows, write_together
 from meterlake.sources.workspace import scratch
@@ -36,6 +38,21 @@ def backfill(lake: Lake, archived: Events) -> None:
     )
 
 
+def migrate(lake: Lake, old_root: str) -> int:
+    """Import another writer's Bronze, whose files each have a schema of their own.
+
+    Returns how many values did not convert. Their rows are kept, and so are the values, in
+    ``extra``. Column names that differ only in case are different keys, as they were in JSON.
+    """
+    with session_settings(lake.spark, {"spark.sql.caseSensitive": "true"}):
+        events = read_drifted_events(lake.spark, old_root)
+        backfill(lake, events)
+        return sum(
+            rows.agg(F.sum(F.size(unconverted_fields(kind)))).first()[0] or 0
+            for kind, rows in zip((PROMPTS, RESPONSES), events)
+        )
+
+
 def folder_sizes(table: FolderTable) -> DataFrame:
     """The number of data ``files`` and their ``bytes`` per folder. No file is opened."""
     folders = {name: table.schema[name] for name in table.folder_columns}

@@ -1,116 +1,176 @@
 """Parquet files whose columns and types differ from file to file, read as one table.
 
 A writer that infers a schema for each flush leaves such files. Spark's Parquet reader can fill in
-absent columns, but it fails when a column is text in one file and a number in the next.
+absent columns, but it fails when a column is text in one file and a number in the next. So tasks
+read just the footers, the files are grouped by schema, and Spark scans each group by itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import re
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, NumericType, StructType
-
-from meterlake.operators.events import Events
-from meterlake.schemas import (
-    ARCHIVED_PROMPTS,
-    ARCHIVED_RESPONSES,
-    ARRIVAL,
-    PROMPTS,
-    RESPONSES,
-    Schema,
-    ddl,
+from pyspark.sql.types import (
+    AtomicType,
+    DataType,
+    IntegralType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
 )
 
-# The names that lead from a column through its structs to a single value.
-Leaf = tuple[str, ...]
+from meterlake.functions import json_values
+from meterlake.functions.times import arrival_folders, to_utc
+from meterlake.operators.encoding import non_null_map
+from meterlake.operators.events import Events
+from meterlake.operators.validation import known_flags, other_flags
+from meterlake.schemas import ARRIVAL, BRONZE, EVENT_FIELDS, PROMPTS, RESPONSES, Schema, ddl
+from meterlake.sources import files
+from meterlake.sources.tables import no_rows, read_paths
 
 
 def read_drifted(spark: SparkSession, root: str, schema: Schema) -> DataFrame:
     """All rows of all files under ``root``, in a schema of scalars and structs.
 
-    Each task opens its own files and goes by the schema that it finds in each. A column that a
-    file lacks is taken from a ``name=value`` folder on its path, or else is null. A value that
-    does not convert becomes null; no row is dropped. A file must be smaller than 2 GB.
+    A column that a file lacks is taken from a ``name=value`` folder on its path, or else is null. A
+    value that does not convert becomes null, and is counted in the added column ``unconverted``. No
+    row is dropped.
     """
     target = StructType.fromDDL(ddl(schema))
-    leaves = list(_leaves(target))
-    contents = (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup="true", pathGlobFilter="*.parquet")
-        .load(root)
-        .select("path", "content")
-    )
-    as_text = ddl({_name(leaf): "string" for leaf in leaves})
-    texts = contents.mapInArrow(_file_opener({_name(leaf): leaf for leaf in leaves}), as_text)
-    return texts.select(*(_convert((field.name,), field.dataType) for field in target))
+
+    def conform(rows: DataFrame) -> DataFrame:
+        values, losses = [], []
+        for field in target:
+            if field.name in rows.columns:
+                found = _column(field.name), rows.schema[field.name].dataType
+            else:
+                found = _folder_value(field.name), StringType()
+            values.append(_convert(*found, field.dataType, losses).alias(field.name))
+        unconverted = sum((lost.cast("int") for lost in losses), F.lit(0))
+        return rows.select(*values, unconverted.alias("unconverted"))
+
+    return _read_each_schema(spark, root, conform, {**schema, "unconverted": "int"})
 
 
 def read_drifted_events(spark: SparkSession, root: str) -> Events:
-    """The trees ``prompts`` and ``responses`` of another writer, with the columns of an archive.
+    """The trees ``prompts`` and ``responses`` of another writer, in the shape of stored Bronze.
 
-    Their folders may be called ``date`` and ``hour``, or ``arrival_date`` and ``arrival_hour``.
+    Undeclared columns go to ``extra`` and unknown flags to ``extra_flags``, as JSON. A declared
+    value that does not convert becomes null, and is kept in ``extra`` under the field's own name.
+    Folders may be called ``date`` and ``hour``, or ``arrival_date`` and ``arrival_hour``; without
+    any, a row arrived when its file was written. There may be no responses yet.
     """
-    short_names = {name: name.removeprefix("arrival_") for name in ARRIVAL}
 
-    def read(kind: str, schema: Schema) -> DataFrame:
-        either = {**schema, **{short: ARRIVAL[name] for name, short in short_names.items()}}
-        arrival = {name: F.coalesce(name, short) for name, short in short_names.items()}
-        return read_drifted(spark, f"{root}/{kind}", either).withColumns(arrival).select(*schema)
+    def read(kind: str) -> DataFrame:
+        if kind == RESPONSES and not files.exists(spark, f"{root}/{kind}"):
+            return no_rows(spark, BRONZE[kind])
+        return _read_each_schema(
+            spark, f"{root}/{kind}", lambda rows: _as_bronze(rows, kind), BRONZE[kind]
+        )
 
-    return Events(read(PROMPTS, ARCHIVED_PROMPTS), read(RESPONSES, ARCHIVED_RESPONSES))
+    return Events(read(PROMPTS), read(RESPONSES))
 
 
-def _leaves(struct: StructType, above: Leaf = ()) -> Iterator[Leaf]:
-    for field in struct:
-        if isinstance(field.dataType, StructType):
-            yield from _leaves(field.dataType, (*above, field.name))
-        else:
-            yield (*above, field.name)
+def unconverted_fields(kind: str) -> Column:
+    """The declared fields of a stored event whose values did not convert when it was imported."""
+    return F.array_intersect(F.map_keys("extra"), F.lit(list(EVENT_FIELDS[kind])))
+
+
+def _read_each_schema(
+    spark: SparkSession, root: str, conform: Callable[[DataFrame], DataFrame], schema: Schema
+) -> DataFrame:
+    """One native scan per schema under ``root``. Only the files' paths reach the driver."""
+    locate = files.task_locator(spark, root)
 
+    def read_footers(batches):
+        import pyarrow as pa
+        import pyarrow.parquet as pq
 
-def _name(leaf: Sequence[str]) -> str:
-    return "/".join(leaf)
+        for batch in batches:
+            places = map(locate, batch["path"].to_pylist())
+            found = (pq.read_schema(path, filesystem=store) for store, path in places)
+            layouts = [str(sorted(map(str, fields))) for fields in found]
+            yield batch.append_column("layout", pa.array(layouts, pa.string()))
+
+    listing = spark.read.format("binaryFile")
+    listing = listing.options(recursiveFileLookup="true", pathGlobFilter="*.parquet")
+    paths = listing.load(_literally([root])).select("path")
+    footers = paths.mapInArrow(read_footers, "path string, layout string")
+    groups = footers.groupBy("layout").agg(F.collect_list("path").alias("paths")).collect()
+    scans = (conform(read_paths(spark, _literally(group.paths))) for group in groups)
+    return reduce(DataFrame.union, scans, no_rows(spark, schema))
+
+
+def _literally(paths: Sequence[str]) -> list[str]:
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+
+
+def _as_bronze(rows: DataFrame, kind: str) -> DataFrame:
+    types = {field.name: field.dataType for field in rows.schema}
+    declared = StructType.fromDDL(ddl({**EVENT_FIELDS[kind], **ARRIVAL}))
+    values, extra = {}, {}
+    for name, found_type in types.items():
+        original = json_values.json_text(_column(name))
+        if name == "flags" and name in declared.names:
+            if isinstance(found_type, (StructType, MapType)):
+                members = json_values.as_members(json_values.mark(F.to_json(name)))
+                values[name] = known_flags(members)
+                values["extra_flags"] = other_flags(members, values[name])
+            else:
+                extra[name] = original
+        elif name in declared.names:
+            values[name] = _convert(_column(name), found_type, declared[name].dataType, lost := [])
+            extra.update({name: F.when(is_lost, original) for is_lost in lost})
+        else:
+            extra[name] = original
+
+    written = arrival_folders(to_utc(F.col("_metadata.file_modification_time")))
+    for name, to in ARRIVAL.items():
+        folder = _folder_value(name, name.removeprefix("arrival_")).try_cast(to)
+        values[name] = F.coalesce(values.get(name, folder), folder, written[name])
+    values = {"extra": non_null_map(extra), "extra_flags": F.create_map(), **values}
+    return rows.select(
+        *(values.get(name, F.lit(None)).cast(to).alias(name) for name, to in BRONZE[kind].items())
+    )
 
 
-def _convert(leaf: Leaf, to: DataType) -> Column:
-    """The typed value from its text. Numbers may be spelled as booleans, integers as ``500.0``."""
-    if isinstance(to, StructType):
-        members = (_convert((*leaf, field.name), field.dataType) for field in to)
-        return F.struct(*members).alias(leaf[-1])
-    text = F.col(f"`{_name(leaf)}`")
-    readings = [text.try_cast(to)]
-    if isinstance(to, IntegralType):
-        number = text.try_cast("decimal(38, 18)")
-        readings.append(F.when(number % 1 == 0, number.try_cast(to)))
-    if isinstance(to, NumericType):
-        readings.append(F.when(text.isin("true", "false"), (text == "true").cast(to)))
-    return F.coalesce(*readings).alias(leaf[-1])
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
-def _file_opener(leaves: dict[str, Leaf]) -> Callable:
-    """The task that turns file contents into text columns. It needs only PyArrow on executors."""
+def _folder_value(*names: str) -> Column:
+    """The value in the last ``name=value`` folder, of any of the names, on a row's path."""
+    folder = rf".*/(?:{'|'.join(map(re.escape, names))})=([^/]*)/"
+    encoded = F.regexp_extract("_metadata.file_path", folder, 1)
+    return F.nullif(F.try_url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), F.lit(""))
 
-    def open_files(batches):
-        from urllib.parse import unquote
 
-        import pyarrow as pa
-        import pyarrow.parquet as pq
+def _convert(value: Column, found: DataType, to: DataType, losses: list[Column]) -> Column:
+    """A value in another type. Numbers may be spelled as booleans, integers as ``500.0``.
 
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                folders = dict(part.split("=", 1) for part in path.split("/")[:-1] if "=" in part)
-                table = pq.ParquetFile(pa.BufferReader(content.as_buffer())).read(use_threads=False)
-                while any(pa.types.is_struct(column.type) for column in table.columns):
-                    table = table.flatten()
-                texts = {}
-                for name, leaf in leaves.items():
-                    if ".".join(leaf) in table.column_names:
-                        texts[name] = table[".".join(leaf)].cast(pa.string())
-                    else:
-                        value = unquote(folders[name]) if name in folders else None
-                        texts[name] = pa.repeat(pa.scalar(value, pa.string()), table.num_rows)
-                yield from pa.table(texts).to_batches()
-
-    return open_files
+    For each part that may fail to convert, a column that says whether it did joins ``losses``.
+    """
+    if found == to:
+        return value
+    if isinstance(found, StructType) and isinstance(to, StructType):
+        members = {field.name: F.lit(None).cast(field.dataType) for field in to}
+        for name in members.keys() & found.names:
+            members[name] = _convert(value[name], found[name].dataType, to[name].dataType, losses)
+        named = (member.alias(name) for name, member in members.items())
+        return F.when(value.isNotNull(), F.struct(*named))
+
+    readings = [F.lit(None).cast(to)]
+    if isinstance(found, AtomicType) and isinstance(to, AtomicType):
+        text = value.cast("string")
+        readings.append(text.try_cast(to))
+        if isinstance(to, IntegralType):
+            number = text.try_cast("decimal(38, 18)")
+            readings.append(F.when(number % 1 == 0, number.try_cast(to)))
+        if isinstance(to, NumericType):
+            readings.append(F.when(text.isin("true", "false"), (text == "true").cast(to)))
+    losses.append(value.isNotNull() & F.coalesce(*readings).isNull())
+    return F.coalesce(*readings)

@@ -20,7 +20,7 @@ from meterlake.sources import workspace
 from meterlake.sources.drifted import read_drifted
 from meterlake.sources.tables import FolderTable
 from tests.builders import events, prompt, response
-from tests.compare import assert_rows, data_files, rows_of
+from tests.compare import assert_rows, data_files, plan_of, rows_of
 
 DAY = date(2024, 1, 1)
 
@@ -175,6 +175,8 @@ def test_drifted_files_are_read_with_one_schema(spark, tmp_path):
         ],
     )
     assert_rows(rows.select(*ARRIVAL).distinct(), [(DAY, "07")])
+    assert rows.agg(F.sum("unconverted")).first()[0] == 3
+    assert "Scan parquet" in plan_of(rows) and "Arrow" not in plan_of(rows)
 
 
 def test_scratch_space_is_shared_and_removed_afterwards(spark):
@@ -202,12 +204,13 @@ def test_settings_are_put_back_after_a_failure(spark):
     assert [spark.conf.get(key, None) for key in changes] == ["8", None]
 
 
-def test_settings_hold_until_the_last_of_overlapping_blocks_ends(spark):
-    first, second = (session_settings(spark, {"meterlake.unset": "x"}) for _ in range(2))
+@pytest.mark.parametrize("values", ["xx", "12"])
+def test_settings_hold_until_the_last_of_overlapping_blocks_ends(spark, values):
+    first, second = (session_settings(spark, {"meterlake.unset": value}) for value in values)
 
     with ExitStack() as outlasting:
         with first:
             outlasting.enter_context(second)
-        assert spark.conf.get("meterlake.unset") == "x"
+        assert spark.conf.get("meterlake.unset") == values[1]
 
     assert spark.conf.get("meterlake.unset", None) is None
