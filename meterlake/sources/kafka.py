@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.times import to_utc
 from meterlake.schemas import TopicNames
+from meterlake.session import task_count
 from meterlake.sources.topics import Pacing
 
 CONNECTOR = "kafka"
@@ -19,21 +20,28 @@ PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.linger.ms": "10", "kafka.retries
 
 @dataclass(frozen=True)
 class KafkaTopics:
-    """Both topics on the given brokers. ``options`` go to the connector as they are."""
+    """Both topics on the given brokers. ``options`` go to the connector as they are.
+
+    A batch of the stream has at most ``messages_per_core`` for each of the session's cores, and is
+    read by all of them however few partitions the topics have.
+    """
 
     brokers: str
     names: TopicNames = TopicNames()
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    messages_per_core: int = 500_000
+    fills_batches = True
 
-    def reader_options(self, pacing: Pacing) -> dict[str, str]:
+    def reader_options(self, pacing: Pacing, cores: int) -> dict[str, str]:
         """The earliest offset only applies while the job has no saved position."""
+        largest_batch = max(self.messages_per_core * cores, pacing.batch_size or 0)
         options = {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": ",".join(self.names),
             "startingOffsets": "earliest",
+            "minPartitions": str(cores),
+            "maxOffsetsPerTrigger": str(largest_batch),
         }
-        if pacing.batch_size:
-            options["maxOffsetsPerTrigger"] = str(pacing.batch_size)
         if pacing.batch_size and not pacing.drain:
             options["minOffsetsPerTrigger"] = str(pacing.batch_size)
             options["maxTriggerDelay"] = f"{pacing.flush_seconds}s"
@@ -49,20 +57,26 @@ class KafkaTopics:
         The record's timestamp serves as arrival time: unlike the clock, it is the same when a batch
         is replayed. Topics should therefore use ``message.timestamp.type=LogAppendTime``.
         """
-        records = spark.readStream.format(CONNECTOR).options(**self.reader_options(pacing)).load()
-        return records.select(
-            "topic",
-            F.col("partition").alias("partition_no"),
-            F.col("offset").alias("offset_no"),
-            to_utc(F.col("timestamp")).alias("arrived_at"),
-            F.col("value").alias("payload"),
-        )
-
-    def poll_seconds(self, pacing: Pacing) -> int:
-        """With a batch size the connector holds a batch back until it is full or due."""
-        return 1 if pacing.batch_size else pacing.flush_seconds
+        options = self.reader_options(pacing, task_count(spark))
+        return _as_messages(spark.readStream.format(CONNECTOR).options(**options).load())
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The messages that the brokers still hold, as a batch."""
+        options = self.reader_options(Pacing(), task_count(spark))
+        del options["maxOffsetsPerTrigger"]
+        return _as_messages(spark.read.format(CONNECTOR).options(**options).load())
 
     def publish(self, messages: DataFrame) -> None:
         """Send the messages, at least once: a task that is run again sends its part again."""
         records = messages.select("topic", F.col("payload").alias("value"))
         records.write.format(CONNECTOR).options(**self.writer_options()).mode("append").save()
+
+
+def _as_messages(records: DataFrame) -> DataFrame:
+    return records.select(
+        "topic",
+        F.col("partition").alias("partition_no"),
+        F.col("offset").alias("offset_no"),
+        to_utc(F.col("timestamp")).alias("arrived_at"),
+        F.col("value").alias("payload"),
+    )

@@ -11,33 +11,44 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.times import utc_literal
 from meterlake.schemas import MESSAGE, TopicNames, ddl
+from meterlake.session import task_count
 from meterlake.sources import files
 
+# A stream cannot divide a file between batches.
+MESSAGES_PER_FILE = 500_000
+
 
 @dataclass(frozen=True)
 class Pacing:
-    """When a streaming job takes its next batch.
+    """When a streaming job stores what has come.
 
-    ``batch_size`` limits a batch, in messages from Kafka and in files from a folder. Whatever is
-    waiting is flushed after ``flush_seconds`` at the latest. With ``drain`` the job works off what
-    is there at its start and then stops; without, it runs until it is stopped.
+    Once ``batch_size`` messages are waiting they are stored at once, and fewer after at most
+    ``flush_seconds``. A backlog is worked off in batches whose size the topics bound. With
+    ``drain`` the job stops after what was there at its start; without, it runs until it is stopped.
     """
 
     batch_size: int | None = None
     flush_seconds: int = 15
     drain: bool = True
 
+    @property
+    def poll_seconds(self) -> int:
+        """How often a running job looks for messages."""
+        return 1 if self.batch_size else self.flush_seconds
+
 
 class Topics(Protocol):
     """Where producers put messages and ingest gets them."""
 
     names: TopicNames
+    # Whether the stream itself holds messages back until a batch is full or due.
+    fills_batches: bool
 
     def stream(self, spark: SparkSession, pacing: Pacing) -> DataFrame:
         """The messages of both topics from the earliest, with the columns of ``MESSAGE``."""
 
-    def poll_seconds(self, pacing: Pacing) -> int:
-        """How often a running job should ask for a batch."""
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The messages that the topics still hold, as a batch."""
 
     def publish(self, messages: DataFrame) -> None:
         """Send rows of ``topic`` and ``payload`` as messages without a key."""
@@ -45,44 +56,56 @@ class Topics(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopics:
-    """Messages as Parquet files, in a sub-folder per topic. One producer writes at a time."""
+    """Messages as Parquet files, in a sub-folder per topic. One producer writes at a time.
+
+    A batch of the stream takes whole files, up to ``bytes_per_core`` for each of the session's.
+    """
 
     folder: str
     names: TopicNames = TopicNames()
+    bytes_per_core: int = 32 * 2**20
+    fills_batches = False
 
     def stream(self, spark: SparkSession, pacing: Pacing = Pacing()) -> DataFrame:
         """The messages as a stream, oldest file first."""
         reader = spark.readStream.schema(_STORED_MESSAGE)
-        if pacing.batch_size:
-            reader = reader.option("maxFilesPerTrigger", pacing.batch_size)
+        reader = reader.option("maxBytesPerTrigger", self.bytes_per_core * task_count(spark))
         return reader.parquet(self.folder).select(*MESSAGE)
 
-    def poll_seconds(self, pacing: Pacing) -> int:
-        """A folder cannot hold a batch back until it is full, so it is asked once per flush."""
-        return pacing.flush_seconds
-
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages as a batch."""
         return spark.read.schema(_STORED_MESSAGE).parquet(self.folder).select(*MESSAGE)
 
     def publish(self, messages: DataFrame) -> None:
         """Store new messages. Each writing task is a partition and numbers its own offsets."""
-        spark = messages.sparkSession
-        first_offset = 0
-        if files.exists(spark, self.folder):
-            first_offset = self.read(spark).agg(F.max("offset_no") + 1).first()[0] or 0
         # The lower 33 bits of Spark's row id count the rows of a task.
         row_in_task = F.monotonically_increasing_id() % 2**33
         positions = {
             "partition_no": F.spark_partition_id(),
-            "offset_no": row_in_task + first_offset,
+            "offset_no": row_in_task + self._next_offset(messages.sparkSession),
             "arrived_at": utc_literal(datetime.now(timezone.utc)),
         }
         self.deliver(messages.withColumns(positions))
 
     def deliver(self, messages: DataFrame) -> None:
         """Store recorded messages, which keep their positions and arrival times."""
-        messages.select(*MESSAGE).write.mode("append").partitionBy("topic").parquet(self.folder)
+        writer = messages.select(*MESSAGE).write.option("maxRecordsPerFile", MESSAGES_PER_FILE)
+        writer.mode("append").partitionBy("topic").parquet(self.folder)
+
+    def _next_offset(self, spark: SparkSession) -> int:
+        """An offset above all stored ones.
+
+        It is noted in a small file, so that only the files written since have to be read next time.
+        """
+        note, offset, since = f"{self.folder}/_next_offset", 0, 0
+        if files.exists(spark, note) and (noted := files.read_text(spark, note)):
+            offset, since = int(noted), files.modified_millis(spark, note)
+        if files.exists(spark, self.folder):
+            is_newer = F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(since))
+            newer = spark.read.schema(_STORED_MESSAGE).parquet(self.folder).where(is_newer)
+            offset = newer.agg(F.greatest(F.max("offset_no") + 1, F.lit(offset))).first()[0]
+        files.write_text(spark, note, str(offset))
+        return offset
 
 
 # The folder column comes last, or a stream that starts on an empty folder mixes up its columns.

@@ -56,11 +56,13 @@ def window_figures(
     )
 
 
-def monitor_errors(responses: DataFrame, lake: Lake) -> StreamJob:
+def monitor_errors(
+    responses: DataFrame, lake: Lake, state_partitions: int = STATE_PARTITIONS
+) -> StreamJob:
     """The job that upserts the windows that each batch changes.
 
     There is no watermark, so late responses still count. The state is three numbers per window and
-    model; it grows with time, not with traffic.
+    model; it grows with time, not with traffic. ``state_partitions`` is fixed by the first run.
     """
     table = error_windows_table(lake)
 
@@ -68,5 +70,5 @@ def monitor_errors(responses: DataFrame, lake: Lake) -> StreamJob:
         table.upsert(batch.rows, ["window_start", "model"])
 
     figures = window_figures(responses).withColumn("day", F.col("window_start").cast("date"))
-    settings = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)}
     return StreamJob(figures, store, lake.checkpoint("error_windows"), "update", settings)

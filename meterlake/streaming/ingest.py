@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from functools import partial
-from threading import Event
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import replace
+from functools import partial, reduce
+from threading import Event, RLock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.operators.validation import check
 from meterlake.schemas import POSITION, TopicNames
 from meterlake.session import task_count
 from meterlake.sources.lake import Lake
-from meterlake.sources.tables import write_together
+from meterlake.sources.tables import FolderTable, no_rows, write_together
 from meterlake.sources.topics import Pacing, Topics
-from meterlake.streaming.job import Batch, StreamJob
+from meterlake.streaming.job import Batch, StreamJob, watch
 
 
 def run_ingest(
@@ -29,33 +34,118 @@ def run_ingest(
     ``pacing`` sets the batch size and the flush interval, and whether to return once the topics are
     used up. Otherwise the service runs until ``stop`` is set, and writes what is pending first.
     """
-    ingest(topics.stream(lake.spark, pacing), lake, topics.names, run_no).run(topics, pacing, stop)
+    if pacing.drain:
+        BronzeWriter(lake).flush()
+        ingest(topics.stream(lake.spark, pacing), lake, topics.names, run_no).drain()
+    else:
+        with running_ingest(topics, lake, pacing, run_no) as query:
+            watch(query, (stop or Event()).wait)
 
 
-def checked_stream(messages: DataFrame, topics: TopicNames = TopicNames()) -> DataFrame:
-    """Check the messages on all cores, however few or uneven the source's partitions are.
+@contextmanager
+def running_ingest(
+    topics: Topics, lake: Lake, pacing: Pacing, run_no: int | None = None
+) -> Iterator[StreamingQuery]:
+    """Ingest in the background during the block, and store all that is pending at its end.
 
-    Moving a message costs far less than decoding it.
+    A full batch is stored at once, and a partial one when the flush interval is due.
     """
-    return check(messages.repartition(task_count(messages.sparkSession), *POSITION), topics)
+    pacing = replace(pacing, drain=False)
+    writer = BronzeWriter(lake, run_no, None if topics.fills_batches else pacing.batch_size)
+    writer.flush()
+    query = writer.job(topics.stream(lake.spark, pacing), topics.names).start(pacing.poll_seconds)
+    stopping = Event()
+
+    def flush_by_time() -> None:
+        try:
+            while not stopping.wait(pacing.flush_seconds):
+                writer.flush()
+        finally:
+            query.stop()
+
+    with ThreadPoolExecutor(1) as pool:
+        clock = pool.submit(flush_by_time)
+        try:
+            yield query
+        finally:
+            stopping.set()
+    clock.result()
+    run_ingest(topics, lake, replace(pacing, drain=True), run_no)
 
 
 def ingest(
     messages: DataFrame, lake: Lake, topics: TopicNames = TopicNames(), run_no: int | None = None
 ) -> StreamJob:
-    """The job that stores each message in Bronze prompts, Bronze responses or the rejects.
+    """The job that stores each batch of messages as it comes. Rows are labelled with ``run_no``."""
+    return BronzeWriter(lake, run_no).job(messages, topics)
+
+
+class BronzeWriter:
+    """Puts each checked message in Bronze prompts, Bronze responses or the rejects.
 
-    A replayed batch skips the positions that are stored already. Bronze therefore needs no commit
-    log and stays plain Parquet, which backfills, compaction and other readers can share. Rows are
-    labelled with ``run_no``.
+    Until there are ``batch_size`` messages, they wait in a table of the lake, where they outlast a
+    crash. After a restart, the first write skips the positions that are stored already. Bronze thus
+    needs no commit log and stays plain Parquet, which backfills and compaction can share.
     """
 
-    def store(batch: Batch) -> None:
-        labelled = batch.rows.withColumn("run_no", F.lit(run_no).cast("int"))
-        writes = (
-            partial(batch.append, table, labelled.where(F.col("store") == name), list(POSITION))
-            for name, table in lake.stores().items()
-        )
-        write_together(labelled.sparkSession, *writes)
+    def __init__(self, lake: Lake, run_no: int | None = None, batch_size: int | None = None):
+        self._lake = lake
+        self._run_no = run_no
+        self._batch_size = batch_size or 1
+        self._waiting = 0
+        self._may_repeat = True
+        self._lock = RLock()
+
+    def job(self, messages: DataFrame, topics: TopicNames) -> StreamJob:
+        """The job over a stream of messages.
+
+        Payloads are checked where the source reads them. They are shuffled only if a batch has too
+        few partitions for the cores, since moving a message costs far less than decoding it.
+        """
 
-    return StreamJob(checked_stream(messages, topics), store, lake.checkpoint("ingest"))
+        def check_batch(batch: DataFrame) -> DataFrame:
+            cores = task_count(batch.sparkSession)
+            if batch.rdd.getNumPartitions() < cores:
+                batch = batch.repartition(cores, *POSITION)
+            return check(batch, topics).withColumn("run_no", F.lit(self._run_no).cast("int"))
+
+        return StreamJob(messages, self._take, self._lake.checkpoint("ingest"), prepare=check_batch)
+
+    def flush(self, *checked: DataFrame) -> None:
+        """Store the waiting messages, also those of an earlier run, and any given ones."""
+        waiting = self._lake.waiting
+        with self._lock:
+            held = [waiting.read()] if waiting.stored_days() else []
+            if parts := [rows.select(*waiting.schema) for rows in (*held, *checked)]:
+                rows = reduce(DataFrame.union, parts)
+                stores = self._lake.stores().items()
+                writes = (partial(self._append, rows, *store) for store in stores)
+                write_together(rows.sparkSession, *writes)
+                self._may_repeat = False
+            if held:
+                waiting.overwrite(no_rows(waiting.spark, waiting.schema))
+            self._waiting = 0
+
+    def _take(self, batch: Batch) -> None:
+        with self._lock:
+            self._may_repeat |= batch.may_be_replay
+            self._waiting += batch.size
+            if self._waiting >= self._batch_size:
+                self.flush(batch.rows)
+            else:
+                self._lake.waiting.append(self._only_stored_columns(batch.rows))
+
+    def _append(self, checked: DataFrame, store: str, table: FolderTable) -> None:
+        rows = checked.where(F.col("store") == store)
+        if self._may_repeat:
+            table.append_missing(rows, list(POSITION))
+        else:
+            table.append(rows)
+
+    def _only_stored_columns(self, checked: DataFrame) -> DataFrame:
+        """No field of a rejected message is kept, not even while it waits."""
+        parts = (
+            checked.where(F.col("store") == store).select("store", *table.schema)
+            for store, table in self._lake.stores().items()
+        )
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

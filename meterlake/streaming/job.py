@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from threading import Event
 from typing import NamedTuple
@@ -13,20 +13,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.session import cached, session_settings
-from meterlake.sources.tables import FolderTable
-from meterlake.sources.topics import Pacing, Topics
+from meterlake.sources.tables import Folder, FolderTable
+from meterlake.sources.topics import Pacing
 
 log = logging.getLogger(__name__)
 
+# A stream with state turns adaptive execution off, but the work on each batch needs it.
+_BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
+
 
 class Batch(NamedTuple):
-    """The rows of a micro-batch, cached, and its number.
+    """The rows of a micro-batch, cached, how many they are, and its number.
 
     After a stop, Spark repeats the last unfinished batch under the same number. That can only be
     the first batch of a run, which ``may_be_replay`` marks, so later ones need no precautions.
     """
 
     rows: DataFrame
+    size: int
     number: int
     may_be_replay: bool
 
@@ -41,9 +45,9 @@ class Batch(NamedTuple):
         else:
             table.append(self.numbered(rows))
 
-    def logged_before(self, table: FolderTable, days: Iterable[str]) -> DataFrame:
-        """What earlier batches appended under some days, without any attempt at this one."""
-        return table.read_days(days).where(F.col("batch_no") < self.number)
+    def logged_before(self, table: FolderTable, folders: Collection[Folder]) -> DataFrame:
+        """What earlier batches appended to some folders, without any attempt at this one."""
+        return table.read_folders(folders).where(F.col("batch_no") < self.number)
 
     def is_merged_into(self, stored: DataFrame) -> bool:
         """Whether an earlier attempt at this batch has already rewritten these numbered rows."""
@@ -52,13 +56,17 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what to do with each of its batches, and where it keeps its position."""
+    """A stream, what to do with each of its batches, and where it keeps its position.
+
+    ``prepare`` is applied to a batch before it is cached.
+    """
 
     stream: DataFrame
     handle: Callable[[Batch], None]
     checkpoint: str
     output_mode: str = "append"
     settings: Mapping[str, str] = field(default_factory=dict)
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def drain(self) -> None:
         """Work off everything that is available now, then return."""
@@ -68,21 +76,18 @@ class StreamJob:
         """Run in the background, looking for a new batch every ``poll_seconds``."""
         return self._start(processingTime=f"{poll_seconds} seconds")
 
-    def run(self, topics: Topics, pacing: Pacing, stop: Event | None = None) -> None:
-        """Drain, or run at the pace that suits the topics until ``stop`` is set."""
+    def run(self, pacing: Pacing, stop: Event | None = None) -> None:
+        """Drain, or run at the given pace until ``stop`` is set."""
         if pacing.drain:
             self.drain()
         else:
-            self.run_until((stop or Event()).wait, topics.poll_seconds(pacing))
+            self.run_until((stop or Event()).wait, pacing.poll_seconds)
 
     def run_until(self, wait_for_stop: Callable[[float], bool], poll_seconds: int = 15) -> None:
         """Run until ``wait_for_stop(seconds)`` returns true, then write what is still pending."""
         query = self.start(poll_seconds)
         try:
-            while not wait_for_stop(0.5):
-                if not query.isActive:
-                    query.awaitTermination()
-                    break
+            watch(query, wait_for_stop)
         finally:
             query.stop()
         self.drain()
@@ -92,13 +97,22 @@ class StreamJob:
 
         def handle_batch(rows: DataFrame, number: int) -> None:
             nonlocal first
-            with cached(rows):
+            rows = self.prepare(rows) if self.prepare else rows
+            with session_settings(rows.sparkSession, _BATCH_SETTINGS), cached(rows):
                 row_count = rows.count()
                 if row_count:
-                    self.handle(Batch(rows, number, may_be_replay=first))
+                    self.handle(Batch(rows, row_count, number, may_be_replay=first))
             first = False
             log.info("%s: stored batch %d of %d rows.", self.checkpoint, number, row_count)
 
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(handle_batch)
         with session_settings(self.stream.sparkSession, self.settings):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+
+
+def watch(query: StreamingQuery, wait_for_stop: Callable[[float], bool]) -> None:
+    """Wait until ``wait_for_stop(seconds)`` returns true or the query ends. Raises its failure."""
+    while query.isActive:
+        if wait_for_stop(0.5):
+            return
+    query.awaitTermination()

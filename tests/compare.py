@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -36,6 +36,19 @@ def data_files(folder: Path | str) -> set[str]:
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
 
 
+@contextmanager
+def out_of_reach(folder: str, names: set[str]):
+    """Damage some files for a while, so that reading them fails. They must not be replaced."""
+    contents = {Path(folder, name): Path(folder, name).read_bytes() for name in names}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"damaged for the test")
+    yield
+    for path, content in contents.items():
+        assert path.read_bytes() == b"damaged for the test"
+        path.write_bytes(content)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as plain tuples."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

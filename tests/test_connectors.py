@@ -17,12 +17,14 @@ from meterlake.operators.encoding import call_messages
 from meterlake.plans.maintenance import backfill
 from meterlake.plans.transform import transform
 from meterlake.schemas import ARRIVAL, CALL_LOG, POSITION, TopicNames
+from meterlake.session import task_count
+from meterlake.sources.files import s3_options
 from meterlake.sources.kafka import KafkaTopics
 from meterlake.sources.object_store import ObjectStore
 from meterlake.sources.topics import FolderTopics, Pacing
 from meterlake.streaming.ingest import ingest
-from tests.builders import WORKED_GOLD, call, frame, worked_example
-from tests.compare import assert_rows, data_files
+from tests.builders import WORKED_GOLD, call, frame, message, messages, worked_example
+from tests.compare import assert_rows, data_files, out_of_reach
 
 
 def stand_in_for_kafka(folder):
@@ -83,16 +85,19 @@ def test_calls_go_through_the_kafka_connector_into_bronze(spark, lake, tmp_path,
     delivery = {"kafka.acks": "all", "kafka.linger.ms": "10", "kafka.retries": "5"}
     subscription = {"subscribe": "asks,answers", "startingoffsets": "earliest"}
     assert json.loads((tmp_path / "writer.json").read_text()) == brokers | delivery
-    assert json.loads((tmp_path / "reader.json").read_text()) == brokers | subscription
+    cores = task_count(spark)
+    sizing = {"minpartitions": str(cores), "maxoffsetspertrigger": str(cores * 500_000)}
+    assert json.loads((tmp_path / "reader.json").read_text()) == brokers | subscription | sizing
 
 
 def test_a_running_job_gets_a_batch_from_kafka_when_it_is_full_or_due():
     topics = KafkaTopics("broker.invalid:9092")
 
-    running = topics.reader_options(Pacing(batch_size=50, drain=False))
-    draining = topics.reader_options(Pacing(batch_size=50))
+    running = topics.reader_options(Pacing(batch_size=50, drain=False), cores=2)
+    draining = topics.reader_options(Pacing(batch_size=50), cores=2)
 
-    assert running["minOffsetsPerTrigger"] == running["maxOffsetsPerTrigger"] == "50"
+    assert running["minOffsetsPerTrigger"] == "50"
+    assert running["maxOffsetsPerTrigger"] == draining["maxOffsetsPerTrigger"] == "1000000"
     assert running["maxTriggerDelay"] == "15s"
     assert "minOffsetsPerTrigger" not in draining
 
@@ -106,6 +111,27 @@ def test_messages_published_to_a_folder_never_share_a_position(spark, tmp_path):
     assert topics.read(spark).select(*POSITION).distinct().count() == 120
 
 
+def test_publishing_finds_the_next_offset_without_reading_old_messages(spark, tmp_path):
+    topics = FolderTopics(str(tmp_path / "topics"))
+    one = call_messages(frame(spark, [call(finished_at=None)], CALL_LOG))
+    topics.deliver(messages(spark, [message(None, 70)]))
+    old = data_files(topics.folder)
+    topics.publish(one)
+
+    with out_of_reach(topics.folder, old):
+        topics.publish(one.limit(0))
+        topics.publish(one)
+
+    assert_rows(topics.read(spark).select("offset_no"), [(70,), (71,), (72,)])
+
+
+def test_tasks_reach_a_bucket_with_the_sessions_settings():
+    settings = {"fs.s3a.endpoint": "store.invalid:9000", "fs.s3a.connection.ssl.enabled": "false"}
+
+    assert s3_options(settings.get) == {"endpoint_override": "store.invalid:9000", "scheme": "http"}
+    assert s3_options({}.get) == {"scheme": "https"}
+
+
 def test_object_store_settings_are_scoped_to_the_bucket():
     # The keys are made up for the test.
     store = ObjectStore("usage", "http://store.invalid:9000", "made-up-id", "made-up-secret")
