@@ -33,7 +33,7 @@ def stream_late_drops(
     lateness: timedelta = daily_close.ALLOWED_LATENESS,
     batches: int = 3,
 ) -> DataFrame:
-    """The Gold published at each day's close, with the events that came too late for it."""
+    """The Gold published at each day's close, and what became of every accepted event."""
     close = daily_close.DailyClose(new_lake(spark), lateness)
     close.job(Archive(spark, folder).replay_messages(batches)).drain()
     return close.report()

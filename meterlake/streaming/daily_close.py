@@ -3,53 +3,63 @@
 A day closes when the arrival clock passes its end by the allowed lateness. The clock is the latest
 arrival time seen, not an event-time watermark, which one sender with a wrong clock could push weeks
 ahead. Only the events of open days, and of the last closed one, are kept.
+
+Every accepted event is at all times exactly one of these: published, diverted with a reason, or
+pending in an open day.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.times import interval
-from meterlake.operators.events import TIMED_EVENT, Events, with_event_time
+from meterlake.operators.events import TIMED_EVENT, with_event_time
 from meterlake.operators.gold import DAY_AND_MODEL, model_daily
-from meterlake.operators.sessions import counted_sessions
-from meterlake.operators.validation import accepted
-from meterlake.schemas import GOLD, POSITION, TopicNames
-from meterlake.session import cached
+from meterlake.operators.skew import COPIES, lookup
+from meterlake.operators.validation import accepted, check
+from meterlake.schemas import GOLD, METRICS, POSITION, PROMPTS, RESPONSES, TopicNames
 from meterlake.sources import files
 from meterlake.sources.lake import Lake
 from meterlake.sources.tables import write_together
-from meterlake.streaming.ingest import checked_stream
+from meterlake.sources.workspace import scratch
 from meterlake.streaming.job import Batch, StreamJob
 
 ALLOWED_LATENESS = timedelta(hours=6)
+REASONS = ("late", "early", "unreadable", "prompt_closed", "no_prompt")
 
 _EVENT = {
     **TIMED_EVENT,
     **POSITION,
     "arrived_at": "timestamp_ntz",
     "arrival_date": "date",
+    # The first day that was still open when the event came.
+    "first_open_day": "date",
     "day": "date",
 }
 _DIVERTED_EVENT = {**_EVENT, "reason": "string"}
+_EVENT_COUNT = {"day": "date", "model": "string", "published_events": "bigint"}
 _ONE_DAY = timedelta(days=1)
 
 
 class DailyClose:
-    """The job and its tables: the ``published`` Gold and the ``diverted`` events.
+    """The job and its tables: the ``published`` Gold, and the ``diverted`` and ``pending`` events.
 
-    An event is diverted as ``late`` if its day had closed when it came, as ``early`` if it is dated
-    more than the allowed lateness after its arrival, and as ``unreadable`` if its time is. A day's
-    figures pair the events of that day and of its two neighbours that came before it closed.
+    On arrival, an event is diverted as ``late`` if its day has closed, as ``early`` if it is dated
+    more than the allowed lateness ahead, and as ``unreadable`` if its time is. A prompt and a
+    response pair if they lie at most a day apart and both came before the earlier day closed. When
+    its own day closes, a prompt without a pair is published as unanswered. A response without one
+    is diverted, as ``prompt_closed`` if its prompt closed with the day before, else ``no_prompt``.
     """
 
     def __init__(self, lake: Lake, lateness: timedelta = ALLOWED_LATENESS):
         self.published = lake.table("closed/model_daily", GOLD, "day")
         self.diverted = lake.table("closed/diverted", _DIVERTED_EVENT, "arrival_date")
         self.pending = lake.table("closed/pending", _EVENT, "day")
+        self._event_counts = lake.table("closed/event_counts", _EVENT_COUNT, "day")
         self._lake = lake
         self._lateness = lateness
         # An empty file, named for the first day still open, after each time that days were closed.
@@ -57,68 +67,118 @@ class DailyClose:
 
     def job(self, messages: DataFrame, topics: TopicNames = TopicNames()) -> StreamJob:
         """The job over a stream of messages."""
-        events = with_event_time(accepted(checked_stream(messages, topics)))
-        events = events.withColumn("day", F.col("event_ts").cast("date")).select(*_EVENT)
-        return StreamJob(events, self._store, self._lake.checkpoint("daily_close"))
+        metrics = {name: F.when(F.col("kind") == RESPONSES, F.col(name)) for name in METRICS}
+        days = {
+            "day": F.col("event_ts").cast("date"),
+            "first_open_day": (F.col("arrived_at") - interval(self._lateness)).cast("date"),
+        }
+        events = with_event_time(accepted(check(messages, topics))).withColumns(metrics | days)
+        return StreamJob(events.select(*_EVENT), self._store, self._lake.checkpoint("daily_close"))
 
     def report(self) -> DataFrame:
-        """The published Gold with its ``late_events``. Where all came late, figures are null."""
-        late = self.diverted.read_or_empty().where("reason = 'late'")
-        late = late.groupBy(*DAY_AND_MODEL).agg(F.count("*").alias("late_events"))
-        both = self.published.read_or_empty().join(late, list(DAY_AND_MODEL), "full")
-        return both.fillna({"late_events": 0})
+        """The published Gold, and what became of the events that name each day and model.
+
+        There is a count of ``published_events``, of ``pending_events`` and of those diverted for
+        each reason, and the cost of the pending and of the diverted responses. Gold's figures are
+        null where nothing was published, and ``day`` is null for unreadable times.
+        """
+        first_open = self._first_open_day().isoformat()
+        pending = self.pending.read_or_empty().where(F.col("day") >= first_open)
+        pending = pending.withColumn("reason", F.lit("pending"))
+        tallies = {
+            **{f"{why}_events": f"count_if(reason = '{why}')" for why in ("pending", *REASONS)},
+            "pending_usd": "sum(if(reason = 'pending', total_cost_usd, 0))",
+            "diverted_usd": "sum(if(reason != 'pending', total_cost_usd, 0))",
+        }
+        others = self.diverted.read_or_empty().unionByName(pending).groupBy(*DAY_AND_MODEL)
+        others = others.agg(*(F.expr(tally).alias(name) for name, tally in tallies.items()))
+        parts = (self.published.read_or_empty(), self._event_counts.read_or_empty(), others)
+        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        figures = (F.max(name).alias(name) for name in stacked.columns if name not in DAY_AND_MODEL)
+        merged = stacked.groupBy(*DAY_AND_MODEL).agg(*figures)
+        return merged.fillna(0, ["published_events", *tallies])
 
     def _store(self, batch: Batch) -> None:
         was_open = self._first_open_day(before_batch=batch.number)
-        events = batch.rows.withColumn("reason", self._reason_to_divert(was_open))
+        first_open = F.greatest("first_open_day", F.lit(was_open.isoformat()).cast("date"))
+        reason = (
+            F.when(F.col("day").isNull(), "unreadable")
+            .when(F.col("day") < first_open, "late")
+            .when(F.col("event_ts") > F.col("arrived_at") + interval(self._lateness), "early")
+        )
+        events = batch.rows.withColumns({"first_open_day": first_open, "reason": reason})
         write_together(
             events.sparkSession,
             lambda: batch.append(self.diverted, events.where("reason IS NOT NULL"), list(POSITION)),
             lambda: batch.append(self.pending, events.where("reason IS NULL"), list(POSITION)),
         )
 
-        is_open = batch.rows.agg(F.max(self._open_at_arrival())).first()[0]
-        if is_open is None or is_open <= was_open:
+        is_open = events.agg(F.max("first_open_day")).first()[0]
+        if is_open == was_open:
             return
-        if self._first_open_day(before_batch=batch.number + 1) < is_open:
+        if self._first_open_day() < is_open:
             self._publish(was_open, is_open)
             files.write_text(self._lake.spark, f"{self._progress}/{is_open}_{batch.number}")
         keep_from = (is_open - _ONE_DAY).isoformat()
         self.pending.empty_folders([(d,) for d in self.pending.stored_days() if d < keep_from])
 
-    def _first_open_day(self, before_batch: int) -> date:
+    def _first_open_day(self, before_batch: float = float("inf")) -> date:
         marks = (name.split("_") for name in files.entries(self._lake.spark, self._progress))
         days = (date.fromisoformat(day) for day, number in marks if int(number) < before_batch)
         return max(days, default=date.min)
 
-    def _open_at_arrival(self) -> Column:
-        """The first day that is still open at the moment when an event arrives."""
-        return (F.col("arrived_at") - interval(self._lateness)).cast("date")
-
-    def _reason_to_divert(self, first_open: date) -> Column:
-        first_open = F.greatest(self._open_at_arrival(), F.lit(first_open.isoformat()).cast("date"))
-        return (
-            F.when(F.col("day").isNull(), "unreadable")
-            .when(F.col("day") < first_open, "late")
-            .when(F.col("event_ts") > F.col("arrived_at") + interval(self._lateness), "early")
-        )
-
     def _publish(self, first: date, end: date) -> None:
-        """Publish the days from ``first`` up to ``end``, each from what was known at its close.
-
-        An event is given to each day that may use it, under an id that begins with that day.
-        """
+        """Close the days from ``first`` up to ``end``, each with what was known at its close."""
         if not any(str(first) <= day < str(end) for day in self.pending.stored_days()):
             return
-        closing = F.col("closing_day")
-        known = (
-            self.pending.read()
-            .withColumn("closing_day", F.expr("explode(sequence(day - 1, day + 1))"))
-            .where((closing >= first.isoformat()) & (closing < end.isoformat()))
-            .where(closing >= self._open_at_arrival())
-            .withColumn("prompt_id", F.concat(closing.cast("string"), "prompt_id"))
+        with scratch(self._lake.spark) as stage:
+            closed = stage(_with_pairs(self.pending.read(), first, end))
+            counted = closed.where("reason IS NULL")
+            gold = stage(model_daily(counted.select("day", *METRICS, F.inline("sessions"))))
+            counts = counted.groupBy(*DAY_AND_MODEL).agg(F.count("*").alias("published_events"))
+            unpaired = closed.where("reason IS NOT NULL")
+            write_together(
+                self._lake.spark,
+                lambda: self.published.append_missing(gold, DAY_AND_MODEL),
+                lambda: self._event_counts.append_missing(counts, DAY_AND_MODEL),
+                lambda: self.diverted.append_missing(unpaired, list(POSITION)),
+            )
+
+
+def _with_pairs(pending: DataFrame, first: date, end: date) -> DataFrame:
+    """The events of the closing days, each with its ``sessions`` or its ``reason`` to be diverted.
+
+    Sessions are counts per model of the prompt. The possible partners of a call are counted first,
+    so the pairs of a much repeated id are never spelled out.
+    """
+
+    def closes(day: str) -> str:
+        return f"{day} >= DATE'{first}' AND {day} < DATE'{end}'"
+
+    partners = (
+        pending.selectExpr("*", "explode(sequence(day - 1, day + 1)) AS closing")
+        .where(f"{closes('closing')} AND closing >= first_open_day")
+        .groupBy(
+            F.expr(f"concat(closing, kind != '{PROMPTS}', prompt_id) AS call"),
+            F.expr(f"if(kind = '{PROMPTS}', model, NULL) AS model"),
+            F.expr("day < closing AS is_closed"),
+        )
+        .agg(F.count("*").alias(COPIES))
+        .groupBy("call")
+        .agg(F.collect_list(F.struct("model", COPIES, "is_closed")).alias("partners"))
+    )
+    events = pending.where(closes("day"))
+    events = events.selectExpr("*", f"concat(day, kind = '{PROMPTS}', prompt_id) AS call")
+    pairs = "filter(nvl(partners, array()), p -> NOT p.is_closed OR first_open_day < day)"
+    is_prompt, is_paired = F.col("kind") == PROMPTS, F.size("pairs") > 0
+    unanswered = F.expr(f"array(struct(model, 1L AS {COPIES}, false AS is_closed))")
+    why = F.when(F.col("partners").isNull(), "no_prompt").otherwise("prompt_closed")
+    return (
+        lookup(events, partners, "call")
+        .withColumn("pairs", F.expr(pairs))
+        .select(
+            *_EVENT,
+            F.when(~is_prompt, F.col("pairs")).when(~is_paired, unanswered).alias("sessions"),
+            F.when(~is_prompt & ~is_paired, why).alias("reason"),
         )
-        sessions = counted_sessions(Events.unstack(known))
-        own_day = F.col("prompt_id").startswith(F.col("day").cast("string"))
-        with cached(model_daily(sessions.where(own_day))) as gold:
-            self.published.append_missing(gold, DAY_AND_MODEL)
+    )
