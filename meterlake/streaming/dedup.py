@@ -2,37 +2,40 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import parse_event_time
-from meterlake.schemas import CALLER, METRICS
+from meterlake.functions.times import hour_folders, utc_literal
+from meterlake.operators.events import with_event_time
+from meterlake.schemas import CALLER, EVENT_HOUR, METRICS
 from meterlake.sources.lake import Lake
 from meterlake.sources.tables import FolderTable
 from meterlake.streaming.job import Batch, StreamJob
 
 # Rows that agree in all of these are copies of one response. A real second response differs.
 RESPONSE_IDENTITY = {"prompt_id": "string", "ts": "string", **CALLER, **METRICS}
-# The folder of the responses whose time is unreadable.
-UNDATED = "1970-01-01"
+# The hour under which responses with an unreadable time are filed.
+UNDATED = datetime(1970, 1, 1)
 
 
 def unique_responses_table(lake: Lake) -> FolderTable:
-    """Each response once, by the day of its time. Copies share a time and so a folder."""
-    return lake.table("live/unique_responses", {**RESPONSE_IDENTITY, "day": "date"}, "day")
+    """Each response once, by the hour of its time. Copies share a time and so a folder."""
+    return lake.table("live/unique_responses", {**RESPONSE_IDENTITY, **EVENT_HOUR}, *EVENT_HOUR)
 
 
 def deduplicate_responses(responses: DataFrame, lake: Lake) -> StreamJob:
     """The job that stores each response when it is first seen.
 
     A copy may come any time later, so no watermark could ever release streaming state. The output
-    table serves as the memory instead: a batch is compared with the days that it touches.
+    table serves as the memory instead: a batch is compared with the hours that it touches.
     """
     table = unique_responses_table(lake)
-    day = F.coalesce(parse_event_time(F.col("ts")).cast("date"), F.lit(UNDATED).cast("date"))
 
     def store(batch: Batch) -> None:
         table.append_missing(batch.rows.distinct(), list(RESPONSE_IDENTITY))
 
-    dated = responses.select(*RESPONSE_IDENTITY, day.alias("day"))
-    return StreamJob(dated, store, lake.checkpoint("unique_responses"))
+    folders = hour_folders(F.coalesce("event_ts", utc_literal(UNDATED)))
+    filed = with_event_time(responses).withColumns(folders).select(*table.schema)
+    return StreamJob(filed, store, lake.checkpoint("unique_responses"))

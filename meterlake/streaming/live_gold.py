@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators.events import TIMED_EVENT, Events, readable
@@ -10,12 +10,12 @@ from meterlake.operators.gold import add_up, latency_histogram, summarize
 from meterlake.operators.matching import probable_matches
 from meterlake.operators.sessions import counted_sessions
 from meterlake.operators.skew import COPIES
-from meterlake.operators.validation import accepted
-from meterlake.schemas import GOLD, POSITION, TopicNames
+from meterlake.operators.validation import accepted, check
+from meterlake.schemas import GOLD, POSITION, PROMPTS, RESPONSES, TopicNames
 from meterlake.sources.lake import Lake
 from meterlake.sources.tables import FolderTable, write_together
 from meterlake.sources.workspace import scratch
-from meterlake.streaming.ingest import checked_stream
+from meterlake.streaming.indexed_log import IndexedLog, log_folders
 from meterlake.streaming.job import Batch, StreamJob
 
 _CELL = {"day": "date", "model": "string", "latency_ms": "bigint"}
@@ -27,8 +27,10 @@ _HISTOGRAM = {
     "batch_no": "bigint",
 }
 _EVENT = {name: to for name, to in TIMED_EVENT.items() if name not in ("user_id", "team")}
-_ARRIVED_EVENT = {**_EVENT, **POSITION, "arrival_date": "date"}
-_LOGGED_EVENT = {**_ARRIVED_EVENT, "batch_no": "bigint"}
+
+# The three parts of a batch's change: its prompts with all responses, earlier prompts with its
+# responses, and the earlier prompts that now count as unanswered no more.
+_ASKED, _ANSWERED, _TAKEN_BACK = "p", "r", "-"
 
 
 def live_gold_table(lake: Lake) -> FolderTable:
@@ -41,48 +43,77 @@ def keep_gold_current(
 ) -> StreamJob:
     """The job after each of whose batches live Gold equals Gold over all events accepted so far.
 
-    An exact p95 cannot be updated, but a histogram of latencies can. Each batch adds what the
-    calls that it touches contribute now and takes back what they contributed before. Only the
-    changed days of the histogram and of Gold are rewritten, and no session is stored.
+    An exact p95 cannot be updated, but a histogram of latencies can. Each batch adds the sessions
+    that its events form, and takes back the prompts that it answers. It reads only the logged
+    partners of its own events, and rewrites only the changed days of the histogram and of Gold.
     """
-    event_log = lake.table("live/gold_events", _LOGGED_EVENT, "arrival_date")
+    event_log = IndexedLog.open(lake, "live/gold_events", {**_EVENT, **POSITION}, ["prompt_id"])
     histogram = lake.table("live/latency_histogram", _HISTOGRAM, "day")
     gold = live_gold_table(lake)
 
-    def update_figures(batch: Batch, logged: DataFrame) -> None:
+    def update_figures(batch: Batch, calls: DataFrame) -> None:
         with scratch(lake.spark) as stage:
-            known = probable_matches(logged, batch.rows, ["prompt_id"])
-            touched = known.unionByName(batch.numbered(batch.rows))
-            touched = stage(touched.select(*_EVENT, "batch_no"))
-            change = stage(_histogram_change(touched, F.col("batch_no") == batch.number))
+            wanted = stage(_wanted_partners(batch.rows, calls))
+            logged = event_log.earlier(batch, wanted, "folders")
+            partners = probable_matches(logged, wanted, ["prompt_id"])
+            partners = partners.join(wanted.drop("folders"), ["prompt_id", "kind"])
+            change = stage(_histogram_change(stage(_by_part(batch.rows, partners))))
             days = histogram.days_of(change)
             _apply_change(histogram, batch, change, days)
         emptied = [(day,) for day in days.difference(histogram.stored_days())]
         gold.overwrite_folders(summarize(histogram.read_days(days)), emptied)
 
-    def store(batch: Batch) -> None:
-        logged = batch.logged_before(event_log, event_log.stored_days())
+    def store(batch: Batch, calls: DataFrame) -> None:
         write_together(
             lake.spark,
-            lambda: update_figures(batch, logged),
-            lambda: batch.append(event_log, batch.rows, list(POSITION)),
+            lambda: update_figures(batch, calls),
+            lambda: batch.append(event_log.table, batch.rows, list(POSITION)),
         )
 
-    events = readable(accepted(checked_stream(messages, topics))).select(*_ARRIVED_EVENT)
-    return StreamJob(events, store, lake.checkpoint("live_gold"))
-
-
-def _histogram_change(events: DataFrame, is_new: Column) -> DataFrame:
-    """What the new events add to the histogram of the others.
-
-    The calls are paired as they are now and as they were before in a single join, under ids that
-    begin with the sign of their contribution.
-    """
-    signs = F.when(is_new, F.lit(["+"])).otherwise(F.lit(["+", "-"]))
-    signed = events.withColumn("sign", F.explode(signs))
-    signed = signed.withColumn("prompt_id", F.concat("sign", "prompt_id"))
-    sessions = counted_sessions(Events.unstack(signed))
-    weight = F.expr(f"if(startswith(prompt_id, '-'), -{COPIES}, {COPIES})")
+    events = readable(accepted(check(messages, topics))).select(*_EVENT, *POSITION)
+    state = []
+    for kind in (PROMPTS, RESPONSES):
+        of_kind = F.col("kind") == kind
+        state += [F.count_if(of_kind).alias(kind), log_folders(of_kind).alias(f"{kind}_folders")]
+    return event_log.job(events, state, store, lake.checkpoint("live_gold"), apart=["kind"])
+
+
+def _wanted_partners(arrived: DataFrame, calls: DataFrame) -> DataFrame:
+    """Each call and ``kind`` of which there are earlier events that new ones pair with."""
+    new = arrived.groupBy("prompt_id").agg(
+        *(F.expr(f"count_if(kind = '{kind}') AS new_{kind}") for kind in (PROMPTS, RESPONSES))
+    )
+    sides = (
+        f"struct('{kind}' AS kind, {kind}_folders AS folders,"
+        f" {kind} > new_{kind} AND new_{other} > 0 AS is_wanted)"
+        for kind, other in ((PROMPTS, RESPONSES), (RESPONSES, PROMPTS))
+    )
+    wanted = calls.join(new, "prompt_id").selectExpr(
+        "prompt_id",
+        f"{RESPONSES} = new_{RESPONSES} AS was_unanswered",
+        f"inline(array({', '.join(sides)}))",
+    )
+    return wanted.where("is_wanted").drop("is_wanted")
+
+
+def _by_part(arrived: DataFrame, partners: DataFrame) -> DataFrame:
+    """The events of each part of the change, under ids that begin with the part's letter."""
+    is_prompt = F.col("kind") == PROMPTS
+    of_new = F.when(is_prompt, F.lit([_ASKED])).otherwise(F.lit([_ASKED, _ANSWERED]))
+    of_earlier = (
+        F.when(~is_prompt, F.lit([_ASKED]))
+        .when(F.col("was_unanswered"), F.lit([_ANSWERED, _TAKEN_BACK]))
+        .otherwise(F.lit([_ANSWERED]))
+    )
+    events = arrived.select(*_EVENT, F.explode(of_new).alias("part")).union(
+        partners.select(*_EVENT, F.explode(of_earlier))
+    )
+    return events.withColumn("prompt_id", F.concat("part", "prompt_id")).drop("part")
+
+
+def _histogram_change(events_by_part: DataFrame) -> DataFrame:
+    sessions = counted_sessions(Events.unstack(events_by_part))
+    weight = F.expr(f"if(startswith(prompt_id, '{_TAKEN_BACK}'), -{COPIES}, {COPIES})")
     return latency_histogram(sessions.withColumn(COPIES, weight)).where("requests != 0")
 
 

@@ -9,21 +9,27 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import interval, slot_number
+from meterlake.functions.times import (
+    hour_folders,
+    hour_start,
+    hours_between,
+    interval,
+    microseconds,
+)
 from meterlake.operators.events import TIMED_EVENT, Events, readable
 from meterlake.operators.matching import probable_matches, without_keys
 from meterlake.operators.sessions import session_day
-from meterlake.operators.skew import COPIES, collapse_copies, expand_copies
-from meterlake.schemas import CALLER, METRICS, SESSION
-from meterlake.session import cached
+from meterlake.operators.skew import COPIES, collapse_copies, expand_repeated, grid_join
+from meterlake.schemas import CALLER, EVENT_HOUR, METRICS, SESSION
 from meterlake.sources.lake import Lake
-from meterlake.sources.tables import FolderTable, distinct_days, write_together
+from meterlake.sources.tables import Folder, FolderTable, distinct_days, write_together
+from meterlake.sources.workspace import Stage, scratch
 from meterlake.streaming.job import Batch, StreamJob
 
-_LOGGED_EVENT = {**TIMED_EVENT, "day": "date", COPIES: "bigint", "batch_no": "bigint"}
+_LOGGED_EVENT = {**TIMED_EVENT, **EVENT_HOUR, COPIES: "bigint", "batch_no": "bigint"}
 _COUNTED_SESSION = {
     **SESSION,
     COPIES: "bigint",
@@ -47,40 +53,46 @@ class Timeout:
 def read_live_sessions(lake: Lake) -> DataFrame:
     """All sessions so far, one row each, with the columns of Silver."""
     answered, waiting = (table.read_or_empty() for table in _session_tables(lake))
-    counted = answered.union(waiting).select(*SESSION, COPIES)
-    single = counted.where(F.col(COPIES) == 1).drop(COPIES)
-    return single.union(expand_copies(counted.where(F.col(COPIES) > 1)))
+    return expand_repeated(answered.union(waiting).select(*SESSION, COPIES))
 
 
 def pair_streams(events: Events, lake: Lake, timeout: Timeout = Timeout()) -> StreamJob:
-    """The job that pairs each batch with the logged events of the days around it.
+    """The job that pairs each batch with the logged events of the hours around it.
 
     A match never changes, so matches are only appended. A prompt without one is stored as waiting,
     and only that small part of the table is rewritten when a response comes after all.
     """
-    event_log = lake.table("live/session_events", _LOGGED_EVENT, "day")
+    event_log = lake.table("live/session_events", _LOGGED_EVENT, *EVENT_HOUR)
     answered_table, waiting_table = _session_tables(lake)
-    reach = interval(max(timeout.before, timeout.after))
 
     def store(batch: Batch) -> None:
-        instant = F.col("event_ts")
-        around = (moment.cast("date") for moment in (instant - reach, instant, instant + reach))
-        earlier = batch.logged_before(event_log, distinct_days(batch.rows, *around))
-        with cached(batch.numbered(collapse_copies(batch.rows))) as arrived:
-            known = probable_matches(earlier, arrived, ["prompt_id"]).unionByName(arrived)
-            sessions = _pair_within(Events.unstack(known), timeout)
-            is_new = F.greatest("prompt_batch", "response_batch") == batch.number
-            with cached(sessions.where(is_new)) as new:
-                answered = new.where("response_ts IS NOT NULL")
-                write_together(
-                    new.sparkSession,
-                    lambda: batch.append(answered_table, answered, list(_COUNTED_SESSION)),
-                    lambda: _update_waiting(waiting_table, batch, new),
-                )
-            batch.append(event_log, arrived, list(_LOGGED_EVENT))
-
-    timed = readable(events.for_pairing()).selectExpr(*TIMED_EVENT, "date(event_ts) AS day")
-    return StreamJob(timed, store, lake.checkpoint("sessions"))
+        earlier = batch.logged_before(event_log, _hours_around(event_log, batch.rows, timeout))
+        with scratch(lake.spark) as stage:
+            arrived = batch.numbered(collapse_copies(batch.rows))
+            known = stage(probable_matches(earlier, batch.rows, ["prompt_id"]).unionByName(arrived))
+            arrived = known.where(F.col("batch_no") == batch.number)
+            sessions = _pair_within(Events.unstack(known), timeout, stage)
+            new = stage(sessions.where(f"greatest(prompt_batch, response_batch) = {batch.number}"))
+            answered = new.where("response_ts IS NOT NULL")
+            write_together(
+                lake.spark,
+                lambda: batch.append(answered_table, answered, list(_COUNTED_SESSION)),
+                lambda: _update_waiting(waiting_table, batch, new),
+                lambda: batch.append(event_log, arrived, list(_LOGGED_EVENT)),
+            )
+
+    timed = readable(events.for_pairing()).select(*TIMED_EVENT)
+    filed = timed.withColumns(hour_folders(F.col("event_ts")))
+    return StreamJob(filed, store, lake.checkpoint("sessions"))
+
+
+def _hours_around(event_log: FolderTable, events: DataFrame, timeout: Timeout) -> set[Folder]:
+    """The folders in which a partner of any of the events can lie."""
+    instant, reach = F.col("event_ts"), interval(max(timeout.before, timeout.after))
+    spans = events.select(hour_start(instant - reach), hour_start(instant + reach))
+    spans = spans.toDF("start", "end").distinct()
+    hours = spans.select(F.explode(hours_between(F.col("start"), F.col("end"))).alias("start"))
+    return event_log.folders_of(hours.withColumns(hour_folders(F.col("start"))))
 
 
 def _session_tables(lake: Lake) -> list[FolderTable]:
@@ -94,42 +106,57 @@ def _update_waiting(table: FolderTable, batch: Batch, new_sessions: DataFrame) -
     table.finish_rewrites()
     if table.exists():
         settled = new_sessions.where(F.col("prompt_batch") < batch.number)
+        settled = settled.select("prompt_id", "prompt_ts").distinct()
         days = distinct_days(settled, F.col("prompt_ts").cast("date"))
         still = without_keys(table.read_days(days), settled, ["prompt_id", "prompt_ts"])
         table.rewrite_days(still, days)
     batch.append(table, new_sessions.where("response_ts IS NULL"), list(_COUNTED_SESSION))
 
 
-def _pair_within(events: Events, timeout: Timeout) -> DataFrame:
+def _pair_within(events: Events, timeout: Timeout, stage: Stage) -> DataFrame:
     """Left join on id and time.
 
     The join key includes a time slot as long as the whole timeout, so the events of a much reused
-    id spread over many tasks and are only compared with their neighbours in time.
+    id are only compared with their neighbours in time, and a burst within a slot is divided among
+    all tasks. Unanswered prompts are found without the pairs: a prompt's time span is no shorter
+    than a slot, so if it holds any response, it holds the first or the last one of some slot.
     """
-    minutes = (timeout.before + timeout.after) // timedelta(minutes=1) + 1
+    length = max((timeout.before + timeout.after) // timedelta(microseconds=1), 1)
     earliest = F.col("response_ts") - interval(timeout.after)
     latest = F.col("response_ts") + interval(timeout.before)
-    slots = F.sequence(slot_number(earliest, minutes), slot_number(latest, minutes))
+    in_time = F.col("prompt_ts").between(earliest, latest)
 
+    def slot_start(instant: Column) -> Column:
+        return microseconds(instant) - F.pmod(microseconds(instant), length)
+
+    prompt_slots = F.explode(F.sequence(slot_start(earliest), slot_start(latest), F.lit(length)))
     prompts = events.prompts.selectExpr(
         "prompt_id",
         *CALLER,
         "event_ts AS prompt_ts",
         f"{COPIES} AS prompt_copies",
         "batch_no AS prompt_batch",
-    )
+    ).withColumn("slot", slot_start(F.col("prompt_ts")))
     responses = events.responses.selectExpr(
-        "prompt_id AS response_id",
+        "prompt_id",
         *METRICS,
         "event_ts AS response_ts",
         f"{COPIES} AS response_copies",
         "batch_no AS response_batch",
-    ).withColumn("prompt_slot", F.explode(slots))
-    matches = [
-        F.col("prompt_id") == F.col("response_id"),
-        slot_number(F.col("prompt_ts"), minutes) == F.col("prompt_slot"),
-        F.col("prompt_ts").between(earliest, latest),
-    ]
+    )
+    offered = responses.withColumn("slot", prompt_slots)
+    pairs = grid_join(prompts, offered, ["prompt_id", "slot"], stage).where(in_time)
+
+    ends = F.array_distinct(F.array(F.min("response_ts"), F.max("response_ts")))
+    outermost = (
+        responses.groupBy(F.col("prompt_id").alias("answered_id"), slot_start(F.col("response_ts")))
+        .agg(ends.alias("ends"))
+        .select("answered_id", F.explode("ends").alias("response_ts"))
+        .withColumn("answered_slot", prompt_slots)
+    )
+    same_key = F.expr("prompt_id = answered_id AND slot = answered_slot")
+    unanswered = prompts.join(stage(outermost), same_key & in_time, "left_anti")
+
     copies = F.expr("prompt_copies * coalesce(response_copies, 1)")
-    paired = prompts.join(responses, matches, "left")
-    return paired.withColumns({"day": session_day(), COPIES: copies}).select(*_COUNTED_SESSION)
+    sessions = pairs.unionByName(unanswered, allowMissingColumns=True)
+    return sessions.withColumns({"day": session_day(), COPIES: copies}).select(*_COUNTED_SESSION)

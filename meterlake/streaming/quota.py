@@ -7,22 +7,17 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.metering import tokens_used
 from meterlake.operators.events import readable
-from meterlake.operators.matching import probable_matches
+from meterlake.operators.matching import matches
 from meterlake.operators.running import running_sums
-from meterlake.session import cached
 from meterlake.sources.lake import Lake
-from meterlake.sources.tables import FolderTable
+from meterlake.sources.tables import FolderTable, write_together
+from meterlake.sources.workspace import scratch
+from meterlake.streaming.indexed_log import LOG_FOLDER, IndexedLog, log_folders
 from meterlake.streaming.job import Batch, StreamJob
 
 DAILY_QUOTA = 2000
 
-USAGE = {
-    "user_id": "string",
-    "day": "date",
-    "event_ts": "timestamp_ntz",
-    "tokens": "bigint",
-    "responses": "bigint",
-}
+USAGE = {"user_id": "string", "day": "date", "event_ts": "timestamp_ntz", "tokens": "bigint"}
 QUOTA_ALERT = {
     "user_id": "string",
     "day": "date",
@@ -38,40 +33,47 @@ def quota_alerts_table(lake: Lake) -> FolderTable:
     return lake.table("live/quota_alerts", QUOTA_ALERT, "day")
 
 
-def quota_alerts(usage: DataFrame, quota: int) -> DataFrame:
-    """The user-days above the quota, and the first instant at which they were."""
-    exceeded_at = F.min(F.when(F.col("tokens_so_far") > quota, F.col("event_ts")))
-    return (
-        running_sums(usage, _USER_DAY, "event_ts", ["tokens", "responses"])
-        .groupBy(*_USER_DAY)
-        .agg(
-            F.sum("tokens").alias("tokens"),
-            F.sum("responses").alias("responses"),
-            exceeded_at.alias("exceeded_at"),
-        )
-        .where(F.col("tokens") > quota)
-    )
+def first_excess(usage: DataFrame, quota: int) -> DataFrame:
+    """The user-days above the quota, with the first instant at which they were."""
+    so_far = running_sums(usage, _USER_DAY, "event_ts", ["tokens"])
+    above = so_far.where(F.col("tokens_so_far") > quota)
+    return above.groupBy(*_USER_DAY).agg(F.min("event_ts").alias("exceeded_at"))
 
 
 def watch_quotas(responses: DataFrame, lake: Lake, quota: int = DAILY_QUOTA) -> StreamJob:
-    """The job that logs usage and upserts the alerts of the user-days in each batch.
+    """The job that upserts the alerts of the user-days in each batch.
 
-    A late response can move the moment of passing to an earlier one, so a counter would not do:
-    usage is kept per instant, in a table by day.
+    The totals are streaming state. A late response can move the moment of passing to an earlier
+    one, so usage is logged per instant too. That log is read only for a new alert, or for a
+    response before the known moment, and then only where it holds that user's day.
     """
-    usage_log = lake.table("live/token_usage", {**USAGE, "batch_no": "bigint"}, "day")
+    usage_log = IndexedLog.open(lake, "live/token_usage", USAGE, _USER_DAY)
     alerts_table = quota_alerts_table(lake)
 
-    def store(batch: Batch) -> None:
-        per_instant = batch.rows.groupBy(*_USER_DAY, "event_ts").agg(
-            F.sum("tokens").alias("tokens"), F.count("*").alias("responses")
+    def update_alerts(batch: Batch, above: DataFrame) -> None:
+        days = alerts_table.days_of(above)
+        if not days:
+            return
+        alerts_table.finish_rewrites()
+        known = alerts_table.read_days(days).selectExpr(*_USER_DAY, "exceeded_at AS known_at")
+        earliest = batch.rows.groupBy(*_USER_DAY).agg(F.min("event_ts").alias("earliest"))
+        with scratch(lake.spark) as stage:
+            above = stage(above.join(earliest, _USER_DAY).join(known, _USER_DAY, "left"))
+            unsure = above.where("known_at IS NULL OR earliest < known_at")
+            logged = usage_log.earlier(batch, unsure, "folders").select(*USAGE)
+            usage = matches(logged.union(batch.rows.select(*USAGE)), unsure, _USER_DAY)
+            alerts = above.join(first_excess(stage(usage), quota), _USER_DAY, "left")
+            alerts = alerts.withColumn("exceeded_at", F.coalesce("exceeded_at", "known_at"))
+            alerts_table.upsert(stage(alerts.select(*QUOTA_ALERT)), _USER_DAY)
+
+    def store(batch: Batch, totals: DataFrame) -> None:
+        instant = [*_USER_DAY, "event_ts"]
+        usage = batch.rows.groupBy(*instant, *LOG_FOLDER).agg(F.sum("tokens").alias("tokens"))
+        write_together(
+            lake.spark,
+            lambda: update_alerts(batch, totals.where(F.col("tokens") > quota)),
+            lambda: batch.append(usage_log.table, usage, instant),
         )
-        with cached(per_instant) as usage:
-            earlier = batch.logged_before(usage_log, usage_log.days_of(usage)).select(*USAGE)
-            whole_days = probable_matches(earlier, usage, _USER_DAY).unionByName(usage)
-            with cached(quota_alerts(whole_days, quota)) as alerts:
-                alerts_table.upsert(alerts, _USER_DAY)
-            batch.append(usage_log, usage, [*_USER_DAY, "event_ts", "batch_no"])
 
     used = readable(responses).select(
         "user_id",
@@ -79,4 +81,9 @@ def watch_quotas(responses: DataFrame, lake: Lake, quota: int = DAILY_QUOTA) ->
         F.col("event_ts").cast("date").alias("day"),
         tokens_used(F.col("tokens_in"), F.col("tokens_out")).alias("tokens"),
     )
-    return StreamJob(used, store, lake.checkpoint("quota_alerts"))
+    state = [
+        F.sum("tokens").alias("tokens"),
+        F.count("*").alias("responses"),
+        log_folders().alias("folders"),
+    ]
+    return usage_log.job(used, state, store, lake.checkpoint("quota_alerts"))

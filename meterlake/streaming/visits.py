@@ -7,18 +7,21 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import interval, slot_number
+from meterlake.functions.times import hour_folders, hour_start, hours_between, interval, slot_number
 from meterlake.operators.events import readable
 from meterlake.operators.matching import probable_matches, without_keys
+from meterlake.schemas import EVENT_HOUR
 from meterlake.session import cached
 from meterlake.sources.lake import Lake
-from meterlake.sources.tables import FolderTable, distinct_days
+from meterlake.sources.tables import Folder, FolderTable
 from meterlake.streaming.job import Batch, StreamJob
 
 GAP_MINUTES = 30
-# The folder of the few visits that span more than two days, such as those of batch accounts. With
-# them apart, a prompt can only touch visits that are filed close to its own day.
-LONG_VISITS = "9999-12-31"
+# A visit is filed under the hour of its last prompt. The few that span more than two hours have one
+# folder per day, and those that span more than two days one in all. With them apart, a prompt can
+# only touch visits that are filed close to its own hour.
+LONG_VISITS = "long"
+LONGEST_VISITS = "9999-12-31"
 
 VISIT = {
     "user_id": "string",
@@ -27,13 +30,13 @@ VISIT = {
     "prompts": "bigint",
     "models": "array<string>",
     "batch_no": "bigint",
-    "day": "date",
+    **EVENT_HOUR,
 }
 
 
 def visits_table(lake: Lake) -> FolderTable:
-    """Closed and open visits, by the day of their last prompt so far."""
-    return lake.table("live/visits", VISIT, "day")
+    """Closed and open visits, by the hour of their last prompt so far."""
+    return lake.table("live/visits", VISIT, *EVENT_HOUR)
 
 
 def read_visits(lake: Lake) -> DataFrame:
@@ -46,22 +49,24 @@ def track_visits(prompts: DataFrame, lake: Lake, gap_minutes: int = GAP_MINUTES)
     """The job that merges each batch into the stored visits.
 
     A late prompt can extend an old visit or join two. ``session_window`` would have to drop it, or
-    else put out all visits again with every batch.
+    else put out all visits again with every batch. A batch of timely prompts reads and rewrites
+    only the visits of the last hour or two.
     """
     table = visits_table(lake)
 
     def store(batch: Batch) -> None:
         table.finish_rewrites()
-        stored = table.read_days(_reachable_days(batch.rows, gap_minutes))
+        stored = table.read_folders(_reachable_folders(table, batch.rows, gap_minutes))
         if batch.is_merged_into(stored):
             return
         pieces = _stretches(batch, gap_minutes).unionByName(
-            probable_matches(stored, batch.rows, ["user_id"])
+            probable_matches(stored, batch.rows, ["user_id"]), allowMissingColumns=True
         )
         with cached(_pieces_of_changed_visits(pieces, batch.number, gap_minutes)) as changed:
-            days = table.days_of(changed)
-            kept = without_keys(table.read_days(days), changed, ["user_id", "first_ts"])
-            table.rewrite_days(kept.unionByName(_merge(changed)), days)
+            merged, superseded = _merge(changed), changed.where("day IS NOT NULL")
+            folders = table.folders_of(merged) | table.folders_of(superseded)
+            kept = without_keys(table.read_folders(folders), superseded, ["user_id", "first_ts"])
+            table.rewrite_folders(kept.unionByName(merged), folders)
 
     timed = readable(prompts).select("user_id", "model", "event_ts")
     return StreamJob(timed, store, lake.checkpoint("visits"))
@@ -71,15 +76,27 @@ def _gap(minutes: int) -> Column:
     return interval(timedelta(minutes=minutes))
 
 
-def _filing_day() -> Column:
-    return F.expr(f"if(date(last_ts) > date(first_ts) + 1, DATE'{LONG_VISITS}', date(last_ts))")
+def _folder_of_visit() -> dict[str, Column]:
+    first, last = F.col("first_ts"), F.col("last_ts")
+    day, hour = hour_folders(last).values()
+    longest = F.lit(LONGEST_VISITS).cast("date")
+    spans_hours = slot_number(last, 60) > slot_number(first, 60) + 1
+    return {
+        "day": F.when(day > first.cast("date") + 1, longest).otherwise(day),
+        "hour": F.when(spans_hours, LONG_VISITS).otherwise(hour),
+    }
 
 
-def _reachable_days(prompts: DataFrame, gap_minutes: int) -> set[str]:
+def _reachable_folders(table: FolderTable, prompts: DataFrame, gap_minutes: int) -> set[Folder]:
     """The folders of all visits that lie within a gap of any of the prompts."""
     instant, gap = F.col("event_ts"), _gap(gap_minutes)
-    days = F.sequence((instant - gap).cast("date"), F.date_add((instant + gap).cast("date"), 1))
-    return distinct_days(prompts.select(F.explode(days).alias("day")), F.col("day")) | {LONG_VISITS}
+    spans = prompts.select(hour_start(instant - gap), hour_start(instant + gap + _gap(60)))
+    spans = spans.toDF("start", "end").distinct()
+    hours = spans.select(F.explode(hours_between(F.col("start"), F.col("end"))).alias("start"))
+    days = spans.selectExpr("explode(sequence(date(start), date(`end`) + 1)) AS day")
+    folders = hours.withColumns(hour_folders(F.col("start"))).select(*EVENT_HOUR)
+    folders = folders.union(days.withColumn("hour", F.lit(LONG_VISITS)))
+    return table.folders_of(folders) | {(LONGEST_VISITS, LONG_VISITS)}
 
 
 def _stretches(batch: Batch, gap_minutes: int) -> DataFrame:
@@ -87,18 +104,14 @@ def _stretches(batch: Batch, gap_minutes: int) -> DataFrame:
 
     However busy a user is, this leaves a few dozen rows a day for the window over their history.
     """
-    return (
-        batch.rows.groupBy("user_id", slot_number(F.col("event_ts"), gap_minutes))
-        .agg(
-            F.min("event_ts").alias("first_ts"),
-            F.max("event_ts").alias("last_ts"),
-            F.count("*").alias("prompts"),
-            F.collect_set("model").alias("models"),
-            F.lit(batch.number).cast("bigint").alias("batch_no"),
-        )
-        .withColumn("day", _filing_day())
-        .select(*VISIT)
+    slot = slot_number(F.col("event_ts"), gap_minutes).alias("slot")
+    stretches = batch.rows.groupBy("user_id", slot).agg(
+        F.min("event_ts").alias("first_ts"),
+        F.max("event_ts").alias("last_ts"),
+        F.count("*").alias("prompts"),
+        F.collect_set("model").alias("models"),
     )
+    return batch.numbered(stretches.drop("slot"))
 
 
 def _pieces_of_changed_visits(pieces: DataFrame, batch_no: int, gap_minutes: int) -> DataFrame:
@@ -123,6 +136,6 @@ def _merge(pieces: DataFrame) -> DataFrame:
             F.sum("prompts").alias("prompts"),
             F.array_distinct(F.flatten(F.collect_list("models"))).alias("models"),
         )
-        .withColumn("day", _filing_day())
+        .withColumns(_folder_of_visit())
         .select(*VISIT)
     )

@@ -11,19 +11,22 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from meterlake.operators.events import Events
 from meterlake.operators.validation import accepted, check
-from meterlake.queries import reference_sql
-from meterlake.schemas import POSITION, ddl
+from meterlake.queries import ingestion, reference_sql
+from meterlake.schemas import EVENT_HOUR, POSITION, ddl
+from meterlake.session import task_count
 from meterlake.sources.archive import TABLES, Archive
 from meterlake.sources.tables import FolderTable
 from meterlake.sources.topics import FolderTopics, Pacing
+from meterlake.sources.workspace import stage
 from meterlake.streaming import daily_close, dedup, error_windows, live_gold, pairing, quota, visits
-from meterlake.streaming.ingest import ingest
+from meterlake.streaming.ingest import BronzeWriter, ingest, run_ingest, running_ingest
 from meterlake.streaming.job import StreamJob
-from tests.builders import message, messages, prompt, response
-from tests.compare import assert_rows, assert_same, data_files, run_sql
+from tests.builders import events, message, messages, prompt, response
+from tests.compare import assert_rows, assert_same, data_files, out_of_reach, rows_of, run_sql
 
 
 @pytest.fixture
@@ -66,6 +69,18 @@ def drain_with_a_replay(job: StreamJob) -> None:
     job.drain()
 
 
+@pytest.fixture
+def send(spark, topics):
+    """Delivers events, each at a new offset."""
+    offsets = iter(range(9999))
+
+    def deliver(*contents, **changes) -> None:
+        rows = [message(content, next(offsets), **changes) for content in contents]
+        topics.deliver(messages(spark, rows).coalesce(1))
+
+    return deliver
+
+
 def test_ingest_stores_each_message_once(lake, shuffled, odd_archive):
     drain_with_a_replay(ingest(shuffled("broker_messages"), lake))
 
@@ -143,7 +158,7 @@ def test_paired_streams(lake, shuffled, expect):
 def test_deduplicated_responses(lake, shuffled, expect):
     drain_with_a_replay(dedup.deduplicate_responses(shuffled("bronze_responses"), lake))
 
-    expect(dedup.unique_responses_table(lake).read().drop("day"), "stream_dedup_responses")
+    expect(dedup.unique_responses_table(lake).read().drop(*EVENT_HOUR), "stream_dedup_responses")
 
 
 def test_error_windows(lake, shuffled, expect):
@@ -181,6 +196,8 @@ def test_the_daily_close_does_not_depend_on_batches(spark, lake, odd_archive, ex
     drain_with_a_replay(close.job(Archive(spark, odd_archive).replay_messages(4)))
 
     expect(close.report(), "stream_late_drops")
+    counted = close.report().toPandas().filter(like="_events").to_numpy().sum()
+    assert counted == accepted(check(Archive(spark, odd_archive).messages())).count()
 
 
 def test_a_closed_day_is_never_restated_and_its_events_are_let_go(spark, lake, topics):
@@ -205,3 +222,178 @@ def test_a_closed_day_is_never_restated_and_its_events_are_let_go(spark, lake, t
     diverted = close.diverted.read().select("prompt_id", "reason")
     assert_rows(diverted, [("ahead", "early"), ("unset", "unreadable"), ("p1", "late")])
     assert close.pending.stored_days() == ["2024-01-09"]
+
+
+def test_a_response_that_cannot_pair_any_more_is_diverted_with_its_cost(spark, lake, topics, send):
+    def on_time(event, when: datetime, prompt_id: str, **changes) -> None:
+        send(event(prompt_id, when.isoformat(), **changes), arrived_at=when)
+
+    for prompt_id in ("two days", "after the close", "before the close"):
+        on_time(prompt, datetime(2024, 1, 1, 10), prompt_id)
+    on_time(response, datetime(2024, 1, 2, 5, 59), "before the close", total_cost_usd=1.0)
+    on_time(response, datetime(2024, 1, 2, 7), "after the close", total_cost_usd=2.0)
+    on_time(response, datetime(2024, 1, 3, 12), "two days", total_cost_usd=5.0)
+    on_time(response, datetime(2024, 1, 4, 6), "still open", total_cost_usd=7.0)
+    close = daily_close.DailyClose(lake)
+
+    close.job(topics.stream(spark)).drain()
+
+    assert_rows(
+        close.report().drop("model", "late_events", "early_events", "unreadable_events"),
+        [
+            (date(2024, 1, 1), 2, None, 0.0, 1.0, 3, 0, 0, 0, 0.0, 0.0),
+            (date(2024, 1, 2), 1, 100, 1.0, 0.0, 1, 0, 1, 0, 0.0, 2.0),
+            (date(2024, 1, 3), None, None, None, None, 0, 0, 0, 1, 0.0, 5.0),
+            (date(2024, 1, 4), None, None, None, None, 0, 1, 0, 0, 7.0, 0.0),
+        ],
+    )
+
+
+def test_running_ingest_counts_messages_and_stores_full_batches_at_once(lake, topics, send):
+    stored = []
+    with running_ingest(topics, lake, Pacing(batch_size=4, flush_seconds=3600)) as query:
+        for delivery in (3, 1, 17, 2):
+            send(*[prompt()] * delivery)
+            query.processAllAvailable()
+            stored.append(lake.prompts.read_or_empty().count())
+
+    assert stored == [0, 4, 21, 21]
+    assert lake.prompts.read().select("offset_no").distinct().count() == 23
+    assert lake.prompts.read().count() == 23 and not data_files(lake.waiting.path)
+
+
+def test_a_partial_batch_is_stored_when_it_is_due(lake, topics, send):
+    deadline = time.monotonic() + 120
+    with running_ingest(topics, lake, Pacing(batch_size=1000, flush_seconds=1)):
+        send(prompt())
+        while not lake.prompts.stored_days():
+            assert time.monotonic() < deadline, "the message was never flushed"
+            time.sleep(0.2)
+
+    assert lake.prompts.read().count() == 1
+
+
+def test_waiting_messages_outlast_a_crash_and_hold_nothing_of_a_reject(spark, lake, topics, send):
+    send(prompt("a"), prompt("refused", team=None))
+    job = BronzeWriter(lake, batch_size=9).job(topics.stream(spark), topics.names)
+    job.drain()
+    send(prompt("b"))
+
+    def store_then_die(batch):
+        job.handle(batch)
+        raise RuntimeError("stopped for the test")
+
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        replace(job, handle=store_then_die).drain()
+    assert_rows(lake.waiting.read().select("prompt_id"), [("a",), ("b",), (None,)])
+    run_ingest(topics, lake)
+
+    assert_rows(lake.prompts.read().select("prompt_id"), [("a",), ("b",)])
+    assert lake.rejects.read().count() == 1
+
+
+def test_a_backlog_is_drained_in_bounded_batches(spark, lake, topics, send):
+    for _ in range(3):
+        send(prompt(), prompt())
+    job, sizes = ingest(replace(topics, bytes_per_core=1).stream(spark), lake), []
+
+    replace(job, handle=lambda batch: sizes.append(batch.size)).drain()
+
+    assert sizes == [2, 2, 2]
+
+
+def test_the_size_trigger_keeps_up_with_an_archive(spark, export):
+    kinds = f"SELECT kind, count(*) FROM ({reference_sql('accepted_messages')}) GROUP BY kind"
+    totals = dict(rows_of(run_sql(export, kinds)))
+
+    rows = ingestion.stream_size_trigger(spark, export).collect()
+
+    assert len({(row.delivery_no, row.kind) for row in rows}) == len(rows) == 6
+    for row in rows:
+        assert 0 <= row.accepted_rows - row.stored_rows < 50 and row.final_rows == totals[row.kind]
+        assert (row.accepted_rows == row.final_rows) == (row.delivery_no == 3)
+
+
+def test_live_gold_reads_only_the_partners_of_a_batch(spark, lake, topics, send):
+    job = live_gold.keep_gold_current(topics.stream(spark), lake)
+    send(*(prompt(f"old{n}") for n in range(20)), response("hot"))
+    job.drain()
+    history = data_files(lake.root)
+    send(prompt("new", "2024-01-02T10:00:00"))
+    job.drain()
+
+    with out_of_reach(lake.root, history):
+        send(response("new", "2024-01-02T10:00:01"), response("hot"))
+        job.drain()
+
+    gold = live_gold.live_gold_table(lake).read().select("requests", "error_rate")
+    assert_rows(gold, [(20, 1.0), (1, 0.0)])
+
+
+def test_the_usage_log_is_read_only_for_a_new_alert_or_an_earlier_event(spark, lake, topics, send):
+    job = quota.watch_quotas(accepted(check(topics.stream(spark))), lake, quota=60)
+    usage_log, alerts = f"{lake.root}/live/token_usage", quota.quota_alerts_table(lake)
+
+    def use(user_id: str, *hours: int) -> None:
+        send(*(response(ts=f"2024-01-01T{hour:02}:00:00", user_id=user_id) for hour in hours))
+
+    use("above", 5, 6, 7)
+    use("exactly", 5)
+    job.drain()
+    with out_of_reach(usage_log, data_files(usage_log)):
+        use("above", 8)
+        use("exactly", 4)
+        job.drain()
+    assert_rows(alerts.read().drop("day"), [("above", 120, 4, datetime(2024, 1, 1, 7))])
+
+    use("above", 1)
+    job.drain()
+    assert_rows(alerts.read().drop("day"), [("above", 150, 5, datetime(2024, 1, 1, 6))])
+
+
+@pytest.mark.parametrize(
+    ("start", "event", "table", "rows"),
+    [
+        (visits.track_visits, prompt, visits.visits_table, 2),
+        (dedup.deduplicate_responses, response, dedup.unique_responses_table, 3),
+    ],
+)
+def test_a_batch_leaves_other_hours_alone(spark, lake, topics, send, start, event, table, rows):
+    job = start(accepted(check(topics.stream(spark))), lake)
+    send(event(ts="2024-01-01T08:00:00"), event(ts="2024-01-01T11:50:00"))
+    job.drain()
+
+    with out_of_reach(lake.root, {name for name in data_files(lake.root) if "hour=08" in name}):
+        send(event(ts="2024-01-01T11:50:00"), event(ts="2024-01-01T12:20:00"))
+        job.drain()
+
+    assert len(table(lake).read().collect()) == rows
+
+
+def test_no_task_makes_twice_its_share_of_the_pairs_of_a_burst(spark):
+    instant = "TIMESTAMP_NTZ'2024-01-01 10:00:00' + make_dt_interval(0, 0, 0, n / 100) AS event_ts"
+    burst = events(spark, [prompt()], [response()]).each(
+        lambda row: row.selectExpr("*", "explode(sequence(1, 3000)) AS n").selectExpr(
+            "*", instant, "1L AS copies", "0L AS batch_no"
+        )
+    )
+
+    sessions = pairing._pair_within(burst, pairing.Timeout(), stage)
+
+    made = [count for _, count in sessions.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(made) == 3000**2 and max(made) <= 2 * sum(made) / task_count(spark)
+
+
+def test_both_ends_of_the_timeout_are_included(spark, lake, topics, send):
+    asked, instant = datetime(2024, 1, 1, 10), timedelta(microseconds=1)
+    waits = [timedelta(minutes=-5), timedelta(hours=1)]
+    waits += [waits[0] - instant, waits[1] + instant]
+    job = pairing.pair_streams(Events.unstack(accepted(check(topics.stream(spark)))), lake)
+    send(*(prompt(f"p{n}", asked.isoformat()) for n in range(3)))
+    job.drain()
+
+    send(*(response(f"p{min(n, 2)}", (asked + wait).isoformat()) for n, wait in enumerate(waits)))
+    job.drain()
+
+    sessions = pairing.read_live_sessions(lake).select("prompt_id", "http_status")
+    assert_rows(sessions, [("p0", 200), ("p1", 200), ("p2", None)])
