@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from meterlake.operators.events import Events, with_event_time
 from meterlake.operators.gold import DAY_AND_MODEL, latency_histogram, session_totals, summarize
 from meterlake.operators.sessions import counted_sessions, one_session_per_call
 from meterlake.schemas import PROMPTS
+from meterlake.sources.lake import Lake
 
 # What lies outside these limits passes ingest, which checks types but not ranges.
 IMPLAUSIBLE = {
@@ -106,3 +108,18 @@ def restatements(events: Events, published_on: date) -> DataFrame:
     )
     changed = old.join(new, list(DAY_AND_MODEL), "full").where("NOT old <=> new")
     return changed.selectExpr(*DAY_AND_MODEL, f"{kind} AS change_kind", *sides)
+
+
+def stored_days(lake: Lake) -> DataFrame:
+    """Each layer's rows and cost per day, in Bronze of arrival, and Gold's requests."""
+    bronze = lake.bronze().stacked().withColumnsRenamed({"kind": "layer", "arrival_date": "day"})
+    layers = (
+        bronze.selectExpr("layer", "day", "total_cost_usd", "NULL AS requests"),
+        lake.silver.read().selectExpr("'silver'", "day", "total_cost_usd", "NULL"),
+        lake.gold.read().selectExpr("'gold'", "day", "total_cost_usd", "requests"),
+    )
+    return reduce(DataFrame.union, layers).groupBy("layer", "day").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("sum(requests) AS requests"),
+        F.expr("coalesce(sum(total_cost_usd), 0) AS cost_usd"),
+    )

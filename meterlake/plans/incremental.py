@@ -16,9 +16,10 @@ from meterlake.operators.events import TIMED_EVENT, Events, readable, unreadable
 from meterlake.operators.gold import model_daily
 from meterlake.operators.matching import probable_matches
 from meterlake.operators.sessions import pair_sessions
+from meterlake.plans.transform import unexpired
 from meterlake.schemas import PROMPTS
 from meterlake.sources.lake import Lake
-from meterlake.sources.tables import FolderTable, distinct_days, write_together
+from meterlake.sources.tables import distinct_days, write_together
 from meterlake.sources.workspace import scratch
 
 
@@ -33,7 +34,7 @@ def upsert_silver(lake: Lake, bronze: Events, since: date, load_no: int) -> set[
     events = bronze.for_pairing().withColumn("is_new", is_new)
     days, _ = write_together(
         lake.spark,
-        lambda: _replace_touched_calls(lake.silver, events, load_no),
+        lambda: _replace_touched_calls(lake, events, load_no),
         lambda: lake.quarantine.overwrite_folders(unreadable(bronze.where(is_new))),
     )
     return days
@@ -52,7 +53,8 @@ def refresh(lake: Lake, bronze: Events, since: date, load_no: int) -> set[str]:
     return days
 
 
-def _replace_touched_calls(silver: FolderTable, events: DataFrame, load_no: int) -> set[str]:
+def _replace_touched_calls(lake: Lake, events: DataFrame, load_no: int) -> set[str]:
+    silver, first_day = lake.silver, (lake.cut_off() or date.min).isoformat()
     silver.finish_rewrites()
     with scratch(silver.spark) as stage:
         touched = stage(readable(events.where("is_new")).select("prompt_id").distinct())
@@ -60,10 +62,10 @@ def _replace_touched_calls(silver: FolderTable, events: DataFrame, load_no: int)
         history = stage(
             candidates.select(*TIMED_EVENT, "is_new").join(touched, "prompt_id", "left_semi")
         )
-        days = _affected_days(history)
+        days = {day for day in _affected_days(history) if day >= first_day}
         fresh = pair_sessions(Events.unstack(history)).withColumn("load_no", F.lit(load_no))
         kept = silver.read_days(days).join(touched, "prompt_id", "left_anti")
-        silver.rewrite_days(kept.unionByName(fresh), days)
+        silver.rewrite_days(kept.unionByName(unexpired(lake, fresh)), days)
     return days
 
 

@@ -2,39 +2,62 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators.events import Events, unreadable
 from meterlake.operators.gold import model_daily
 from meterlake.operators.sessions import counted_sessions, pair_sessions
+from meterlake.session import cached
 from meterlake.sources.lake import Lake
 from meterlake.sources.tables import write_together
 
 
 def build_silver(lake: Lake, bronze: Events, load_no: int = 0) -> None:
     """Replace Silver. Events with an unreadable time are listed in the quarantine table instead."""
+
+    def sessions() -> DataFrame:
+        return unexpired(lake, pair_sessions(bronze)).withColumn("load_no", F.lit(load_no))
+
     write_together(
         lake.spark,
-        lambda: lake.silver.overwrite(pair_sessions(bronze).withColumn("load_no", F.lit(load_no))),
+        lambda: lake.silver.overwrite(sessions()),
         lambda: lake.quarantine.overwrite(unreadable(bronze)),
     )
 
 
 def build_gold(lake: Lake) -> None:
     """Replace Gold with the figures of stored Silver, so that the join is not run again."""
-    lake.gold.overwrite(model_daily(lake.silver.read()))
+    _replace_gold(lake, model_daily(lake.silver.read()))
 
 
 def build_gold_only(lake: Lake, bronze: Events) -> None:
     """Replace Gold straight from Bronze, for a lake that serves a dashboard and needs no Silver."""
-    lake.gold.overwrite(model_daily(counted_sessions(bronze)))
+    _replace_gold(lake, model_daily(counted_sessions(bronze)))
 
 
 def transform(lake: Lake, bronze: Events | None = None) -> None:
     """Rebuild Silver and Gold from ``bronze``, by default the lake's own.
 
     This takes in events of any lateness. A day that has no sessions any more disappears, and a
-    second run changes nothing.
+    second run changes nothing. Days before the lake's cut-off neither change nor appear.
     """
     build_silver(lake, lake.bronze() if bronze is None else bronze)
     build_gold(lake)
+
+
+def unexpired(lake: Lake, rows: DataFrame) -> DataFrame:
+    """The sessions or Gold rows that are not before the lake's cut-off."""
+    cut_off = lake.cut_off()
+    return rows.where(F.col("day") >= cut_off.isoformat()) if cut_off else rows
+
+
+def _replace_gold(lake: Lake, gold: DataFrame) -> None:
+    if not (cut_off := lake.cut_off()):
+        lake.gold.overwrite(gold)
+        return
+    lake.gold.finish_rewrites()
+    with cached(unexpired(lake, gold)) as current:
+        stored = {day for day in lake.gold.stored_days() if day >= cut_off.isoformat()}
+        emptied = [(day,) for day in stored - lake.gold.days_of(current)]
+        lake.gold.overwrite_folders(current, emptied)

@@ -30,8 +30,12 @@ def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def reference_sql(name: str) -> str:
-    """The SQL of ``sql/<name>.sql``, in which ``{{other}}`` stands for that file as a subquery."""
-    text = (_SQL / f"{name}.sql").read_text(encoding="utf-8")
+    """The SQL of ``sql/<name>.sql``, expanded."""
+    return expand_sql((_SQL / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def expand_sql(text: str) -> str:
+    """SQL in which each ``{{other}}`` is replaced by ``sql/<other>.sql`` as a subquery."""
     return re.sub(r"\{\{(\w+)\}\}", lambda other: f"(\n{reference_sql(other[1])})", text)
 
 

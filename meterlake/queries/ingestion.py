@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,9 @@ from meterlake.functions.json_values import as_string, member
 from meterlake.functions.times import utc_literal
 from meterlake.operators.calls import enrich, with_redactions
 from meterlake.operators.encoding import as_bronze, bronze_messages, call_messages
-from meterlake.operators.validation import check, decode
+from meterlake.operators.matching import probable_matches
+from meterlake.operators.validation import accepted, check, decode
+from meterlake.plans.redrive import redrive
 from meterlake.queries.inputs import new_lake, new_topics
 from meterlake.schemas import (
     ARRIVAL,
@@ -21,12 +24,16 @@ from meterlake.schemas import (
     METRICS,
     POSITION,
     PROMPT_EVENT,
+    PROMPTS,
     REJECTS,
+    RESPONSES,
     TopicNames,
 )
 from meterlake.sources.archive import Archive
 from meterlake.sources.lake import Lake
-from meterlake.streaming.ingest import ingest, run_ingest
+from meterlake.sources.topics import Pacing
+from meterlake.sources.workspace import stage
+from meterlake.streaming.ingest import ingest, run_ingest, running_ingest
 
 
 def decode_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,6 +104,57 @@ def stream_resume(
     )
 
 
+def stream_size_trigger(
+    spark: SparkSession,
+    folder: str,
+    batch_size: int = 50,
+    splits: Sequence[datetime] = (datetime(2025, 4, 9), datetime(2025, 4, 11)),
+) -> DataFrame:
+    """Show that running ingest keeps up by size alone, with a flush interval that is never due.
+
+    The messages come in deliveries that are split by arrival time. For each delivery and kind, the
+    events accepted so far stand beside those in Bronze once the job is idle, and after it stops.
+    """
+    lake, topics = new_lake(spark), new_topics(spark)
+    passed = ((F.col("arrived_at") >= utc_literal(split)).cast("int") for split in splits)
+    delivery_no, deliveries = sum(passed, F.lit(1)), range(1, len(splits) + 2)
+    messages, kinds = Archive(spark, folder, spread=True).messages(), (PROMPTS, RESPONSES)
+
+    def stored(kind: str) -> int:
+        return lake.stores()[kind].read_or_empty().count()
+
+    topics.deliver(messages.limit(0))
+    progress, pacing = [], Pacing(batch_size, flush_seconds=int(timedelta(weeks=1).total_seconds()))
+    with running_ingest(topics, lake, pacing) as job:
+        for number in deliveries:
+            topics.deliver(messages.where(delivery_no == number))
+            job.processAllAvailable()
+            progress += [(number, kind, stored(kind)) for kind in kinds]
+    final = {kind: stored(kind) for kind in kinds}
+    observed = spark.createDataFrame(
+        [(number, kind, rows, final[kind]) for number, kind, rows in progress],
+        "delivery_no int, kind string, stored_rows bigint, final_rows bigint",
+    )
+
+    counted_in = F.explode(F.sequence(delivery_no, F.lit(deliveries[-1]))).alias("delivery_no")
+    due = accepted(check(messages)).select(counted_in, "kind").groupBy("delivery_no", "kind")
+    return observed.join(due.count(), ["delivery_no", "kind"], "left").selectExpr(
+        "delivery_no", "kind", "coalesce(count, 0) AS accepted_rows", "stored_rows", "final_rows"
+    )
+
+
+def redrive_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest, then mend the rejects; give each with whether it was recovered, and as what."""
+    lake, archive = new_lake(spark), Archive(spark, folder)
+    run_ingest(archive.topics(), lake)
+    rejected = stage(lake.rejects.read_or_empty().select(*POSITION))
+    redrive(lake, archive.messages())
+    shown = ["kind", "event_type", "prompt_id", "prompt", "prompt_hash", "total_cost_usd"]
+    stored = probable_matches(lake.bronze().stacked(), rejected, list(POSITION))
+    outcomes = rejected.join(stored, list(POSITION), "left")
+    return outcomes.selectExpr(*POSITION, "kind IS NOT NULL AS recovered", *shown)
+
+
 def redact_prompts(spark: SparkSession, folder: str) -> DataFrame:
     """Each logged prompt without e-mail addresses and long numbers, and how many it had."""
     redacted = with_redactions(Archive(spark, folder).calls())

@@ -8,12 +8,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.audits.figures import stored_days
 from meterlake.operators.encoding import as_bronze
 from meterlake.operators.events import flagged_ids, with_event_time
 from meterlake.operators.sessions import one_session_per_call
 from meterlake.plans.end_to_end import ingest_and_transform, run_all
 from meterlake.plans.incremental import refresh, upsert_silver
 from meterlake.plans.maintenance import backfill, scrub_leaked
+from meterlake.plans.retention import expire
 from meterlake.plans.transform import build_silver, transform
 from meterlake.queries.inputs import LAST_WEEK, new_lake, new_topics
 from meterlake.reports.dashboard import details
@@ -123,3 +125,19 @@ def scrub_leaked_prompts(spark: SparkSession, folder: str) -> DataFrame:
     leaked = stage(flagged_ids(events.responses, "pii_leak")).withColumn("leaked", F.lit(True))
     stored = prompts.read().select("prompt_id", "ts", "prompt", "prompt_hash", *ARRIVAL)
     return stored.join(leaked, "prompt_id", "left").fillna({"leaked": False})
+
+
+def expire_old_data(
+    spark: SparkSession,
+    folder: str,
+    cut_off: date = LAST_WEEK - timedelta(weeks=2),
+    expired_on: date = LAST_WEEK,
+) -> DataFrame:
+    """Expire the lake as of ``expired_on``, take in the rest, and sum up what each layer holds."""
+    lake, events = new_lake(spark), Archive(spark, folder).events()
+    backfill(lake, events.arrived_before(expired_on))
+    transform(lake, events.arrived_before(expired_on))
+    expire(lake, cut_off)
+    backfill(lake, events.where(F.col("arrival_date") >= expired_on.isoformat()))
+    transform(lake)
+    return stored_days(lake)
