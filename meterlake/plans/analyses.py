@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 
 from meterlake.audits import delivery, figures, pairing, privacy
 from meterlake.learning import latency_fit, segments
+from meterlake.operators.sessions import one_session_per_call
 from meterlake.reports import (
     adoption,
     agent_runs,
     capacity,
+    comparison,
     dashboard,
     latency,
     reliability,
@@ -33,6 +35,7 @@ ANALYSES: dict[str, Callable[[Lake], DataFrame]] = {
     "slow-tail": lambda lake: latency.slow_tail(lake.silver.read()),
     "latency-by-size": lambda lake: latency.by_output_size(lake.responses.read()),
     "latency-fit": lambda lake: latency_fit.fit_latency(lake.responses.read()),
+    "head-to-head": lambda lake: comparison.head_to_head(one_session_per_call(lake.bronze())),
     "hourly-health": lambda lake: reliability.hourly_health(lake.silver.read()),
     "incidents": lambda lake: reliability.incidents(lake.silver.read()),
     "error-budget": lambda lake: reliability.budget_burn(lake.silver.read()),

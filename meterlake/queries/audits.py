@@ -6,9 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.audits import delivery, figures, pairing, privacy
+from meterlake.audits import charges, delivery, figures, pairing, privacy
 from meterlake.operators.validation import decode
-from meterlake.queries.inputs import LAST_WEEK, stored_gold
+from meterlake.queries.inputs import LAST_WEEK, new_lake, stored_gold
 from meterlake.sources.archive import Archive
 
 
@@ -72,3 +72,10 @@ def event_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 def stored_text_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many stored prompts still hold personal data, or do not match their fingerprint."""
     return privacy.stored_texts(Archive(spark, folder).prompts())
+
+
+def charge_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a price list from the gateway's log, and check each response's charge against it."""
+    archive, prices = Archive(spark, folder), new_lake(spark).prices
+    prices.overwrite(charges.price_list(archive.calls()))
+    return charges.audit_charges(archive.responses(), prices.read())

@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.operators.sessions import pair_sessions
+from meterlake.operators.sessions import one_session_per_call
 from meterlake.queries.inputs import new_lake, sessions_by
-from meterlake.reports import adoption, agent_runs, capacity, latency, reliability, safety, spending
+from meterlake.reports import (
+    adoption,
+    agent_runs,
+    capacity,
+    comparison,
+    latency,
+    rate_limits,
+    reliability,
+    safety,
+    spending,
+)
 from meterlake.sources.archive import Archive
 from meterlake.sources.workspace import stage
 
@@ -55,7 +67,7 @@ def latency_by_output_size(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_daily_p95(spark: SparkSession, folder: str) -> DataFrame:
     """Gold's daily p95 as an estimate in bounded memory."""
-    return latency.estimated_daily_p95(pair_sessions(Archive(spark, folder).events()))
+    return latency.estimated_daily_p95(sessions_by(spark, folder, "model"))
 
 
 def merged_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,3 +142,18 @@ def approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_prompts(spark: SparkSession, folder: str) -> DataFrame:
     """The prompt fingerprints that make up at least half a percent of all traffic."""
     return adoption.popular_prompts(Archive(spark, folder).prompts())
+
+
+def model_head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    """Every two models compared on their common users, with the differences beyond chance."""
+    return comparison.head_to_head(one_session_per_call(Archive(spark, folder).events()))
+
+
+def rate_limit_replay(
+    spark: SparkSession,
+    folder: str,
+    allowance: int = rate_limits.ALLOWANCE,
+    refill: timedelta = rate_limits.REFILL,
+) -> DataFrame:
+    """Which logged calls a rate limit per user would have refused, and for how long."""
+    return rate_limits.replay_rate_limit(Archive(spark, folder).calls(), allowance, refill)
