@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import os
 import signal
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -12,25 +13,26 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.audits import charges
 from meterlake.operators.encoding import bronze_messages, call_messages
 from meterlake.operators.events import Events
-from meterlake.operators.validation import accepted
-from meterlake.plans import end_to_end, incremental, maintenance
+from meterlake.operators.validation import accepted, check
+from meterlake.plans import end_to_end, erasure, incremental, maintenance, retention
 from meterlake.plans.analyses import ANALYSES
+from meterlake.plans.redrive import redrive
 from meterlake.plans.transform import transform
 from meterlake.queries import catalog
-from meterlake.reports import dashboard
+from meterlake.reports import budgets, dashboard, rate_limits
 from meterlake.schemas import CALL_LOG, TopicNames, ddl
 from meterlake.session import build_session
 from meterlake.sources.archive import Archive
-from meterlake.sources.drifted import read_drifted_events
 from meterlake.sources.kafka import KafkaTopics
 from meterlake.sources.lake import Lake
 from meterlake.sources.object_store import ObjectStore
 from meterlake.sources.snapshot import load_report_data
 from meterlake.sources.topics import FolderTopics, Pacing, Topics
 from meterlake.streaming import daily_close, dedup, error_windows, live_gold, pairing, quota, visits
-from meterlake.streaming.ingest import checked_stream, run_ingest
+from meterlake.streaming.ingest import run_ingest
 
 VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "figures": dashboard.headline_figures,
@@ -112,18 +114,18 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the topics."""
     lake, topics = _lake(spark, args), _topics(args)
     messages = topics.stream(spark, _pacing(args))
-    events = Events.unstack(accepted(checked_stream(messages, topics.names)))
+    events = Events.unstack(accepted(check(messages, topics.names)))
     close = daily_close.DailyClose(lake, timedelta(hours=args.lateness_hours))
     jobs = {
         "gold": lambda: live_gold.keep_gold_current(messages, lake, topics.names),
         "close": lambda: close.job(messages, topics.names),
         "sessions": lambda: pairing.pair_streams(events, lake),
         "dedup": lambda: dedup.deduplicate_responses(events.responses, lake),
-        "errors": lambda: error_windows.monitor_errors(events.responses, lake),
+        "errors": lambda: error_windows.monitor_errors(events.responses, lake, args.partitions),
         "quota": lambda: quota.watch_quotas(events.responses, lake, args.quota),
         "visits": lambda: visits.track_visits(events.prompts, lake),
     }
-    jobs[args.job]().run(topics, _pacing(args), _stop_signal(args))
+    jobs[args.job]().run(_pacing(args), _stop_signal(args))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -132,7 +134,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     if args.archive:
         maintenance.backfill(lake, Archive(spark, args.archive).events())
     else:
-        maintenance.backfill(lake, read_drifted_events(spark, args.drifted))
+        print(f"Values that did not convert: {maintenance.migrate(lake, args.drifted)}")
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -150,11 +152,49 @@ def _scrub(spark: SparkSession, args: Namespace) -> None:
     print(f"Folders scrubbed: {folders}")
 
 
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Remove the events of the listed users from Bronze and Silver, and correct Gold."""
+    requests = spark.read.parquet(args.requests)
+    print(f"Events erased: {erasure.erase_users(_lake(spark, args), requests)}")
+
+
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Drop old calls from Bronze and Silver, and freeze their days of Gold."""
+    retention.expire(_lake(spark, args), args.cut_off)
+
+
+def _redrive(spark: SparkSession, args: Namespace) -> None:
+    """Fetch the rejected messages again, mend known faults, and store those that then pass."""
+    recovered = redrive(_lake(spark, args), _topics(args).read(spark), args.run_no)
+    print(f"Messages recovered: {recovered}")
+
+
+def _charges(spark: SparkSession, args: Namespace) -> None:
+    """Update the price list from a call log if one is given, and check each charge against it."""
+    lake = _lake(spark, args)
+    if args.calls:
+        lake.prices.overwrite_folders(charges.price_list(_calls(spark, args)))
+    _emit(charges.audit_charges(lake.responses.read(), lake.prices.read()), args)
+
+
+def _budgets(spark: SparkSession, args: Namespace) -> None:
+    """Hold each team's spending against its monthly budget."""
+    costs = budgets.daily_team_costs(_lake(spark, args).silver.read())
+    _emit(budgets.budget_alerts(costs, spark.read.parquet(args.budgets)), args)
+
+
+def _rate_limit(spark: SparkSession, args: Namespace) -> None:
+    """Try a rate limit per user on a call log."""
+    refill = timedelta(seconds=args.refill_seconds)
+    _emit(rate_limits.replay_rate_limit(_calls(spark, args), args.allowance, refill), args)
+
+
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
     if not args.endpoint:
         return Lake(spark, args.root)
     bucket, _, prefix = args.root.split("://")[-1].partition("/")
-    return ObjectStore(bucket, args.endpoint).lake(spark, prefix)
+    keys = map(os.environ.get, ("METERLAKE_ACCESS_KEY", "METERLAKE_SECRET_KEY"))
+    return ObjectStore(bucket, args.endpoint, *keys).lake(spark, prefix)
 
 
 def _topics(args: Namespace) -> Topics:
@@ -226,6 +266,8 @@ def _parser() -> ArgumentParser:
     live = command("live", _live, lake, topics, pacing)
     live.add_argument("job", choices=LIVE_JOBS)
     live.add_argument("--quota", type=int, default=quota.DAILY_QUOTA, help="daily tokens per user")
+    partitions = error_windows.STATE_PARTITIONS
+    live.add_argument("--partitions", type=int, default=partitions, help="of the errors' state")
     lateness = daily_close.ALLOWED_LATENESS / timedelta(hours=1)
     live.add_argument("--lateness-hours", type=float, default=lateness, help="until a day closes")
 
@@ -234,12 +276,27 @@ def _parser() -> ArgumentParser:
     origin.add_argument("--drifted", help="a folder with prompts/ and responses/ of mixed schemas")
 
     command("replay", _replay, lake, topics)
-    tables = "such as live/token_usage, whose job must be stopped; default: Bronze"
+    tables = "such as live/unique_responses, whose job must be stopped; default: Bronze"
     command("compact", _compact, lake, upkeep).add_argument("tables", nargs="*", help=tables)
 
     scrub = command("scrub", _scrub, lake, upkeep)
     since = "heed only the flags that arrived from this date on"
     scrub.add_argument("--since", type=date.fromisoformat, default=date.min, help=since)
+
+    erase = command("erase", _erase, lake)
+    erase.add_argument("--requests", required=True, help="Parquet table with a user_id column")
+    expire = command("expire", _expire, lake)
+    expire.add_argument("--cut-off", type=date.fromisoformat, required=True, help="first day kept")
+    command("redrive", _redrive, lake, topics).add_argument("--run-no", type=int)
+
+    command("charges", _charges, lake, output).add_argument("--calls", help="Parquet log")
+    budget_table = "Parquet table of team, month_start and budget_usd"
+    alerts = command("budgets", _budgets, lake, output)
+    alerts.add_argument("--budgets", required=True, help=budget_table)
+    limit = command("rate-limit", _rate_limit, output)
+    limit.add_argument("--calls", required=True, help="Parquet log")
+    limit.add_argument("--allowance", type=int, default=rate_limits.ALLOWANCE)
+    limit.add_argument("--refill-seconds", type=float, default=rate_limits.REFILL.total_seconds())
     return parser
 
 
@@ -255,7 +312,7 @@ def _shared_options() -> list[ArgumentParser]:
     topics.add_argument("--prompts-topic", default=TopicNames().prompts)
     topics.add_argument("--responses-topic", default=TopicNames().responses)
 
-    pacing.add_argument("--batch-size", type=int, help="messages from Kafka, files from a folder")
+    pacing.add_argument("--batch-size", type=int, help="messages that are stored without waiting")
     pacing.add_argument("--flush-seconds", type=int, default=Pacing().flush_seconds)
     pacing.add_argument("--drain", action="store_true", help="stop when nothing is waiting")
 

@@ -49,6 +49,7 @@ STATEMENTS = {
     "model-switches": "model_switches",
     "stored-texts": "stored_text_audit",
     "lateness": "arrival_lateness",
+    "head-to-head": "model_head_to_head",
 }
 
 
@@ -95,6 +96,44 @@ def test_the_default_sql_is_cost_by_day_and_model(root, odd_archive, result_of):
     assert_same(result_of("sql", "--root", root), expected)
 
 
+def test_charges_are_checked_against_the_stored_price_list(root, odd_archive, result_of):
+    result = result_of("charges", "--root", root, "--calls", f"{odd_archive}/call_log.parquet")
+
+    assert_same(result, run_sql(odd_archive, reference_sql("charge_audit")))
+
+
+def test_budgets_come_from_a_table(spark, root, tmp_path, result_of):
+    months = Lake(spark, root).silver.read().selectExpr("team", "trunc(day, 'mm') AS month_start")
+    months.distinct().selectExpr("*", "-1000 AS budget_usd").write.parquet(str(tmp_path / "table"))
+
+    result = result_of("budgets", "--root", root, "--budgets", str(tmp_path / "table"))
+
+    assert_rows(result.select("status").distinct(), [("spent",)])
+
+
+def test_a_rate_limit_is_tried_on_a_log(odd_archive, result_of):
+    limit = ["--allowance", "1", "--refill-seconds", "1e9"]
+
+    result = result_of("rate-limit", "--calls", f"{odd_archive}/call_log.parquet", *limit)
+
+    assert result.where("admitted").count() == result.select("user_id").distinct().count()
+
+
+def test_a_call_is_recovered_and_then_erased(spark, lake, tmp_path, capsys):
+    topics = FolderTopics(str(tmp_path / "topics"))
+    topics.deliver(messages(spark, [message(prompt(event_type="PROMPT"))]))
+    place = ["--root", lake.root, "--topics-folder", topics.folder]
+    pq.write_table(pa.table({"user_id": ["u1"]}), tmp_path / "requests.parquet")
+
+    main(["ingest", *place, "--drain"], spark)
+    main(["redrive", *place], spark)
+    main(["expire", *place[:2], "--cut-off", "2024-01-01"], spark)
+    main(["erase", *place[:2], "--requests", str(tmp_path / "requests.parquet")], spark)
+
+    assert capsys.readouterr().out == "Messages recovered: 1\nEvents erased: 1\n"
+    assert lake.cut_off() == date(2024, 1, 1) and not data_files(lake.root)
+
+
 def test_a_replay_rebuilds_the_lake_elsewhere(spark, odd_archive, tmp_path, result_of):
     def place(name: str) -> list[str]:
         topics = ["--topics-folder", str(tmp_path / f"{name}-topics"), "--prompts-topic", "asks"]
