@@ -8,8 +8,9 @@ merged before the search.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import combinations, count, islice, repeat
+import re
+from collections.abc import Iterable, Iterator
+from itertools import combinations, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,12 @@ from meterlake.llm.components import LINKS, Forest, with_smallest_reachable
 from meterlake.sources.workspace import Stage, scratch, stage
 
 HASH_SEED = 42
-SHINGLES_IN_MEMORY = 32_768
 CANDIDATES_IN_MEMORY = 100_000
 MAX_KEY_BLOCKS = 5
 
+# Whole words, fewer than a 16-bit counter can count.
+_STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
+
 
 def near_duplicate_groups(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 3, tile_rows: int = 2048
@@ -91,16 +94,25 @@ def key_masks(max_distance: int, fingerprints: int) -> list[int]:
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
-    hashes = map(xxhash.xxh64_digest, shingles, repeat(HASH_SEED))
-    votes = np.zeros(64, np.int64)
-    while digests := b"".join(islice(hashes, SHINGLES_IN_MEMORY)):
+    votes, voters = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        digests = b"".join(map(xxhash.xxh64_digest, shingles, repeat(HASH_SEED)))
         bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64)
         votes += bits.sum(axis=0, dtype=np.uint16)
-    majority = np.packbits(2 * votes > len(words) - width + 1)
-    return int.from_bytes(majority.tobytes(), "big", signed=True)
+        voters += len(bits)
+    return int.from_bytes(np.packbits(2 * votes > voters).tobytes(), "big", signed=True)
+
+
+def _shingles(text: bytes, width: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of a text, a bounded stretch at a time."""
+    words, found = [], 0
+    for stretch in _STRETCH.finditer(text):
+        words += stretch[0].lower().split()
+        if (complete := len(words) - width + 1) > 0:
+            yield map(b" ".join, zip(*(words[skip:] for skip in range(width))))
+            words, found = words[complete:], found + complete
+    if words and not found:
+        yield [b" ".join(words)]
 
 
 def _stored_fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
