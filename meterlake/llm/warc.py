@@ -11,7 +11,6 @@ PyArrow's file systems, because Spark's own file sources can only hold a binary
 from __future__ import annotations
 
 import io
-import re
 import zlib
 from base64 import b32encode
 from collections.abc import Iterator
@@ -24,7 +23,6 @@ from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,13 +88,14 @@ def write_pages(
     file_system, location = files.locate(spark, folder)
     file_system.mkdirs(location)
     target = file_system.makeQualified(location).toString()
+    locate = files.task_locator(spark, folder)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = tuples(batches)
         if first := next(chunks, None):
             name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
-            store, path = _locate(target)
+            store, path = locate(target)
             unfinished = f"{path}/.{uuid4().hex}.open"
             with store.open_output_stream(unfinished, buffer_size=1 << 20) as sink:
                 chunks = chain([first], chunks)
@@ -122,10 +121,11 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
     ``http_fields`` by lower-case name. An empty payload is one empty chunk. The payload is what
     follows the HTTP head, if there is one. A malformed or truncated file is an error.
     """
+    locate = files.task_locator(spark, folder)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (uri,) in tuples(batches):
-            store, path = _locate(uri)
+            store, path = locate(uri)
             with io.BufferedReader(store.open_input_stream(path), 1 << 16) as source:
                 yield from batched(_read(source, uri, chunk_bytes), _CHUNKS)
 
@@ -159,11 +159,6 @@ def page_records(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system and path for a location as Hadoop spells it."""
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, safe=":/@")))
-
-
 def _to_chunks(records: DataFrame, chunk_bytes: int) -> DataFrame:
     """The chunks of each record, one after the other. The first has the ``page``."""
     original = F.when(~F.col("page_id").eqNullSafe(F.col("last.page_id")), F.col("last"))
