@@ -83,7 +83,7 @@ def unconverted_fields(kind: str) -> Column:
 def _read_each_schema(
     spark: SparkSession, root: str, conform: Callable[[DataFrame], DataFrame], schema: Schema
 ) -> DataFrame:
-    """One native scan per schema under ``root``. Only the files' paths reach the driver."""
+    """One native scan per schema under ``root``. Only the files' paths are collected."""
     locate = files.task_locator(spark, root)
 
     def read_footers(batches):

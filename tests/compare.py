@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -11,16 +12,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("bronze_prompts", "bronze_responses", "broker_messages", "call_log", "gold_snapshot")
-
 
 def run_sql(folder: Path | str, sql: str) -> pa.Table:
     """The result of SQL over an archive's tables."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(folder, f"{table}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             pattern = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(pattern)).create_view(table)
+            connection.read_parquet(str(pattern)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -42,7 +40,9 @@ def out_of_reach(folder: str, names: set[str]):
     contents = {Path(folder, name): Path(folder, name).read_bytes() for name in names}
     assert contents
     for path in contents:
+        status = path.stat()
         path.write_bytes(b"damaged for the test")
+        os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
     yield
     for path, content in contents.items():
         assert path.read_bytes() == b"damaged for the test"
