@@ -171,18 +171,20 @@ def code_lengths(
 
 
 def _sample(documents: DataFrame, documents_each: int, total_bytes: int) -> DataFrame:
-    """The training texts. Which ids are drawn is found first, without reading any text."""
-    labelled = documents.where(F.col("lang").isNotNull())
-    labelled = labelled.select("lang", "text", F.xxhash64("doc_id").alias("draw"))
-    by_language = Window.partitionBy("lang")
-    drawn = labelled.withColumn("place", F.row_number().over(by_language.orderBy("draw")))
-    drawn = drawn.where(F.col("place") <= documents_each).groupBy("lang")
-    limits = drawn.agg(F.max("draw").alias("last_draw")).limit(MAX_LANGUAGES + 1).toArrow()
+    """The training texts.
+
+    Counting the rows of each language, which reads no text, tells what share of them to draw. Only
+    those are ranked, so a language that most documents have sends no more rows than a rare one.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
+    labelled = documents.where(F.col("lang").isNotNull()).select("lang", "text", draw.alias("draw"))
+    last_draw = F.greatest(F.min("draw"), documents_each / F.count("*")).alias("last_draw")
+    limits = labelled.groupBy("lang").agg(last_draw).limit(MAX_LANGUAGES + 1).toArrow()
     if len(limits) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has over {MAX_LANGUAGES} different values.")
     share = total_bytes // max(len(limits), 1)
 
-    size = F.octet_length("text")
+    size, by_language = F.octet_length("text"), Window.partitionBy("lang")
     texts = labelled.join(F.broadcast(documents.sparkSession.createDataFrame(limits)), "lang")
     texts = texts.where((F.col("draw") <= F.col("last_draw")) & (size > 0))
     place = F.row_number().over(by_language.orderBy(size > share, "draw", "text"))
