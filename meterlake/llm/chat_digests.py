@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
-from itertools import groupby
+from itertools import groupby, starmap
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterlake.llm.batches import batched, tuples
-from meterlake.llm.chat_format import parse, unescape
+from meterlake.llm.chat_format import SEGMENTS, parse, unescape
+from meterlake.sources.workspace import stage
 
 _DIGESTS = pa.schema(
     {
@@ -25,36 +27,50 @@ _DIGESTS = pa.schema(
         "n_escaped": pa.int64(),
     }
 )
+_SEGMENT_OR_DIGEST = pa.schema({"segment": pa.struct(SEGMENTS), "digest": pa.struct(_DIGESTS)})
 
 
 def read_back(segments: DataFrame) -> DataFrame:
     """One row per conversation, made only from the text and loss spans of its formatted segments.
 
     ``turns_sha256`` covers each parsed role and text, each followed by a line feed. ``loss_sha256``
-    and ``loss_chars`` cover all text under the loss mask, unescaped. A digest has to see its input
-    in order, so a conversation streams through one task, a segment at a time.
+    and ``loss_chars`` cover all text under the loss mask, unescaped. A whole segment is digested
+    where it is. Only those of a divided conversation are shuffled: a digest has to see its input in
+    order, so they stream through one task, a segment at a time.
     """
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby(tuples(batches), itemgetter(0))
-        return batched(((conv_id, *_digest(rows)) for conv_id, rows in conversations), _DIGESTS)
+    def digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            (None, _digest(row["conv_id"], [row])) if row["is_whole"] else (row, None)
+            for (row,) in tuples(batches)
+        )
+        return batched(rows, _SEGMENT_OR_DIGEST, max_rows=64)
 
-    ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    ordered = ordered.select("conv_id", "text", "loss_spans", "n_escaped")
-    return ordered.mapInArrow(digest, from_arrow_schema(_DIGESTS))
+    def digest_divided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversations = groupby(map(itemgetter(0), tuples(batches)), itemgetter("conv_id"))
+        return batched(starmap(_digest, conversations), _DIGESTS)
 
+    packed = segments.select(F.struct(*SEGMENTS.names).alias("segment"))
+    either = stage(packed.mapInArrow(digest_whole, from_arrow_schema(_SEGMENT_OR_DIGEST)))
+    divided = either.select("segment").dropna().repartition("segment.conv_id")
+    divided = divided.sortWithinPartitions("segment.conv_id", "segment.section", "segment.part")
+    whole = either.select("digest").dropna().select("digest.*")
+    return whole.union(divided.mapInArrow(digest_divided, from_arrow_schema(_DIGESTS)))
 
-def _digest(segments: Iterable[tuple]) -> tuple:
+
+def _digest(conv_id: int | None, segments: Iterable[dict]) -> tuple:
     turns, loss = sha256(), sha256()
     n_turns = loss_chars = formatted_chars = n_escaped = 0
-    for _, text, spans, escaped in segments:
+    for segment in segments:
+        text = segment["text"]
         for turn in parse(text):
             turns.update(f"{turn.role}\n{turn.text}\n".encode())
             n_turns += 1
-        for span in spans:
+        for span in segment["loss_spans"]:
             learned = unescape(text[span["start"] : span["end"]])
             loss.update(learned.encode())
             loss_chars += len(learned)
         formatted_chars += len(text)
-        n_escaped += escaped
-    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_escaped
+        n_escaped += segment["n_escaped"]
+    digests = (turns.hexdigest(), loss_chars, loss.hexdigest())
+    return conv_id, n_turns, *digests, formatted_chars, n_escaped

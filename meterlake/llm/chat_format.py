@@ -37,12 +37,12 @@ OTHER_ROLE = ("[ROLE]", "[/ROLE]", "[/TURN]")
 CONTROL_STRINGS = (BEGIN, *filter(None, chain(*MARKS.values())), *OTHER_ROLE)
 
 _CONTROL = "|".join(map(re.escape, CONTROL_STRINGS))
-_TOKEN = re.compile(rf"\\.|({_CONTROL})", re.DOTALL)
+_TOKEN = re.compile(rf"\\.|{_CONTROL}", re.DOTALL)
 _CONFLICT = re.compile(rf"\\|{_CONTROL}")
 _QUOTED = re.compile(r"\\(.)", re.DOTALL)
 _ROLE_OPENED_BY = {opening: role for role, (opening, _) in MARKS.items() if opening}
 
-_SEGMENTS = pa.schema(
+SEGMENTS = pa.schema(
     {
         "conv_id": pa.int64(),
         "section": pa.int64(),
@@ -50,6 +50,7 @@ _SEGMENTS = pa.schema(
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
         "n_escaped": pa.int64(),
+        "is_whole": pa.bool_(),
     }
 )
 
@@ -69,9 +70,9 @@ def format_conversations(
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as segments of formatted text.
 
     A segment has ``conv_id``, ``section``, ``part``, ``text``, ``loss_spans`` (the code points of
-    each assistant text) and ``n_escaped`` (turns that needed escaping). Nearly every conversation
-    is one segment. A huge one is divided between tasks into sections of ``section_turns`` turn
-    numbers, and a section ends a part at the first turn past ``segment_chars``.
+    each assistant text) and ``n_escaped`` (turns that needed escaping). Nearly every segment
+    ``is_whole``, a complete conversation. A huge one is divided between tasks into sections of
+    ``section_turns`` turn numbers, and those into parts at the first turn past ``segment_chars``.
 
     A null text or role is empty, and no text is cut however long. Turns go by ``turn``, null last,
     then by role and text; repeated rows are repeated turns. Rows without ``conv_id`` are one
@@ -80,22 +81,28 @@ def format_conversations(
 
     def format_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segments = (
-            (*section, part, *segment)
-            for section, rows in groupby(tuples(batches), itemgetter(0, 1))
-            for part, segment in enumerate(_segments(map(itemgetter(2, 3), rows), segment_chars))
+            (conv_id, section, part, *_segment(said), is_alone and is_last and part == 0)
+            for (conv_id, section, is_alone), rows in groupby(tuples(batches), itemgetter(0, 1, 2))
+            for part, (said, is_last) in enumerate(_parts(rows, segment_chars))
         )
-        return batched(segments, _SEGMENTS)
+        return batched(segments, SEGMENTS)
 
+    number = f"nvl(turn DIV {section_turns}, {2**63 - 1})"
     rows = turns.selectExpr(
-        "CAST(conv_id AS long) AS conv_id",
-        f"nvl(turn DIV {section_turns}, {2**63 - 1}) AS section",
+        f"(CAST(conv_id AS long) AS conv_id, {number} AS number) AS section",
         "nvl(role, '') AS role",
         "nvl(text, '') AS text",
         "turn",
     )
-    order = ["conv_id", "section", F.asc_nulls_last("turn"), "role", "text"]
-    ordered = rows.repartition("conv_id", "section").sortWithinPartitions(*order)
-    return ordered.drop("turn").mapInArrow(format_sections, from_arrow_schema(_SEGMENTS))
+    first_section = F.col("section").withField("number", F.lit(0).cast("long")).alias("section")
+    divided = rows.where("section.number != 0").select(first_section, F.lit(True).alias("divided"))
+    ordered = (
+        rows.repartition("section")
+        .join(divided.distinct(), "section", "left")
+        .sortWithinPartitions("section", F.asc_nulls_last("turn"), "role", "text")
+        .selectExpr("section.*", "section.number = 0 AND divided IS NULL AS alone", "role", "text")
+    )
+    return ordered.mapInArrow(format_sections, from_arrow_schema(SEGMENTS))
 
 
 def render_turn(role: str, text: str) -> tuple[str, str, str]:
@@ -145,8 +152,8 @@ def _pieces(segment: str) -> Iterator[tuple[str, tuple[str, int, int]]]:
     """Each control string, with the content before it and that content's start and end."""
     start = 0
     for token in _TOKEN.finditer(segment):
-        if token[1]:
-            yield token[1], (unescape(segment[start : token.start()]), start, token.start())
+        if token[0] in CONTROL_STRINGS:
+            yield token[0], (unescape(segment[start : token.start()]), start, token.start())
             start = token.end()
     if start < len(segment):
         raise ValueError("The last turn does not end.")
@@ -165,16 +172,16 @@ def _recovered(segment: str) -> list[tuple[str, str]] | None:
         return None
 
 
-def _segments(turns: Iterable[tuple[str, str]], segment_chars: int) -> Iterator[tuple]:
+def _parts(rows: Iterable[tuple], segment_chars: int) -> Iterator[tuple[list, bool]]:
+    """The turns of each part, and whether it is the last."""
     waiting, size = [], 0
-    for role, text in turns:
-        waiting.append((role, text))
-        size += len(role) + len(text) + 1
+    for *_, role, text in rows:
         if size >= segment_chars:
-            yield _segment(waiting)
+            yield waiting, False
             waiting, size = [], 0
-    if waiting:
-        yield _segment(waiting)
+        waiting.append((role, text))
+        size += len(role) + len(text) + 1
+    yield waiting, True
 
 
 def _segment(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]], int]:

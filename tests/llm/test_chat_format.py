@@ -69,13 +69,16 @@ def test_only_conflicting_turns_are_escaped(spark):
     text += "[ROLE]tool[/ROLE]42[/TURN]ok</s>"
     spans = [{"start": 48, "end": 51}, {"start": 81, "end": 83}]
 
-    assert_rows(format_conversations(table(spark, rows[::-1], TURNS)), [(1, 0, 0, text, spans, 2)])
+    segments = format_conversations(table(spark, rows[::-1], TURNS))
+
+    assert_rows(segments, [(1, 0, 0, text, spans, 2, True)])
 
 
 def test_odd_rows_read_back_as_their_source(spark, scattered):
     rows = [(1, 1, "assistant", None), (1, 0, None, "x"), (1, None, "user", "late"), (2, 0, "", "")]
     rows += [(None, 0, "user", "b"), (None, 0, "user", "a"), (None, None, None, None)]
     rows += [(3, -5000, "assistant", "</s>" * 400_000), *[(3, -1, "assistant", "again")] * 2]
+    rows += [(4, 0, "user", "long " * 300_000), (4, 1, "assistant", "short")]
 
     result = read_back(format_conversations(table(spark, rows, TURNS)))
 
@@ -88,7 +91,7 @@ def test_a_huge_conversation_is_divided_and_loses_nothing(spark, scattered):
     segments = format_conversations(table(spark, rows, TURNS), section_turns=100, segment_chars=200)
 
     assert segments.select("section").distinct().count() == 9
-    assert segments.where("length(text) > 500").isEmpty()
+    assert segments.where("length(text) > 500 OR is_whole").isEmpty()
     formatted_chars = segments.selectExpr("sum(length(text))").first()[0]
     assert_rows(read_back(segments), [(*source_digests(rows)[0], formatted_chars, 900)])
 
