@@ -53,8 +53,9 @@ def near_duplicate_vectors(
         raise ValueError("threshold must be a cosine, between -1 and 1.")
     usable = F.col("label").isNotNull() & is_finite("embedding")
     usable &= F.exists("embedding", lambda x: x != 0)
-    rows = vectors.select("vec_id", "embedding", "label", usable.alias("usable"))
-    classes = rows.where("usable").groupBy("label", "embedding")
+    digests = (F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("high", "low"))
+    identity = F.struct("label", *digests).alias("identity")
+    classes = vectors.where(usable).groupBy("label", "embedding")
     classes = classes.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
     with scratch(vectors.sparkSession) as temporary:
         classes = temporary(with_serial(classes).withColumnRenamed("serial", "node"))
@@ -63,9 +64,11 @@ def near_duplicate_vectors(
         found = temporary(_compare(pairs, axes, threshold))
         links = found.where("node != root").select("node", "root")
         degrees = found.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
-        classes = classes.join(degrees, "node", "left")
+        classes = classes.select(identity, "node", "copies", "first").join(degrees, "node", "left")
         labelled = stage(with_smallest_reachable(classes, links, "first", temporary))
-    return rows.join(labelled, ["label", "embedding"], "left").selectExpr(
+    compared = vectors.where(usable).select("vec_id", identity).join(labelled, "identity")
+    alone = vectors.where(~usable).select("vec_id")
+    return compared.unionByName(alone, allowMissingColumns=True).selectExpr(
         "vec_id",
         "nvl(copies - 1, 0) + nvl(neighbours, 0) AS n_links",
         "nvl(smallest, vec_id) AS component_id",
@@ -76,8 +79,8 @@ def near_duplicate_vectors(
 def principal_axes(vectors: DataFrame) -> np.ndarray:
     """The principal axes of the unit vectors of the commonest length, strongest column first.
 
-    Tasks sum the moments of their rows, and only the one summed matrix reaches the driver. Vectors
-    of another length, or of over ``MAX_ROTATED_DIMENSIONS``, are compared as they are.
+    Tasks sum the moments of their rows, and only the one summed matrix is collected. Vectors of
+    another length, or of over ``MAX_ROTATED_DIMENSIONS``, are compared as they are.
     """
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
     lengths = lengths.where(F.col("length") <= MAX_ROTATED_DIMENSIONS)
