@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from meterlake.llm.batches import utf8
 
 
-def document_key() -> Column:
-    """What tells documents apart without their text: ``doc_id`` and a hash of the text.
+def document_key(*labels: str) -> Column:
+    """What tells documents apart without their text: ``doc_id``, a hash of the text and any labels.
 
     Structs are equal even where a field is null, so a join on the key loses no row without an id.
+    Its type is exactly that of a stored key, or such a join would shuffle both sides once more.
     """
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"))
+    fields = ", ".join(["doc_id: long", "hash: long", *(f"{label}: string" for label in labels)])
+    return F.struct("doc_id", F.xxhash64("text"), *labels).cast(f"struct<{fields}>")
 
 
 def one_row_per(key: Column, documents: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def mix(documents: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None =
     Each stands where its first span does, and appears once for each pass that draws it.
     """
     draws = _spans(documents, recipe, tokens).where("token_start = 0")
-    rows = one_row_per(_key(), documents).join(draws.select("key", "slot", "slot_offset"), "key")
+    rows = one_row_per(document_key("source"), documents).join(draws, "key")
     return rows.orderBy("slot", "slot_offset").select("row.*")
 
 
@@ -111,13 +111,9 @@ def earliest_deadline_first(shares: Sequence[int]) -> Iterator[tuple[int, int]]:
         waiting[max(release, slot + 1)].append((source, block + 1))
 
 
-def _key() -> Column:
-    return document_key().withField("source", F.col("source").cast("string"))
-
-
 def _spans(documents: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
     spark, size = documents.sparkSession, recipe.block_tokens
-    measured = documents.select(_key().alias("key"), token_count(tokens).alias("length"))
+    measured = documents.select(document_key("source"), token_count(tokens)).toDF("key", "length")
     measured = measured.groupBy("key").agg(F.max("length").alias("length"))
     placing = {"stream": F.struct("key.source"), "draw": F.xxhash64("key", F.lit(recipe.seed))}
     with scratch(spark) as temporary:

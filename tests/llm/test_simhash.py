@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterlake.llm import simhash
 from meterlake.llm.simhash import drop_near_duplicates, key_masks, near_duplicate_groups
 from meterlake.sources.workspace import stage
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tests.llm.samples import CLASHING_NAMES, TEXTS, components, prose, smallest_id, table
 
 
@@ -49,7 +49,7 @@ def test_odd_rows(spark):
     assert_rows(near_duplicate_groups(table(spark, rows, TEXTS)), brute_force(rows))
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spark, scattered):
     text = prose(3000, 1)
     rows = [(5, text, "b"), (5, text, "a"), (5, text, "a"), (6, f"{text} more", "a")]
     rows += [(None, text, "a"), (5, "other", None), (None, "alone", "a"), (None, "alone", "a")]
@@ -58,6 +58,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
     result = drop_near_duplicates(table(spark, rows, f"{TEXTS}, source string"))
 
+    assert plan_of(result).count("hashpartitioning") == 2
     assert_rows(result, [(*row, *CLASHING_NAMES) for row in kept])
 
 
