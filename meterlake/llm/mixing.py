@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections import Counter, defaultdict
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import count, islice
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -132,9 +133,8 @@ def _spans(documents: DataFrame, recipe: Recipe, tokens: Column | None) -> DataF
         .withColumn("block", F.explode_outer(F.expr(blocks)))
         .withColumn("begin", F.greatest("start", F.col("block") * size))
         .withColumn("end", F.expr(f"least(start + length, (block + 1) * {size})"))
-        .withColumn("turn", F.col("block") % F.col("share"))
     )
-    return spans.join(F.broadcast(slots), ["number", "turn"], "left").selectExpr(
+    return spans.join(F.broadcast(slots), "number", "left").selectExpr(
         "key",
         "key.doc_id",
         "key.source",
@@ -142,7 +142,7 @@ def _spans(documents: DataFrame, recipe: Recipe, tokens: Column | None) -> DataF
         "start DIV supply AS epoch",
         "begin - start AS token_start",
         "coalesce(`end` - begin, 0) AS n_tokens",
-        "block DIV share * period + slot_in_period AS slot",
+        "block DIV share * period + slots[int(block % share)] AS slot",
         f"begin % {size} AS slot_offset",
         "block * period DIV share AS release",
         "((block + 1) * period + share - 1) DIV share AS deadline",
@@ -152,17 +152,18 @@ def _spans(documents: DataFrame, recipe: Recipe, tokens: Column | None) -> DataF
 def _plan(
     spark: SparkSession, supplies: dict[str | None, int], recipe: Recipe
 ) -> tuple[DataFrame, DataFrame]:
-    """The tokens that each source has and must give, and the slots of one period."""
+    """The tokens that each source has and must give, and its slots in one period."""
     names = [name for name, tokens in supplies.items() if recipe.weight(name, tokens)]
     names.sort(key=lambda name: (name is None, name))
     shares = whole_shares([recipe.weight(name, supplies[name]) for name in names])
     period = sum(shares)
     total = sum(supplies.values()) if recipe.total_tokens is None else recipe.total_tokens
     slot_count = -(-total // recipe.block_tokens)
-    turns = list(islice(earliest_deadline_first(shares), min(period, slot_count)))
+    slots: list[list[int]] = [[] for _ in names]
+    for slot, (number, _) in zip(range(min(period, slot_count)), earliest_deadline_first(shares)):
+        slots[number].append(slot)
     periods, rest = divmod(slot_count, max(period, 1))
-    in_rest = Counter(number for number, _ in turns[:rest])
-    blocks = [periods * share + in_rest[number] for number, share in enumerate(shares)]
+    blocks = [periods * share + bisect_left(own, rest) for share, own in zip(shares, slots)]
 
     def longs(**columns: Sequence[int]) -> pa.Table:
         return pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()})
@@ -174,10 +175,6 @@ def _plan(
         supply=[supplies[name] for name in names],
         demand=[drawn * recipe.block_tokens for drawn in blocks],
     ).append_column("source", pa.array(names, pa.string()))
-    slots = longs(
-        number=[number for number, _ in turns],
-        turn=[turn for _, turn in turns],
-        slot_in_period=range(len(turns)),
-    )
+    turns = sources.select(["number"]).append_column("slots", pa.array(slots, pa.list_(pa.int32())))
     by_stream = spark.createDataFrame(sources).withColumn("stream", F.struct("source"))
-    return by_stream.drop("source"), spark.createDataFrame(slots)
+    return by_stream.drop("source"), spark.createDataFrame(turns)
