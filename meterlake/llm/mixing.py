@@ -30,6 +30,8 @@ from meterlake.sources.workspace import scratch
 
 MAX_SOURCES = 100_000
 WEIGHT_RESOLUTION = 100_000
+BLOCK_TOKENS = 2048
+MIN_BLOCKS = 1000
 
 
 @dataclass(frozen=True)
@@ -40,17 +42,25 @@ class Recipe:
     are none, each source weighs its tokens to the power of ``exponent``: 1 keeps the proportions
     and 0 levels them. The mix has ``total_tokens``, by default as many as the corpus, rounded up to
     whole blocks. A source with more than its share is cut short, and one with less starts again.
+    Unless ``block_tokens`` is given, it is ``BLOCK_TOKENS``, or less if that leaves a small mix
+    under ``MIN_BLOCKS`` blocks, too few to follow the weights.
     """
 
     weights: Mapping[str | None, float] | None = None
     exponent: float = 0.5
-    block_tokens: int = 2048
+    block_tokens: int | None = None
     total_tokens: int | None = None
     seed: int = 0
 
     def __post_init__(self):
-        if self.block_tokens < 1 or any(weight < 0 for weight in (self.weights or {}).values()):
-            raise ValueError("Blocks need at least one token, and weights must not be negative.")
+        if min(self.block_tokens or 0, self.total_tokens or 0, *(self.weights or {}).values()) < 0:
+            raise ValueError("Sizes and weights must not be negative.")
+
+    def blocks(self, corpus_tokens: int) -> tuple[int, int]:
+        """How many blocks the mix of a corpus has, and how many tokens each of them."""
+        total = corpus_tokens if self.total_tokens is None else self.total_tokens
+        size = self.block_tokens or min(max(total // MIN_BLOCKS, 1), BLOCK_TOKENS)
+        return -(-total // size), size
 
     def weight(self, source: str | None, tokens: int) -> float:
         """The relative weight of a source that has so many tokens."""
@@ -113,7 +123,7 @@ def earliest_deadline_first(shares: Sequence[int]) -> Iterator[tuple[int, int]]:
 
 
 def _spans(documents: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
-    spark, size = documents.sparkSession, recipe.block_tokens
+    spark = documents.sparkSession
     measured = documents.select(document_key("source"), token_count(tokens)).toDF("key", "length")
     measured = measured.groupBy("key").agg(F.max("length").alias("length"))
     placing = {"stream": F.struct("key.source"), "draw": F.xxhash64("key", F.lit(recipe.seed))}
@@ -124,6 +134,7 @@ def _spans(documents: DataFrame, recipe: Recipe, tokens: Column | None) -> DataF
             raise ValueError(f"There are over {MAX_SOURCES} sources; group them first.")
         laid_out = with_offsets(measured, "stream", ["draw", "key"], "length")
     sources, slots = _plan(spark, dict(supplies), recipe)
+    _, size = recipe.blocks(sum(supply for _, supply in supplies))
 
     passes = "if(length > 0 AND offset < demand, sequence(offset, demand - 1, supply), NULL)"
     blocks = f"sequence(start DIV {size}, (least(start + length, demand) - 1) DIV {size})"
@@ -157,8 +168,7 @@ def _plan(
     names.sort(key=lambda name: (name is None, name))
     shares = whole_shares([recipe.weight(name, supplies[name]) for name in names])
     period = sum(shares)
-    total = sum(supplies.values()) if recipe.total_tokens is None else recipe.total_tokens
-    slot_count = -(-total // recipe.block_tokens)
+    slot_count, size = recipe.blocks(sum(supplies.values()))
     slots: list[list[int]] = [[] for _ in names]
     for slot, (number, _) in zip(range(min(period, slot_count)), earliest_deadline_first(shares)):
         slots[number].append(slot)
@@ -173,7 +183,7 @@ def _plan(
         share=shares,
         period=[period] * len(names),
         supply=[supplies[name] for name in names],
-        demand=[drawn * recipe.block_tokens for drawn in blocks],
+        demand=[drawn * size for drawn in blocks],
     ).append_column("source", pa.array(names, pa.string()))
     turns = sources.select(["number"]).append_column("slots", pa.array(slots, pa.list_(pa.int32())))
     by_stream = spark.createDataFrame(sources).withColumn("stream", F.struct("source"))

@@ -102,5 +102,11 @@ def test_whole_documents_come_in_the_order_of_the_mix(spark, scattered):
     assert_rows(result, [(*row, *CLASHING_NAMES) for row in (b, a, b, a)], ordered=True)
 
 
+def test_a_tiny_corpus_is_mixed_in_small_blocks(spark):
+    rows = [(n, "a few words", f"source {n % 3}") for n in range(12)]
+
+    assert_rows(mix(table(spark, rows, SOURCED)).select("doc_id"), [(n,) for n in range(12)])
+
+
 def test_no_rows(spark):
     assert_rows(schedule(table(spark, [], SOURCED)), [])

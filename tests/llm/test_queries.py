@@ -82,7 +82,8 @@ def test_source_mix(spark, export, given):
     rows = queries.source_mix(spark, export).collect()
 
     assert {(row.doc_id,) for row in rows} == set(given("documents", "doc_id"))
-    assert test_mixing.assert_fair(rows, 2048) > 100
+    words = sum(len((text or "").encode().split()) for (text,) in given("documents", "text"))
+    assert test_mixing.assert_fair(rows, words // 1000) == -(-words // (words // 1000))
 
 
 def test_url_verdicts(spark, export, given):
