@@ -25,7 +25,7 @@ _INTEGER_STRING = r"\A [+-]?\d+\z"
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 _NUMBER_STRING = rf"\A {_NUMBER}\z"
 # From the end of the last match, over strings, punctuation and short integers, to a number.
-_HARMLESS = r'"[^"]*+"|[^"\d-]++|-?+\d{1,18}+(?![\d.eE])'
+_HARMLESS = r'"[^"]*"|[^"\d-]+|-?+\d{1,18}+(?![\d.eE])'
 _NEXT_NUMBER = rf"\G((?:{_HARMLESS})*+)({_NUMBER})(?=\s*+[,\]}}])"
 
 
