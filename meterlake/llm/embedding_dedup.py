@@ -5,16 +5,16 @@ product of the leading dimensions plus the product of the norms of the rest is a
 their cosine. Dimensions are added in growing steps, and vectors leave the comparison as soon as
 none of their bounds reaches the threshold. The rotation affects only the speed, never the result.
 
-Equal vectors are merged first. Those of one label are then cut into tiles of fixed size along the
+Equal vectors are merged first. Those of one label are then cut into tiles of bounded size along the
 first component, and two tiles meet only if they are close enough on it to hold a link. A task sees
-two tiles at a time and passes on counts and a forest, never the pairs.
+two tiles at a time, cuts them into strips that fit the processor's cache and skips distant strips
+in the same way. It passes on counts and a forest, never the pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +25,21 @@ from meterlake.llm.batches import by_length, matrix
 from meterlake.llm.columns import is_finite
 from meterlake.llm.components import Forest, with_smallest_reachable
 from meterlake.llm.ordering import with_offsets, with_serial
-from meterlake.sources.workspace import scratch, stage
+from meterlake.session import task_count
+from meterlake.sources.workspace import Stage, scratch, stage
 
 MAX_ROTATED_DIMENSIONS = 4096
 LEADING_DIMENSIONS = 16
 ROWS_IN_CACHE = 256
+MIN_TILE_ROWS = 2048
+MAX_TILE_COMPONENTS = 1 << 22
 
 # Far above the rounding error of a rotated cosine. Pairs this near the threshold are recomputed.
 _SLACK = 1e-9
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.98, tile_rows: int = 2048
+    vectors: DataFrame, threshold: float = 0.98, tile_rows: int | None = None
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row.
 
@@ -48,6 +51,10 @@ def near_duplicate_vectors(
     null or non-finite component. Vectors of different lengths do not link. Repeated rows link with
     each other and share their result. Rows without an id link too, but are never kept. Other
     columns are ignored, and no rows give no rows.
+
+    ``tile_rows`` changes no result. A vector is shuffled once for each tile that its own meets, so
+    by default tiles are as large as leaves one for every core. A tile of several vectors never has
+    over ``MAX_TILE_COMPONENTS`` numbers, which bounds a task's memory.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine, between -1 and 1.")
@@ -60,7 +67,9 @@ def near_duplicate_vectors(
     with scratch(vectors.sparkSession) as temporary:
         classes = temporary(with_serial(classes).withColumnRenamed("serial", "node"))
         axes = principal_axes(classes)
-        pairs = _tile_pairs(classes, axes, threshold, tile_rows)
+        rows_per_core = classes.count() // task_count(vectors.sparkSession)
+        tiles = _tiles(classes, axes, tile_rows or max(rows_per_core, MIN_TILE_ROWS), temporary)
+        pairs = _tile_pairs(classes, tiles, threshold)
         found = temporary(_compare(pairs, axes, threshold))
         links = found.where("node != root").select("node", "root")
         degrees = found.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
@@ -106,38 +115,42 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class _Tile:
-    """Vectors as given and rotated, and the norm of what follows each rotated dimension."""
+class _Strip:
+    """Some ``rows`` of a task, as given and rotated, and the norm of what follows each step."""
 
+    rows: np.ndarray
     given: np.ndarray
     rotated: np.ndarray
-    suffix_norms: np.ndarray
+    suffix_norms: dict[int, np.ndarray]
 
     @classmethod
-    def of(cls, vectors: np.ndarray, axes: np.ndarray) -> _Tile:
-        rotated = _unit(vectors) @ axes if vectors.shape[1] == len(axes) else _unit(vectors)
-        squares = np.pad(rotated**2, ((0, 0), (0, 1)))
-        return cls(vectors, rotated, np.sqrt(np.cumsum(squares[:, ::-1], axis=1)[:, ::-1]))
-
-    def links(
-        self, left: np.ndarray, right: np.ndarray, threshold: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a row of ``left`` and a later row of ``right`` that reach the threshold."""
-        dimensions = self.rotated.shape[1]
-        products = np.where(left[:, None] < right, 0.0, -np.inf)
-        done = 0
-        while done < dimensions and products.size:
-            step = slice(done, done := min(max(2 * done, LEADING_DIMENSIONS), dimensions))
-            products += self.rotated[left, step] @ self.rotated[right, step].T
-            rest = np.outer(self.suffix_norms[left, done], self.suffix_norms[right, done])
-            reachable = products + rest >= threshold - _SLACK
+    def of(cls, vectors: np.ndarray, rows: np.ndarray, axes: np.ndarray) -> _Strip:
+        given = vectors[rows[0] : rows[-1] + 1]
+        rotated, suffix_norms, done = _rotated(given, axes), {}, 0
+        while done < given.shape[1]:
+            done = max(2 * done, LEADING_DIMENSIONS)
+            suffix_norms[done] = np.linalg.norm(rotated[:, done:], axis=1)
+        return cls(rows, given, rotated, suffix_norms)
+
+    def links(self, other: _Strip, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a row here and a later row of the other strip that reach the threshold."""
+        left, right = np.arange(len(self.rows)), np.arange(len(other.rows))
+        products, start = np.where(self.rows[:, None] < other.rows, 0.0, -np.inf), 0
+        for end in self.suffix_norms:
+            products += self.rotated[left, start:end] @ other.rotated[right, start:end].T
+            bounds = np.outer(self.suffix_norms[end][left], other.suffix_norms[end][right])
+            bounds += products
+            reachable = bounds >= threshold - _SLACK
             rows, columns = reachable.any(axis=1), reachable.any(axis=0)
             left, right, products = left[rows], right[columns], products[np.ix_(rows, columns)]
+            if not products.size:
+                break
+            start = end
         for row, column in np.argwhere(np.abs(products - threshold) < _SLACK):
-            a, b = _rescaled(self.given[[left[row], right[column]]])
+            a, b = _rescaled(np.stack([self.given[left[row]], other.given[right[column]]]))
             products[row, column] = a @ b / np.sqrt((a @ a) * (b @ b))
         rows, columns = np.nonzero(products >= threshold)
-        return left[rows], right[columns]
+        return self.rows[left[rows]], other.rows[right[columns]]
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
@@ -151,57 +164,80 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _tile_pairs(
-    classes: DataFrame, axes: np.ndarray, threshold: float, tile_rows: int
-) -> DataFrame:
-    """Each vector with every pair of tiles, ``low`` and ``high``, in which it must be compared."""
-    first_axis = axes[:, :1].ravel()
+def _rotated(vectors: np.ndarray, axes: np.ndarray, dimensions: int | None = None) -> np.ndarray:
+    """The leading dimensions of the unit vectors, on the axes if those are of their length."""
+    unit = _unit(vectors)
+    return unit @ axes[:, :dimensions] if unit.shape[1] == len(axes) else unit[:, :dimensions]
+
+
+def _radius(threshold: float) -> float:
+    """How far apart two unit vectors with a link can be, on any one axis too."""
+    return float(np.sqrt(2 - 2 * (threshold - _SLACK)))
+
+
+def _tiles(classes: DataFrame, axes: np.ndarray, tile_rows: int, stage: Stage) -> DataFrame:
+    """The ``group``, ``leading`` component and ``tile`` of each ``node``. No vector is shuffled."""
+    first_axis = axes[:, :1].copy()
 
     @F.arrow_udf("double")
     def first_component(embeddings: pa.Array) -> pa.Array:
         components = np.zeros(len(embeddings))
         for rows, vectors in by_length(embeddings):
-            rotates = vectors.shape[1] == len(first_axis)
-            components[rows] = _unit(vectors) @ first_axis if rotates else _unit(vectors)[:, 0]
+            components[rows] = _rotated(vectors, first_axis, 1).ravel()
         return pa.array(components)
 
     group = F.struct("label", F.size("embedding").alias("length")).alias("group")
-    leading = first_component("embedding").alias("leading")
-    placed = classes.select(group, "node", "copies", "embedding", leading)
-    tiled = with_offsets(placed, "group", ["leading", "node"])
-    tiled = tiled.withColumn("tile", F.expr(f"offset DIV {tile_rows}"))
-
-    # Unit vectors with a link are at most this far apart, on any axis too. A sweep along the axis
-    # over each tile's start and the end of its reach finds the last tile that it must meet.
-    radius = float(np.sqrt(2 - 2 * (threshold - _SLACK)))
-    ends = F.array(F.min("leading"), F.max("leading") + radius)
-    marks = tiled.groupBy("group", "tile").agg(ends.alias("ends"))
-    marks = marks.select("group", "tile", F.posexplode("ends").alias("is_reach", "at"))
-    started = F.max(F.when(F.col("is_reach") == 0, F.col("tile")))
-    reaches = marks.withColumn("last", started.over(Window.partitionBy("group").orderBy("at")))
-    pairs = reaches.where("is_reach = 1").selectExpr(
-        "group", "tile AS low", "explode(sequence(tile, last)) AS high"
+    placed = stage(classes.select(group, "node", first_component("embedding").alias("leading")))
+    size = f"greatest(least({tile_rows:d}, {MAX_TILE_COMPONENTS} DIV group.length), 1)"
+    ranked = with_offsets(placed, "group", ["leading", "node"])
+    return ranked.selectExpr("group", "node", "leading", f"offset DIV {size} AS tile")
+
+
+def _tile_pairs(classes: DataFrame, tiles: DataFrame, threshold: float) -> DataFrame:
+    """Each vector with every pair of tiles, ``low`` and ``high``, in which it must be compared.
+
+    A sweep along the first axis passes each tile's start and the end of its reach. A tile meets
+    those that have not ended at its start, up to the last that has started at its end.
+    """
+    ends = F.array(F.min("leading"), F.max("leading") + _radius(threshold))
+    marks = tiles.groupBy("group", "tile").agg(ends.alias("ends"))
+    marks = marks.select("group", "tile", F.posexplode("ends").alias("is_end", "at"))
+    sweep, is_end = Window.partitionBy("group").orderBy("at", "is_end"), F.col("is_end") == 1
+    started, ended = F.count_if(~is_end).over(sweep), F.count_if(is_end).over(sweep)
+    marks = marks.withColumn("partner", F.when(is_end, started - 1).otherwise(ended))
+    partners = marks.groupBy("group", "tile").agg(
+        F.min("partner").alias("earliest"), F.max("partner").alias("latest")
+    )
+    return (
+        classes.select("node", "copies", "embedding")
+        .join(tiles.join(partners, ["group", "tile"]), "node")
+        .withColumn("partner", F.explode(F.sequence("earliest", "latest")))
+        .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
+        .drop("earliest", "latest", "partner")
     )
-    members = pairs.withColumn("tile", F.explode(F.array_distinct(F.array("low", "high"))))
-    return tiled.drop("leading", "offset").join(members, ["group", "tile"])
 
 
 def _compare(pairs: DataFrame, axes: np.ndarray, threshold: float) -> DataFrame:
     """For each pair of tiles, the ``neighbours`` and the ``root`` of each ``node`` with a link."""
+    radius = _radius(threshold)
 
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         *_, low, high = (part.as_py() for part in key)
-        table = table.sort_by("tile")
-        tiles, copies = table["tile"].to_numpy(), table["copies"].to_numpy()
+        table = table.sort_by([("tile", "ascending"), ("leading", "ascending")])
+        tiles, leading, copies = (table[name].to_numpy() for name in ("tile", "leading", "copies"))
         nodes, numbers = np.unique(table["node"].to_numpy(), return_inverse=True)
-        vectors = _Tile.of(matrix(table["embedding"]), axes)
+        vectors = matrix(table["embedding"])
+        strips = {tile: _strips(vectors, tiles == tile, axes) for tile in {low, high}}
         forest, neighbours = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
-        for left, right in product(_strips(tiles == low), _strips(tiles == high)):
-            if left[0] < right[-1]:
-                a, b = vectors.links(left, right, threshold)
-                np.add.at(neighbours, numbers[a], copies[b])
-                np.add.at(neighbours, numbers[b], copies[a])
-                forest.join(numbers[a], numbers[b])
+        for left in strips[low]:
+            for right in strips[high]:
+                if leading[right.rows[0]] > leading[left.rows[-1]] + radius:
+                    break
+                if left.rows[0] < right.rows[-1]:
+                    a, b = left.links(right, threshold)
+                    np.add.at(neighbours, numbers[a], copies[b])
+                    np.add.at(neighbours, numbers[b], copies[a])
+                    forest.join(numbers[a], numbers[b])
         found = pa.table({"node": nodes, "root": nodes[forest.roots], "neighbours": neighbours})
         return found.filter(neighbours > 0)
 
@@ -209,6 +245,7 @@ def _compare(pairs: DataFrame, axes: np.ndarray, threshold: float) -> DataFrame:
     return by_pair.applyInArrow(compare, "node long, root long, neighbours long")
 
 
-def _strips(chosen: np.ndarray) -> list[np.ndarray]:
+def _strips(vectors: np.ndarray, chosen: np.ndarray, axes: np.ndarray) -> list[_Strip]:
     rows = np.flatnonzero(chosen)
-    return np.split(rows, range(ROWS_IN_CACHE, len(rows), ROWS_IN_CACHE))
+    parts = np.split(rows, range(ROWS_IN_CACHE, len(rows), ROWS_IN_CACHE))
+    return [_Strip.of(vectors, part, axes) for part in parts]

@@ -7,6 +7,7 @@ import pytest
 
 from meterlake.llm import embedding_dedup
 from meterlake.llm.embedding_dedup import near_duplicate_vectors, principal_axes
+from meterlake.sources.workspace import stage
 from tests.compare import assert_rows
 from tests.llm.samples import components, smallest_id, table
 
@@ -49,6 +50,31 @@ def test_clusters_chains_and_copies_across_tiles_match_brute_force(spark, scatte
     assert_rows(result, expected)
 
 
+@pytest.mark.parametrize("tile_rows", [None, 700])
+def test_skipping_distant_strips_loses_no_link(spark, tile_rows):
+    chance = np.random.default_rng(1)
+    vectors = chance.normal(size=(2000, 40)) * 0.6 ** np.arange(40)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+
+    result = near_duplicate_vectors(table(spark, rows, VECTORS), tile_rows=tile_rows)
+
+    assert links.min() == 0 and links.sum() > len(rows)
+    assert_rows(result.select("vec_id", "n_links"), list(enumerate(links.tolist())))
+
+
+def test_long_vectors_get_tiles_of_fewer_rows(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "MAX_TILE_COMPONENTS", 12)
+    rows = [(n, [1.0] * length, 0) for n, length in enumerate([2, 4, 50] * 12)]
+    classes = spark.createDataFrame(rows, "node long, embedding array<double>, label int")
+
+    tiles = embedding_dedup._tiles(classes, np.eye(0), 4, stage)
+
+    sizes = tiles.groupBy("group.length", "tile").count().drop("tile").distinct()
+    assert_rows(sizes, [(2, 4), (4, 3), (50, 1)])
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0], [-inf, 1.0]]
@@ -79,7 +105,8 @@ def test_only_tiles_that_are_close_on_the_strongest_axis_meet(spark):
     classes = spark.createDataFrame(rows, schema)
 
     axes = principal_axes(classes)
-    pairs = embedding_dedup._tile_pairs(classes, axes, 0.999, 20).groupBy("low", "high").count()
+    tiles = embedding_dedup._tiles(classes, axes, 20, stage)
+    pairs = embedding_dedup._tile_pairs(classes, tiles, 0.999).groupBy("low", "high").count()
 
     assert np.allclose(np.abs(axes[:, 0]), [0, 0, 1])
     assert {row["count"] for row in pairs.collect()} == {20, 40}
