@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -18,6 +18,19 @@ def with_serial(rows: DataFrame) -> DataFrame:
     return rows.withColumn("serial", F.monotonically_increasing_id())
 
 
+def stored_position() -> Column:
+    """What sorts the rows of a table, as they are read, into the order in which they were written.
+
+    Shorter file names come first, because ``part-100000`` follows ``part-99999``.
+    """
+    return F.struct(
+        F.length(F.input_file_name()).alias("name_length"),
+        F.input_file_name().alias("file"),
+        F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+
+
 def with_offsets(
     rows: DataFrame, group: str, order: Sequence[str], amount: str | None = None
 ) -> DataFrame:
