@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm import language_id, line_dedup, mixing, packing, simhash
+from meterlake.llm.ordering import stored_position
 from meterlake.llm.tables import read_table
 from meterlake.sources.workspace import scratch, stage
 
@@ -62,12 +63,7 @@ def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     That is the order in which the rows are stored. Every row is packed, also a repeated one or one
     without an id; a null or blank text has a row without a batch.
     """
-    stored_at = F.struct(
-        F.input_file_name().alias("file"),
-        F.input_file_block_start().alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    placed = docs.select("doc_id", "text", stored_at.alias("stored_at"))
+    placed = docs.select("doc_id", "text", stored_position().alias("stored_at"))
     return packing.pack(placed, order=F.col("stored_at"))
 
 
