@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -56,6 +58,17 @@ def test_batches_fill_in_the_stored_order(spark, scattered):
     assert_rows(packed.select("doc_id", "batch_row"), [(row[0], row[4]) for row in rows])
 
 
+def test_the_stored_order_holds_beyond_five_digit_file_numbers(spark, tmp_path):
+    numbers = [20_000, 99_999, 100_000]
+    for number in numbers:
+        part = pa.table({"doc_id": [number], "text": ["word"]})
+        pq.write_table(part, tmp_path / f"part-{number}.parquet")
+
+    packed = corpus_pipeline.pack_batches(spark, spark.read.parquet(str(tmp_path)), "")
+
+    assert_rows(packed.select("batch_row", "doc_id"), list(enumerate(numbers)))
+
+
 def test_without_labels_only_texts_without_letters_go(spark):
     rows = table(spark, [(1, "text", None, None, None), (2, "123", None, None, None)], DOCUMENTS)
 
