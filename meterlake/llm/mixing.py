@@ -26,12 +26,14 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.columns import document_key, one_row_per, token_count
 from meterlake.llm.ordering import with_offsets
+from meterlake.session import task_count
 from meterlake.sources.workspace import scratch
 
 MAX_SOURCES = 100_000
 WEIGHT_RESOLUTION = 100_000
 BLOCK_TOKENS = 2048
 MIN_BLOCKS = 1000
+TOKENS_PER_TASK = 1 << 25
 
 
 @dataclass(frozen=True)
@@ -84,17 +86,25 @@ def schedule(
     id, text and source are one document. The weight of a source without tokens goes to the others,
     and equal deadlines go by the source's name. Other columns are ignored; no rows give no rows.
     """
-    return _spans(documents, recipe, tokens).drop("key")
+    spans, _ = _spans(documents, recipe, tokens)
+    return spans.drop("key")
 
 
 def mix(documents: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = None) -> DataFrame:
     """The documents that ``schedule`` draws, whole and with all columns, in the order of the mix.
 
-    Each stands where its first span does, and appears once for each pass that draws it.
+    Each stands where its first span does, and appears once for each pass that draws it. Slots are
+    of one size, so equal runs of them are equal shares of the work. A global sort would join all
+    texts once more just to sample such ranges.
     """
-    draws = _spans(documents, recipe, tokens).where("token_start = 0")
+    spans, corpus_tokens = _spans(documents, recipe, tokens)
+    slot_count, size = recipe.blocks(corpus_tokens)
+    tasks = max(-(-slot_count * size // TOKENS_PER_TASK), task_count(documents.sparkSession))
+    task = F.expr(f"int(slot * {tasks} DIV {max(slot_count, 1)})")
+    draws = spans.where("token_start = 0")
     rows = one_row_per(document_key("source"), documents).join(draws, "key")
-    return rows.orderBy("slot", "slot_offset").select("row.*")
+    ordered = rows.repartitionById(tasks, task).sortWithinPartitions("slot", "slot_offset")
+    return ordered.select("row.*")
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
@@ -122,7 +132,8 @@ def earliest_deadline_first(shares: Sequence[int]) -> Iterator[tuple[int, int]]:
         waiting[max(release, slot + 1)].append((source, block + 1))
 
 
-def _spans(documents: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
+def _spans(documents: DataFrame, recipe: Recipe, tokens: Column | None) -> tuple[DataFrame, int]:
+    """The rows of ``schedule`` with each document's ``key``, and the tokens of the corpus."""
     spark = documents.sparkSession
     measured = documents.select(document_key("source"), token_count(tokens)).toDF("key", "length")
     measured = measured.groupBy("key").agg(F.max("length").alias("length"))
@@ -134,7 +145,8 @@ def _spans(documents: DataFrame, recipe: Recipe, tokens: Column | None) -> DataF
             raise ValueError(f"There are over {MAX_SOURCES} sources; group them first.")
         laid_out = with_offsets(measured, "stream", ["draw", "key"], "length")
     sources, slots = _plan(spark, dict(supplies), recipe)
-    _, size = recipe.blocks(sum(supply for _, supply in supplies))
+    corpus_tokens = sum(supply for _, supply in supplies)
+    _, size = recipe.blocks(corpus_tokens)
 
     passes = "if(length > 0 AND offset < demand, sequence(offset, demand - 1, supply), NULL)"
     blocks = f"sequence(start DIV {size}, (least(start + length, demand) - 1) DIV {size})"
@@ -145,7 +157,7 @@ def _spans(documents: DataFrame, recipe: Recipe, tokens: Column | None) -> DataF
         .withColumn("begin", F.greatest("start", F.col("block") * size))
         .withColumn("end", F.expr(f"least(start + length, (block + 1) * {size})"))
     )
-    return spans.join(F.broadcast(slots), "number", "left").selectExpr(
+    slotted = spans.join(F.broadcast(slots), "number", "left").selectExpr(
         "key",
         "key.doc_id",
         "key.source",
@@ -158,6 +170,7 @@ def _spans(documents: DataFrame, recipe: Recipe, tokens: Column | None) -> DataF
         "block * period DIV share AS release",
         "((block + 1) * period + share - 1) DIV share AS deadline",
     )
+    return slotted, corpus_tokens
 
 
 def _plan(

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import islice
 
+import pyarrow.parquet as pq
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -102,6 +103,19 @@ def test_whole_documents_come_in_the_order_of_the_mix(spark, scattered):
     assert_rows(result, [(*row, *CLASHING_NAMES) for row in (b, a, b, a)], ordered=True)
 
 
+def test_a_stored_mix_follows_the_schedule_in_files_of_equal_tokens(spark, tmp_path):
+    rows = [(n, "w " * (1 + n % 9), "hot" if n % 4 else "rare") for n in range(2000)]
+    documents = table(spark, rows, SOURCED)
+
+    mix(documents).write.parquet(str(tmp_path / "mix"))
+
+    parts = [pq.read_table(part).to_pydict() for part in sorted(tmp_path.glob("mix/*.parquet"))]
+    draws = schedule(documents).where("token_start = 0").orderBy("slot", "slot_offset").collect()
+    assert [doc_id for part in parts for doc_id in part["doc_id"]] == [row.doc_id for row in draws]
+    words = ["".join(part["text"]).count("w") for part in parts]
+    assert max(words) - min(words) < 3 * 9
+
+
 def test_a_tiny_corpus_is_mixed_in_small_blocks(spark):
     rows = [(n, "a few words", f"source {n % 3}") for n in range(12)]
 
