@@ -1,4 +1,4 @@
-"""Helpers for code that runs in tasks, on Arrow batches."""
+"""Arrow batches: a bound on their size, and helpers for the code that gets them in tasks."""
 
 from __future__ import annotations
 
@@ -7,9 +7,23 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 Values = pa.Array | pa.ChunkedArray
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Let the session send Python ``BATCH_BYTES`` at a time, unless it has a limit of its own.
+
+    Texts fill Spark's default of 64 MB, and each task holds several copies of a batch outside the
+    heap. The limit stays set, because a returned DataFrame is computed later. It changes no result.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def utf8(texts: pa.Array) -> Iterator[bytes]:
     """The bytes of each text, one at a time. Null counts as empty."""

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from meterlake.llm.batches import batched, tuples
+from meterlake.llm.batches import batched, limit_batch_bytes, tuples
 
 BEGIN = "<s>"
 MARKS = {
@@ -87,6 +87,7 @@ def format_conversations(
         )
         return batched(segments, SEGMENTS)
 
+    limit_batch_bytes(turns.sparkSession)
     number = f"nvl(turn DIV {section_turns}, {2**63 - 1})"
     rows = turns.selectExpr(
         f"(CAST(conv_id AS long) AS conv_id, {number} AS number) AS section",

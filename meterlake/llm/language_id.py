@@ -20,11 +20,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.llm.batches import utf8
+from meterlake.llm.batches import limit_batch_bytes, utf8
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
-BYTES_IN_MEMORY = 1 << 21
+BYTES_IN_MEMORY = 1 << 20
 
 # Bits are summed as whole multiples of this, so that no total depends on how texts are batched.
 _BIT_UNIT = 2.0**-24
@@ -137,6 +137,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only ``text`` decides, and all of it however long. No rows give no rows.
     """
+    limit_batch_bytes(documents.sparkSession)
     return documents.select("doc_id", model.predict().alias("found")).select("doc_id", "found.*")
 
 
@@ -148,6 +149,7 @@ def keep_identified(
     A text goes if it is ``und``, if its score is below ``min_score``, or if even the best language
     needs over ``max_bits`` per byte. At 8, that is more than storing the bytes as they are.
     """
+    limit_batch_bytes(documents.sparkSession)
     judged = documents.select(F.struct("*").alias("row"), model.predict().alias("found"))
     certain = (F.col("found.score") >= min_score) & (F.col("found.bits_per_byte") <= max_bits)
     return judged.where(certain).select("row.*")

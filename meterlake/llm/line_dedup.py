@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.batches import run_starts
+from meterlake.llm.batches import limit_batch_bytes, run_starts
 from meterlake.llm.columns import document_key
 from meterlake.sources.workspace import scratch, stage
 
@@ -111,6 +111,7 @@ def _hash_lines(documents: DataFrame, min_chars: int) -> DataFrame:
                     }
                 )
 
+    limit_batch_bytes(documents.sparkSession)
     keyed = documents.select(document_key().alias("key"), "text")
     return keyed.select("key.*", "text").mapInArrow(hash_lines, _LINES)
 

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.llm.batches import limit_batch_bytes
 from meterlake.llm.columns import document_key, one_row_per, token_count
 from meterlake.llm.ordering import with_offsets
 from meterlake.session import task_count
@@ -135,6 +136,7 @@ def earliest_deadline_first(shares: Sequence[int]) -> Iterator[tuple[int, int]]:
 def _spans(documents: DataFrame, recipe: Recipe, tokens: Column | None) -> tuple[DataFrame, int]:
     """The rows of ``schedule`` with each document's ``key``, and the tokens of the corpus."""
     spark = documents.sparkSession
+    limit_batch_bytes(spark)
     measured = documents.select(document_key("source"), token_count(tokens)).toDF("key", "length")
     measured = measured.groupBy("key").agg(F.max("length").alias("length"))
     placing = {"stream": F.struct("key.source"), "draw": F.xxhash64("key", F.lit(recipe.seed))}

@@ -15,6 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.llm.batches import limit_batch_bytes
 from meterlake.llm.columns import token_count
 from meterlake.llm.ordering import with_offsets, with_serial
 from meterlake.sources.workspace import scratch
@@ -123,6 +124,7 @@ def _add_bucket(
 def _sequences(
     documents: DataFrame, max_length: int, tokens: Column | None, order: Column | None
 ) -> DataFrame:
+    limit_batch_bytes(documents.sparkSession)
     place = F.xxhash64("doc_id") if order is None else order
     measured = documents.select("doc_id", place.alias("place"), token_count(tokens).alias("length"))
     zero = F.lit(0).cast("long")

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.batches import run_starts, utf8, whole_groups
+from meterlake.llm.batches import limit_batch_bytes, run_starts, utf8, whole_groups
 from meterlake.llm.columns import document_key, one_row_per
 from meterlake.llm.components import LINKS, Forest, with_smallest_reachable
 from meterlake.sources.workspace import Stage, scratch, stage
@@ -116,6 +116,7 @@ def _shingles(text: bytes, width: int) -> Iterator[Iterable[bytes]]:
 
 
 def _stored_fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
+    limit_batch_bytes(documents.sparkSession)
     node = fingerprint("text", shingle_words)
     return stage(documents.select(document_key().alias("key"), node.alias("node")))
 

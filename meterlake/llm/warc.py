@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from meterlake.llm.batches import batched, tuples
+from meterlake.llm.batches import batched, limit_batch_bytes, tuples
 from meterlake.sources import files
 from meterlake.sources.workspace import scratch
 
@@ -103,6 +103,7 @@ def write_pages(
             store.move(unfinished, f"{path}/{name}")
             yield pa.record_batch({"records": [written]})
 
+    limit_batch_bytes(spark)
     payloads = pages.selectExpr("page_id", "url", "CAST(nvl(html, '') AS binary) AS payload")
     payloads = payloads.selectExpr("*", "length(payload) AS size", "unhex(sha1(payload)) AS digest")
     repeated = payloads.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
