@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from meterlake.audits import charges, delivery, figures, pairing, privacy
 from meterlake.operators.gold import model_daily
 from meterlake.operators.sessions import pair_sessions
+from meterlake.operators.validation import decode
 from meterlake.queries import usage
 from meterlake.queries.inputs import gold_rows
 from meterlake.reports import (
     adoption,
+    agent_runs,
     budgets,
     capacity,
     comparison,
+    dashboard,
     latency,
     reliability,
     safety,
@@ -397,3 +400,117 @@ def test_a_model_is_better_only_with_thirty_common_users(sessions):
             ("b", "c", "error_rate", 29, 0.0, 1.0, 0.0, None),
         ],
     )
+
+
+def test_a_run_is_traced_by_its_smallest_parent_and_a_loop_has_no_root(spark):
+    links = [("a", "gone"), ("b", "a"), ("c", "x"), ("c", "b"), ("x", "x"), ("y", "x"), ("z", None)]
+    prompts = [prompt(name, parent_prompt_id=parent) for name, parent in links]
+    costs = [("a", 1.0), ("c", 2.0), ("c", 2.0), ("b", None), ("y", 8.0), ("gone", 16.0)]
+    responses = [response(name, total_cost_usd=cost) for name, cost in costs]
+
+    assert_rows(
+        agent_runs.run_costs(events(spark, prompts, responses)),
+        [
+            ("a", "a", 0, 1.0, 3, 5.0),
+            ("b", "a", 1, 0.0, 3, 5.0),
+            ("c", "a", 2, 4.0, 3, 5.0),
+            ("x", None, None, 0.0, None, None),
+            ("y", None, None, 8.0, None, None),
+            ("z", "z", 0, 0.0, 1, 0.0),
+        ],
+    )
+
+
+def test_true_figures_weigh_requests_and_the_means_weigh_days(spark):
+    assert_rows(
+        dashboard.true_and_mean_figures(pair_sessions(worked_example(spark))),
+        [
+            ("model", "m-4.1", 4, 2000, 50.0, 1150, 100 / 3),
+            ("model", "m-mini", 3, 702, 200 / 3, 702, 75.0),
+            ("all", None, 7, 2000, 400 / 7, 1000, 100 * 13 / 24),
+        ],
+    )
+
+
+def test_a_second_response_inflates_requests_errors_and_cost(spark):
+    assert_rows(
+        figures.duplicate_impact(worked_example(spark, [response("p4", "2024-01-04T00:00:00")])),
+        [
+            (day(0), "m-4.1", 3, 2, 0.003, 3, 2, 0.003),
+            (day(0), "m-mini", 2, 1, 0.002, 1, 0, 0.0015),
+            (day(1), "m-4.1", 1, 0, 0.004, 0, 0, 0.0),
+            (day(2), "m-mini", 1, 1, 0.0, 1, 1, 0.0),
+            (day(3), "m-4.1", 1, 0, 0.001, 1, 0, 0.001),
+        ],
+    )
+
+
+def test_an_answer_length_starts_its_bucket_at_exactly_a_power_of_two(spark):
+    sizes = [(0, 5), (1, 500), (4, 0), (4, 100), (7, 300), (8, 1000), (2**53 - 1, 1000)]
+    responses = [response(tokens_out=tokens, latency_ms=ms) for tokens, ms in sizes]
+    responses.append(response(tokens_out=4, http_status=201))
+
+    assert_rows(
+        latency.by_output_size(events(spark, [], responses).responses).drop("model"),
+        [
+            (1, 1, 500, 500, 2.0),
+            (4, 2, 100, 300, 27.5),
+            (8, 1, 1000, 1000, 8.0),
+            (2**52, 1, 1000, 1000, 2.0**53 - 1),
+        ],
+    )
+
+
+def test_each_status_has_one_outcome_in_the_hour_of_its_response(sessions):
+    statuses = [200, 201, 429, 499, 500, 599, 600]
+    rows = [session(at(hours=1) - INSTANT, http_status=code, latency_ms=code) for code in statuses]
+    rows.append(session(at(hours=1), response_ts=None, http_status=None, latency_ms=None))
+
+    assert_rows(
+        reliability.hourly_health(sessions(rows)).drop("model"),
+        [
+            (MONDAY, 7, 1, 1, 2, 0, 3, 499, 600, 600),
+            (at(hours=1), 1, 0, 0, 0, 1, 0, None, None, None),
+        ],
+    )
+
+
+def test_a_metric_is_plausible_up_to_exactly_its_limit(spark):
+    responses = [
+        response(latency_ms=0, tokens_in=0, tokens_out=0, total_cost_usd=0.0, http_status=100),
+        response(latency_ms=600_000, http_status=599),
+        response(latency_ms=-1, tokens_in=-1, tokens_out=-1, total_cost_usd=-0.1, http_status=99),
+        response(latency_ms=600_001, total_cost_usd=None, http_status=600),
+    ]
+
+    audit = figures.implausible_metrics(events(spark, [], responses).responses)
+
+    assert_rows(audit, [(day(0), "m-4.1", 4, 1, 1, 1, 1, 1, 2)])
+
+
+def test_a_leak_is_unredacted_only_if_nothing_was_replaced(calls):
+    # The address and the numbers are made up for the test.
+    both = call("c1", prompt="ask a@example.test about 12345", flags={"pii_leak": True})
+    rows = [both, both, call("c2", prompt="only 1234", flags={"pii_leak": True})]
+    rows.append(call("c3", team=None, prompt=None, flags=None))
+
+    assert_rows(
+        safety.personal_data_by_team(calls(rows)),
+        [("search", 2, 1, 1, 0.5, 2, 1), (None, 1, 0, 0, 0.0, 0, 0)],
+    )
+
+
+def test_schema_drift_counts_the_last_value_of_a_key_and_skips_what_is_not_json(spark):
+    # Made up for the test; the last payload is cut off on purpose.
+    sent = [b'{"a": "x", "a": 1, "A": null}', b'{"a": 2.5, "flags": {"a": []}}', b'{"a": true']
+    rows = [message(payload, n, arrived_at=at(n)) for n, payload in enumerate(sent)]
+
+    assert_rows(
+        delivery.schema_drift(decode(messages(spark, rows))).drop("kind"),
+        [
+            ("top", "a", "number", 2, at(0), at(1)),
+            ("top", "A", "null_value", 1, at(0), at(0)),
+            ("top", "flags", "object", 1, at(1), at(1)),
+            ("flags", "a", "array", 1, at(1), at(1)),
+        ],
+    )
