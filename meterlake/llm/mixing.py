@@ -34,7 +34,7 @@ MAX_SOURCES = 100_000
 WEIGHT_RESOLUTION = 100_000
 BLOCK_TOKENS = 2048
 MIN_BLOCKS = 1000
-TOKENS_PER_TASK = 1 << 25
+MIN_TASK_TOKENS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -100,7 +100,7 @@ def mix(documents: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None =
     """
     spans, corpus_tokens = _spans(documents, recipe, tokens)
     slot_count, size = recipe.blocks(corpus_tokens)
-    tasks = max(-(-slot_count * size // TOKENS_PER_TASK), task_count(documents.sparkSession))
+    tasks = _tasks(documents.sparkSession, slot_count * size)
     task = F.expr(f"int(slot * {tasks} DIV {max(slot_count, 1)})")
     draws = spans.where("token_start = 0")
     rows = one_row_per(document_key("source"), documents).join(draws, "key")
@@ -133,6 +133,12 @@ def earliest_deadline_first(shares: Sequence[int]) -> Iterator[tuple[int, int]]:
         waiting[max(release, slot + 1)].append((source, block + 1))
 
 
+def _tasks(spark: SparkSession, tokens: int) -> int:
+    """As many as any shuffle of the session has, or fewer for a small mix, but one per core."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(partitions, tokens // MIN_TASK_TOKENS), task_count(spark))
+
+
 def _spans(documents: DataFrame, recipe: Recipe, tokens: Column | None) -> tuple[DataFrame, int]:
     """The rows of ``schedule`` with each document's ``key``, and the tokens of the corpus."""
     spark = documents.sparkSession
