@@ -4,12 +4,16 @@ If fingerprints are cut into b blocks, two that differ in at most d bits agree o
 whole blocks (Manku, Jain and Das Sarma, 2007). Every choice of b - d blocks is thus a join key, and
 only fingerprints that share a key are compared. Texts are read once, and equal fingerprints are
 merged before the search.
+
+Near copies of one text crowd into a few keys, as they differ in the same few bits. The same rule
+divides such a key: its holders' varying bits are cut into d + 1 blocks, and close ones share one.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import combinations, count, repeat
 
 import numpy as np
@@ -26,6 +30,8 @@ from meterlake.sources.workspace import Stage, scratch, stage
 HASH_SEED = 42
 CANDIDATES_IN_MEMORY = 100_000
 MAX_KEY_BLOCKS = 5
+# Finer blocks repay their shuffle if they leave at most this share of a key's comparisons.
+MAX_SHARE_LEFT = 0.5
 
 # Whole words, fewer than a 16-bit counter can count.
 _STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
@@ -127,21 +133,63 @@ def _groups(prints: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
     with scratch(prints.sparkSession) as temporary:
         distinct = temporary(prints.groupBy("node").agg(F.min(precedence).alias("first")))
         masks = key_masks(max_distance, distinct.count())
-        links = _verify(_candidates(distinct, masks, tile_rows, temporary), max_distance)
+        candidates = _candidates(distinct, masks, max_distance, tile_rows, temporary)
+        links = _verify(candidates, max_distance)
         return stage(with_smallest_reachable(distinct, links, "first", temporary))
 
 
-def _candidates(distinct: DataFrame, masks: list[int], tile_rows: int, stage: Stage) -> DataFrame:
+def _candidates(
+    distinct: DataFrame, masks: list[int], max_distance: int, tile_rows: int, stage: Stage
+) -> DataFrame:
     """Fingerprints with a ``cell`` for each bounded set of those that share a key with them.
 
-    A key that only one fingerprint has is dropped. The holders of a frequent key are dealt into
-    tiles, and every two tiles meet in a cell of their own.
+    A key that only one fingerprint has is dropped. One is crowded if tiles would copy its holders
+    more often than finer blocks do, and is then divided, again and again while that saves work.
+    """
+    crowded = F.col("count") > (max_distance + 1) * tile_rows
+    whole = {"blocks": F.lit(0), "masks": F.lit(masks).cast("array<long>")}
+    keyed, settled = _with_keys(distinct.withColumns(whole)), []
+    while True:
+        shared = stage(keyed.groupBy("blocks").count().where("count > 1"))
+        if shared.where(crowded).isEmpty():
+            holders = reduce(DataFrame.union, settled, keyed.join(shared, "blocks"))
+            return _cells(holders, tile_rows)
+        finer = stage(_finer_masks(keyed.join(shared.where(crowded), "blocks"), max_distance))
+        settled.append(keyed.join(stage(shared.join(finer, "blocks", "left_anti")), "blocks"))
+        keyed = stage(_with_keys(keyed.join(finer, "blocks")))
+
+
+def _with_keys(holders: DataFrame) -> DataFrame:
+    """Each ``node`` once for each of its ``masks``, with those bits added to its key ``blocks``."""
+    masked = holders.withColumn("mask", F.explode("masks"))
+    return masked.selectExpr("node", "xxhash64(blocks, mask, node & mask) AS blocks")
+
+
+def _finer_masks(holders: DataFrame, max_distance: int) -> DataFrame:
+    """The ``masks`` of ``max_distance`` + 1 disjoint blocks, for the keys that they divide well.
+
+    Bits are dealt out in order of the chance that two holders agree on them, so each block gets its
+    share of those that vary. Each block of a chosen key has one, and so makes smaller keys.
     """
-    keys = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(F.lit(mask))) for mask in masks]
-    keyed = distinct.select("node", F.explode(F.array(*keys)).alias("blocks"))
-    shared = stage(keyed.groupBy("blocks").count().where("count > 1"))
+    ones = ", ".join(f"avg(getbit(node, {bit}))" for bit in range(64))
+    bit = "(p, i) -> (p * p + (1 - p) * (1 - p) AS agreement, shiftleft(1L, i) AS mask)"
+    part = f"n -> filter(bits, (bit, rank) -> rank % {max_distance + 1} = n)"
+    agreement = "aggregate(part.agreement, 1D, (a, b) -> a * b)"
+    mask = "aggregate(part.mask, 0L, (a, b) -> a | b)"
+    return (
+        holders.groupBy("blocks")
+        .agg(F.expr(f"array({ones}) AS ones"))
+        .selectExpr("blocks", f"sort_array(transform(ones, {bit})) AS bits")
+        .selectExpr("blocks", f"transform(sequence(0, {max_distance}), {part}) AS parts")
+        .where(f"aggregate(parts, 0D, (total, part) -> total + {agreement}) <= {MAX_SHARE_LEFT}")
+        .selectExpr("blocks", f"transform(parts, part -> {mask}) AS masks")
+    )
+
+
+def _cells(holders: DataFrame, tile_rows: int) -> DataFrame:
+    """Deal the ``count`` holders of each key into tiles, of which every two meet in a ``cell``."""
     tiles = F.ceil(F.col("count") / tile_rows)
-    tiled = keyed.join(shared, "blocks").select(
+    tiled = holders.select(
         "node",
         "blocks",
         F.pmod(F.xxhash64("node"), tiles).alias("tile"),

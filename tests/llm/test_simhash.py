@@ -78,6 +78,41 @@ def test_any_three_differing_bits_miss_some_key(fingerprints, keys):
 def test_the_holders_of_a_frequent_key_are_divided(spark):
     same_low_half = spark.range(2000).select(F.shiftleft("id", 32).alias("node"))
 
-    cells = simhash._candidates(same_low_half, [2**32 - 1], 100, stage).groupBy("cell").count()
+    cells = simhash._candidates(same_low_half, [2**32 - 1], 3, 100, stage).groupBy("cell").count()
 
     assert cells.agg(F.max("count")).first()[0] < 300
+
+
+def cloud(size: int, varying_bits: int) -> np.ndarray:
+    """Distinct fingerprints that differ only in their highest bits, the sign among them."""
+    highest = np.random.default_rng(size).choice(2**varying_bits, size, replace=False)
+    return (highest.astype(np.uint64) << np.uint64(64 - varying_bits)).view(np.int64)
+
+
+def cells_of(spark, nodes: np.ndarray, distance: int, tile_rows: int) -> list[list[int]]:
+    distinct = spark.createDataFrame([(node,) for node in nodes.tolist()], "node long")
+    cells = simhash._candidates(distinct, [0xFFFF], distance, tile_rows, stage).groupBy("cell")
+    return [sorted(members) for _, members in cells.agg(F.collect_list("node")).collect()]
+
+
+@pytest.mark.parametrize("size, varying_bits, distance", [(1500, 18, 3), (900, 14, 1), (64, 6, 3)])
+def test_every_close_pair_of_a_crowded_key_meets_in_a_cell(spark, size, varying_bits, distance):
+    def close_pairs(nodes: list[int]) -> set[tuple[int, int]]:
+        pairs = combinations(nodes, 2)
+        return {(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance}
+
+    nodes = cloud(size, varying_bits)
+
+    cells = cells_of(spark, nodes, distance, tile_rows=8)
+
+    expected = close_pairs(sorted(nodes.tolist()))
+    assert len(expected) > 100 and set().union(*map(close_pairs, cells)) == expected
+
+
+def test_a_crowded_key_is_not_compared_pair_by_pair(spark):
+    size = 20_000
+
+    cells = cells_of(spark, cloud(size, 32), distance=3, tile_rows=100)
+
+    assert sum(map(len, cells)) < 5 * size
+    assert sum(len(cell) ** 2 for cell in cells) < size**2 / 50
