@@ -13,10 +13,12 @@ from __future__ import annotations
 import io
 import zlib
 from base64 import b32encode
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from functools import partial
 from hashlib import sha1
-from itertools import chain, count
+from itertools import chain, count, groupby
+from operator import itemgetter
 from string import punctuation
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
@@ -29,8 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterlake.llm.batches import batched, limit_batch_bytes, tuples
+from meterlake.operators.skew import grid_join
 from meterlake.sources import files
-from meterlake.sources.workspace import scratch
+from meterlake.sources.workspace import scratch, stage
 
 CHUNK_BYTES = 1 << 16
 MAX_HEAD_BYTES = 1 << 24
@@ -47,6 +50,7 @@ _CHUNKS = pa.schema(
         "data": pa.binary(),
         "bytes_so_far": pa.int64(),
         "digest_so_far": pa.string(),
+        "head": pa.binary(),
         "file": pa.string(),
         "warc_fields": _FIELDS,
         "http_fields": _FIELDS,
@@ -54,6 +58,14 @@ _CHUNKS = pa.schema(
 )
 
 
+class _Piece(NamedTuple):
+    """A chunk on its way into a file. The first of a record brings the record's ``head``."""
+
+    head: bytes | None
+    data: bytes
+    is_last: bool
+
+
 class _Page(NamedTuple):
     """What a record's head says. ``original`` is the page that a revisit refers to."""
 
@@ -83,44 +95,39 @@ def write_pages(
     leave the folder empty.
     """
     spark = pages.sparkSession
-    if files.entries(spark, folder):
-        raise FileExistsError(f"{folder} is not empty.")
-    file_system, location = files.locate(spark, folder)
-    file_system.mkdirs(location)
-    target = file_system.makeQualified(location).toString()
-    locate = files.task_locator(spark, folder)
-    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-
-    def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = tuples(batches)
-        if first := next(chunks, None):
-            name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
-            store, path = locate(target)
-            unfinished = f"{path}/.{uuid4().hex}.open"
-            with store.open_output_stream(unfinished, buffer_size=1 << 20) as sink:
-                chunks = chain([first], chunks)
-                written = _write(chunks, sink, f"{target}/{name}", date, compression)
-            store.move(unfinished, f"{path}/{name}")
-            yield pa.record_batch({"records": [written]})
-
-    limit_batch_bytes(spark)
+    target = _empty_folder(spark, folder)
+    pieces = partial(_page_pieces, date=datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
     payloads = pages.selectExpr("page_id", "url", "CAST(nvl(html, '') AS binary) AS payload")
     payloads = payloads.selectExpr("*", "length(payload) AS size", "unhex(sha1(payload)) AS digest")
     repeated = payloads.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
     repeated = repeated.agg(F.expr("max(struct(page_id, url)) AS last"), F.count("*").alias("n"))
     with scratch(spark) as temporary:
         records = payloads.join(temporary(repeated.where("n > 1")), "digest", "left")
-        written = _to_chunks(records, chunk_bytes).mapInArrow(write_file, "records long")
-        return written.agg(F.sum("records")).first()[0] or 0
+        return _write_files(_to_chunks(records, chunk_bytes), target, pieces, compression)
+
+
+def write_chunks(chunks: DataFrame, folder: str, compression: int = 3) -> int:
+    """Archive records of ``read_chunks`` in a new folder, byte for byte, and count them.
+
+    This filters or merges archives without ever holding a record whole. Chunks may come in any
+    order. Each is checked against its running digest, so a missing, null or altered one is an
+    error, as are different payloads under one ``record_id``. Repeated chunks count once, and of
+    several heads the smallest is taken. Other columns are ignored; no rows leave the folder empty.
+    """
+    target = _empty_folder(chunks.sparkSession, folder)
+    rows = chunks.select("record_id", "chunk_no", "digest_so_far", *_Piece._fields)
+    ordered = rows.repartition("record_id").sortWithinPartitions("record_id", "chunk_no", "head")
+    return _write_files(ordered, target, _verified_pieces, compression)
 
 
 def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The payloads of all ``.warc`` and ``.warc.gz`` files in a folder, as rows of chunks.
 
     A row has ``record_id``, ``chunk_no``, ``is_last``, ``data``, ``bytes_so_far`` and the base32
-    SHA-1 ``digest_so_far``. The last of a record also has its ``file`` and its ``warc_fields`` and
-    ``http_fields`` by lower-case name. An empty payload is one empty chunk. The payload is what
-    follows the HTTP head, if there is one. A malformed or truncated file is an error.
+    SHA-1 ``digest_so_far``. The payload is what follows the HTTP head, if there is one, and the
+    first chunk has all bytes before it as ``head``. The last has the record's ``file`` and its
+    ``warc_fields`` and ``http_fields`` by lower-case name. An empty payload is one empty chunk. A
+    record without an id is named by its file and number. A malformed or truncated file is an error.
     """
     locate = files.task_locator(spark, folder)
 
@@ -141,14 +148,7 @@ def page_records(chunks: DataFrame) -> DataFrame:
     that a revisit declares for the payload it repeats. ``intact`` says that the digest is the
     declared one.
     """
-    records = chunks.where("is_last").selectExpr(
-        "*",
-        "warc_fields['warc-type'] AS record_type",
-        "substring_index(warc_fields['warc-payload-digest'], ':', -1) AS declared",
-        "try_cast(http_fields['content-length'] AS long) AS declared_bytes",
-        "warc_fields['warc-type'] = 'revisit' AS repeats",
-    )
-    return records.where("record_type IN ('response', 'revisit')").selectExpr(
+    return _captures(chunks).selectExpr(
         "try_cast(warc_fields['page-id'] AS long) AS page_id",
         "if(repeats, declared_bytes, bytes_so_far) AS payload_bytes",
         "if(repeats, declared, digest_so_far) AS payload_digest",
@@ -160,6 +160,37 @@ def page_records(chunks: DataFrame) -> DataFrame:
     )
 
 
+def revisited_chunks(chunks: DataFrame) -> DataFrame:
+    """``record_id``, ``chunk_no``, ``is_last`` and ``data`` of the payload each revisit repeats.
+
+    It is that of a response whose bytes have the declared digest. A revisit without one among the
+    chunks has a single row, null but for its id. A payload with many revisits is copied by all
+    tasks. ``chunks`` is read several times and should be a stored table with each record once.
+    Other columns are ignored, and no rows give no rows.
+    """
+    captures = _captures(chunks)
+    responses = captures.where("NOT repeats").groupBy(F.col("digest_so_far").alias("declared"))
+    owners = stage(responses.agg(F.min("record_id").alias("owner")))
+    revisits = captures.where("repeats").join(owners, "declared", "left")
+    revisits = stage(revisits.select("record_id", "owner"))
+    stored = chunks.selectExpr("record_id AS owner", "chunk_no", "is_last", "data")
+    restored = grid_join(revisits.where("owner IS NOT NULL"), stored, ["owner"], stage)
+    unresolved = revisits.where("owner IS NULL")
+    return restored.unionByName(unresolved, allowMissingColumns=True).drop("owner")
+
+
+def _captures(chunks: DataFrame) -> DataFrame:
+    """The last chunk of each response and revisit, without its data, and what its head declares."""
+    records = chunks.where("is_last").selectExpr(
+        *("record_id", "chunk_no", "bytes_so_far", "digest_so_far", "warc_fields"),
+        "warc_fields['warc-type'] AS record_type",
+        "substring_index(warc_fields['warc-payload-digest'], ':', -1) AS declared",
+        "try_cast(http_fields['content-length'] AS long) AS declared_bytes",
+        "warc_fields['warc-type'] = 'revisit' AS repeats",
+    )
+    return records.where("record_type IN ('response', 'revisit')")
+
+
 def _to_chunks(records: DataFrame, chunk_bytes: int) -> DataFrame:
     """The chunks of each record, one after the other. The first has the ``page``."""
     original = F.when(~F.col("page_id").eqNullSafe(F.col("last.page_id")), F.col("last"))
@@ -174,20 +205,74 @@ def _to_chunks(records: DataFrame, chunk_bytes: int) -> DataFrame:
     )
 
 
-def _write(chunks: Iterator[tuple], sink: BinaryIO, uri: str, date: str, compression: int) -> int:
+def _empty_folder(spark: SparkSession, folder: str) -> str:
+    """Make the folder, which must hold nothing yet, and give its full address."""
+    if files.entries(spark, folder):
+        raise FileExistsError(f"{folder} is not empty.")
+    file_system, location = files.locate(spark, folder)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toString()
+
+
+def _write_files(
+    chunks: DataFrame,
+    target: str,
+    to_pieces: Callable[[Iterator[tuple], str], Iterator[_Piece]],
+    compression: int,
+) -> int:
+    """Write a file per task from what ``to_pieces`` makes of its rows and the file's address."""
+    locate = files.task_locator(chunks.sparkSession, target)
+
+    def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = tuples(batches)
+        if first := next(rows, None):
+            name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
+            store, path = locate(target)
+            unfinished = f"{path}/.{uuid4().hex}.open"
+            with store.open_output_stream(unfinished, buffer_size=1 << 20) as sink:
+                pieces = to_pieces(chain([first], rows), f"{target}/{name}")
+                written = _write(pieces, sink, compression)
+            store.move(unfinished, f"{path}/{name}")
+            yield pa.record_batch({"records": [written]})
+
+    limit_batch_bytes(chunks.sparkSession)
+    return chunks.mapInArrow(write_file, "records long").agg(F.sum("records")).first()[0] or 0
+
+
+def _write(pieces: Iterator[_Piece], sink: BinaryIO, compression: int) -> int:
     records = 0
-    for page, data, is_last in chunks:
-        if page:
+    for head, data, is_last in pieces:
+        if head:
             records += 1
-            record_id = uuid5(NAMESPACE_URL, f"{uri}#{records}").urn
             member = zlib.compressobj(compression, wbits=_GZIP)
-            sink.write(member.compress(_record_head(_Page(**page), record_id, date)))
+            sink.write(member.compress(head))
         sink.write(member.compress(data))
         if is_last:
             sink.write(member.compress(_END) + member.flush())
     return records
 
 
+def _page_pieces(chunks: Iterator[tuple], uri: str, date: str) -> Iterator[_Piece]:
+    record_ids = (uuid5(NAMESPACE_URL, f"{uri}#{number}").urn for number in count(1))
+    for page, data, is_last in chunks:
+        yield _Piece(page and _record_head(_Page(**page), next(record_ids), date), data, is_last)
+
+
+def _verified_pieces(chunks: Iterator[tuple], uri: str) -> Iterator[_Piece]:
+    """Each of the sorted chunks once, as long as they add up to whole records."""
+    for record_id, rows in groupby(chunks, itemgetter(0)):
+        digest, done = sha1(), 0
+        for _, chunk_no, digest_so_far, head, data, is_last in rows:
+            if chunk_no == done and data is not None and bool(head) == (done == 0):
+                digest.update(data)
+                done += 1
+                yield _Piece(head, data, is_last)
+            if (chunk_no, digest_so_far) != (done - 1, b32encode(digest.digest()).decode()):
+                raise ValueError(f"Record {record_id} for {uri} is damaged at chunk {chunk_no}.")
+        if not is_last:
+            raise ValueError(f"Record {record_id} for {uri} lacks its last chunk.")
+
+
 def _record_head(page: _Page, record_id: str, date: str) -> bytes:
     content = {"Content-Type": "text/html; charset=utf-8", "Content-Length": page.size}
     http = _head("HTTP/1.1 200 OK", content)
@@ -219,19 +304,20 @@ def _head(first_line: str, fields: dict) -> bytes:
 
 
 def _read(source: BinaryIO, uri: str, chunk_bytes: int) -> Iterator[tuple]:
-    while version := source.readline(64):
-        if version.isspace():
-            continue
-        fields, _ = _read_fields(source, MAX_HEAD_BYTES)
+    first_lines = (line for line in iter(partial(source.readline, 64), b"") if not line.isspace())
+    for number, version in enumerate(first_lines):
+        fields, warc_head = _read_fields(source, MAX_HEAD_BYTES)
         if not version.startswith(b"WARC/") or not fields.get("content-length", "").isdecimal():
             raise ValueError(f"{uri} has a malformed record.")
-        size, http = int(fields["content-length"]), {}
+        size, http, http_head = int(fields["content-length"]), {}, b""
         if fields.get("content-type", "").startswith("application/http"):
-            size -= len(source.readline(min(size, MAX_HEAD_BYTES)))
-            http, head_bytes = _read_fields(source, min(size, MAX_HEAD_BYTES))
-            size -= head_bytes
+            status = source.readline(min(size, MAX_HEAD_BYTES))
+            http, lines = _read_fields(source, min(size - len(status), MAX_HEAD_BYTES))
+            http_head = status + lines
+        size -= len(http_head)
 
-        digest, done = sha1(), 0
+        record_id = fields.get("warc-record-id") or f"{uri}#{number}"
+        head, digest, done = version + warc_head + http_head, sha1(), 0
         for chunk_no in count():
             data = source.read(min(chunk_bytes, size - done))
             if done < size and not data:
@@ -240,16 +326,16 @@ def _read(source: BinaryIO, uri: str, chunk_bytes: int) -> Iterator[tuple]:
             done += len(data)
             progress = (done == size, data, done, b32encode(digest.digest()).decode())
             about = (uri, fields, http) if done == size else (None, None, None)
-            yield fields.get("warc-record-id"), chunk_no, *progress, *about
+            yield record_id, chunk_no, *progress, None if chunk_no else head, *about
             if done == size:
                 break
 
 
-def _read_fields(source: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
-    """The named fields up to the next empty line, and how many bytes were read."""
-    fields, name, used = {}, "", 0
-    while line := source.readline(limit - used):
-        used += len(line)
+def _read_fields(source: BinaryIO, limit: int) -> tuple[dict[str, str], bytes]:
+    """The named fields up to the next empty line, and the bytes that were read."""
+    fields, name, read = {}, "", bytearray()
+    while line := source.readline(limit - len(read)):
+        read += line
         text = line.decode(errors="replace")
         if not text.strip():
             break
@@ -259,4 +345,4 @@ def _read_fields(source: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
             name, _, value = text.partition(":")
             name = name.strip().lower()
             fields[name] = f"{fields[name]}, {value.strip()}" if name in fields else value.strip()
-    return fields, used
+    return fields, bytes(read)

@@ -9,8 +9,16 @@ from hashlib import sha1
 
 import pytest
 from pyspark.errors import PythonException
-
-from meterlake.llm.warc import page_records, read_chunks, write_pages
+from pyspark.sql import functions as F
+
+from meterlake.llm.warc import (
+    page_records,
+    read_chunks,
+    revisited_chunks,
+    write_chunks,
+    write_pages,
+)
+from meterlake.sources.workspace import stage
 from tests.compare import assert_rows, plan_of
 from tests.llm.samples import prose, table
 
@@ -21,6 +29,16 @@ def digest(payload: bytes) -> str:
     return b32encode(sha1(payload).digest()).decode()
 
 
+def members(folder) -> list[bytes]:
+    """The sorted contents of the gzip members of all files."""
+    data, records = b"".join(path.read_bytes() for path in folder.iterdir()), []
+    while data:
+        member = zlib.decompressobj(31)
+        records.append(member.decompress(data))
+        data = member.unused_data
+    return sorted(records)
+
+
 def expected_records(rows: list[tuple], min_revisit_bytes: int = 0) -> list[tuple]:
     owners = {html or "": n for n, _, html in sorted(rows, key=lambda r: (r[0] is not None, r[0]))}
     records = []
@@ -71,13 +89,7 @@ def test_each_record_is_a_gzip_member_and_a_revisit_stores_no_payload(spark, tmp
     rows = [(1, "http://a/", "<p>"), (2, "http://b/", "<p>")]
     write_pages(table(spark, rows, PAGES), str(tmp_path))
 
-    data, records = b"".join(path.read_bytes() for path in tmp_path.iterdir()), []
-    while data:
-        member = zlib.decompressobj(31)
-        records.append(member.decompress(data))
-        data = member.unused_data
-
-    response, revisit = sorted(records)
+    response, revisit = records = members(tmp_path)
     assert response.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
     assert response.endswith(b"Content-Length: 3\r\n\r\n<p>\r\n\r\n")
     assert b"WARC-Refers-To-Target-URI: http://b/\r\n" in revisit and b"<p>" not in revisit
@@ -108,6 +120,57 @@ def test_a_damaged_file_is_an_error(spark, tmp_path, content, complaint):
         read_chunks(spark, str(tmp_path)).collect()
 
 
+def test_shuffled_and_repeated_chunks_are_archived_byte_for_byte(spark, scattered, tmp_path):
+    rows = [(1, None, None), (2, "é", "same"), (3, "u", "same"), (None, "u", prose(3000, 1))]
+    source, copy = tmp_path / "source", tmp_path / "copy"
+    write_pages(table(spark, rows, PAGES), str(source))
+    head = b"WARC/1.0\r\nNote: a\r\n b\r\nContent-Length: 1\r\n\r\n"
+    unnamed = [head + b"1\r\n\r\n", head + b"2\r\n\r\n"]
+    (source / "unnamed.warc.gz").write_bytes(b"".join(map(gzip.compress, unnamed)))
+    chunks = read_chunks(spark, str(source), chunk_bytes=500).withColumn("records", F.lit("extra"))
+
+    assert write_chunks(chunks.union(chunks).repartition(4, "digest_so_far"), str(copy)) == 6
+
+    assert members(copy) == members(source)
+
+
+@pytest.mark.parametrize(
+    "kept, data, complaint",
+    [
+        ("chunk_no != 0", "data", "damaged at chunk 1"),
+        ("chunk_no != 1", "data", "damaged at chunk 2"),
+        ("chunk_no != 2", "data", "lacks its last chunk"),
+        ("true", "if(chunk_no = 1, X'00', data)", "damaged at chunk 1"),
+        ("true", "if(chunk_no = 2, NULL, data)", "damaged at chunk 2"),
+    ],
+)
+def test_damaged_chunks_give_no_archive(spark, tmp_path, kept, data, complaint):
+    (tmp_path / "one.warc").write_bytes(b"WARC/1.1\r\nContent-Length: 5\r\n\r\nabcde\r\n\r\n")
+    chunks = read_chunks(spark, str(tmp_path), chunk_bytes=2)
+
+    with pytest.raises(PythonException, match=complaint):
+        write_chunks(chunks.where(kept).withColumn("data", F.expr(data)), str(tmp_path / "copy"))
+
+    assert not list(tmp_path.glob("copy/*.warc.gz"))
+
+
+def test_revisits_get_back_the_payload_that_they_repeat(spark, scattered, tmp_path):
+    rows = [(n, "u", "hot pagé") for n in range(450)]
+    rows += [(500, "u", None), (501, "u", ""), (600, "u", "lost"), (601, "u", "lost")]
+    write_pages(table(spark, [*rows, (700, "u", "alone")], PAGES), str(tmp_path))
+    chunks = stage(read_chunks(spark, str(tmp_path), chunk_bytes=5).withColumn("owner", F.lit(0)))
+    pages = chunks.where("is_last").selectExpr("record_id", "int(warc_fields['page-id']) AS page")
+
+    restored = revisited_chunks(chunks.where(F.col("data") != b"lost")).join(pages, "record_id")
+
+    parts = [(0, False, b"hot p"), (1, True, "agé".encode())]
+    assert_rows(
+        restored.select("page", "chunk_no", "is_last", "data"),
+        [(n, *part) for n in range(449) for part in parts]
+        + [(500, 0, True, b""), (600, None, None, None)],
+    )
+
+
 def test_existing_files_are_never_overwritten(spark, tmp_path):
     (tmp_path / "earlier.warc").touch()
 
@@ -117,4 +180,7 @@ def test_existing_files_are_never_overwritten(spark, tmp_path):
 
 def test_no_rows(spark, tmp_path):
     assert write_pages(table(spark, [], PAGES), str(tmp_path / "new")) == 0
-    assert_rows(page_records(read_chunks(spark, str(tmp_path / "new"))), [])
+    chunks = read_chunks(spark, str(tmp_path / "new"))
+    assert_rows(page_records(chunks), [])
+    assert_rows(revisited_chunks(chunks), [])
+    assert write_chunks(chunks, str(tmp_path / "copy")) == 0
