@@ -127,21 +127,23 @@ def _sums(rows: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
 
 
 def _tree(shapes: DataFrame, min_pages: int, stage: Stage) -> DataFrame:
-    """A row per segment of each shape. ``parent`` hashes the host and the segments before it."""
-    steps = shapes.select(
-        F.xxhash64("host", "shape").alias("leaf"),
-        "host",
-        *_COUNTS,
-        F.posexplode(F.split("shape", "/")).alias("depth", "literal"),
-    )
-    place = ["host", "depth", "literal"]
+    """A row per segment of each shape. ``parent`` hashes the host and the segments before it.
+
+    The host is the literal at depth 0. Other rows carry only hashes of it and of their shape, taken
+    beforehand, so that the work is linear in the length of a URL.
+    """
+    hashed = shapes.withColumns({"site": F.xxhash64("host"), "leaf": F.xxhash64("host", "shape")})
+    literals = F.posexplode(F.split(F.concat("host", "shape"), "/")).alias("depth", "literal")
+    steps = hashed.select("site", "leaf", *_COUNTS, literals)
+    place = ["site", "depth", "literal"]
     common = _sums(steps, place, "all_").where(F.col("all_pages") >= min_pages)
     steps = steps.join(stage(common.select(*place, "all_pages")), place, "left")
-    segment = F.when(F.col("all_pages").isNotNull() | (F.col("literal") == ""), F.col("literal"))
+    is_fixed = F.col("all_pages").isNotNull() | (F.col("literal") == "")
+    segment = F.when(F.col("depth") == 0, "").when(is_fixed, F.col("literal"))
     steps = steps.withColumn("segment", segment.otherwise("*")).drop("all_pages")
-    before = Window.partitionBy("host", "leaf").orderBy("depth")
+    before = Window.partitionBy("site", "leaf").orderBy("depth")
     before = before.rowsBetween(Window.unboundedPreceding, -1)
-    parent = F.xxhash64("host", F.bit_xor(F.xxhash64("depth", "segment")).over(before))
+    parent = F.xxhash64("site", F.bit_xor(F.xxhash64("depth", "segment")).over(before))
     return steps.withColumn("parent", parent)
 
 
@@ -157,10 +159,10 @@ def _merge_similar_branches(tree: DataFrame, max_z: float, stage: Stage) -> Data
     similar = stage(similar.select("parent", "segment", F.lit("{similar}").alias("merged")))
 
     step = F.struct("depth", "literal", F.coalesce("merged", "segment").alias("segment"))
-    paths = tree.join(similar, ["parent", "segment"], "left").groupBy("host", "leaf", *_COUNTS)
+    paths = tree.join(similar, ["parent", "segment"], "left").groupBy("site", "leaf", *_COUNTS)
     return paths.agg(F.sort_array(F.collect_list(step)).alias("steps")).select(
-        "host",
-        F.array_join("steps.literal", "/").alias("shape"),
+        F.expr("steps[0].literal AS host"),
+        F.expr("substr(array_join(steps.literal, '/'), length(steps[0].literal) + 1) AS shape"),
         F.array_join("steps.segment", "/").alias("template"),
         *_COUNTS,
     )

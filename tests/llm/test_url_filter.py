@@ -77,5 +77,13 @@ def test_odd_rows_and_a_few_bad_labels_reject_nothing(spark):
     assert_rows(result, [(*page, "allow") for page in templates])
 
 
+def test_a_long_host_with_a_very_deep_path_is_judged_whole(spark):
+    host, path = "é😀" * 500_000, "/seg" * 200_000
+
+    (page,) = judge_urls(table(spark, [(1, f"http://{host}{path}", None)], PAGES)).collect()
+
+    assert (page.host, page.path, page.template) == (host, path, "/*" * 200_000)
+
+
 def test_no_rows(spark):
     assert_rows(judge_urls(table(spark, [], PAGES), URL_RULES), [])
