@@ -19,6 +19,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import count
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,8 @@ WEIGHT_RESOLUTION = 100_000
 BLOCK_TOKENS = 2048
 MIN_BLOCKS = 1000
 MIN_TASK_TOKENS = 1 << 20
+# Beyond so many passes over a source, several tasks make the copies of one document.
+PASSES_IN_ONE_TASK = 1000
 
 
 @dataclass(frozen=True)
@@ -72,6 +75,14 @@ class Recipe:
         return tokens**self.exponent if self.weights is None else self.weights.get(source, 0)
 
 
+class _Spans(NamedTuple):
+    """The ``rows`` of ``schedule``, with each document's ``key`` and the ``run`` of its passes."""
+
+    rows: DataFrame
+    corpus_tokens: int
+    has_several_runs: bool
+
+
 def schedule(
     documents: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = None
 ) -> DataFrame:
@@ -87,8 +98,7 @@ def schedule(
     id, text and source are one document. The weight of a source without tokens goes to the others,
     and equal deadlines go by the source's name. Other columns are ignored; no rows give no rows.
     """
-    spans, _ = _spans(documents, recipe, tokens)
-    return spans.drop("key")
+    return _spans(documents, recipe, tokens).rows.drop("key", "run")
 
 
 def mix(documents: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = None) -> DataFrame:
@@ -98,14 +108,17 @@ def mix(documents: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None =
     of one size, so equal runs of them are equal shares of the work. A global sort would join all
     texts once more just to sample such ranges.
     """
-    spans, corpus_tokens = _spans(documents, recipe, tokens)
+    spans, corpus_tokens, has_several_runs = _spans(documents, recipe, tokens)
     slot_count, size = recipe.blocks(corpus_tokens)
     tasks = _tasks(documents.sparkSession, slot_count * size)
     task = F.expr(f"int(slot * {tasks} DIV {max(slot_count, 1)})")
     draws = spans.where("token_start = 0")
-    rows = one_row_per(document_key("source"), documents).join(draws, "key")
-    ordered = rows.repartitionById(tasks, task).sortWithinPartitions("slot", "slot_offset")
-    return ordered.select("row.*")
+    texts, keys = one_row_per(document_key("source"), documents), ["key"]
+    if has_several_runs:
+        keys.append("run")
+        texts = texts.join(draws.select(*keys).distinct(), "key").repartition(tasks, *keys)
+    dealt = texts.join(draws, keys).repartitionById(tasks, task)
+    return dealt.sortWithinPartitions("slot", "slot_offset").select("row.*")
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
@@ -139,8 +152,8 @@ def _tasks(spark: SparkSession, tokens: int) -> int:
     return max(min(partitions, tokens // MIN_TASK_TOKENS), task_count(spark))
 
 
-def _spans(documents: DataFrame, recipe: Recipe, tokens: Column | None) -> tuple[DataFrame, int]:
-    """The rows of ``schedule`` with each document's ``key``, and the tokens of the corpus."""
+def _spans(documents: DataFrame, recipe: Recipe, tokens: Column | None) -> _Spans:
+    """Lay out each source and cut it into blocks. Many passes over one are dealt out in runs."""
     spark = documents.sparkSession
     limit_batch_bytes(spark)
     measured = documents.select(document_key("source"), token_count(tokens)).toDF("key", "length")
@@ -152,21 +165,27 @@ def _spans(documents: DataFrame, recipe: Recipe, tokens: Column | None) -> tuple
         if len(supplies) > MAX_SOURCES:
             raise ValueError(f"There are over {MAX_SOURCES} sources; group them first.")
         laid_out = with_offsets(measured, "stream", ["draw", "key"], "length")
-    sources, slots = _plan(spark, dict(supplies), recipe)
+    sources, slots, most_passes = _plan(spark, dict(supplies), recipe)
     corpus_tokens = sum(supply for _, supply in supplies)
     _, size = recipe.blocks(corpus_tokens)
 
-    passes = "if(length > 0 AND offset < demand, sequence(offset, demand - 1, supply), NULL)"
+    stride = f"supply * greatest({PASSES_IN_ONE_TASK}, ceil(sqrt(demand / supply)))"
+    firsts = f"if(length > 0 AND offset < demand, sequence(offset, demand - 1, {stride}), NULL)"
+    runs = laid_out.join(F.broadcast(sources), "stream", "left")
+    runs = runs.withColumn("run", F.explode_outer(F.expr(firsts)))
+    if has_several_runs := most_passes > PASSES_IN_ONE_TASK:
+        runs = runs.repartition(task_count(spark), "key", "run")
+    passes = f"sequence(run, least(run + {stride}, demand) - 1, supply)"
     blocks = f"sequence(start DIV {size}, (least(start + length, demand) - 1) DIV {size})"
     spans = (
-        laid_out.join(F.broadcast(sources), "stream", "left")
-        .withColumn("start", F.explode_outer(F.expr(passes)))
+        runs.withColumn("start", F.explode_outer(F.expr(passes)))
         .withColumn("block", F.explode_outer(F.expr(blocks)))
         .withColumn("begin", F.greatest("start", F.col("block") * size))
         .withColumn("end", F.expr(f"least(start + length, (block + 1) * {size})"))
     )
     slotted = spans.join(F.broadcast(slots), "number", "left").selectExpr(
         "key",
+        "run",
         "key.doc_id",
         "key.source",
         "coalesce(share / period, 0D) AS weight",
@@ -178,13 +197,13 @@ def _spans(documents: DataFrame, recipe: Recipe, tokens: Column | None) -> tuple
         "block * period DIV share AS release",
         "((block + 1) * period + share - 1) DIV share AS deadline",
     )
-    return slotted, corpus_tokens
+    return _Spans(slotted, corpus_tokens, has_several_runs)
 
 
 def _plan(
     spark: SparkSession, supplies: dict[str | None, int], recipe: Recipe
-) -> tuple[DataFrame, DataFrame]:
-    """The tokens that each source has and must give, and its slots in one period."""
+) -> tuple[DataFrame, DataFrame, float]:
+    """What each source has and must give, its slots in a period, and the most passes over any."""
     names = [name for name, tokens in supplies.items() if recipe.weight(name, tokens)]
     names.sort(key=lambda name: (name is None, name))
     shares = whole_shares([recipe.weight(name, supplies[name]) for name in names])
@@ -208,4 +227,5 @@ def _plan(
     ).append_column("source", pa.array(names, pa.string()))
     turns = sources.select(["number"]).append_column("slots", pa.array(slots, pa.list_(pa.int32())))
     by_stream = spark.createDataFrame(sources).withColumn("stream", F.struct("source"))
-    return by_stream.drop("source"), spark.createDataFrame(turns)
+    passes = (drawn * size / supplies[name] for name, drawn in zip(names, blocks))
+    return by_stream.drop("source"), spark.createDataFrame(turns), max(passes, default=0)

@@ -7,8 +7,10 @@ from itertools import islice
 import pyarrow.parquet as pq
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from meterlake.llm.mixing import Recipe, earliest_deadline_first, mix, schedule, whole_shares
+from meterlake.session import task_count
 from tests.compare import assert_rows
 from tests.llm.samples import CLASHING_NAMES, TEXTS, table
 
@@ -124,3 +126,25 @@ def test_a_tiny_corpus_is_mixed_in_small_blocks(spark):
 
 def test_no_rows(spark):
     assert_rows(schedule(table(spark, [], SOURCED)), [])
+
+
+def test_the_many_passes_over_a_tiny_source_are_made_by_all_tasks(spark):
+    documents = table(spark, [(1, "one two", "tiny")], SOURCED)
+
+    spans = schedule(documents, Recipe(total_tokens=2_000_000, block_tokens=1000))
+
+    by_task = spans.groupBy(F.spark_partition_id()).count()
+    assert by_task.agg(F.max("count")).first()[0] <= 2 * 1_000_000 / task_count(spark)
+    totals = spans.selectExpr("count(DISTINCT epoch)", "max(epoch)", "sum(n_tokens)", "max(slot)")
+    assert_rows(totals, [(1_000_000, 999_999, 2_000_000, 1999)])
+
+
+def test_a_much_repeated_document_keeps_its_places_in_the_mix(spark, scattered):
+    rows = [(1, "a", "tiny"), *((n, "b", "large") for n in range(2, 3002))]
+    documents = table(spark, rows, SOURCED)
+
+    mixed = mix(documents, Recipe({"large": 1, "tiny": 1}, total_tokens=6000, block_tokens=1))
+
+    drawn = mixed.select("source", "doc_id").collect()
+    assert [source for source, _ in drawn] == ["large", "tiny"] * 3000
+    assert {doc_id for _, doc_id in drawn} == set(range(1, 3002))
