@@ -2,25 +2,39 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The filter has at most 2**21 words of 64 bits, whatever it is built from. It lets about one row
-# in a hundred through by mistake at ten million keys, and degrades gradually beyond that.
-WORD_INDEX_BITS = 21
+# A filter lets about one row in a hundred through by mistake at five keys to a 64-bit word, so
+# these sizes serve ten million to some 300 million keys. Beyond that it degrades gradually.
+MIN_WORD_INDEX_BITS = 21
+MAX_WORD_INDEX_BITS = 26
+# A broadcast word takes about 64 bytes, so a full filter is about an eighth of the heap.
+HEAP_BYTES_PER_WORD = 512
+
+_HEAP_SETTINGS = ("spark.driver.memory", "spark.executor.memory")
+
+
+def word_index_bits(heap: str) -> int:
+    """How many bits number the words of a filter that fits a heap such as ``16g``."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", heap.lower()).groups()
+    words = int(number) * 1024 ** " kmgtp".index(unit) // HEAP_BYTES_PER_WORD
+    return min(max(words.bit_length() - 1, MIN_WORD_INDEX_BITS), MAX_WORD_INDEX_BITS)
 
 
 def probable_matches(history: DataFrame, delivery: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows of ``history`` whose key occurs in ``delivery``, and all rows of a few other keys.
 
-    This is a semi join with a blocked Bloom filter of the delivery's keys. Unlike the keys
-    themselves, the filter has a fixed greatest size, so it can always be broadcast. The key columns
-    must have the same types on both sides.
+    This is a semi join with a blocked Bloom filter of the delivery's keys. Only its used words are
+    sent, so it grows with the keys, but never past what the cluster's smallest heap allows: it can
+    always be broadcast. The key columns must have the same types on both sides.
     """
+    heaps = (history.sparkSession.conf.get(name, "1g") for name in _HEAP_SETTINGS)
     digest = f"xxhash64({', '.join(key)})"
-    word = f"shiftrightunsigned({digest}, {64 - WORD_INDEX_BITS})"
+    word = f"shiftrightunsigned({digest}, {64 - min(map(word_index_bits, heaps))})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (0, 6, 12))
     words = delivery.groupBy(F.expr(f"{word} AS filter_word")).agg(
         F.expr(f"bit_or({bits}) AS filter_bits")

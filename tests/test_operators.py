@@ -6,8 +6,10 @@ from collections import Counter
 from datetime import datetime, timedelta
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
+from meterlake.operators import matching
 from meterlake.operators.graphs import connected_components, trace_roots
 from meterlake.operators.matching import probable_matches, without_keys
 from meterlake.operators.quantiles import aggregate_with_percentiles
@@ -86,6 +88,24 @@ def test_probable_matches_miss_nothing_and_add_little(spark):
     assert found.count() < 20_020
 
 
+@pytest.mark.parametrize(
+    "heap, bits",
+    [("512m", 21), ("1g", 21), ("3000M", 22), (f"{2**32}", 23), ("16gb", 25), ("1t", 26)],
+)
+def test_the_filter_follows_the_heap_between_its_bounds(heap, bits):
+    assert matching.word_index_bits(heap) == bits
+
+
+@pytest.mark.parametrize("bits, least, most", [(8, 0.9, 1), (13, 0.005, 0.02)])
+def test_a_full_filter_passes_more_but_changes_no_match(spark, monkeypatch, bits, least, most):
+    monkeypatch.setattr(matching, "word_index_bits", lambda heap: bits)
+    delivery, others = spark.range(40_000), spark.range(40_000, 140_000)
+
+    assert least <= probable_matches(others, delivery, ["id"]).count() / 100_000 <= most
+    found = matching.matches(delivery.union(others), delivery, ["id"])
+    assert_rows(found.selectExpr("count(*)", "max(id)"), [(40_000, 39_999)])
+
+
 def test_sketched_quantiles_are_close_over_the_whole_range(spark):
     values = [-(2**63), -1000, -1, 0, 1, 2, 99, 100, 101, 12345, 2**32, 2**63 - 1]
     rows = frame(spark, [(value, value, 3) for value in values] + [(0, None, 1)], HISTOGRAM)
