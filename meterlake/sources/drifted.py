@@ -144,7 +144,8 @@ def _column(name: str) -> Column:
 
 def _folder_value(*names: str) -> Column:
     """The value in the last ``name=value`` folder, of any of the names, on a row's path."""
-    folder = rf".*/(?:{'|'.join(map(re.escape, names))})=([^/]*)/"
+    # Without the anchor, a path that has no such folder is searched anew from each character.
+    folder = rf"^.*/(?:{'|'.join(map(re.escape, names))})=([^/]*)/"
     encoded = F.regexp_extract("_metadata.file_path", folder, 1)
     return F.nullif(F.try_url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), F.lit(""))
 

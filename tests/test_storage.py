@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+import time
 from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
@@ -179,6 +180,19 @@ def test_drifted_files_are_read_with_one_schema(spark, tmp_path):
     assert "Scan parquet" in plan_of(rows) and "Arrow" not in plan_of(rows)
 
 
+def test_an_absent_column_is_filled_quickly_under_a_long_path(spark, tmp_path):
+    folder = tmp_path.joinpath(*["x" * 200] * 10)
+    folder.mkdir(parents=True)
+    pq.write_table(pa.table({"status": [200] * 2_000}), folder / "0.parquet")
+    rows = read_drifted(spark, str(tmp_path), {"status": "bigint", "region": "string"})
+
+    began = time.monotonic()
+    found = rows_of(rows)
+
+    assert time.monotonic() - began < 20
+    assert found == [(200, None, 0)] * 2_000
+
+
 def test_scratch_space_is_shared_and_removed_afterwards(spark):
     with workspace.scratch(spark) as stage:
         (path, *_) = stage(spark.range(5)).inputFiles()
