@@ -32,6 +32,17 @@ def probable_matches(history: DataFrame, delivery: DataFrame, key: Sequence[str]
     sent, so it grows with the keys, but never past what the cluster's smallest heap allows: it can
     always be broadcast. The key columns must have the same types on both sides.
     """
+    return _join_filter(history, delivery, key, "left_semi")
+
+
+def certain_misses(history: DataFrame, delivery: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Exactly the rows that ``probable_matches`` leaves out. None of them is shuffled."""
+    return _join_filter(history, delivery, key, "left_anti")
+
+
+def _join_filter(
+    history: DataFrame, delivery: DataFrame, key: Sequence[str], how: str
+) -> DataFrame:
     heaps = (history.sparkSession.conf.get(name, "1g") for name in _HEAP_SETTINGS)
     digest = f"xxhash64({', '.join(key)})"
     word = f"shiftrightunsigned({digest}, {64 - min(map(word_index_bits, heaps))})"
@@ -40,7 +51,7 @@ def probable_matches(history: DataFrame, delivery: DataFrame, key: Sequence[str]
         F.expr(f"bit_or({bits}) AS filter_bits")
     )
     passes = F.expr(f"{word} = filter_word AND ({bits}) & ~filter_bits = 0")
-    return history.join(F.broadcast(words), passes, "left_semi")
+    return history.join(F.broadcast(words), passes, how)
 
 
 def matches(history: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:

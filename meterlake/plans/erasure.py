@@ -2,6 +2,9 @@
 
 The layers are changed from the top down, and the prompts last. What must go is worked out from the
 prompts, so a run that is stopped at any point finds the same work again when it is repeated.
+
+Even a few users have events in most folders. The rows of other calls, which are the bulk of those,
+are therefore copied by the tasks that read them. Only rows that may be concerned are shuffled.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.metering import settled_usd
 from meterlake.operators.events import TIMED_EVENT, Events, unreadable, with_event_time
 from meterlake.operators.gold import model_daily
-from meterlake.operators.matching import matches
+from meterlake.operators.matching import certain_misses, matches, probable_matches
 from meterlake.operators.sessions import pair_sessions
 from meterlake.plans.transform import unexpired
 from meterlake.schemas import ARRIVAL, PROMPTS, RESPONSES, SESSION
@@ -58,10 +61,13 @@ def erase_users(lake: Lake, requests: DataFrame, load_no: int = 0) -> int:
 
         days = lake.quarantine.days_of(erased.where("event_ts IS NULL"))
         of_days = Events(lake.prompts.read_days(days), lake.responses.read_days(days))
-        lake.quarantine.rewrite_days(unreadable(of_days.each(remaining)), days)
+        untimed = of_days.each(with_event_time).where(F.col("event_ts").isNull())
+        lake.quarantine.rewrite_days(unreadable(untimed.each(remaining)), days)
         for kind, table in ((RESPONSES, lake.responses), (PROMPTS, lake.prompts)):
             folders = table.folders_of(erased.where(F.col("kind") == kind))
-            table.rewrite_folders(remaining(table.read_folders(folders)), folders)
+            concerned, unconcerned = _split_by_calls(table.read_folders(folders), calls)
+            kept = unconcerned.unionByName(table.gathered(remaining(concerned)))
+            table.rewrite_gathered(kept, folders)
         warn_of_leftovers(*tables)
         return erased.count()
 
@@ -83,15 +89,22 @@ def _correct_sessions(
     fresh = stage(unexpired(lake, pair_sessions(left)))
     stored = matches(lake.silver.read_or_empty(), calls, ["prompt_id"])
     days = _differing_days(stored.select(*SESSION), fresh)
-    others = lake.silver.read_days(days).join(calls, "prompt_id", "left_anti")
+    concerned, unconcerned = _split_by_calls(lake.silver.read_days(days), calls)
+    others = concerned.join(calls, "prompt_id", "left_anti")
     fresh = fresh.where(F.col("day").cast("string").isin(*days))
-    sessions = others.unionByName(fresh.withColumn("load_no", F.lit(load_no)))
+    revised = others.unionByName(fresh.withColumn("load_no", F.lit(load_no)))
+    sessions = unconcerned.unionByName(lake.silver.gathered(revised))
 
     gold, cost = stage(model_daily(sessions)), settled_usd(F.col("total_cost_usd"))
     versions = (lake.gold.read_days(days), gold)
     restated = _differing_days(*(rows.withColumn("total_cost_usd", cost) for rows in versions))
     lake.gold.rewrite_days(gold.where(F.col("day").cast("string").isin(*restated)), restated)
-    lake.silver.rewrite_days(sessions, days)
+    lake.silver.rewrite_gathered(sessions, [(day,) for day in days])
+
+
+def _split_by_calls(rows: DataFrame, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may belong to the calls, and all the others."""
+    return probable_matches(rows, calls, ["prompt_id"]), certain_misses(rows, calls, ["prompt_id"])
 
 
 def _differing_days(old: DataFrame, new: DataFrame) -> set[str]:

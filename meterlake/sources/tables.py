@@ -11,7 +11,7 @@ import logging
 import re
 from collections.abc import Callable, Collection, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -40,15 +40,23 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
+# A task sorts what it has read by folder before writing it. With Spark's default of 128 MB of
+# compressed rows to a task, that sort can spill. A size that the session has set is kept.
+_REWRITE_SPLIT = "32m"
+
 
 @dataclass(frozen=True)
 class FolderTable:
-    """A table with a fixed schema, in folders by one or two columns; the first is its day."""
+    """A table with a fixed schema, in folders by one or two columns; the first is its day.
+
+    Without ``gathers``, its writes leave each row in the task that holds it.
+    """
 
     spark: SparkSession
     path: str
     schema: Schema
     folder_columns: tuple[str, ...]
+    gathers: bool = True
 
     def exists(self) -> bool:
         """Whether anything, even no rows, has been written yet."""
@@ -91,6 +99,15 @@ class FolderTable:
         values = rows.selectExpr(*(f"CAST({name} AS STRING)" for name in self.folder_columns))
         return {tuple(row) for row in values.distinct().collect()}
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each folder's rows together, so that it gets few files of a good size.
+
+        The rebalance hint lets adaptive execution split a busy folder over many tasks.
+        """
+        if FILE_NO in rows.columns:
+            return rows.repartition(task_count(self.spark), *self.folder_columns, FILE_NO)
+        return rows.hint("rebalance", *self.folder_columns)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows. No rows, no data files."""
         self.finish_rewrites(in_the_way_of=rows)
@@ -148,6 +165,15 @@ class FolderTable:
         """``rewrite_folders`` for a table with one folder per day."""
         self.rewrite_folders(rows, [(day,) for day in days])
 
+    def rewrite_gathered(self, rows: DataFrame, folders: Collection[Folder]) -> None:
+        """``rewrite_folders`` without a shuffle, for rows that already lie together by folder.
+
+        Rows do so as they are read from this table, and after ``gathered``.
+        """
+        split = "spark.sql.files.maxPartitionBytes"
+        with session_settings(self.spark, {split: self.spark.conf.get(split, _REWRITE_SPLIT)}):
+            replace(self, gathers=False).rewrite_folders(rows, folders)
+
     def rewrite_folders(self, rows: DataFrame, folders: Collection[Folder]) -> None:
         """Make ``rows`` the content of ``folders``. Those left without rows disappear.
 
@@ -160,7 +186,7 @@ class FolderTable:
         saved = f"{self._rewrites}/{uuid4().hex}"
         file_system, location = files.locate(self.spark, saved)
         try:
-            rows.write.parquet(f"{saved}/rows")
+            rows.write.parquet(f"{saved}/rows", compression="zstd")
         except Exception:
             file_system.delete(location, True)
             raise
@@ -227,14 +253,7 @@ class FolderTable:
             self.spark.catalog.dropTempView(view)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        """Bring each folder's rows together, so that it gets few files of a good size.
-
-        The rebalance hint lets adaptive execution split a busy folder over many tasks.
-        """
-        if FILE_NO in rows.columns:
-            rows = rows.repartition(task_count(self.spark), *self.folder_columns, FILE_NO)
-        else:
-            rows = rows.hint("rebalance", *self.folder_columns)
+        rows = self.gathered(rows) if self.gathers else rows
         writer = rows.selectExpr(*self.schema).write.partitionBy(*self.folder_columns)
         # Hadoop commits every finished task that it finds under the attempt's number. With the
         # default of 0 that would include those of an earlier write that died, doubling their rows.

@@ -7,11 +7,13 @@ from datetime import date
 from functools import partial
 from hashlib import sha256
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from meterlake.operators import matching
 from meterlake.operators.events import Events, unreadable
 from meterlake.operators.gold import model_daily
 from meterlake.operators.sessions import pair_sessions
@@ -24,6 +26,7 @@ from meterlake.plans.retention import expire
 from meterlake.plans.transform import transform
 from meterlake.queries import ingestion, reference_sql
 from meterlake.schemas import POSITION, SESSION, TopicNames
+from meterlake.session import session_settings
 from meterlake.sources.lake import Lake
 from meterlake.sources.tables import FolderTable
 from meterlake.sources.topics import FolderTopics
@@ -52,6 +55,21 @@ def stop_while_swapping(monkeypatch, victim: FolderTable, job) -> None:
         job()
 
 
+def shuffled_rows(spark, job) -> int:
+    """How many rows the stages of a job write to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for info in jobs for stage in info.stageIds})
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def on(day: int, arrived: int | None = None) -> dict:
     return {"ts": f"2024-01-{day:02}T10:00:00", "arrival_date": date(2024, 1, arrived or day)}
 
@@ -97,6 +115,32 @@ def test_erasure_leaves_no_trace_and_touches_nothing_else(spark, lake, monkeypat
     assert erase_users(lake, requests) == 0 and data_files(lake.root) == after
 
 
+@pytest.mark.parametrize("leaving, crowded_filter", [(2, False), (100, True)])
+def test_erasure_keeps_other_calls_without_shuffling_them(
+    spark, lake, monkeypatch, leaving, crowded_filter
+):
+    others, theirs = [f"other {n}" for n in range(2_000)], [f"theirs {n}" for n in range(leaving)]
+    kept = [prompt("odd", "unset"), *map(prompt, others)], [*map(response, others)]
+    prompts = [prompt(call, user_id="leaver") for call in theirs]
+    responses = [response(theirs[0], "unset"), *map(response, theirs)]
+    before = build(lake, events(spark, kept[0] + prompts, kept[1] + responses))
+    requests = spark.createDataFrame([("leaver",)], "user_id string")
+    if crowded_filter:
+        monkeypatch.setattr(matching, "word_index_bits", lambda heap: 1)
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = shuffled_rows(spark, lambda: erase_users(lake, requests))
+
+    # A crowded filter takes most other calls for the leaver's. They must come through all the same.
+    assert (shuffled > len(others)) if crowded_filter else (0 < shuffled < len(others) / 4)
+    remaining, shown = events(spark, *kept), ["kind", "prompt_id", "ts", "user_id"]
+    assert_same(lake.bronze().stacked().select(shown), remaining.stacked().select(shown))
+    assert_same(lake.silver.read().select(*SESSION), pair_sessions(remaining))
+    assert_same(lake.quarantine.read(), unreadable(remaining))
+    assert_same(lake.gold.read(), model_daily(pair_sessions(remaining)))
+    assert len(data_files(lake.root)) <= 2 * len(before)
+
+
 def test_expiry_drops_whole_calls_and_gold_keeps_its_history(spark, lake, monkeypatch):
     hour = {"arrival_hour": "11"}
     prompts = [prompt("old", **on(1)), prompt("old", "unset"), prompt("ahead", **on(3, 2))]
